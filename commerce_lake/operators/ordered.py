@@ -14,6 +14,8 @@ from pyspark.sql import functions as F
 from commerce_lake.operators.keys import Order
 from commerce_lake.sources.scratch import materialize
 
+MAX_TOP_K = 1_000
+
 
 @dataclass(frozen=True)
 class Measure:
@@ -116,3 +118,15 @@ def _carried_into_slices(sliced: DataFrame, measures: dict[str, Measure]) -> Dat
     ]
     carried = edges.withColumn("_carried", F.struct(*gathered)).filter(~F.col("is_end"))
     return carried.select("_slice", "_group", "_carried")
+
+
+def first_rows(rows: DataFrame, order: Order, limit: int) -> DataFrame:
+    """The first ``limit`` rows in a total order, with their ``position`` from 1.
+
+    A small limit is a top-k, which needs no sort of the table. A large one is not sent through
+    one task but ranked in slices.
+    """
+    if limit > MAX_TOP_K:
+        return scan_in_order(rows, [], order, position=rank()).filter(F.col("position") <= limit)
+    position = F.row_number().over(Window.orderBy(*order)).cast("bigint")
+    return rows.orderBy(*order).limit(limit).withColumn("position", position)

@@ -177,3 +177,8 @@ def build_mart(
         case "country_analytics":
             return country_analytics(clients, purchases, run_time)
     raise ValueError(f"unknown mart {name!r}")
+
+
+def marts(clients: DataFrame, purchases: DataFrame, run_time: datetime) -> Marts:
+    """All four marts. Each reads silver on its own, so pass stored or materialised tables."""
+    return Marts(*(build_mart(name, clients, purchases, run_time) for name in Marts._fields))

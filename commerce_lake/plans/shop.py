@@ -5,6 +5,7 @@ from datetime import datetime
 
 from pyspark.sql import DataFrame, SparkSession
 
+from commerce_lake.concurrency import run_together
 from commerce_lake.plans import gold, silver
 from commerce_lake.schemas import PURCHASE_FIELDS, RAW_CLIENTS, RAW_PURCHASES, Table
 from commerce_lake.settings import SNAPSHOT_TIME
@@ -55,11 +56,15 @@ class Shop:
     def country_analytics(self) -> DataFrame:
         return gold.country_analytics(self.clients(), self.purchases(), self.run_time)
 
-    def marts(self) -> gold.Marts:
-        """All four marts over one state of silver, which is cleaned once."""
-        clients = materialize(self.clients())
-        cleaned = silver.clean_purchases(self.raw_purchases(), clients, self.run_time)
-        purchases = materialize(cleaned.select(*PURCHASE_FIELDS))
-        return gold.Marts(
-            *(gold.build_mart(name, clients, purchases, self.run_time) for name in gold.Marts._fields)
+    def silver_once(self) -> tuple[DataFrame, DataFrame]:
+        """Clients and purchases, cleaned now, for a job that reads them several times."""
+        clients, purchases = run_together(
+            self.spark,
+            lambda: materialize(self.clients()),
+            lambda: materialize(self.purchases().select(*PURCHASE_FIELDS)),
         )
+        return clients, purchases
+
+    def marts(self) -> gold.Marts:
+        """All four marts over one state of silver."""
+        return gold.marts(*self.silver_once(), self.run_time)

@@ -25,6 +25,10 @@ class Table:
     def ddl(self) -> str:
         return ", ".join(f"{column} {kind}" for column, kind in self.fields.items())
 
+    def one_of(self, *columns: str) -> str | None:
+        """The first of these columns that the table has."""
+        return next((column for column in columns if column in self.fields), None)
+
     def conform(self, rows: DataFrame, *extra: str) -> DataFrame:
         """This table's columns of ``rows``, in order and typed, followed by the ``extra`` ones."""
         casts = [f"CAST({column} AS {kind}) AS {column}" for column, kind in self.fields.items()]
