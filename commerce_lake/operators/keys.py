@@ -60,14 +60,29 @@ def flag_key_in(rows: DataFrame, table: DataFrame, keys: Sequence[str], flag: st
     return lookup(rows, present, keys).withColumn(flag, F.col(flag).isNotNull())
 
 
-def not_yet_stored(rows: DataFrame, stored: DataFrame, keys: Sequence[str]) -> DataFrame:
-    """``with_key_not_in`` for a small load against a large table.
+def narrowed_to(stored: DataFrame, load: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """The rows of a large table whose key occurs in a load.
 
-    An anti join can only broadcast its right side, so on its own it would shuffle the whole table.
-    Narrowing the table to the load's keys first lets Spark broadcast those and merely scan it.
+    An outer or anti join of the load with the table would shuffle the whole table, because only
+    its right side can be broadcast. This way Spark broadcasts a small load's keys and only scans.
     """
-    repeated = with_key_in(stored.select(*keys), rows.select(*keys).distinct(), keys)
-    return with_key_not_in(rows, repeated.distinct(), keys)
+    return with_key_in(stored, load.select(*keys).distinct(), keys)
+
+
+def not_yet_stored(load: DataFrame, stored: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """The rows of a load whose key a large table lacks."""
+    repeated = narrowed_to(stored.select(*keys), load, keys)
+    return with_key_not_in(load, repeated.distinct(), keys)
+
+
+def compare_with(
+    rows: DataFrame, earlier: DataFrame, keys: Sequence[str], fields: Sequence[str]
+) -> DataFrame:
+    """Add the key's ``old`` fields and the names of those ``changed``; both null for a new key."""
+    old = F.col("old")
+    names = [F.when(~F.col(field).eqNullSafe(old[field]), field) for field in fields]
+    joined = lookup(rows, earlier.select(*keys, F.struct(*fields).alias("old")), keys)
+    return joined.withColumn("changed", F.when(old.isNotNull(), F.array_compact(F.array(*names))))
 
 
 def stack(tables: Iterable[DataFrame]) -> DataFrame:

@@ -7,6 +7,7 @@ each slice, and what the earlier slices add is carried over in a table of two ro
 
 from collections.abc import Callable, Sequence
 from dataclasses import dataclass
+from functools import partial
 
 from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
@@ -23,16 +24,16 @@ class Measure:
 
     within_slice: Callable[[WindowSpec], Column]
     """Its value if the group began in this slice."""
-    handed_on: Callable[[WindowSpec], Column]
-    """What the last row of a slice tells the later slices."""
     gather: Callable[[Column], Column]
-    """The aggregate over what all earlier slices handed on."""
+    """The aggregate over what the group's earlier slices handed on."""
     complete: Callable[[Column, Column], Column]
     """The true value, from the value within the slice and the gathered one."""
+    handed_on: Callable[[WindowSpec], Column] | None = None
+    """What the last row of a slice hands on, if not its own value."""
 
 
 def _add(local: Column, carried: Column) -> Column:
-    return F.coalesce(local + carried, local, carried)
+    return F.coalesce(carried + local, local, carried)
 
 
 def _so_far(aggregate: Column) -> Callable[[WindowSpec], Column]:
@@ -41,27 +42,24 @@ def _so_far(aggregate: Column) -> Callable[[WindowSpec], Column]:
 
 def rank() -> Measure:
     """1 plus the number of rows that sort strictly earlier: the position, if nothing ties."""
-    return Measure(
-        lambda window: F.rank().over(window).cast("bigint"), F.row_number().over, F.sum, _add
-    )
+    return Measure(F.rank().over, F.sum, _add, handed_on=F.row_number().over)
 
 
 def running_sum(value: Column | str) -> Measure:
     """The sum through this row."""
-    return Measure(_so_far(F.sum(value)), _so_far(F.sum(value)), F.sum, _add)
+    return Measure(_so_far(F.sum(value)), F.sum, _add)
 
 
 def running_max(value: Column | str) -> Measure:
     """The greatest non-null value through this row."""
-    return Measure(_so_far(F.max(value)), _so_far(F.max(value)), F.max, F.greatest)
+    return Measure(_so_far(F.max(value)), F.max, F.greatest)
 
 
 def previous(*columns: str) -> Measure:
     """A struct of these columns from the row before; null on a group's first row."""
     row = F.struct(*columns)
-    return Measure(
-        F.lag(row).over, lambda _: row, lambda handed: F.last(handed, ignorenulls=True), F.coalesce
-    )
+    latest = partial(F.last, ignorenulls=True)
+    return Measure(F.lag(row).over, latest, F.coalesce, handed_on=lambda _: row)
 
 
 def scan_in_order(
@@ -72,17 +70,17 @@ def scan_in_order(
     Without keys the whole table is one group. The rows are computed when this is called.
     """
     window = Window.partitionBy("_slice", *keys).orderBy(*order)
-    handed_on = F.struct(*(m.handed_on(window).alias(name) for name, m in measures.items()))
+    is_last = F.lead("_slice").over(window).isNull()
+    special = [m.handed_on(window).alias(name) for name, m in measures.items() if m.handed_on]
     sliced = materialize(
         rows.repartitionByRange(*keys, *order)
         .withColumn("_slice", F.spark_partition_id())
         .select(
             "*",
             *(measure.within_slice(window).alias(name) for name, measure in measures.items()),
-            F.when(F.lead("_slice").over(window).isNull(), handed_on).alias("_handed_on"),
+            F.when(is_last, F.struct("_slice", *special)).alias("_at_end"),
         )
-        .withColumn("_group", F.struct(F.lit(0).alias("_all"), *keys))
-    )
+    ).withColumn("_group", F.struct(F.lit(0).alias("_all"), *keys))
     # At most one row per shuffle partition, whatever the size of the table.
     carried = F.broadcast(_carried_into_slices(sliced, measures))
     completed = {
@@ -98,13 +96,17 @@ def _carried_into_slices(sliced: DataFrame, measures: dict[str, Measure]) -> Dat
 
     Only a slice's first group can have begun earlier, and only its last can go on.
     """
+    handed = [
+        F.col(f"_at_end.{name}" if measure.handed_on else name).alias(name)
+        for name, measure in measures.items()
+    ]
     ends = (
-        sliced.filter(F.col("_handed_on").isNotNull())
+        sliced.filter(F.col("_at_end").isNotNull())
         .groupBy("_slice")
         .agg(
             F.min("_group").alias("first_group"),
             F.max("_group").alias("last_group"),
-            F.max_by("_handed_on", "_group").alias("handed"),
+            F.max_by(F.struct(*handed), "_group").alias("handed"),
         )
     )
     edges = ends.selectExpr(

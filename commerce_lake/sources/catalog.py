@@ -70,14 +70,14 @@ class ServingDatabase:
     def replace(self, table: Table, rows: DataFrame) -> int:
         """Make these the table's rows, even if there are none, and return their number."""
         count = require_unique(table, rows)
-        with self._store(table).load() as load:
+        with self.store(table).load() as load:
             load.replace(table, rows)
         self.attach([table])
         return count
 
     def append(self, table: Table, rows: DataFrame) -> int:
         """Add rows with new keys and return their number."""
-        store = self._store(table)
+        store = self.store(table)
         count = require_unique(table, rows, store.read(table))
         with store.load() as load:
             load.append(table, rows)
@@ -88,15 +88,15 @@ class ServingDatabase:
         """Insert or replace rows by key and return their number."""
         count = require_unique(table, rows)
         if count:
-            with self._store(table).load() as load:
+            with self.store(table).load() as load:
                 load.upsert(table, rows)
-            self.attach([table])
+        self.attach([table])
         return count
 
     def attach(self, tables: Iterable[Table]) -> None:
         """Name the tables that have data. A session without a lasting catalog starts with this."""
         for table in tables:
-            store = self._store(table)
+            store = self.store(table)
             if store.last_written(table) is not None:
                 definition = store.view_definition(table)
                 self.spark.sql(f"CREATE OR REPLACE VIEW {self.name}.{table.name} AS {definition}")
@@ -122,5 +122,6 @@ class ServingDatabase:
             return small_table(self.spark, [], "collection string, nb_documents bigint")
         return stack(counts)
 
-    def _store(self, table: Table) -> LoadStore:
+    def store(self, table: Table) -> LoadStore:
+        """Where the table's loads lie. Whoever writes there directly must ``attach`` afterwards."""
         return LoadStore(self.spark, f"{self.folder}/{table.name}")

@@ -17,6 +17,7 @@ from pyspark.sql import functions as F
 from commerce_lake.operators.keys import keep_last, with_key_not_in
 from commerce_lake.schemas import Table
 from commerce_lake.sources.files import Files
+from commerce_lake.sources.scratch import new_folder
 
 # In the order in which they take effect within one load.
 APPEND, UPSERT, REPLACE = MODES = ("append", "upsert", "replace")
@@ -67,6 +68,11 @@ class LoadStore:
         self.root = self._files.qualified(root)
         self._listings: dict[int, list[str]] = {}
 
+    @classmethod
+    def scratch(cls, spark: SparkSession) -> "LoadStore":
+        """An empty store in the shared scratch folder."""
+        return cls(spark, new_folder(spark, "store"))
+
     def _folder(self, load_no: int) -> str:
         return f"{self.root}/load-{load_no:010d}"
 

@@ -8,11 +8,21 @@ import re
 from functools import cache
 from pathlib import Path
 
+from commerce_lake.schemas import MARTS
+
+# Each of these also exists as <name>_after_feeds: the same statement over the updated silver.
+_BUILT_ON_SILVER = (*(mart.name for mart in MARTS), "global_kpis")
+_SILVER = ("clean_clients", "silver_sales")
+
 
 @cache
 def _statements() -> dict[str, str]:
     files = Path(__file__).parent.glob("*/sql/*.sql")
-    return {file.stem: file.read_text(encoding="utf-8").strip() for file in files}
+    statements = {file.stem: file.read_text(encoding="utf-8").strip() for file in files}
+    inputs = re.compile(rf"\b({'|'.join(_SILVER + _BUILT_ON_SILVER)})\b")
+    for name in _BUILT_ON_SILVER:
+        statements[f"{name}_after_feeds"] = inputs.sub(r"\1_after_feeds", statements[name])
+    return statements
 
 
 def defined_names() -> list[str]:
