@@ -114,6 +114,13 @@ def _admit(load: Load, judged: DataFrame, released: list[DataFrame], run_time: d
     return added
 
 
+def rebuilt_clients(raw_clients: DataFrame, feed_rows: DataFrame, run_time: datetime) -> DataFrame:
+    """The clients that all loads together would give, in one pass."""
+    latest_first = [*map(F.desc, FEED_ORDER), "line_no"]
+    latest = keep_first(stack([raw_clients, feed_rows]), CLIENTS.key, latest_first)
+    return silver.normalize_clients(latest, run_time).select(CLIENTS.columns)
+
+
 def rebuilt_purchases(
     raw_purchases: DataFrame, feed_rows: DataFrame, run_time: datetime
 ) -> DataFrame:

@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from commerce_lake.functions.dates import timestamp_literal
 from commerce_lake.operators.keys import stack
 from commerce_lake.schemas import Table
+from commerce_lake.sources.files import Files
 
 
 def split_into_loads(feeds: list[DataFrame], nb_loads: int) -> list[list[DataFrame]]:
@@ -30,6 +31,7 @@ def read_inbox(
     spark: SparkSession, feed: Table, folder: str, files_per_batch: int | None = None
 ) -> DataFrame:
     """The Parquet files that arrive in a folder, as a stream with the feed's declared schema."""
+    Files(spark).make_folder(folder)
     reader = spark.readStream.schema(feed.ddl)
     if files_per_batch:
         reader = reader.option("maxFilesPerTrigger", files_per_batch)
