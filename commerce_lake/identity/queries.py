@@ -2,8 +2,10 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from commerce_lake.identity import rules
+from commerce_lake.identity import linkage, rules
+from commerce_lake.incremental.silver_loads import rebuilt_clients
 from commerce_lake.plans.shop import Shop
+from commerce_lake.schemas import CLIENT_FEED
 
 
 def similar_clients(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -14,3 +16,10 @@ def similar_clients(spark: SparkSession, data_dir: str) -> DataFrame:
 def client_identity_groups(spark: SparkSession, data_dir: str) -> DataFrame:
     """What each buyer is worth over all the accounts that shared details tie together."""
     return rules.identity_groups(Shop(spark, data_dir).client_summary())
+
+
+def match_clients_learned(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Pairs of accounts, feed included, with the learned chance that they are one person."""
+    shop = Shop(spark, data_dir)
+    clients = rebuilt_clients(shop.raw_clients(), shop.read(CLIENT_FEED), shop.run_time)
+    return linkage.propose_merges(clients)

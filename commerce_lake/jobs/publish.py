@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 
 from commerce_lake.concurrency import run_together
 from commerce_lake.jobs.layers import revenue_of
+from commerce_lake.plans.gold import Marts
 from commerce_lake.schemas import (
     CLIENT_SUMMARY,
     COUNTRY_ANALYTICS,
@@ -80,6 +81,11 @@ def publish_marts(lake: Lake, database: ServingDatabase) -> DataFrame:
     )
 
 
+def served_marts(database: ServingDatabase) -> Marts:
+    """The marts as they are published."""
+    return Marts(*(database.read(table.name) for table in SERVING_TABLES))
+
+
 def append_load(database: ServingDatabase, table: Table, rows: DataFrame) -> Appended:
     """Add rows to a published table. If any key would repeat, none of them is added."""
     try:

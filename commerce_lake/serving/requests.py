@@ -9,15 +9,20 @@ from commerce_lake.operators.ordered import MAX_TOP_K, rank, scan_in_order
 from commerce_lake.plans.gold import Marts
 from commerce_lake.schemas import CLIENT_SUMMARY
 from commerce_lake.serving import listings
+from commerce_lake.serving.endpoints import (
+    CLIENT_LIST,
+    COUNTRIES,
+    MONTHS,
+    ONE_CLIENT,
+    PRODUCT_LIST,
+    ROUTES,
+    TOP_CLIENTS,
+    TOP_PRODUCTS,
+)
 from commerce_lake.sources.scratch import materialize
 
 OK, NOT_FOUND, INVALID = 200, 404, 422
 
-CLIENT_LIST, ONE_CLIENT, TOP_CLIENTS = "/clients", "/clients/{id}", "/clients/top"
-PRODUCT_LIST, TOP_PRODUCTS = "/products", "/products/top"
-MONTHS, COUNTRIES, KPIS = "/sales/monthly", "/sales/by-country", "/kpis"
-ROUTES = (CLIENT_LIST, ONE_CLIENT, TOP_CLIENTS, PRODUCT_LIST, TOP_PRODUCTS, MONTHS, COUNTRIES, KPIS)
-
 PAGE_FIELDS = ("id_client", "nom", "nb_achats", "montant_total", "valeur_client")
 
 # Requests that agree in these are pages of the same sorted list. A null scope means all countries.

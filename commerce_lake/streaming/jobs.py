@@ -1,6 +1,6 @@
 """The streaming jobs of a shop, wired to its inboxes, static tables and output folders."""
 
-from collections.abc import Callable
+from collections.abc import Callable, Iterable
 from dataclasses import dataclass
 from typing import NamedTuple
 
@@ -17,14 +17,16 @@ from commerce_lake.sources.catalog import ServingDatabase
 from commerce_lake.sources.feeds import read_inbox
 from commerce_lake.sources.loads import LoadStore
 from commerce_lake.streaming import cleaning, clients, kpis, landing, sales
+from commerce_lake.streaming.runner import Stages
 
 
 class StreamJob(NamedTuple):
-    """The feeds a job reads, its streams stage by stage, and how to read what it has stored."""
+    """A job's streams, how to read what they have stored, and what they read."""
 
-    feeds: list[Table]
-    stages: list[list[DataStreamWriter]]
+    streams: list[DataStreamWriter]
     stored: Callable[[], DataFrame]
+    follows_cleaning: bool = False
+    feeds: tuple[Table, ...] = (PURCHASE_FEED,)
 
 
 @dataclass(frozen=True)
@@ -43,13 +45,24 @@ class LiveShop:
     def store(self, name: str) -> LoadStore:
         return LoadStore(self.shop.spark, f"{self.root}/{name}")
 
+    def job(self, name: str) -> StreamJob:
+        """One of ``STREAM_JOBS``."""
+        return STREAM_JOBS[name](self)
+
+    def stages(self, names: Iterable[str]) -> Stages:
+        """The streams of these jobs. Those that read silver share one cleaning stream."""
+        jobs = {name: self.job(name) for name in names}
+        first, second = [], []
+        for job in jobs.values():
+            (second if job.follows_cleaning else first).extend(job.streams)
+        if second and "cleaning" not in jobs:
+            first += self.cleaning().streams
+        return [first, second]
+
     def landing(self) -> StreamJob:
         folder = f"{self.root}/bronze/{PURCHASE_FEED.name}"
-        return StreamJob(
-            [PURCHASE_FEED],
-            [[landing.land(self._arriving(PURCHASE_FEED), folder)]],
-            lambda: landing.landed_messages(self.shop.spark, folder),
-        )
+        stream = landing.land(self._arriving(PURCHASE_FEED), folder)
+        return StreamJob([stream], lambda: landing.landed_messages(self.shop.spark, folder))
 
     def cleaning(self) -> StreamJob:
         shop, store = self.shop, self.store("silver")
@@ -57,50 +70,52 @@ class LiveShop:
         stream = cleaning.clean_feed(
             self._arriving(PURCHASE_FEED), store, shop.raw_purchases(), accounts, shop.run_time
         )
-        return StreamJob([PURCHASE_FEED], [[stream]], lambda: store.read(cleaning.FEED_PURCHASES))
+        return StreamJob([stream], lambda: store.read(cleaning.FEED_PURCHASES))
 
     def daily_sales(self) -> StreamJob:
         shop, store = self.shop, self.store("daily_sales")
         accounts = rebuilt_clients(shop.raw_clients(), shop.read(CLIENT_FEED), shop.run_time)
-        return self._after_cleaning(
-            lambda: store.read(sales.DAILY_SALES),
+        streams = [
             sales.daily_sales(self._cleaned(), accounts, store),
             sales.keep_untimely(self._cleaned(), self.store("not_on_time")),
-        )
+        ]
+        return StreamJob(streams, lambda: store.read(sales.DAILY_SALES), follows_cleaning=True)
 
     def trending_products(self) -> StreamJob:
         store = self.store("trending_products")
-        return self._after_cleaning(
-            lambda: store.read(sales.TRENDING), sales.trending_products(self._cleaned(), store)
-        )
+        stream = sales.trending_products(self._cleaned(), store)
+        return StreamJob([stream], lambda: store.read(sales.TRENDING), follows_cleaning=True)
 
     def client_totals(self) -> StreamJob:
         database = ServingDatabase(self.shop.spark, self.database, f"{self.root}/serving")
-        return self._after_cleaning(
+        return StreamJob(
+            [clients.client_totals(self._cleaned(), database)],
             lambda: database.read(clients.CLIENT_TOTALS.name),
-            clients.client_totals(self._cleaned(), database),
+            follows_cleaning=True,
         )
 
     def baskets(self) -> StreamJob:
         store = self.store("baskets")
-        return self._after_cleaning(
+        return StreamJob(
+            [clients.baskets(sales.on_time(self._cleaned()), store, MAX_PAUSE_SECONDS)],
             lambda: store.read(clients.BASKETS).withColumn("revenue", as_double("revenue")),
-            clients.baskets(sales.on_time(self._cleaned()), store, MAX_PAUSE_SECONDS),
+            follows_cleaning=True,
         )
 
     def first_week(self) -> StreamJob:
         store, sign_ups = self.store("first_week"), self._arriving(CLIENT_FEED)
-        job = self._after_cleaning(
+        return StreamJob(
+            [clients.first_week(sign_ups, self._cleaned(), self.shop.raw_clients(), store)],
             lambda: store.read(clients.NEW_ACCOUNTS).withColumn("revenue", as_double("revenue")),
-            clients.first_week(sign_ups, self._cleaned(), self.shop.raw_clients(), store),
+            follows_cleaning=True,
+            feeds=(CLIENT_FEED, PURCHASE_FEED),
         )
-        return job._replace(feeds=[CLIENT_FEED, PURCHASE_FEED])
 
     def kpis(self) -> StreamJob:
-        shop, store, feeds = self.shop, self.store("kpis"), [CLIENT_FEED, PURCHASE_FEED]
+        shop, store, feeds = self.shop, self.store("kpis"), (CLIENT_FEED, PURCHASE_FEED)
         kpis.seed(store, shop.raw_clients(), shop.raw_purchases(), shop.run_time)
         stream = kpis.live_kpis(*map(self._arriving, feeds), store, shop.run_time)
-        return StreamJob(feeds, [[stream]], lambda: store.read(kpis.KPIS))
+        return StreamJob([stream], lambda: store.read(kpis.KPIS), feeds=feeds)
 
     def _arriving(self, feed: Table) -> DataFrame:
         return read_inbox(self.shop.spark, feed, self.inbox(feed), self.files_per_batch)
@@ -108,8 +123,14 @@ class LiveShop:
     def _cleaned(self) -> DataFrame:
         return self.store("silver").stream_appends(cleaning.FEED_PURCHASES)
 
-    def _after_cleaning(
-        self, stored: Callable[[], DataFrame], *streams: DataStreamWriter
-    ) -> StreamJob:
-        upstream = self.cleaning()
-        return StreamJob(upstream.feeds, [*upstream.stages, list(streams)], stored)
+
+STREAM_JOBS = {
+    "landing": LiveShop.landing,
+    "cleaning": LiveShop.cleaning,
+    "daily_sales": LiveShop.daily_sales,
+    "trending_products": LiveShop.trending_products,
+    "client_totals": LiveShop.client_totals,
+    "baskets": LiveShop.baskets,
+    "first_week": LiveShop.first_week,
+    "kpis": LiveShop.kpis,
+}

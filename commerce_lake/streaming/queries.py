@@ -4,7 +4,6 @@ The feeds arrive in ``loads`` periods, and the streams are stopped and restarted
 """
 
 import uuid
-from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -12,22 +11,23 @@ from pyspark.sql import functions as F
 from commerce_lake.plans.shop import Shop
 from commerce_lake.schemas import PURCHASE_FIELDS
 from commerce_lake.sources.scratch import new_folder
-from commerce_lake.streaming.jobs import LiveShop, StreamJob
+from commerce_lake.streaming.jobs import LiveShop
 from commerce_lake.streaming.runner import replay
 
 
-def _replayed(shop: Shop, wire: Callable[[LiveShop], StreamJob], loads: int) -> DataFrame:
+def _replayed(shop: Shop, name: str, loads: int) -> DataFrame:
     root = new_folder(shop.spark, "streams")
     live = LiveShop(shop, f"{root}/inbox", root, database=f"live_{uuid.uuid4().hex}")
-    job = wire(live)
-    replay(shop.spark, {live.inbox(feed): shop.read(feed) for feed in job.feeds}, job.stages, loads)
+    job = live.job(name)
+    feeds = {live.inbox(feed): shop.read(feed) for feed in job.feeds}
+    replay(shop.spark, feeds, live.stages([name]), loads)
     return job.stored()
 
 
 def stream_land_feed(spark: SparkSession, data_dir: str, loads: int = 2) -> DataFrame:
     """Land the purchase feed in bronze without its redeliveries, and show what came each day."""
     return (
-        _replayed(Shop(spark, data_dir), LiveShop.landing, loads)
+        _replayed(Shop(spark, data_dir), "landing", loads)
         .groupBy("received_day")
         .agg(
             F.count("*").alias("nb_messages"),
@@ -40,35 +40,35 @@ def stream_land_feed(spark: SparkSession, data_dir: str, loads: int = 2) -> Data
 
 def stream_clean_purchases(spark: SparkSession, data_dir: str, loads: int = 2) -> DataFrame:
     """The new, usable purchases that the feed adds to silver, and when each arrived."""
-    kept = _replayed(Shop(spark, data_dir), LiveShop.cleaning, loads)
+    kept = _replayed(Shop(spark, data_dir), "cleaning", loads)
     return kept.select(*PURCHASE_FIELDS, "received_at")
 
 
 def stream_daily_sales(spark: SparkSession, data_dir: str, loads: int = 2) -> DataFrame:
     """Each country's sales by day of purchase, counting what arrives up to two days late."""
-    return _replayed(Shop(spark, data_dir), LiveShop.daily_sales, loads)
+    return _replayed(Shop(spark, data_dir), "daily_sales", loads)
 
 
 def stream_trending_products(spark: SparkSession, data_dir: str, loads: int = 2) -> DataFrame:
     """The five products that earn the most in every run of seven days."""
-    return _replayed(Shop(spark, data_dir), LiveShop.trending_products, loads)
+    return _replayed(Shop(spark, data_dir), "trending_products", loads)
 
 
 def stream_client_totals(spark: SparkSession, data_dir: str, loads: int = 2) -> DataFrame:
     """The serving table of what each client has bought through the feed."""
-    return _replayed(Shop(spark, data_dir), LiveShop.client_totals, loads)
+    return _replayed(Shop(spark, data_dir), "client_totals", loads)
 
 
 def stream_baskets(spark: SparkSession, data_dir: str, loads: int = 2) -> DataFrame:
     """The feed's shopping baskets, repaired whenever a purchase arrives out of order."""
-    return _replayed(Shop(spark, data_dir), LiveShop.baskets, loads)
+    return _replayed(Shop(spark, data_dir), "baskets", loads)
 
 
 def stream_signup_purchases(spark: SparkSession, data_dir: str, loads: int = 2) -> DataFrame:
     """Every new account with what it bought from a day before to a week after it arrived."""
-    return _replayed(Shop(spark, data_dir), LiveShop.first_week, loads)
+    return _replayed(Shop(spark, data_dir), "first_week", loads)
 
 
 def stream_kpis(spark: SparkSession, data_dir: str, loads: int = 2) -> DataFrame:
     """The headline figures once both feeds have been added to the exports."""
-    return _replayed(Shop(spark, data_dir), LiveShop.kpis, loads)
+    return _replayed(Shop(spark, data_dir), "kpis", loads)

@@ -11,6 +11,9 @@ from commerce_lake.concurrency import run_together
 from commerce_lake.sources.feeds import split_into_loads
 from commerce_lake.sources.loads import Load, LoadStore
 
+# Groups of streams, each reading what the groups before it store.
+Stages = Sequence[Sequence[DataStreamWriter]]
+
 _SHUFFLE_PARTITIONS = "spark.sql.shuffle.partitions"
 _EMPTY_BATCHES = "spark.sql.streaming.noDataMicroBatches.enabled"
 
@@ -58,40 +61,31 @@ def _stream_defaults(spark: SparkSession) -> Iterator[None]:
             spark.conf.unset(setting)
 
 
-def start(spark: SparkSession, stream: DataStreamWriter, every: str | None = None) -> StreamingQuery:
-    """Start a stream that polls ``every`` interval, or else stops once it has caught up."""
-    trigger = {"processingTime": every} if every else {"availableNow": True}
-    with _stream_defaults(spark):
-        return stream.trigger(**trigger).start()
-
+def run(spark: SparkSession, stages: Stages, every: str | None = None) -> None:
+    """Run the stages in turn until each has caught up, or all at once ``every`` interval for good.
 
-def catch_up(spark: SparkSession, *streams: DataStreamWriter) -> None:
-    """Run streams side by side until they have stored everything that has arrived."""
-    running = []
+    If a stream fails, the others are stopped and its error is raised.
+    """
+    trigger = {"processingTime": every} if every else {"availableNow": True}
+    running: list[StreamingQuery] = []
     try:
-        for stream in streams:
-            running.append(start(spark, stream))
-        for query in running:
-            query.awaitTermination()
+        for streams in stages:
+            with _stream_defaults(spark):
+                running.extend(stream.trigger(**trigger).start() for stream in streams)
+            for query in () if every else running:
+                query.awaitTermination()
+        while every and not any(query.awaitTermination(1) for query in running):
+            pass
     finally:
         for query in running:
             query.stop()
 
 
-def replay(
-    spark: SparkSession,
-    feeds: dict[str, DataFrame],
-    stages: Sequence[Sequence[DataStreamWriter]],
-    nb_loads: int,
-) -> None:
-    """Backfill: deliver each archived feed to its inbox period by period, catching up after each.
-
-    A stage is a group of streams that read what the stage before them has stored.
-    """
+def replay(spark: SparkSession, feeds: dict[str, DataFrame], stages: Stages, nb_loads: int) -> None:
+    """Backfill: deliver each archived feed to its inbox period by period, catching up after each."""
     for parts in split_into_loads(list(feeds.values()), nb_loads):
         deliveries = zip(feeds, parts)
         run_together(
             spark, *(partial(part.write.parquet, inbox, "append") for inbox, part in deliveries)
         )
-        for streams in stages:
-            catch_up(spark, *streams)
+        run(spark, stages)
