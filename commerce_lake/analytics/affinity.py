@@ -37,9 +37,8 @@ def co_purchases(purchases: DataFrame, min_buyers: int = 5) -> DataFrame:
 
 def transitions(purchases: DataFrame) -> DataFrame:
     """For each product, what the same client bought next: how often, and after how long."""
-    steps = purchases.select("id_client", "date_achat", "id_achat", "produit").dropna(
-        subset=["id_client", "date_achat", "produit"]
-    )
+    needed = ["id_client", "date_achat", "produit"]
+    steps = materialize(purchases.dropna(subset=needed).select("id_achat", *needed))
     followed = scan_in_order(
         steps, ["id_client"], ["date_achat", "id_achat"], before=previous("produit", "date_achat")
     )

@@ -33,11 +33,20 @@ EMAIL_PATTERN = r"\A[a-zA-Z0-9_.+-]+@[a-zA-Z0-9-]+\.[a-zA-Z0-9.-]+\z"
 WHITE_SPACE = "".join(filter(str.isspace, map(chr, range(0x3001))))
 
 _CASED = r"\p{IsLowercase}\p{IsUppercase}\p{IsTitlecase}"
+# Neither a cased letter nor a space, in front of a cased letter. ASCII letters are ruled out first.
+_BEFORE_INNER_WORD = rf"[\P{{Alpha}}&&[^ {_CASED}]](?=[{_CASED}])"
+# Capitalised Latin words and numbers with single spaces: most labels, and nothing to clean.
+_ALREADY_CLEAN = r"\A(?:(?:[A-Z][a-zà-ö]*+|\d++)(?: (?!\z)|\z))++\z"
+
+
+def is_missing(text: Column) -> Column:
+    """Whether the text is null or a missing marker."""
+    return text.isNull() | text.isin(*MISSING_MARKERS)
 
 
 def null_if_missing(text: Column) -> Column:
     """The text, or null if it is a missing marker."""
-    return F.when(~text.isin(*MISSING_MARKERS), text)
+    return F.when(~is_missing(text), text)
 
 
 def strip(text: Column) -> Column:
@@ -53,13 +62,17 @@ def title_case(text: Column) -> Column:
     """
     real, lent = F.lit("+ "), F.lit("- ")
     tagged = F.replace(text, F.lit(" "), real)
-    spaced = F.regexp_replace(tagged, f"[^{_CASED} ](?=[{_CASED}])", "$0- ")
+    spaced = F.regexp_replace(tagged, _BEFORE_INNER_WORD, "$0- ")
     return F.replace(F.replace(F.initcap(spaced), lent), real, F.lit(" "))
 
 
 def clean_label(text: Column) -> Column:
     """A person's, country's or product's name: stripped and title-cased, null if missing."""
-    return title_case(strip(null_if_missing(text)))
+    return (
+        F.when(is_missing(text), None)
+        .when(text.rlike(_ALREADY_CLEAN), text)
+        .otherwise(title_case(strip(text)))
+    )
 
 
 def clean_email(text: Column) -> Column:

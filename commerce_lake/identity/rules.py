@@ -6,7 +6,8 @@ from pyspark.sql import functions as F
 from commerce_lake.functions.money import or_zero, total
 from commerce_lake.operators.components import connected_components
 from commerce_lake.operators.edit_distance import near_pairs
-from commerce_lake.operators.keys import lookup, stack, top_per_group
+from commerce_lake.operators.keys import stack, top_per_group
+from commerce_lake.operators.skew import salted_lookup
 from commerce_lake.sources.scratch import materialize
 
 _NAME = ["pays", "nom"]
@@ -46,7 +47,7 @@ def similar_names(clients: DataFrame) -> DataFrame:
     )
     is_first = F.col("account.id_client") == F.col("first.id_client")
     match = F.when(is_first, F.coalesce("second", "nearest")).otherwise(F.col("first"))
-    return lookup(accounts, matches, _NAME, "inner").select(
+    return salted_lookup(accounts, matches, _NAME, "inner", "account.id_client").select(
         "account.id_client",
         "nb_matches",
         match["id_client"].alias("match_id"),
@@ -63,7 +64,8 @@ def _links_to_first_holder(clients: DataFrame, details: list[str]) -> DataFrame:
         .agg(F.min("id_client").alias("linked_id"), F.count("*").alias("nb_holders"))
         .filter(F.col("nb_holders") > 1)
     )
-    return lookup(holders, shared, details, "inner").select("id_client", "linked_id")
+    linked = salted_lookup(holders, shared, details, "inner", spread_by="id_client")
+    return linked.select("id_client", "linked_id")
 
 
 def identity_groups(client_summary: DataFrame) -> DataFrame:
@@ -85,10 +87,11 @@ def identity_groups(client_summary: DataFrame) -> DataFrame:
         ]
     )
     linked = connected_components(links, "id_client", "linked_id").toDF("id_client", "group_id")
-    members = clients.join(linked, "id_client", "left").select(
-        "id_client", F.coalesce("group_id", "id_client").alias("group_id"), "montant_total"
+    group_id = F.coalesce("group_id", "id_client").alias("group_id")
+    members = materialize(
+        clients.join(linked, "id_client", "left").select("id_client", group_id, "montant_total")
     )
     groups = members.groupBy("group_id").agg(
         F.count("*").alias("group_size"), total("montant_total").alias("group_spend")
     )
-    return lookup(members.drop("montant_total"), groups, ["group_id"], "inner")
+    return salted_lookup(members.drop("montant_total"), groups, ["group_id"], "inner", "id_client")

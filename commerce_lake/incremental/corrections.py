@@ -35,7 +35,8 @@ def apply(load: Load, feed_rows: DataFrame, clients: DataFrame, run_time: dateti
     """
     identified = feed_rows.dropna(subset="id_achat")
     latest = latest_unapplied(identified, load.before(LAST_APPLIED), PURCHASES.key)
-    judged = silver.with_reject_reason(latest, narrowed_to(clients, identified, CLIENTS.key))
+    buyers = narrowed_to(clients, identified, CLIENTS.key)
+    judged = silver.with_reject_reason(latest, buyers, identified)
     stored = narrowed_to(load.before(PURCHASES), identified, PURCHASES.key).select(
         "id_achat", F.struct(*_VALUES).alias("old")
     )

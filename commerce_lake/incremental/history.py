@@ -71,10 +71,10 @@ def revenue_by_country_then(purchases: DataFrame, history: DataFrame) -> DataFra
             (F.min(F.struct("pays")) != F.max(F.struct("pays"))).alias("has_moved"),
         )
     )
-    dated = purchases.select("id_client", "id_achat", "date_achat", "montant").dropna(
-        subset="date_achat"
+    dated = materialize(
+        purchases.dropna(subset="date_achat").select("id_client", "id_achat", "date_achat", "montant")
     )
-    sales = materialize(lookup(dated, residences, CLIENTS.key, "inner"))
+    sales = silver.join_clients(dated, residences, "inner")
 
     # The first version also covers purchases from before the account arrived.
     moves = with_key_in(history, residences.filter("has_moved"), CLIENTS.key).select(

@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 from commerce_lake.functions.dates import month_number, month_start
 from commerce_lake.incremental.silver_loads import STORED_CLIENTS, STORED_PURCHASES
 from commerce_lake.operators.keys import narrowed_to, stack
-from commerce_lake.plans import gold
+from commerce_lake.plans import gold, silver
 from commerce_lake.schemas import CLIENT_SUMMARY, CLIENTS, MONTHLY_SALES
 from commerce_lake.sources.loads import LoadStore
 
@@ -29,15 +29,15 @@ def refresh_months(store: LoadStore, run_time: datetime) -> list[int]:
     months = sorted(month for (month,) in new.dropna().distinct().collect())
     if months:
         with store.load() as load:
-            load.upsert(MONTHLY_SALES, gold.monthly_sales(purchases.filter(_dated_in(months)), run_time))
+            load.upsert(MONTHLY_SALES, gold.monthly_sales(purchases.filter(dated_in(months)), run_time))
     return months
 
 
-def _dated_in(months: list[int]) -> Column:
+def dated_in(months: list[int]) -> Column:
     """Ranges of ``date_achat`` that cover exactly these sorted months."""
     if months[-1] - months[0] >= len(months):
         middle = len(months) // 2
-        return _dated_in(months[:middle]) | _dated_in(months[middle:])
+        return dated_in(months[:middle]) | dated_in(months[middle:])
     start, end = (month_start(F.lit(m)).cast("timestamp_ntz") for m in (months[0], months[-1] + 1))
     return (F.col("date_achat") >= start) & (F.col("date_achat") < end)
 
@@ -52,6 +52,7 @@ def refresh_clients(store: LoadStore, run_time: datetime) -> None:
         return
     touched = stack(store.changes_after(table, since).select("id_client") for table in tables)
     if not touched.isEmpty():
-        theirs = [narrowed_to(store.read(table), touched, CLIENTS.key) for table in tables]
+        clients = narrowed_to(store.read(STORED_CLIENTS), touched, CLIENTS.key)
+        purchases = silver.join_clients(store.read(STORED_PURCHASES), touched.distinct(), "left_semi")
         with store.load() as load:
-            load.upsert(CLIENT_SUMMARY, gold.client_summary(*theirs, run_time))
+            load.upsert(CLIENT_SUMMARY, gold.client_summary(clients, purchases, run_time))

@@ -67,11 +67,12 @@ def start(
     firsts = silver.first_copies(raw_purchases).withColumns(
         {"is_from_feed": F.lit(False), "origin": F.lit("stored")}
     )
+    judged = silver.with_reject_reason(firsts, raw_clients, raw_purchases)
     return SilverChanges(
         *run_together(
             load.spark,
             lambda: start_clients(load, raw_clients, run_time),
-            lambda: _admit(load, silver.with_reject_reason(firsts, raw_clients), [], run_time),
+            lambda: _admit(load, judged, [], run_time),
         )
     )
 
@@ -95,7 +96,7 @@ def apply(
     released = with_key_in(set_aside.filter(F.col("reason") == silver.ORPHAN), newcomers, CLIENTS.key)
     origin = F.when(F.col("is_from_feed"), "feed").otherwise("recovered")
 
-    judged = silver.with_reject_reason(firsts, buyers)
+    judged = silver.with_reject_reason(firsts, buyers, purchase_rows)
     return SilverChanges(
         clients, _admit(load, judged, [released.withColumn("origin", origin)], run_time)
     )

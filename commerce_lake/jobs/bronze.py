@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from commerce_lake.concurrency import run_together
 from commerce_lake.functions.parsing import parse_integer
-from commerce_lake.functions.text import null_if_missing
+from commerce_lake.functions.text import is_missing
 from commerce_lake.operators.keys import stack
 from commerce_lake.schemas import BRONZE, DATASETS, FILE_POSITION, Table
 from commerce_lake.sources import csv_files
@@ -63,7 +63,7 @@ def _id_columns(dataset: str) -> list[str]:
 def _has_readable_ids(dataset: str) -> Column:
     readable = F.lit(True)
     for text in map(F.col, _id_columns(dataset)):
-        readable &= null_if_missing(text).isNull() | parse_integer(text).isNotNull()
+        readable &= is_missing(text) | parse_integer(text).isNotNull()
     return readable
 
 

@@ -6,8 +6,9 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from commerce_lake.functions.money import or_zero
-from commerce_lake.operators.keys import lookup, with_key_in
+from commerce_lake.operators.keys import lookup
 from commerce_lake.operators.ordered import rank, scan_in_order
+from commerce_lake.plans.silver import join_clients
 from commerce_lake.schemas import CLIENTS, PURCHASES
 from commerce_lake.sources.lake import Layer
 
@@ -31,7 +32,7 @@ def draw_clients(clients: DataFrame, share: Fraction = Fraction(1, 10), seed: in
 def store_sample(target: Layer, drawn: DataFrame, purchases: DataFrame) -> None:
     """Write the sampled clients, and then the purchases of exactly the clients written."""
     stored = target.write(CLIENTS, drawn.filter("sampled"))
-    target.write(PURCHASES, with_key_in(purchases, stored, CLIENTS.key))
+    target.write(PURCHASES, join_clients(purchases, stored.select(*CLIENTS.key), "left_semi"))
 
 
 def coverage(target: Layer, drawn: DataFrame, purchases: DataFrame) -> DataFrame:

@@ -5,6 +5,7 @@ how much more often than by chance its buyers have this one. The model keeps the
 cannot explain, which makes it sparse; any product without a link scores its popularity alone.
 """
 
+import math
 from datetime import date
 
 from pyspark.sql import DataFrame
@@ -14,6 +15,7 @@ from commerce_lake.functions.dates import timestamp_literal
 from commerce_lake.operators.cooccurrence import pair_counts
 from commerce_lake.operators.keys import lookup, stack, top_per_group
 from commerce_lake.operators.ordered import rank, scan_in_order
+from commerce_lake.operators.skew import salted_lookup
 from commerce_lake.sources.scratch import materialize, materialize_as_table
 
 # A link must be this many standard deviations above chance.
@@ -22,15 +24,21 @@ MIN_EVIDENCE = 3.0
 PRIOR_BUYERS = 10
 
 
-def _learn_links(owned: DataFrame, nb_products: int) -> DataFrame:
-    pairs = pair_counts(owned, nb_products)
-    directed = materialize(pairs.selectExpr("stack(2, low, high, high, low) AS (item, other)", "nb_groups"))
-    both = F.col("nb_groups")
-    exposure = directed.groupBy("item").agg(F.sum(both).cast("double").alias("exposure"))
-    joined = lookup(lookup(directed, exposure, ["item"]), exposure.toDF("other", "reach"), ["other"])
-    by_chance = F.col("exposure") * F.col("reach") / directed.agg(F.sum(both)).scalar()
-    is_real = (both > 1) & (both - by_chance > MIN_EVIDENCE * F.sqrt(by_chance))
-    return joined.filter(is_real).select("item", "other", (both - by_chance).alias("excess"))
+def _learn_links(owned: DataFrame, catalogue: DataFrame, nb_products: int) -> DataFrame:
+    """For each ``item``, the ``pull`` it has on each ``other`` product that it is linked to."""
+    pairs = pair_counts(owned.toDF("group", "item"), nb_products)
+    both_ways = "stack(2, low, high, high, low) AS (item, other)"
+    directed, together = materialize(pairs.selectExpr(both_ways, "nb_groups")), F.col("nb_groups")
+    margins = directed.groupBy("item").agg(F.sum(together).cast("double").alias("margin"))
+    joined = lookup(directed, margins.join(catalogue, "item"), ["item"])
+    joined = lookup(joined, margins.toDF("other", "other_margin"), ["other"])
+
+    by_chance = F.col("margin") * F.col("other_margin") / directed.agg(F.sum(together)).scalar()
+    excess = together - by_chance
+    # Multiples of a power of two add up exactly, so ties do not depend on the order of the rows.
+    pull = F.rint(excess / (F.col("nb_buyers") + PRIOR_BUYERS) * 2**30) / 2**30
+    is_real = (together > 1) & (excess > MIN_EVIDENCE * F.sqrt(by_chance))
+    return joined.filter(is_real).select("item", "other", pull.alias("pull"))
 
 
 def recommend(purchases: DataFrame, cutoff: date, limit: int = 5) -> DataFrame:
@@ -38,35 +46,39 @@ def recommend(purchases: DataFrame, cutoff: date, limit: int = 5) -> DataFrame:
     history = purchases.filter(F.col("date_achat") < timestamp_literal(cutoff))
     bought = materialize(history.select("id_client", "produit").dropna().distinct())
     buyers = bought.groupBy("produit").agg(F.count("*").alias("nb_buyers"))
-    # Products are numbered by popularity.
+    # Products are numbered from the most popular on.
     catalogue = materialize_as_table(
-        scan_in_order(buyers, [], [F.desc("nb_buyers"), "produit"], item=rank())
+        scan_in_order(buyers, [], [F.desc("nb_buyers"), "produit"], item=rank()).withColumn(
+            "popularity", F.col("nb_buyers") / bought.agg(F.count_distinct("id_client")).scalar()
+        )
     )
-    owned = materialize(lookup(bought, catalogue, ["produit"]).select("id_client", "item"))
-    nb_products = catalogue.count()
+    nb_products, popularity = catalogue.count(), catalogue.select("item", "popularity")
+    numbered = salted_lookup(bought, catalogue, ["produit"], "inner", spread_by="id_client")
+    owned = materialize(numbered.select("id_client", "item").hint("rebalance", "id_client"))
 
+    # A product pulls itself down without limit, which rules out what a client already has.
+    vetoes = catalogue.select("item", F.col("item").alias("other"), F.lit(-math.inf).alias("pull"))
     links = materialize_as_table(
-        lookup(_learn_links(owned.toDF("group", "item"), nb_products), catalogue, ["item"]).select(
-            "item", "other", (F.col("excess") / (F.col("nb_buyers") + PRIOR_BUYERS)).alias("pull")
+        stack([_learn_links(owned, catalogue, nb_products), vetoes]).join(
+            popularity.withColumnRenamed("item", "other"), "other"
         )
     )
-    linked = lookup(owned, links, ["item"], "inner").selectExpr("id_client", "other AS item", "pull")
+    linked = (
+        salted_lookup(owned, links, ["item"], "inner", spread_by="id_client")
+        .groupBy("id_client", F.col("other").alias("item"))
+        .agg((F.sum("pull") + F.max("popularity")).alias("score"))
+        .filter(F.col("score") > 0)
+    )
     # Among the k + limit most popular products, a client who owns k finds its best unlinked ones.
-    clients = owned.groupBy("id_client").count()
-    most_popular = F.sequence(F.lit(1), F.least(F.col("count") + limit, F.lit(nb_products)))
-    popular = clients.select("id_client", F.explode(most_popular).alias("item"))
+    most_popular = F.sequence(F.lit(1), F.least(F.count("*") + limit, F.lit(nb_products)))
+    offered = owned.groupBy("id_client").agg(F.explode(most_popular).alias("item"))
+    popular = lookup(offered.join(owned, ["id_client", "item"], "left_anti"), popularity, ["item"])
 
-    candidates = (
-        stack([linked, popular, owned.withColumn("is_owned", F.lit(True))])
-        .groupBy("id_client", "item")
-        .agg(F.sum("pull").alias("pull"), F.bool_or("is_owned").alias("is_owned"))
-        .filter(F.col("is_owned").isNull())
-    )
-    popularity = F.col("nb_buyers") / clients.agg(F.count("*")).scalar()
-    scored = lookup(candidates, catalogue.drop("produit"), ["item"]).select(
-        "id_client", "item", (F.coalesce("pull", F.lit(0.0)) + popularity).alias("score")
-    )
-    best = top_per_group(scored, ["id_client"], [F.desc("score"), "item"], limit)
+    def best_of(scored: DataFrame) -> DataFrame:
+        return top_per_group(scored, ["id_client"], [F.desc("score"), "item"], limit)
+
+    shortlist = stack([best_of(linked), popular.withColumnRenamed("popularity", "score")])
+    best = best_of(shortlist.groupBy("id_client", "item").agg(F.max("score").alias("score")))
     return lookup(best, catalogue, ["item"]).select(
         "id_client", F.col("position").cast("int"), "produit", "score"
     )

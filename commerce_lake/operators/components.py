@@ -2,9 +2,14 @@
 
 The number of steps grows with the logarithm of the longest chain, not with its length (Kiveris et
 al., "Connected Components in MapReduce and Beyond", 2014). Each step is a minimum per node and a
-join, so no node's neighbours are ever gathered in one place.
+join, so no node's neighbours are ever gathered in one place. Between steps, the chains that happen
+to lie within one batch of edges are collapsed on the spot, which saves most of the steps.
 """
 
+from collections.abc import Iterator
+
+import numpy as np
+import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -15,17 +20,34 @@ from commerce_lake.sources.scratch import materialize_as_table
 def connected_components(links: DataFrame, one_end: str, other_end: str) -> DataFrame:
     """Each linked ``node`` with its ``component``, the lowest node it is connected to.
 
-    The lowest nodes themselves are left out, like the nodes without a link.
+    Nodes are 64-bit integers. The lowest nodes themselves are left out, like the nodes without a link.
     """
     edges = links.filter(F.col(one_end) != F.col(other_end)).select(
         F.greatest(one_end, other_end).alias("high"), F.least(one_end, other_end).alias("low")
     )
-    edges = materialize_as_table(edges.distinct())
+    edges = materialize_as_table(_collapse_batches(edges))
     while not _is_forest_of_stars(edges):
-        edges = materialize_as_table(_small_star(_large_star(edges)))
+        edges = materialize_as_table(_collapse_batches(_small_star(_large_star(edges))))
     return edges.toDF("node", "component")
 
 
+def _collapse_batches(edges: DataFrame) -> DataFrame:
+    """Replace each Arrow batch of edges with the stars that connect the same nodes."""
+
+    def collapse(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            nodes, ends = np.unique([batch["high"], batch["low"]], return_inverse=True)
+            ends, root = ends.reshape(2, -1), np.arange(len(nodes))
+            while (root[ends[0]] != root[ends[1]]).any():
+                np.minimum.at(root, root[ends].max(axis=0), root[ends].min(axis=0))
+                while (root != root[root]).any():
+                    root = root[root]
+            is_leaf = nodes != nodes[root]
+            yield pa.record_batch({"high": nodes[is_leaf], "low": nodes[root[is_leaf]]})
+
+    return edges.distinct().mapInArrow(collapse, "high bigint, low bigint")
+
+
 def _lowest_neighbours(edges: DataFrame, node: str) -> DataFrame:
     return edges.groupBy("high").agg(F.min("low")).toDF(node, "lowest")
 
@@ -40,7 +62,7 @@ def _small_star(edges: DataFrame) -> DataFrame:
     """Every node keeps its lowest neighbour and hands it the other lower ones."""
     joined = lookup(edges, _lowest_neighbours(edges, "high"), ["high"], "inner")
     moved = F.when(F.col("low") == F.col("lowest"), F.col("high")).otherwise(F.col("low"))
-    return joined.select(moved.alias("high"), F.col("lowest").alias("low")).distinct()
+    return joined.select(moved.alias("high"), F.col("lowest").alias("low"))
 
 
 def _is_forest_of_stars(edges: DataFrame) -> bool:

@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 
 from commerce_lake.operators.cooccurrence import pair_counts
 from commerce_lake.operators.keys import lookup, stack
+from commerce_lake.operators.skew import salted_lookup
 from commerce_lake.sources.scratch import materialize
 
 
@@ -24,9 +25,8 @@ def frequent_sets(members: DataFrame, min_groups: int, max_size: int) -> DataFra
         .filter(F.col("nb_groups") >= min_groups)
         .withColumn("code", F.monotonically_increasing_id())
     )
-    coded = materialize(
-        lookup(members, dictionary, ["item"], "inner").select("group", F.col("code").alias("item"))
-    )
+    frequent = salted_lookup(members, dictionary, ["item"], "inner", spread_by="group")
+    coded = materialize(frequent.select("group", F.col("code").alias("item")))
     pairs = (
         pair_counts(coded, dictionary.count())
         .filter(F.col("nb_groups") >= min_groups)

@@ -67,7 +67,8 @@ def scan_in_order(
 ) -> DataFrame:
     """Add one column per measure, computed along ``order`` within each group of ``keys``.
 
-    Without keys the whole table is one group. The rows are computed when this is called.
+    Without keys the whole table is one group. This reads ``rows`` twice, at once: first to choose
+    the slices. Materialise them if their last step is costly.
     """
     window = Window.partitionBy("_slice", *keys).orderBy(*order)
     is_last = F.lead("_slice").over(window).isNull()

@@ -40,9 +40,7 @@ class Shop:
         return silver.clean_purchases(self.raw_purchases(), client_ids, self.run_time)
 
     def sales(self) -> DataFrame:
-        """Silver purchases with their client's details; that one join also drops the orphans."""
-        priced = silver.priced_purchases(silver.first_copies(self.raw_purchases()), self.run_time)
-        return silver.with_client_details(priced, self.clients())
+        return silver.clean_sales(self.raw_purchases(), self.clients(), self.run_time)
 
     def client_summary(self) -> DataFrame:
         return gold.client_summary(self.clients(), self.purchases(), self.run_time)

@@ -12,7 +12,8 @@ from pyspark.sql import functions as F
 from commerce_lake.functions.dates import timestamp_literal, weekday_name
 from commerce_lake.functions.parsing import computed_once, parse_amount, parse_day, parse_timestamp
 from commerce_lake.functions.text import clean_email, clean_label, is_valid_email
-from commerce_lake.operators.keys import flag_key_in, keep_first, lookup, with_key_in
+from commerce_lake.operators.keys import keep_first
+from commerce_lake.operators.skew import salted_lookup
 from commerce_lake.schemas import CLIENTS, PURCHASES
 
 DUPLICATE, BAD_AMOUNT, ORPHAN = "duplicate", "bad_amount", "orphan"
@@ -72,22 +73,31 @@ def priced_purchases(rows: DataFrame, run_time: datetime) -> DataFrame:
     return normalize_purchases(rows, run_time).filter(F.col("montant").isNotNull())
 
 
+def join_clients(
+    purchases: DataFrame, clients: DataFrame, how: str, drawn_from: DataFrame | None = None
+) -> DataFrame:
+    """Join purchases with one row per client, spreading the marketplace and reseller accounts."""
+    return salted_lookup(purchases, clients, CLIENTS.key, how, "id_achat", drawn_from)
+
+
 def clean_purchases(raw_purchases: DataFrame, clients: DataFrame, run_time: datetime) -> DataFrame:
     """Silver purchases: first copies with a usable amount and a known client."""
     priced = priced_purchases(first_copies(raw_purchases), run_time)
-    return with_key_in(priced, clients, CLIENTS.key).select(PURCHASES.columns)
+    known = join_clients(priced, clients.select(*CLIENTS.key), "left_semi", raw_purchases)
+    return known.select(PURCHASES.columns)
 
 
-def with_reject_reason(rows: DataFrame, clients: DataFrame) -> DataFrame:
-    """Raw first copies with the ``reason`` that keeps each out of silver, null if none does."""
-    reason = F.when(parse_amount(F.col("montant")).isNull(), BAD_AMOUNT).when(
-        ~F.col("has_client"), ORPHAN
-    )
-    flagged = flag_key_in(rows, clients, CLIENTS.key, "has_client")
-    return flagged.withColumn("reason", reason).drop("has_client")
+def clean_sales(raw_purchases: DataFrame, clients: DataFrame, run_time: datetime) -> DataFrame:
+    """Silver purchases with their client's ``pays`` and ``date_inscription``, from a single join."""
+    priced = priced_purchases(first_copies(raw_purchases), run_time).select(PURCHASES.columns)
+    details = clients.select("id_client", "pays", "date_inscription")
+    return join_clients(priced, details, "inner", raw_purchases)
 
 
-def with_client_details(purchases: DataFrame, clients: DataFrame) -> DataFrame:
-    """Sales: purchases with their client's ``pays`` and ``date_inscription``, less the orphans."""
-    details = clients.select("id_client", "pays", "date_inscription")
-    return lookup(purchases, details, CLIENTS.key, "inner")
+def with_reject_reason(firsts: DataFrame, clients: DataFrame, drawn_from: DataFrame) -> DataFrame:
+    """Raw first copies with the ``reason`` that keeps each out of silver, null if none does."""
+    accounts = clients.select(*CLIENTS.key).distinct().withColumn("has_client", F.lit(True))
+    is_unpriced, is_orphan = parse_amount(F.col("montant")).isNull(), F.isnull("has_client")
+    reason = F.when(is_unpriced, BAD_AMOUNT).when(is_orphan, ORPHAN)
+    checked = join_clients(firsts, accounts, "left", drawn_from)
+    return checked.withColumn("reason", reason).drop("has_client")

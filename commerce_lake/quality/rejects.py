@@ -5,7 +5,8 @@ from pyspark.sql import functions as F
 
 from commerce_lake.functions.money import as_double, exact_sum, or_zero, total
 from commerce_lake.functions.parsing import parse_amount, parse_timestamp
-from commerce_lake.operators.keys import flag_key_in, lookup, stack, with_key_not_in
+from commerce_lake.operators.keys import flag_key_in, stack
+from commerce_lake.operators.skew import salted_lookup
 from commerce_lake.plans import silver
 from commerce_lake.plans.gold import Marts
 from commerce_lake.schemas import CLIENTS, DATASETS, MARTS, PURCHASES, RAW_PURCHASES, Table
@@ -19,8 +20,9 @@ REJECTED_PURCHASES = Table(
 def outcome_counts(raw_clients: DataFrame, raw_purchases: DataFrame) -> DataFrame:
     """How many bronze rows each rule removes and how many are kept; zero counts are listed too."""
     reason = F.coalesce("reason", F.lit(KEPT))
-    purchases = silver.with_reject_reason(silver.first_copies(raw_purchases), raw_clients).agg(
-        *(F.count_if(reason == name).alias(name) for name in (silver.BAD_AMOUNT, silver.ORPHAN, KEPT))
+    firsts, fates = silver.first_copies(raw_purchases), (silver.BAD_AMOUNT, silver.ORPHAN, KEPT)
+    purchases = silver.with_reject_reason(firsts, raw_clients, raw_purchases).agg(
+        *(F.count_if(reason == fate).alias(fate) for fate in fates)
     )
     clients = raw_clients.select(*CLIENTS.key).distinct().agg(F.count("*").alias(KEPT))
 
@@ -42,15 +44,12 @@ def rejected_purchases(raw_purchases: DataFrame, clients: DataFrame) -> DataFram
         .agg(F.min("line_no").alias("first_line_no"), F.count("*").alias("copies"))
         .filter(F.col("copies") > 1)
     )
-    rows = silver.with_reject_reason(lookup(raw_purchases, repeated, PURCHASES.key), clients)
+    rows = salted_lookup(raw_purchases, repeated, PURCHASES.key, "left", spread_by="line_no")
     is_copy = F.col("line_no") > F.col("first_line_no")
-    judged = rows.withColumns(
-        {
-            "reason": F.when(is_copy, silver.DUPLICATE).otherwise(F.col("reason")),
-            "first_line_no": F.when(is_copy, F.col("first_line_no")),
-        }
-    )
-    return judged.filter(F.col("reason").isNotNull()).select(REJECTED_PURCHASES.columns)
+    copies = rows.filter(is_copy).withColumn("reason", F.lit(silver.DUPLICATE))
+    firsts = rows.filter(~is_copy.eqNullSafe(True)).select(RAW_PURCHASES.columns)
+    unusable = silver.with_reject_reason(firsts, clients, raw_purchases).dropna(subset="reason")
+    return stack([copies, unusable]).select(REJECTED_PURCHASES.columns)
 
 
 def unknown_clients(
@@ -58,7 +57,8 @@ def unknown_clients(
 ) -> DataFrame:
     """The client ids that usable purchases name in vain, and whether the feed brings them."""
     client_ids = clients.select(*CLIENTS.key).distinct()
-    orphans = with_key_not_in(silver.first_copies(raw_purchases), client_ids, CLIENTS.key)
+    firsts = silver.first_copies(raw_purchases)
+    orphans = silver.join_clients(firsts, client_ids, "left_anti", raw_purchases)
     amount, bought_at = parse_amount(F.col("montant")), parse_timestamp(F.col("date_achat"))
     priced_at = F.when(amount.isNotNull(), bought_at)
     losses = orphans.groupBy(*CLIENTS.key).agg(
@@ -90,7 +90,7 @@ def reconcile(clients: DataFrame, purchases: DataFrame, marts: Marts) -> DataFra
     """Per mart: silver's revenue, split into what it holds, what lacks its key, and rounding."""
     needed_keys = Marts("id_client", "produit", "date_achat", "pays")
     by_gaps = (
-        silver.with_client_details(purchases, clients)
+        silver.join_clients(purchases, clients.select("id_client", "pays"), "inner")
         .groupBy(*(F.isnull(key).alias(name) for name, key in needed_keys._asdict().items()))
         .agg(F.count("*").alias("nb_rows"), exact_sum("montant").alias("in_silver"))
         .unpivot(["nb_rows", "in_silver"], list(Marts._fields), "table_name", "is_excluded")

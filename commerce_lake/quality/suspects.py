@@ -9,9 +9,10 @@ from pyspark.sql import functions as F
 from commerce_lake.functions.dates import seconds_between, timestamp_literal
 from commerce_lake.functions.money import exact, total
 from commerce_lake.operators.edit_distance import near_pairs
-from commerce_lake.operators.keys import keep_first, lookup
+from commerce_lake.operators.keys import keep_first
 from commerce_lake.operators.ordered import previous, scan_in_order
 from commerce_lake.operators.quantiles import exact_quantiles
+from commerce_lake.operators.skew import salted_lookup
 from commerce_lake.sources.scratch import materialize
 
 
@@ -36,7 +37,7 @@ def implausible_dates(sales: DataFrame, run_time: datetime) -> DataFrame:
 def repeated_charges(purchases: DataFrame, within_seconds: int = 60) -> DataFrame:
     """Purchases that repeat the client, product and amount of one made just before."""
     same_charge, order = ["id_client", "montant", "produit"], ["date_achat", "id_achat"]
-    complete = purchases.select(*same_charge, *order).dropna()
+    complete = materialize(purchases.select(*same_charge, *order).dropna())
     gap = seconds_between(F.col("before.date_achat"), F.col("date_achat"))
     return (
         scan_in_order(complete, same_charge, order, before=previous(*order))
@@ -65,7 +66,7 @@ def price_outliers(purchases: DataFrame, min_purchases: int = 20, spreads: int =
     amount = exact("montant")
     side = F.when(amount < F.col("floor"), "low").when(amount > F.col("ceiling"), "high")
     return (
-        lookup(priced, fences, ["produit"], "inner")
+        salted_lookup(priced, fences, ["produit"], "inner", spread_by="id_achat")
         .select(*priced.columns, "q1", "median", "q3", side.alias("side"))
         .dropna(subset="side")
     )

@@ -1,11 +1,15 @@
 """Answering a whole log of API requests at once, by joins rather than one query per request."""
 
+import math
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from commerce_lake.functions.money import or_zero
+from commerce_lake.functions.dates import epoch_seconds
+from commerce_lake.functions.money import as_double, or_zero
 from commerce_lake.operators.keys import lookup, stack, top_per_group
 from commerce_lake.operators.ordered import MAX_TOP_K, rank, scan_in_order
+from commerce_lake.operators.skew import salted_lookup
 from commerce_lake.plans.gold import Marts
 from commerce_lake.schemas import CLIENT_SUMMARY
 from commerce_lake.serving import listings
@@ -19,7 +23,7 @@ from commerce_lake.serving.endpoints import (
     TOP_CLIENTS,
     TOP_PRODUCTS,
 )
-from commerce_lake.sources.scratch import materialize
+from commerce_lake.sources.scratch import materialize, materialize_as_table
 
 OK, NOT_FOUND, INVALID = 200, 404, 422
 
@@ -129,12 +133,23 @@ def envelopes(requests: DataFrame, marts: Marts) -> DataFrame:
     )
 
 
-def _sort_value() -> Column:
-    """The field that ``sort_by`` names, in a struct with one slot for each column type."""
-    slots: dict[str, list[Column]] = {}
+def _sort_keys() -> dict[str, Column]:
+    """The field that ``sort_by`` names, in four columns that every ordering sorts the same way."""
+    descending, as_text, as_number = F.col("descending"), [], []
     for field, kind in CLIENT_SUMMARY.fields.items():
-        slots.setdefault(kind, []).append(F.when(F.col("sort_by") == field, F.col(field)))
-    return F.struct(*(F.coalesce(*choices).alias(kind) for kind, choices in slots.items()))
+        value = F.when(F.col("sort_by") == field, F.col(field))
+        if kind == "string":
+            as_text.append(value)
+        elif field != "id_client":
+            as_number.append(as_double(epoch_seconds(value) if kind == "timestamp_ntz" else value))
+    number, text = F.coalesce(*as_number, F.lit(-math.inf)), F.coalesce(*as_text)
+    return {
+        "number": F.when(descending, -number).otherwise(number),
+        "text_up": F.when(~descending, text),
+        "text_down": F.when(descending, text),
+        # A double cannot hold every id. Ascending ids need no column: they break all ties.
+        "id_down": F.when(descending & (F.col("sort_by") == "id_client"), F.col("id_client")),
+    }
 
 
 def answer_pages(requests: DataFrame, client_summary: DataFrame) -> DataFrame:
@@ -150,21 +165,26 @@ def answer_pages(requests: DataFrame, client_summary: DataFrame) -> DataFrame:
         .filter(F.col("first_place") <= F.col("last_place"))
         .select("request_id", *_ORDERING, "first_place", "last_place")
     )
-    orderings = pages.groupBy(*_ORDERING).agg((F.max("last_place") > MAX_TOP_K).alias("is_deep"))
-    entries = lookup(_in_each_scope(clients), orderings, ["scope"], "inner").select(
-        *_ORDERING,
-        "is_deep",
-        F.when(~F.col("descending"), _sort_value()).alias("rising"),
-        F.when(F.col("descending"), _sort_value()).alias("falling"),
-        *PAGE_FIELDS,
+    orderings = materialize_as_table(
+        pages.groupBy(*_ORDERING).agg(
+            F.min("request_id").alias("ordering"), (F.max("last_place") > MAX_TOP_K).alias("is_deep")
+        )
+    )
+    keys = _sort_keys()
+    entries = (
+        salted_lookup(_in_each_scope(clients), orderings, ["scope"], "inner", "id_client")
+        .withColumns(keys)
+        .select("ordering", "is_deep", *keys, "id_client")
     )
-    order = [F.asc("rising"), F.desc("falling"), F.asc("id_client")]
+    order = ["number", "text_up", F.desc("text_down"), F.desc("id_down"), "id_client"]
     ranked = stack(
         [
-            top_per_group(entries.filter(~F.col("is_deep")), _ORDERING, order, MAX_TOP_K),
-            scan_in_order(entries.filter("is_deep"), _ORDERING, order, position=rank()),
+            top_per_group(entries.filter(~F.col("is_deep")), ["ordering"], order, MAX_TOP_K),
+            scan_in_order(entries.filter("is_deep"), ["ordering"], order, position=rank()),
         ]
     )
-    places = pages.withColumn("position", F.explode(F.sequence("first_place", "last_place")))
-    answered = lookup(places, ranked, [*_ORDERING, "position"], "inner")
-    return answered.select("request_id", "position", *PAGE_FIELDS)
+    places = lookup(pages, orderings, _ORDERING).select(
+        "request_id", "ordering", F.explode(F.sequence("first_place", "last_place")).alias("position")
+    )
+    answered = lookup(places, ranked, ["ordering", "position"], "inner")
+    return lookup(answered, clients, ["id_client"]).select("request_id", "position", *PAGE_FIELDS)

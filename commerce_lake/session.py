@@ -10,6 +10,8 @@ RECOMMENDED_SETTINGS = {
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
     # Long-running streams checkpoint in every batch; let Spark drop what is no longer used.
     "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
+    # A batch of a stream runs more pieces of generated code than the 100 kept by default.
+    "spark.sql.codegen.cache.maxEntries": "2000",
     # Recording the Python call site of every column doubles the time spent building plans.
     "spark.python.sql.dataFrameDebugging.enabled": "false",
 }

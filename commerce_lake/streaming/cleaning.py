@@ -36,7 +36,7 @@ def clean_feed(
         taken = stack(rows.select(*PURCHASES.key) for rows in earlier)
         firsts = keep_first(not_yet_stored(batch, taken, PURCHASES.key), PURCHASES.key, FEED_ORDER)
         buyers = narrowed_to(clients, batch, CLIENTS.key)
-        judged = materialize(silver.with_reject_reason(firsts, buyers))
+        judged = materialize(silver.with_reject_reason(firsts, buyers, batch))
 
         copies = batch.exceptAll(judged.select(batch.columns))
         is_kept = F.col("reason").isNull()

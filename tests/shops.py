@@ -24,8 +24,8 @@ PURCHASE_HEADER = "id_achat,id_client,date_achat,montant,produit"
 LONG_TEXT = "très longue description " * 60
 NAMES = [
     *(" ann o'brien ", "ANN O'BRIEN", "Anne O'Brien", "Ann O'Brian", "\tjean-luc roy\xa0"),
-    *("Zoé", "Zoe", "Zoé", "иван петров", "ユキ", 'Lee, "Cy"', "a", "b", "ab", "😀x", "😀y"),
-    *(LONG_TEXT, LONG_TEXT[1:], "a- b+ c", "two\nlines", " N/A", "N/A", "　", "", None),
+    *("Zoé", "Zoe", "Zoe\u0301", "иван петров", "ユキ", 'Lee, "Cy"', "a", "b", "ab", "😀x", "😀y"),
+    *(LONG_TEXT, LONG_TEXT[1:], "a- b+ c", "two\nlines", " N/A", "N/A", "\u3000", "", None),
 ]
 EMAILS = [
     *(" Ann@Example.TEST ", "ann@example.test", "office@corp.example", "office@corp.example"),
@@ -36,7 +36,7 @@ SIGN_UPS = [
     *("2025-03-11", "1678-01-01", "1677-12-31", "2023-02-29", "2024-1-5", "2024-01-05\n", "nan", None),
 ]
 COUNTRIES = [
-    *("Valdorie", "valdorie", " VALDORIE ", "Valdorie", "Valdorie", "Valdorie", "RZV"),
+    *("Valdorie", "valdorie", " VALDORIE\u2003", "Valdorie", "Valdorie", "Valdorie", "RZV"),
     *("côte d'ylmar", "a/b=c%", "007", " ", "#N/A", None, "x" * 300),
 ]
 AMOUNTS = [
@@ -124,7 +124,7 @@ def write_odd_shop(folder: Path, seed: int = 7) -> str:
 
     files = [
         ("clients", 10, ["", " ", CLIENT_HEADER, *CSV_LINES]),
-        ("clients", 2, ["﻿" + CLIENT_HEADER, CLIENT_HEADER, *CSV_LINES[:3]]),
+        ("clients", 2, ["\ufeff" + CLIENT_HEADER, CLIENT_HEADER, *CSV_LINES[:3]]),
         ("clients", 3, [PURCHASE_HEADER, *CSV_LINES[:2]]),
         ("achats", -1, [PURCHASE_HEADER, *CSV_LINES]),
         ("achats", 2, [PURCHASE_HEADER.replace(",", ";"), "1;2;3;4;5"]),
@@ -133,9 +133,12 @@ def write_odd_shop(folder: Path, seed: int = 7) -> str:
         ("returns", 1, [PURCHASE_HEADER, *CSV_LINES[:2]]),
     ]
     requests = [request(request_id) for request_id in range(400)]
+    in_quiet_month = (5_000, 1, "2021-06-15 09:00:00", "99999999999.99", "Phone")
     tables = {
         "raw_clients": numbered([client([1]), *(client(known) for _ in range(220))]),
-        "raw_achats": numbered([purchase(range(3_000), visit_time()) for _ in range(900)]),
+        "raw_achats": numbered(
+            [purchase(range(3_000), visit_time()) for _ in range(900)] + [in_quiet_month]
+        ),
         "feed_clients": feed(90, lambda _: client([1, 1, 2, 3, 70, 71, 72, 73, None])),
         "feed_achats": feed(400, fed_purchase),
         "api_requests": requests + requests[:20],
