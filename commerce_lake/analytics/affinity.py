@@ -45,7 +45,8 @@ def transitions(purchases: DataFrame) -> DataFrame:
     waited = seconds_between(F.col("before.date_achat"), F.col("date_achat"))
     moves = materialize(
         followed.filter(F.col("before").isNotNull())
-        .groupBy(F.col("before.produit").alias("from_produit"), F.col("produit").alias("to_produit"))
+        .withColumns({"from_produit": F.col("before.produit"), "to_produit": F.col("produit")})
+        .groupBy("from_produit", "to_produit")
         .agg(F.count("*").alias("nb_transitions"), F.avg(waited).alias("mean_seconds"))
     )
     exits = moves.groupBy("from_produit").agg(F.sum("nb_transitions").alias("nb_exits"))

@@ -44,7 +44,8 @@ def bundles(
     contents = materialize(
         _basket_lines(purchases, "produit")
         .dropna(subset="produit")
-        .select(F.struct("id_client", "session_start").alias("group"), F.col("produit").alias("item"))
+        .select(F.struct("id_client", "session_start"), "produit")
+        .toDF("group", "item")
         .distinct()
     )
     nb_baskets = contents.select("group").distinct().count()

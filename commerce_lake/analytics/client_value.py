@@ -55,17 +55,16 @@ def rfm(purchases: DataFrame, today: date) -> DataFrame:
 
 
 def abc_classes(client_summary: DataFrame, a_pct: int = 80, b_pct: int = 95) -> DataFrame:
-    """Paying clients by spend: A until ``a_pct`` of revenue is reached, B until ``b_pct``, then C."""
+    """Paying clients by spend: A up to ``a_pct`` of revenue, B up to ``b_pct``, then C."""
     payers = materialize(
         client_summary.select("id_client", "montant_total").filter(F.col("montant_total") > 0)
     )
     spend = exact("montant_total")
-    ranked = scan_in_order(
-        payers, [], [F.desc("montant_total"), "id_client"], position=rank(), so_far=running_sum(spend)
-    ).withColumn("whole", payers.agg(F.sum(spend)).scalar())
+    order = [F.desc("montant_total"), "id_client"]
+    ranked = scan_in_order(payers, [], order, position=rank(), so_far=running_sum(spend))
     ahead, whole = (F.col("so_far") - spend) * 100, F.col("whole")
     abc_class = F.when(ahead < whole * a_pct, "A").when(ahead < whole * b_pct, "B").otherwise("C")
-    return ranked.select(
+    return ranked.withColumn("whole", payers.agg(F.sum(spend)).scalar()).select(
         "id_client",
         "position",
         "montant_total",
@@ -88,9 +87,10 @@ def trailing_spend(purchases: DataFrame, days: int = 30) -> DataFrame:
     )
     made_at, change, at = epoch_seconds(F.col("date_achat")), F.col("change"), F.col("at")
     delay = F.when(change == 0, 0).when(change == 1, 1).otherwise(days * SECONDS_PER_DAY + 1)
-    events = dated.withColumn("change", F.explode(F.lit([0, 1, -1]))).withColumn("at", made_at + delay)
+    # Each purchase asks for the totals (0), enters them (1) and leaves the recent ones (-1).
+    events = dated.withColumn("change", F.explode(F.lit([0, 1, -1])))
     totals = scan_in_order(
-        events,
+        events.withColumn("at", made_at + delay),
         ["id_client"],
         [at, change == 0, "id_achat"],
         nb_recent=running_sum(change),

@@ -1,4 +1,4 @@
-"""Answers from sketches: one pass, bounded memory, and a shuffle that does not grow with the rows."""
+"""Answers from sketches: one pass, and bounded memory for a group of any size."""
 
 from collections.abc import Sequence
 

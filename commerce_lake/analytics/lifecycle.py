@@ -33,7 +33,8 @@ def retention(clients: DataFrame, sales: DataFrame) -> DataFrame:
         .agg(F.count_distinct("id_client").alias("nb_active"), exact_sum("montant").alias("amount"))
     )
     so_far = F.sum("amount").over(Window.partitionBy("cohort").orderBy("month_offset"))
-    return activity.join(sizes, "cohort").withColumn("so_far", so_far).select(
+    accumulated = activity.join(sizes, "cohort").withColumn("so_far", so_far)
+    return accumulated.select(
         month_label(F.col("cohort")).alias("cohort"),
         "month_offset",
         "cohort_size",

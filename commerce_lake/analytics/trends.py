@@ -153,7 +153,9 @@ def cube(sales: DataFrame) -> DataFrame:
 def country_favourites(sales: DataFrame, limit: int = 5) -> DataFrame:
     """Each country's best products; an ``affinity`` above 1 means they weigh more than overall."""
     cells = materialize(
-        sales.dropna(subset=["pays", "produit"]).groupBy("pays", "produit").agg(*_count_and_revenue())
+        sales.dropna(subset=["pays", "produit"])
+        .groupBy("pays", "produit")
+        .agg(*_count_and_revenue())
     )
     top = top_per_group(cells, ["pays"], [F.desc("revenue"), "produit"], limit)
     for key in ("pays", "produit"):

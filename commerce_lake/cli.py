@@ -7,6 +7,7 @@ import sys
 from collections.abc import Callable, Sequence
 from datetime import datetime
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 
 from commerce_lake.incremental import mart_refresh, serving_sync, silver_loads
@@ -14,7 +15,7 @@ from commerce_lake.jobs import bronze, elt, layers, layout, publish, resumable
 from commerce_lake.plans.shop import Shop
 from commerce_lake.registry import all_queries
 from commerce_lake.schemas import BRONZE, CLIENT_FEED, CLIENT_SUMMARY, PURCHASE_FEED
-from commerce_lake.serving import endpoints
+from commerce_lake.serving import endpoints, listings
 from commerce_lake.session import build_session
 from commerce_lake.sources.catalog import ServingDatabase
 from commerce_lake.sources.documents import write_documents
@@ -100,6 +101,8 @@ def get(spark: SparkSession, args: argparse.Namespace) -> None:
     given = {name: getattr(args, name) for name in endpoints.PARAMETERS}
     parameters = {name: value for name, value in given.items() if value is not None}
     _show(endpoints.answer(marts, args.route, **parameters))
+    if args.route == endpoints.CLIENT_LIST:
+        _show(listings.client_total(marts.client_summary, args.pays))
 
 
 def export(spark: SparkSession, args: argparse.Namespace) -> None:
@@ -113,15 +116,15 @@ def export(spark: SparkSession, args: argparse.Namespace) -> None:
 
 def load_feeds(spark: SparkSession, args: argparse.Namespace) -> None:
     """Take a data folder's feeds into incremental silver, refresh its marts and sync serving."""
-    shop, store = Shop(spark, args.data, args.run_time), LoadStore(spark, f"{args.lake}/incremental")
+    shop = Shop(spark, args.data, args.run_time)
+    store = LoadStore(spark, f"{args.lake}/incremental")
     if not store.load_numbers():
         with store.load() as load:
             silver_loads.start(load, shop.raw_clients(), shop.raw_purchases(), shop.run_time)
     with store.load() as load:
         silver_loads.apply(load, shop.read(CLIENT_FEED), shop.read(PURCHASE_FEED), shop.run_time)
-    mart_refresh.refresh_months(store, shop.run_time)
-    mart_refresh.refresh_clients(store, shop.run_time)
-    changes = serving_sync.sync_clients(_serving_database(spark, args), store.read(CLIENT_SUMMARY))
+    mart_refresh.refresh_all(store, shop.run_time)
+    changes = serving_sync.sync_marts(_serving_database(spark, args), store)
     _show(changes.groupBy("action").count())
 
 
@@ -129,7 +132,7 @@ def stream(spark: SparkSession, args: argparse.Namespace) -> None:
     """Run streaming jobs on the files in the inboxes: until caught up, or for good with --every."""
     shop = Shop(spark, args.data, args.run_time)
     live = LiveShop(shop, args.inboxes, f"{args.lake}/live", args.database, args.files_per_batch)
-    runner.run(spark, live.stages(args.jobs), args.every)
+    runner.run(spark, live.stages(live.wire(args.jobs)), args.every)
 
 
 def query(spark: SparkSession, args: argparse.Namespace) -> None:
@@ -158,7 +161,9 @@ def _parser() -> argparse.ArgumentParser:
     }
 
     def command(name: str, action: Callable, *options: str, **settings) -> argparse.ArgumentParser:
-        added = commands.add_parser(name, help=action.__doc__, description=action.__doc__, **settings)
+        added = commands.add_parser(
+            name, help=action.__doc__, description=action.__doc__, **settings
+        )
         added.set_defaults(action=action)
         for option in options:
             added.add_argument(f"--{option}", **shared[option])
@@ -168,7 +173,9 @@ def _parser() -> argparse.ArgumentParser:
         "--skip-validation", action="store_true", help="do not check the sources first"
     )
     command("ingest", ingest, "sources", "lake")
-    command("silver", build_silver, "lake", "run-time").add_argument("--data", help=shared["data"]["help"])
+    command("silver", build_silver, "lake", "run-time").add_argument(
+        "--data", help=shared["data"]["help"]
+    )
     command("gold", build_gold, "lake", "run-time")
     command("resume", resume, "data", "lake", "run-time")
     command("publish", publish_marts, "lake", "database")
@@ -187,7 +194,9 @@ def _parser() -> argparse.ArgumentParser:
     streaming.add_argument("--every", help="trigger interval, such as '1 minute'")
     streaming.add_argument("--files-per-batch", type=int)
 
-    listing = "\n".join(f"{name}\n    {function.__doc__}" for name, function in all_queries().items())
+    listing = "\n".join(
+        f"{name}\n    {function.__doc__}" for name, function in all_queries().items()
+    )
     querying = command(
         "query", query, "data", epilog=listing, formatter_class=argparse.RawDescriptionHelpFormatter
     )
@@ -202,6 +211,6 @@ def main(argv: Sequence[str] | None = None) -> int:
     logging.basicConfig(level=logging.WARNING, format="%(asctime)s %(name)s %(message)s")
     try:
         return args.action(SparkSession.getActiveSession() or build_session(args.master), args) or 0
-    except (FileNotFoundError, ValueError) as error:
+    except (AnalysisException, FileNotFoundError, ValueError) as error:
         print(json.dumps({"status": "failed", "error": str(error)}), file=sys.stderr)
         return 1

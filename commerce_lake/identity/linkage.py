@@ -2,18 +2,20 @@
 
 A pair of accounts is summed up by how far each field agrees. How often strangers agree is measured
 on random pairs; how often one person's accounts agree is fitted by expectation maximisation. Spark
-compares the pairs and counts the patterns, of which there can be only 144, and the fit runs on those.
+compares the pairs and counts the patterns. There can be only 144, and the fit runs on their counts.
 """
 
 from collections import Counter
+from collections.abc import Iterable
 from math import log2
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from commerce_lake.identity.rules import links_to_first_holder
 from commerce_lake.operators.components import connected_components
 from commerce_lake.operators.edit_distance import near_pairs
-from commerce_lake.operators.keys import lookup, stack
+from commerce_lake.operators.keys import lookup, stack, with_key_in
 from commerce_lake.sources.literals import small_table
 from commerce_lake.sources.scratch import materialize
 
@@ -35,7 +37,7 @@ EQUAL_IN = (
     ("nom", "date_inscription"),
     ("email", "date_inscription"),
 )
-ANCHORS = ("email", "date_inscription")
+ANCHORS = (("email",), ("date_inscription",))
 
 Pattern = tuple[str, ...]
 
@@ -46,38 +48,37 @@ def _fingerprint(fields: tuple[str, ...]) -> Column:
     return F.when(is_complete, F.xxhash64(F.lit(",".join(fields)), *values))
 
 
-def _candidates(accounts: DataFrame) -> DataFrame:
-    """Pairs of ``account`` and a ``partner`` with a lower id.
+def _in_blocks(accounts: DataFrame, field_sets: Iterable[tuple[str, ...]]) -> DataFrame:
+    """Each account once per set of fields that it has all of, with their hash as ``block``."""
+    blocks = F.array_compact(F.array(*map(_fingerprint, field_sets)))
+    return accounts.select("account.id_client", "account.nom", F.explode(blocks).alias("block"))
 
-    Accounts that are equal in a set of fields are each paired with the lowest id among them. Any
-    two of them are then joined through pairs that share those fields, without all pairs being made.
-    """
-
-    def entered_under(field_sets: list[tuple[str, ...]]) -> DataFrame:
-        blocks = F.array_compact(F.array(*map(_fingerprint, field_sets)))
-        return accounts.withColumn("block", F.explode(blocks))
-
-    members = entered_under(EQUAL_IN).select("block", "account.id_client")
-    hubs = members.groupBy("block").agg(F.min("id_client").alias("partner_id"), F.count("*").alias("size"))
-    equal = lookup(members, hubs.filter(F.col("size") > 1), ["block"], "inner")
 
+def _links_by_close_names(accounts: DataFrame) -> DataFrame:
     names = materialize(
-        entered_under([(anchor,) for anchor in ANCHORS])
-        .groupBy("block", "account.nom")
-        .agg(F.min("account.id_client").alias("id_client"))
+        _in_blocks(accounts, ANCHORS)
         .dropna()
+        .groupBy("block", "nom")
+        .agg(F.min("id_client").alias("id_client"))
     )
     varied = names.groupBy("block").count().filter(F.col("count") > 1)
-    names = lookup(names, varied, ["block"], "left_semi")
-    close = near_pairs(names, names, "nom", MAX_NAME_EDITS, equal_in=["block"]).selectExpr(
-        "probe.id_client", "target.id_client AS partner_id"
-    )
+    names = with_key_in(names, varied, ["block"])
+    close = near_pairs(names, names, "nom", MAX_NAME_EDITS, equal_in=["block"])
+    return close.selectExpr("probe.id_client", "target.id_client AS linked_id")
 
-    ids = stack([equal, close]).select("id_client", "partner_id")
-    pairs = ids.filter(F.col("partner_id") < F.col("id_client")).distinct()
+
+def _candidates(accounts: DataFrame) -> DataFrame:
+    """Pairs of ``account`` and a ``partner`` with a lower id.
+
+    Accounts that are equal in a set of fields are each paired with the lowest id among them. Any
+    two are then joined through pairs that share those fields, without all pairs being made.
+    """
+    equal = links_to_first_holder(_in_blocks(accounts, EQUAL_IN), ["block"])
+    links = stack([equal, _links_by_close_names(accounts)])
+    pairs = links.filter(F.col("linked_id") < F.col("id_client")).distinct()
     by_id = accounts.select("account.id_client", "account")
-    pairs = lookup(lookup(pairs, by_id, ["id_client"]), by_id.toDF("partner_id", "partner"), ["partner_id"])
-    return pairs.select("account", "partner")
+    with_partner = lookup(pairs, by_id.toDF("linked_id", "partner"), ["linked_id"])
+    return with_partner.join(by_id, "id_client").select("account", "partner")
 
 
 def _strangers(accounts: DataFrame, nb_accounts: int) -> DataFrame:
@@ -165,14 +166,15 @@ def propose_merges(clients: DataFrame) -> DataFrame:
     nb_accounts = accounts.count()
     pairs = materialize(_compare(_candidates(accounts)))
     strangers = _pattern_counts(_compare(_strangers(accounts, nb_accounts)))
+    fitted = fit(_pattern_counts(pairs), strangers, nb_accounts)
     model = small_table(
         clients.sparkSession,
-        ((*pattern, *scores) for pattern, scores in fit(_pattern_counts(pairs), strangers, nb_accounts).items()),
+        ((*pattern, *scores) for pattern, scores in fitted.items()),
         "".join(f"{name} string, " for name in AGREEMENTS) + "weight double, probability double",
     )
     probability = F.col("probability")
-    is_merge = probability >= MERGE_FROM
-    proposal = F.when(is_merge, "merge").when(probability >= REVIEW_FROM, "review").otherwise("keep_apart")
+    is_merge, is_doubtful = probability >= MERGE_FROM, probability >= REVIEW_FROM
+    proposal = F.when(is_merge, "merge").when(is_doubtful, "review").otherwise("keep_apart")
     scored = pairs.join(F.broadcast(model), list(AGREEMENTS))
     survivors = connected_components(scored.filter(is_merge), "id_client", "match_id")
     return lookup(scored, survivors.toDF("id_client", "survivor"), ["id_client"]).select(

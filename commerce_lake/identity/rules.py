@@ -56,7 +56,7 @@ def similar_names(clients: DataFrame) -> DataFrame:
     )
 
 
-def _links_to_first_holder(clients: DataFrame, details: list[str]) -> DataFrame:
+def links_to_first_holder(clients: DataFrame, details: list[str]) -> DataFrame:
     """Link everyone who shares these details to the lowest id among them: a star, not all pairs."""
     holders = clients.select("id_client", *details)
     shared = (
@@ -82,8 +82,8 @@ def identity_groups(client_summary: DataFrame) -> DataFrame:
     described = clients.dropna(subset=person).filter((F.col("nom") != "") & (F.col("pays") != ""))
     links = stack(
         [
-            _links_to_first_holder(clients.filter("is_email_valid"), ["email"]),
-            _links_to_first_holder(described, person),
+            links_to_first_holder(clients.filter("is_email_valid"), ["email"]),
+            links_to_first_holder(described, person),
         ]
     )
     linked = connected_components(links, "id_client", "linked_id").toDF("id_client", "group_id")

@@ -1,6 +1,6 @@
 """The purchase feed taken as corrections: the latest copy of an id inserts, updates or deletes it.
 
-This is the other policy to ``silver_loads``, where the first copy wins. A store follows one of them.
+In ``silver_loads`` the first copy wins instead. A store follows one policy or the other.
 """
 
 from datetime import datetime
@@ -36,7 +36,7 @@ def apply(load: Load, feed_rows: DataFrame, clients: DataFrame, run_time: dateti
     identified = feed_rows.dropna(subset="id_achat")
     latest = latest_unapplied(identified, load.before(LAST_APPLIED), PURCHASES.key)
     buyers = narrowed_to(clients, identified, CLIENTS.key)
-    judged = silver.with_reject_reason(latest, buyers, identified)
+    checked = silver.with_reject_reason(latest, buyers, identified)
     stored = narrowed_to(load.before(PURCHASES), identified, PURCHASES.key).select(
         "id_achat", F.struct(*_VALUES).alias("old")
     )
@@ -47,7 +47,7 @@ def apply(load: Load, feed_rows: DataFrame, clients: DataFrame, run_time: dateti
         .when(F.struct(*_VALUES) != old, "updated")
     )
     compared = materialize(
-        silver.normalize_purchases(judged, run_time)
+        silver.normalize_purchases(checked, run_time)
         .join(stored, "id_achat", "left")
         .withColumns({"action": action, "old_montant": old["montant"]})
         .withColumns({column: F.when(is_usable, F.col(column)) for column in _VALUES})

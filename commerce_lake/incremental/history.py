@@ -53,7 +53,9 @@ def apply(load: Load, feed_rows: DataFrame, run_time: datetime) -> None:
     compared = scan_in_order(rows, CLIENTS.key, order, before=previous(*TRACKED))
     openers = compared.filter(~F.col("before").eqNullSafe(F.struct(*TRACKED))).drop("before")
     versions = scan_in_order(openers, CLIENTS.key, order, version_no=running_sum("step"))
-    endings = versions.selectExpr("id_client", "version_no - 1 AS version_no", "valid_from AS valid_to")
+    endings = versions.selectExpr(
+        "id_client", "version_no - 1 AS version_no", "valid_from AS valid_to"
+    )
     closed = versions.join(endings, list(HISTORY.key), "left")
     load.upsert(HISTORY, closed.withColumn("is_current", F.col("valid_to").isNull()))
 
@@ -71,9 +73,8 @@ def revenue_by_country_then(purchases: DataFrame, history: DataFrame) -> DataFra
             (F.min(F.struct("pays")) != F.max(F.struct("pays"))).alias("has_moved"),
         )
     )
-    dated = materialize(
-        purchases.dropna(subset="date_achat").select("id_client", "id_achat", "date_achat", "montant")
-    )
+    needed = purchases.select("id_client", "id_achat", "date_achat", "montant")
+    dated = materialize(needed.dropna(subset="date_achat"))
     sales = silver.join_clients(dated, residences, "inner")
 
     # The first version also covers purchases from before the account arrived.

@@ -1,21 +1,40 @@
 """Bringing the stored marts up to date with the silver loads that came since their last refresh.
 
-The touched rows are built afresh from silver by the batch definitions, so distinct counts and
-favourites stay exact and cannot drift from a full build. A mart's first refresh builds all of it.
+A load touches few months and few clients, so those rows are built afresh from silver. It touches
+nearly every product and country, so those marts are read off running tallies instead. Both ways use
+the batch definitions and equal a full build. A mart's first refresh builds all of it.
 """
 
 from datetime import datetime
 
-from pyspark.sql import Column
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from commerce_lake.functions.dates import month_number, month_start
-from commerce_lake.incremental.silver_loads import STORED_CLIENTS, STORED_PURCHASES
+from commerce_lake.incremental import tallies
+from commerce_lake.incremental.silver_loads import STORED_CLIENTS, STORED_PURCHASES, SilverChanges
 from commerce_lake.operators.keys import narrowed_to, stack
 from commerce_lake.plans import gold, silver
-from commerce_lake.schemas import CLIENT_SUMMARY, CLIENTS, MONTHLY_SALES
+from commerce_lake.schemas import (
+    CLIENT_SUMMARY,
+    CLIENTS,
+    COUNTRY_ANALYTICS,
+    MONTHLY_SALES,
+    PRODUCT_ANALYTICS,
+)
 from commerce_lake.sources.loads import LoadStore
 
+_SILVER = (STORED_CLIENTS, STORED_PURCHASES)
+
+
+def dated_in(months: list[int]) -> Column:
+    """Ranges of ``date_achat`` that cover exactly these sorted months."""
+    if months[-1] - months[0] >= len(months):
+        middle = len(months) // 2
+        return dated_in(months[:middle]) | dated_in(months[middle:])
+    start, end = (month_start(F.lit(m)).cast("timestamp_ntz") for m in (months[0], months[-1] + 1))
+    return (F.col("date_achat") >= start) & (F.col("date_achat") < end)
+
 
 def refresh_months(store: LoadStore, run_time: datetime) -> list[int]:
     """Redo the months with a new purchase, and return them as month numbers."""
@@ -28,31 +47,62 @@ def refresh_months(store: LoadStore, run_time: datetime) -> list[int]:
     # The calendar bounds this list, and as constants the months can prune the scan.
     months = sorted(month for (month,) in new.dropna().distinct().collect())
     if months:
+        redone = gold.monthly_sales(purchases.filter(dated_in(months)), run_time)
         with store.load() as load:
-            load.upsert(MONTHLY_SALES, gold.monthly_sales(purchases.filter(dated_in(months)), run_time))
+            load.upsert(MONTHLY_SALES, redone)
     return months
 
 
-def dated_in(months: list[int]) -> Column:
-    """Ranges of ``date_achat`` that cover exactly these sorted months."""
-    if months[-1] - months[0] >= len(months):
-        middle = len(months) // 2
-        return dated_in(months[:middle]) | dated_in(months[middle:])
-    start, end = (month_start(F.lit(m)).cast("timestamp_ntz") for m in (months[0], months[-1] + 1))
-    return (F.col("date_achat") >= start) & (F.col("date_achat") < end)
+def _touched_clients(store: LoadStore, since: int | None) -> DataFrame:
+    return stack(store.changes_after(table, since).select(*CLIENTS.key) for table in _SILVER)
 
 
 def refresh_clients(store: LoadStore, run_time: datetime) -> None:
     """Redo the clients with a new row or a new purchase. The others keep their tenure and stamp."""
     since = store.last_written(CLIENT_SUMMARY)
-    tables = (STORED_CLIENTS, STORED_PURCHASES)
     if since is None:
         with store.load() as load:
-            load.replace(CLIENT_SUMMARY, gold.client_summary(*map(store.read, tables), run_time))
-        return
-    touched = stack(store.changes_after(table, since).select("id_client") for table in tables)
-    if not touched.isEmpty():
+            load.replace(CLIENT_SUMMARY, gold.client_summary(*map(store.read, _SILVER), run_time))
+    elif not (touched := _touched_clients(store, since)).isEmpty():
+        clients = narrowed_to(store.read(STORED_CLIENTS), touched, CLIENTS.key)
+        theirs = silver.join_clients(store.read(STORED_PURCHASES), touched.distinct(), "left_semi")
+        with store.load() as load:
+            load.upsert(CLIENT_SUMMARY, gold.client_summary(clients, theirs, run_time))
+
+
+def refresh_products(store: LoadStore, run_time: datetime) -> None:
+    """Add the new purchases to the product tallies. Every share changes, so every row does."""
+    since = store.last_written(PRODUCT_ANALYTICS)
+    purchases = store.changes_after(STORED_PURCHASES, since)
+    if since is None or not purchases.isEmpty():
+        with store.load() as load:
+            tallies.add_to_products(load, purchases)
+            products = load.read(tallies.PRODUCT_TALLIES)
+            load.replace(PRODUCT_ANALYTICS, gold.product_mart(products, run_time))
+
+
+def refresh_countries(store: LoadStore, run_time: datetime) -> None:
+    """Bring the client tallies up to date and sum them by country."""
+    since = store.last_written(COUNTRY_ANALYTICS)
+    touched = _touched_clients(store, since)
+    if since is None or not touched.isEmpty():
         clients = narrowed_to(store.read(STORED_CLIENTS), touched, CLIENTS.key)
-        purchases = silver.join_clients(store.read(STORED_PURCHASES), touched.distinct(), "left_semi")
+        changes = SilverChanges(clients, store.changes_after(STORED_PURCHASES, since))
         with store.load() as load:
-            load.upsert(CLIENT_SUMMARY, gold.client_summary(clients, purchases, run_time))
+            tallies.add_to_clients(load, changes)
+            residents = load.read(tallies.CLIENT_TALLIES)
+            load.replace(COUNTRY_ANALYTICS, gold.country_mart(residents, run_time))
+
+
+REFRESHES = {
+    CLIENT_SUMMARY.name: refresh_clients,
+    PRODUCT_ANALYTICS.name: refresh_products,
+    MONTHLY_SALES.name: refresh_months,
+    COUNTRY_ANALYTICS.name: refresh_countries,
+}
+
+
+def refresh_all(store: LoadStore, run_time: datetime) -> None:
+    """Refresh the four marts in turn. After a stop, each goes on from where it was."""
+    for refresh in REFRESHES.values():
+        refresh(store, run_time)

@@ -1,4 +1,4 @@
-"""Each incremental job, run in scratch space on a data folder's feeds cut into ``loads`` periods."""
+"""Each incremental job, run in scratch space on a data folder's feeds, cut into ``loads``."""
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -15,10 +15,13 @@ from commerce_lake.schemas import (
     CLIENT_FIELDS,
     CLIENT_SUMMARY,
     CLIENTS,
+    COUNTRY_ANALYTICS,
     MONTHLY_SALES,
+    PRODUCT_ANALYTICS,
     PURCHASE_FEED,
     PURCHASE_FIELDS,
     PURCHASES,
+    Table,
 )
 from commerce_lake.sources.catalog import ServingDatabase
 from commerce_lake.sources.feeds import split_into_loads
@@ -107,14 +110,27 @@ def refresh_monthly_sales(spark: SparkSession, data_dir: str, loads: int = 1) ->
     return store.read(MONTHLY_SALES).drop("processed_at").withColumn("refreshed", refreshed)
 
 
+def _refreshed(shop: Shop, mart: Table, loads: int) -> DataFrame:
+    store, refresh = _store_with_silver(shop), mart_refresh.REFRESHES[mart.name]
+    refresh(store, shop.run_time)
+    _take_in_feeds(shop, store, loads)
+    refresh(store, shop.run_time)
+    return store.read(mart)
+
+
 def refresh_client_summary(spark: SparkSession, data_dir: str, loads: int = 1) -> DataFrame:
     """The client mart after the feeds, with only the clients they touch redone."""
-    shop = Shop(spark, data_dir)
-    store = _store_with_silver(shop)
-    mart_refresh.refresh_clients(store, shop.run_time)
-    _take_in_feeds(shop, store, loads)
-    mart_refresh.refresh_clients(store, shop.run_time)
-    return store.read(CLIENT_SUMMARY)
+    return _refreshed(Shop(spark, data_dir), CLIENT_SUMMARY, loads)
+
+
+def refresh_product_analytics(spark: SparkSession, data_dir: str, loads: int = 1) -> DataFrame:
+    """The product mart after the feeds, from running tallies instead of all purchases."""
+    return _refreshed(Shop(spark, data_dir), PRODUCT_ANALYTICS, loads)
+
+
+def refresh_country_analytics(spark: SparkSession, data_dir: str, loads: int = 1) -> DataFrame:
+    """The country mart after the feeds; a client who moves takes its tallies along."""
+    return _refreshed(Shop(spark, data_dir), COUNTRY_ANALYTICS, loads)
 
 
 def sync_serving_clients(spark: SparkSession, data_dir: str, loads: int = 1) -> DataFrame:

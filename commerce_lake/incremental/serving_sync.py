@@ -3,10 +3,12 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from commerce_lake.jobs.publish import SERVED_CLIENTS
+from commerce_lake.jobs.publish import SERVED_CLIENTS, SERVING_TABLES
 from commerce_lake.operators.keys import compare_with
+from commerce_lake.schemas import CLIENT_SUMMARY, MARTS
 from commerce_lake.serving.listings import CLIENT_ANSWER
 from commerce_lake.sources.catalog import ServingDatabase
+from commerce_lake.sources.loads import LoadStore
 from commerce_lake.sources.scratch import materialize
 
 
@@ -28,3 +30,11 @@ def sync_clients(database: ServingDatabase, client_summary: DataFrame) -> DataFr
         F.col("old.montant_total").alias("old_total"),
         F.col("montant_total").alias("new_total"),
     )
+
+
+def sync_marts(database: ServingDatabase, store: LoadStore) -> DataFrame:
+    """Publish a store's marts: the three small ones whole, and the changes to the client mart."""
+    for mart, served in zip(MARTS, SERVING_TABLES):
+        if mart != CLIENT_SUMMARY:
+            database.replace(served, store.read(mart))
+    return sync_clients(database, store.read(CLIENT_SUMMARY))

@@ -11,6 +11,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from commerce_lake.concurrency import run_together
+from commerce_lake.operators.id_sets import ID_SET_FIELDS, id_set, not_in_id_set
 from commerce_lake.operators.keys import (
     keep_first,
     keep_last,
@@ -25,11 +26,16 @@ from commerce_lake.schemas import CLIENTS, FEED_ORDER, FEED_STAMP, PURCHASE_FIEL
 from commerce_lake.sources.loads import Load
 from commerce_lake.sources.scratch import materialize
 
-# A row that came with the export has a null feed stamp.
+# A purchase's origin: with the export, from the export once its client had come, or by the feed.
+STORED, RECOVERED, FEED = "stored", "recovered", "feed"
+
+# A client that came with the export has a null feed stamp.
 STORED_CLIENTS = Table("clients", CLIENTS.fields | FEED_STAMP, CLIENTS.key)
 STORED_PURCHASES = Table("achats", PURCHASES.fields | {"origin": "string"}, PURCHASES.key)
-# First copies that were rejected when they came. Their ids stay taken, and orphans wait here.
-SET_ASIDE = Table("achats_set_aside", PURCHASE_FIELDS | {"is_from_feed": "boolean", "reason": "string"})
+# First copies that were rejected when they came, raw. Orphans wait here for their client.
+SET_ASIDE = Table("achats_set_aside", PURCHASE_FIELDS | {"origin": "string", "reason": "string"})
+# Every purchase id that has come, kept or not.
+TAKEN_IDS = Table("achats_ids", ID_SET_FIELDS)
 
 
 class SilverChanges(NamedTuple):
@@ -41,10 +47,16 @@ class SilverChanges(NamedTuple):
 
 def latest_unapplied(feed_rows: DataFrame, stored: DataFrame, key: tuple[str, ...]) -> DataFrame:
     """Each key's last feed row, unless the stored row's stamp is that one or a later one."""
-    stamp = F.struct(*FEED_ORDER)
-    applied = narrowed_to(stored, feed_rows, key).select(*key, stamp.alias("applied"))
-    latest = lookup(keep_last(feed_rows, key, FEED_ORDER), applied, key)
-    return latest.filter(F.col("applied.feed_id").isNull() | (stamp > F.col("applied"))).drop("applied")
+    stamp, applied = F.struct(*FEED_ORDER), F.col("applied")
+    stamps = narrowed_to(stored, feed_rows, key).select(*key, stamp.alias("applied"))
+    latest = lookup(keep_last(feed_rows, key, FEED_ORDER), stamps, key)
+    return latest.filter(applied["feed_id"].isNull() | (stamp > applied)).drop("applied")
+
+
+def new_first_copies(load: Load, feed_rows: DataFrame) -> DataFrame:
+    """The first feed row of each purchase id that no earlier load has taken."""
+    unseen = not_in_id_set(feed_rows, load.before(TAKEN_IDS), "id_achat")
+    return keep_first(unseen, PURCHASES.key, FEED_ORDER)
 
 
 def start_clients(load: Load, raw_clients: DataFrame, run_time: datetime) -> DataFrame:
@@ -55,7 +67,7 @@ def start_clients(load: Load, raw_clients: DataFrame, run_time: datetime) -> Dat
 
 
 def merge_clients(load: Load, feed_rows: DataFrame, run_time: datetime) -> DataFrame:
-    """Insert new clients and replace the whole row of known ones."""
+    """Insert new clients and replace known ones. A store with purchases needs ``apply`` instead."""
     newer = latest_unapplied(feed_rows, load.before(STORED_CLIENTS), CLIENTS.key)
     return load.upsert(STORED_CLIENTS, silver.normalize_clients(newer, run_time))
 
@@ -64,17 +76,14 @@ def start(
     load: Load, raw_clients: DataFrame, raw_purchases: DataFrame, run_time: datetime
 ) -> SilverChanges:
     """The first load of an empty store: silver as built from the exports."""
-    firsts = silver.first_copies(raw_purchases).withColumns(
-        {"is_from_feed": F.lit(False), "origin": F.lit("stored")}
-    )
-    judged = silver.with_reject_reason(firsts, raw_clients, raw_purchases)
-    return SilverChanges(
-        *run_together(
-            load.spark,
-            lambda: start_clients(load, raw_clients, run_time),
-            lambda: _admit(load, judged, [], run_time),
-        )
+    firsts = silver.first_copies(raw_purchases).withColumn("origin", F.lit(STORED))
+    checked = silver.with_reject_reason(firsts, raw_clients, raw_purchases)
+    clients, purchases = run_together(
+        load.spark,
+        lambda: start_clients(load, raw_clients, run_time),
+        lambda: _store_purchases(load, run_time, checked),
     )
+    return SilverChanges(clients, purchases)
 
 
 def apply(
@@ -83,34 +92,28 @@ def apply(
     """Merge a load's clients, add its purchases, and admit the orphans whose client it brings."""
     clients = merge_clients(load, client_rows, run_time)
 
-    set_aside = load.before(SET_ASIDE)
-    taken = stack(rows.select(*PURCHASES.key) for rows in (load.before(STORED_PURCHASES), set_aside))
-    unseen = not_yet_stored(purchase_rows, taken, PURCHASES.key)
-    firsts = keep_first(unseen, PURCHASES.key, FEED_ORDER).withColumns(
-        {"is_from_feed": F.lit(True), "origin": F.lit("feed")}
-    )
-    buyers = narrowed_to(load.read(STORED_CLIENTS), purchase_rows, CLIENTS.key)
-
     # Clients are never deleted, so an orphan is released once: when its client first appears.
     newcomers = not_yet_stored(clients, load.before(STORED_CLIENTS), CLIENTS.key)
-    released = with_key_in(set_aside.filter(F.col("reason") == silver.ORPHAN), newcomers, CLIENTS.key)
-    origin = F.when(F.col("is_from_feed"), "feed").otherwise("recovered")
+    orphans = load.before(SET_ASIDE).filter(F.col("reason") == silver.ORPHAN)
+    released = with_key_in(orphans, newcomers, CLIENTS.key).replace(STORED, RECOVERED, "origin")
 
-    judged = silver.with_reject_reason(firsts, buyers, purchase_rows)
-    return SilverChanges(
-        clients, _admit(load, judged, [released.withColumn("origin", origin)], run_time)
-    )
+    firsts = new_first_copies(load, purchase_rows).withColumn("origin", F.lit(FEED))
+    buyers = narrowed_to(load.read(STORED_CLIENTS), purchase_rows, CLIENTS.key)
+    checked = silver.with_reject_reason(firsts, buyers, purchase_rows)
+    return SilverChanges(clients, _store_purchases(load, run_time, checked, released))
 
 
-def _admit(load: Load, judged: DataFrame, released: list[DataFrame], run_time: datetime) -> DataFrame:
-    judged = materialize(judged)
-    is_kept = F.col("reason").isNull()
-    kept = silver.normalize_purchases(stack([judged.filter(is_kept), *released]), run_time)
-    added, _ = run_together(
+def _store_purchases(
+    load: Load, run_time: datetime, checked: DataFrame, *released: DataFrame
+) -> DataFrame:
+    checked, is_kept = materialize(checked), F.isnull("reason")
+    kept = silver.normalize_purchases(stack([checked.filter(is_kept), *released]), run_time)
+    added, *_ = run_together(
         load.spark,
-        # In date order, so that Parquet's statistics let a refresh skip the months it does not need.
+        # In date order, so that Parquet's statistics let a refresh skip the other months.
         lambda: load.append(STORED_PURCHASES, kept.sortWithinPartitions("date_achat")),
-        lambda: load.append(SET_ASIDE, judged.filter(~is_kept)),
+        lambda: load.append(SET_ASIDE, checked.filter(~is_kept)),
+        lambda: load.append(TAKEN_IDS, id_set(checked, "id_achat")),
     )
     return added
 
@@ -125,7 +128,7 @@ def rebuilt_clients(raw_clients: DataFrame, feed_rows: DataFrame, run_time: date
 def rebuilt_purchases(
     raw_purchases: DataFrame, feed_rows: DataFrame, run_time: datetime
 ) -> DataFrame:
-    """The priced first copies of export and feed together, in one pass and before the client check."""
+    """The purchases that all loads together would give, in one pass, orphans still included."""
     arrival = [F.asc_nulls_last("line_no"), *FEED_ORDER]
     firsts = keep_first(stack([raw_purchases, feed_rows]), PURCHASES.key, arrival)
     return silver.priced_purchases(firsts, run_time)

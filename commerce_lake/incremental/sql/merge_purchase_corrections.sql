@@ -10,7 +10,8 @@ SELECT
         WHEN old.montant IS NULL THEN if(usable, 'inserted', NULL)
         WHEN NOT usable THEN 'deleted'
         WHEN (new.id_client, new.date_achat, new.montant, new.produit)
-            IS DISTINCT FROM (old.id_client, old.date_achat, old.montant, old.produit) THEN 'updated'
+            IS DISTINCT FROM (old.id_client, old.date_achat, old.montant, old.produit)
+            THEN 'updated'
     END AS action,
     if(usable, new.id_client, NULL) AS id_client,
     if(usable, new.date_achat, NULL) AS date_achat,

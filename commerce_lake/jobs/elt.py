@@ -8,12 +8,16 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from commerce_lake.concurrency import run_together
+from commerce_lake.functions.dates import timestamp_literal
 from commerce_lake.jobs import bronze, layers
 from commerce_lake.jobs.retries import with_retries
 from commerce_lake.operators.keys import stack
 from commerce_lake.schemas import BRONZE, CLIENTS, DATASETS, MARTS, PURCHASES, Table
 from commerce_lake.sources.csv_files import require_sources
 from commerce_lake.sources.lake import Lake
+from commerce_lake.sources.scratch import materialize
+
+RUN_LOG = "runs"
 
 
 @dataclass(frozen=True)
@@ -29,14 +33,26 @@ class RunReport:
 def run(
     lake: Lake, source_folder: str, run_time: datetime, skip_validation: bool = False
 ) -> RunReport:
-    """Rebuild bronze, silver and gold. Publishing is a job of its own."""
+    """Rebuild bronze, silver and gold, and add the report to the lake's log of runs.
+
+    Publishing is a job of its own.
+    """
     started_at, clock = datetime.now(), time.monotonic()
     if not skip_validation:
         require_sources(lake.spark, source_folder)
     with_retries(lambda: bronze.ingest(lake, source_folder, validate=False))
     with_retries(lambda: silver_from_bronze(lake, run_time))
     with_retries(lambda: layers.store_gold(lake, run_time))
-    return RunReport("success", started_at, time.monotonic() - clock, row_counts(lake))
+
+    counts = materialize(row_counts(lake))
+    report = RunReport("success", started_at, time.monotonic() - clock, counts)
+    counts.select(
+        F.lit(report.status).alias("status"),
+        timestamp_literal(report.started_at).alias("started_at"),
+        F.lit(report.duration_seconds).alias("duration_seconds"),
+        "*",
+    ).coalesce(1).write.parquet(f"{lake.root}/{RUN_LOG}", mode="append")
+    return report
 
 
 def silver_from_bronze(lake: Lake, run_time: datetime) -> None:

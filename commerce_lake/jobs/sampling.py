@@ -1,4 +1,4 @@
-"""A small copy of silver for development: a share of each country's clients, with all they bought."""
+"""A small copy of silver to develop on: a share of each country's clients and all they bought."""
 
 from fractions import Fraction
 
@@ -24,7 +24,7 @@ def draw_clients(clients: DataFrame, share: Fraction = Fraction(1, 10), seed: in
         "lot", F.xxhash64(F.lit(seed), "id_client")
     )
     drawn = scan_in_order(entered, ["pays"], ["lot", "id_client"], place=rank())
-    quota = F.expr(f"(count(*) * {share.numerator} + {share.denominator - 1}) DIV {share.denominator}")
+    quota = F.ceil(F.count("*") * share.numerator / share.denominator)
     marked = lookup(drawn, drawn.groupBy("pays").agg(quota.alias("quota")), ["pays"], "inner")
     return marked.withColumn("sampled", F.col("place") <= F.col("quota")).drop("lot", "place")
 

@@ -54,7 +54,9 @@ def _daily_series(sales: DataFrame) -> DataFrame:
             "pays",
             "produit",
         )
-        .selectExpr("*", f"stack(3, '{SHOP}', '', '{COUNTRY}', pays, '{PRODUCT}', produit) AS (scope, name)")
+        .selectExpr(
+            "*", f"stack(3, '{SHOP}', '', '{COUNTRY}', pays, '{PRODUCT}', produit) AS (scope, name)"
+        )
         .dropna(subset="name")
         .groupBy(*_SERIES, "sale_day")
         .agg(*sums)

@@ -1,11 +1,12 @@
-"""Daily revenue per country, forecast as a product of four learned factors.
+"""Daily revenue per country, forecast as a number of purchases times their usual amount.
 
-They are the shop's recent level, the step that level took at this point last year, the weekday's
-weight and the country's share. A small country's own days are mostly noise, so only its share is
-learned from them; the rest is learned from the whole shop.
+The number is a product of four learned factors: the shop's recent level, the step that level took
+at this point last year, the weekday's weight and the country's share. A small country's own days
+are mostly noise, so the first three are learned from the whole shop. Learning from counts and
+medians keeps one absurd amount from bending the forecast.
 """
 
-from datetime import date
+from datetime import date, timedelta
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -16,46 +17,61 @@ from commerce_lake.sources.scratch import materialize
 
 RECENT_DAYS = 28
 YEAR_DAYS = 364
+AMOUNT_DAYS = 182
 SHARE_HALF_LIFE_DAYS = 60
-# A seasonal step seen in this many purchases is half believed.
-STEP_PRIOR_PURCHASES = 2_000
+# Purchases added to both sides of a ratio, which draws one with little evidence towards 1.
+STEP_PRIOR, WEEKDAY_PRIOR = 2_000, 20
+
+
+def _between(value: Column, newest: int, oldest: int) -> Column:
+    """Aggregate: the sum over the days that are this many days old."""
+    return as_double(or_zero(F.sum(F.when(F.col("age").between(newest, oldest), value))))
+
+
+def _faded_purchases() -> Column:
+    return F.sum(F.col("nb_purchases") * F.pow(0.5, F.col("age") / SHARE_HALF_LIFE_DAYS))
+
+
+def _shop_factors(history: DataFrame) -> DataFrame:
+    """One array: for each weekday, the purchases to expect per faded purchase of the past."""
+    count = F.col("nb_purchases")
+    level = or_zero(ratio(_between(count, 1, RECENT_DAYS) / RECENT_DAYS, _faded_purchases()))
+
+    oldest = YEAR_DAYS + RECENT_DAYS
+    before = _between(count, YEAR_DAYS + 1, oldest) + STEP_PRIOR
+    after = _between(count, YEAR_DAYS - RECENT_DAYS + 1, YEAR_DAYS) + STEP_PRIOR
+    step = F.when(F.count_if(F.col("age").between(oldest, oldest + 6)) > 0, after / before)
+
+    mean_weekday = _between(count, 1, YEAR_DAYS) / 7 + WEEKDAY_PRIOR
+    weekdays = (_between(F.when(F.weekday("sale_day") == n, count), 1, YEAR_DAYS) for n in range(7))
+    return history.agg(
+        F.array(*weekdays).alias("weekdays"),
+        (level * F.coalesce(step, F.lit(1.0)) / mean_weekday).alias("scale"),
+    ).select(F.transform("weekdays", lambda sold: (sold + WEEKDAY_PRIOR) * F.col("scale")))
 
 
 def forecast_revenue(sales: DataFrame, cutoff: date, nb_days: int = 28) -> DataFrame:
-    """Each country's forecast for the days from the cutoff, beside the outcome and a flat baseline."""
+    """Each country's forecast from the cutoff on, beside the outcome and a flat baseline."""
     days = materialize(country_days(sales))
-    age, revenue = F.datediff(F.lit(cutoff), "sale_day"), F.col("revenue")
-    history = days.filter(age > 0)
-
-    def between(value: Column, newest: int, oldest: int) -> Column:
-        return as_double(or_zero(F.sum(F.when(age.between(newest, oldest), value))))
-
-    recent_mean = between(revenue, 1, RECENT_DAYS) / RECENT_DAYS
-    faded_revenue = F.sum(as_double(revenue) * F.pow(0.5, age / SHARE_HALF_LIFE_DAYS))
-
-    year_ago = (YEAR_DAYS + 1, YEAR_DAYS + RECENT_DAYS)
-    then_ahead = between(revenue, YEAR_DAYS - nb_days + 1, YEAR_DAYS) / min(nb_days, YEAR_DAYS)
-    step = ratio(then_ahead, between(revenue, *year_ago) / RECENT_DAYS)
-    evidence = between(F.col("nb_purchases"), *year_ago)
-    believed_step = F.pow(F.coalesce(step, F.lit(1.0)), evidence / (evidence + STEP_PRIOR_PURCHASES))
-
-    by_weekday = [between(F.when(F.weekday("sale_day") == n, revenue), 1, YEAR_DAYS) for n in range(7)]
-    weights = [
-        F.coalesce(ratio(part * 7, between(revenue, 1, YEAR_DAYS)), F.lit(1.0)) for part in by_weekday
-    ]
-    level = or_zero(ratio(recent_mean * believed_step, faded_revenue))
-    per_faded_revenue = history.agg(F.array(*(level * weight for weight in weights))).scalar()
-
-    first_day = F.lit(cutoff)
-    grid = (
-        history.groupBy("pays")
-        .agg(recent_mean.alias("baseline"), faded_revenue.alias("faded_revenue"))
-        .withColumn("sale_day", F.explode(F.sequence(first_day, F.date_add(first_day, nb_days - 1))))
+    age = F.col("age")
+    history = days.withColumn("age", F.datediff(F.lit(cutoff), "sale_day")).filter(age > 0)
+
+    amount = ratio("revenue", "nb_purchases")
+    countries = history.groupBy("pays").agg(
+        (_between(F.col("revenue"), 1, RECENT_DAYS) / RECENT_DAYS).alias("baseline"),
+        _faded_purchases().alias("weight"),
+        F.coalesce(F.median(F.when(age <= AMOUNT_DAYS, amount)), F.median(amount)).alias("amount"),
     )
-    return grid.join(days, ["pays", "sale_day"], "left").select(
-        "pays",
-        "sale_day",
-        as_double(or_zero(revenue)).alias("actual_revenue"),
-        "baseline",
-        (F.col("faded_revenue") * F.get(per_faded_revenue, F.weekday("sale_day"))).alias("forecast"),
+    ahead = F.sequence(F.lit(cutoff), F.lit(cutoff + timedelta(nb_days - 1)))
+    factor = F.get(_shop_factors(history).scalar(), F.weekday("sale_day"))
+    return (
+        countries.withColumn("sale_day", F.explode(ahead))
+        .join(days, ["pays", "sale_day"], "left")
+        .select(
+            "pays",
+            "sale_day",
+            as_double(or_zero("revenue")).alias("actual_revenue"),
+            "baseline",
+            (F.col("weight") * factor * F.col("amount")).alias("forecast"),
+        )
     )

@@ -29,34 +29,18 @@ def _band(price_bin: Column) -> Column:
     return F.floor(price_bin / BINS_PER_BAND)
 
 
-def predict_products(labelled: DataFrame, unlabelled: DataFrame, cutoff: date) -> DataFrame:
-    """Add ``predicted_produit`` to the unlabelled purchases; null only if nothing is labelled."""
+def _binned(purchases: DataFrame) -> DataFrame:
     price_bin = F.floor(F.log("montant") / BIN_WIDTH)
-    labelled, unlabelled = (
-        rows.withColumns({"bin": price_bin, "band": _band(price_bin)}) for rows in (labelled, unlabelled)
-    )
-    is_recent = F.col("date_achat") >= timestamp_literal(cutoff - timedelta(RECENT_DAYS))
-    weight = F.when(is_recent, RECENT_WEIGHT).otherwise(1)
-    prices = materialize(labelled.groupBy("band", "bin", "produit").agg(F.sum(weight).alias("sold")))
+    return purchases.withColumns({"bin": price_bin, "band": _band(price_bin)})
 
-    def best_seller(*keys: str) -> DataFrame:
-        sold = prices.groupBy(*keys, "produit").agg(F.sum("sold").alias("sold"))
-        return sold.groupBy(*keys).agg(best_label("produit", "sold"), F.max("sold"))
 
-    guesses = lookup(unlabelled, _best_known_to_client(labelled, unlabelled, prices), ["id_client", "bin"])
-    guesses = lookup(guesses, best_seller("bin").toDF("bin", "by_bin", "bin_score"), ["bin"])
-    guesses = lookup(guesses, best_seller("band").toDF("band", "by_band", "band_score"), ["band"])
-    predicted = F.coalesce(
-        F.when(F.col("taste_score") > F.col("bin_score"), F.col("by_taste")),
-        "by_bin",
-        "by_band",
-        best_seller().toDF("produit", "sold").select("produit").scalar(),
-    )
-    return guesses.select(*unlabelled.columns, predicted.alias("predicted_produit")).drop("bin", "band")
+def _best_sellers(prices: DataFrame, *keys: str) -> DataFrame:
+    sold = prices.groupBy(*keys, "produit").agg(F.sum("sold").alias("sold"))
+    return sold.groupBy(*keys).agg(best_label("produit", "sold").alias("produit"), F.max("sold"))
 
 
-def _best_known_to_client(labelled: DataFrame, unlabelled: DataFrame, prices: DataFrame) -> DataFrame:
-    """Per client and bin asked about: the best of its products that it bought at such a price."""
+def _best_by_taste(labelled: DataFrame, unlabelled: DataFrame, prices: DataFrame) -> DataFrame:
+    """Per client and bin asked about: the best of the products it buys at about that price."""
     usual_band = _band(F.col("usual_bin"))
     tastes = (
         labelled.dropna(subset="id_client")
@@ -64,11 +48,14 @@ def _best_known_to_client(labelled: DataFrame, unlabelled: DataFrame, prices: Da
         .agg(F.count("*").alias("times"), F.avg("bin").alias("usual_bin"))
         .withColumn("band", F.explode(F.sequence(usual_band - 1, usual_band + 1)))
     )
-    asked = unlabelled.select("id_client", "band", "bin").distinct()
     products = prices.groupBy("produit").agg(F.sum("sold").alias("product_sold"))
-    options = lookup(asked, tastes, ["id_client", "band"], "inner")
-    options = lookup(options, lookup(prices, products, ["produit"]), ["band", "bin", "produit"], "inner")
-
+    asked = unlabelled.select("id_client", "band", "bin").distinct()
+    options = lookup(
+        lookup(asked, tastes, ["id_client", "band"], "inner"),
+        lookup(prices, products, ["produit"]),
+        ["band", "bin", "produit"],
+        "inner",
+    )
     expected_times = PRIOR_PURCHASES * F.col("product_sold") / prices.agg(F.sum("sold")).scalar()
     scored = options.withColumn("score", F.col("sold") * (1 + F.col("times") / expected_times))
     return scored.groupBy("id_client", "bin").agg(
@@ -76,8 +63,33 @@ def _best_known_to_client(labelled: DataFrame, unlabelled: DataFrame, prices: Da
     )
 
 
+def predict_products(labelled: DataFrame, unlabelled: DataFrame, cutoff: date) -> DataFrame:
+    """Add ``predicted_produit`` to the unlabelled purchases; null only if nothing is labelled.
+
+    An amount that was never seen gets the best seller of its band, or else of the whole shop.
+    """
+    examples, guesses = _binned(labelled), _binned(unlabelled)
+    is_recent = F.col("date_achat") >= timestamp_literal(cutoff - timedelta(RECENT_DAYS))
+    sold = F.sum(F.when(is_recent, RECENT_WEIGHT).otherwise(1)).alias("sold")
+    prices = materialize(examples.groupBy("band", "bin", "produit").agg(sold))
+
+    for table, keys in (
+        (_best_by_taste(examples, guesses, prices), ["id_client", "bin"]),
+        (_best_sellers(prices, "bin").toDF("bin", "by_bin", "bin_score"), ["bin"]),
+        (_best_sellers(prices, "band").toDF("band", "by_band", "band_score"), ["band"]),
+    ):
+        guesses = lookup(guesses, table, keys)
+    predicted = F.coalesce(
+        F.when(F.col("taste_score") > F.col("bin_score"), F.col("by_taste")),
+        "by_bin",
+        "by_band",
+        _best_sellers(prices).select("produit").scalar(),
+    )
+    return guesses.select(*unlabelled.columns, predicted.alias("predicted_produit"))
+
+
 def impute(purchases: DataFrame, cutoff: date) -> DataFrame:
-    """Predict the purchases that lack a product and, to measure the model, all from the cutoff on."""
+    """Predict the purchases without a product and, as a test, all those from the cutoff on."""
     purchases = materialize(purchases.select(*PURCHASE_FIELDS))
     is_early, is_named = F.col("date_achat") < timestamp_literal(cutoff), F.isnotnull("produit")
     asked = purchases.filter(~is_named | ~is_early).withColumnRenamed("produit", "held_out")

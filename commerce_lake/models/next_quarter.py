@@ -70,7 +70,8 @@ def _fit(examples: DataFrame, label: Column, family: str) -> Column:
     """The linear predictor of a ridge model, as an expression that runs in generated code."""
     features = _features()
     rows = examples.select(array_to_vector(F.array(*features)), label).toDF("features", "label")
-    model = GeneralizedLinearRegression(family=family, regParam=1e-4, tol=1e-4).fit(materialize(rows))
+    learner = GeneralizedLinearRegression(family=family, regParam=1e-4, tol=1e-4)
+    model = learner.fit(materialize(rows))
     weights = model.coefficients.toArray().tolist()
     return sum((w * feature for w, feature in zip(weights, features)), F.lit(model.intercept))
 

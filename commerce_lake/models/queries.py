@@ -3,7 +3,14 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from commerce_lake.analytics.client_value import buyer_profiles
-from commerce_lake.models import anomalies, forecast, imputation, next_quarter, recommender, segments
+from commerce_lake.models import (
+    anomalies,
+    forecast,
+    imputation,
+    next_quarter,
+    recommender,
+    segments,
+)
 from commerce_lake.plans.shop import Shop
 from commerce_lake.settings import HOLDOUT_START
 

@@ -20,7 +20,7 @@ from commerce_lake.sources.scratch import materialize_as_table
 def connected_components(links: DataFrame, one_end: str, other_end: str) -> DataFrame:
     """Each linked ``node`` with its ``component``, the lowest node it is connected to.
 
-    Nodes are 64-bit integers. The lowest nodes themselves are left out, like the nodes without a link.
+    Nodes are 64-bit integers. The lowest ones are left out, like those without a link.
     """
     edges = links.filter(F.col(one_end) != F.col(other_end)).select(
         F.greatest(one_end, other_end).alias("high"), F.least(one_end, other_end).alias("low")

@@ -31,7 +31,8 @@ def pair_counts(members: DataFrame, nb_items: int) -> DataFrame:
     long_groups = materialize(members.groupBy("group").count().filter(is_long))
     parts = [_from_short_groups(with_key_not_in(members, long_groups, ["group"]))]
     if nb_shards := math.ceil(long_groups.count() / BLOCK_GROUPS):
-        parts.append(_from_blocks(with_key_in(members, long_groups, ["group"]), nb_bands, nb_shards))
+        in_long_groups = with_key_in(members, long_groups, ["group"])
+        parts.append(_from_blocks(in_long_groups, nb_bands, nb_shards))
     return stack(parts).groupBy("low", "high").agg(F.sum("nb_groups").alias("nb_groups"))
 
 

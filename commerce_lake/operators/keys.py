@@ -69,6 +69,12 @@ def narrowed_to(stored: DataFrame, load: DataFrame, keys: Sequence[str]) -> Data
     return with_key_in(stored, load.select(*keys).distinct(), keys)
 
 
+def on_days_of(stored: DataFrame, load: DataFrame, day: str) -> DataFrame:
+    """``narrowed_to`` for a date column. The calendar bounds the list, which prunes the scan."""
+    days = [value for (value,) in load.select(day).distinct().collect()]
+    return stored.filter(F.col(day).isin(days))
+
+
 def not_yet_stored(load: DataFrame, stored: DataFrame, keys: Sequence[str]) -> DataFrame:
     """The rows of a load whose key a large table lacks."""
     repeated = narrowed_to(stored.select(*keys), load, keys)

@@ -18,6 +18,9 @@ from commerce_lake.operators.keys import lookup
 from commerce_lake.schemas import CLIENTS
 from commerce_lake.sources.scratch import materialize
 
+# What every mart is made from: rows, rows with a purchase id, and their exact sum.
+SUMS = ("nb_rows", "nb_sales", "revenue")
+
 
 class Marts(NamedTuple):
     """One build of gold, in the order of ``schemas.MARTS``."""
@@ -36,7 +39,13 @@ def _tallies() -> list[Column]:
     ]
 
 
-def _per_client_and_product(purchases: DataFrame) -> DataFrame:
+def per_client(purchases: DataFrame) -> DataFrame:
+    """Each buyer's ``SUMS``."""
+    return purchases.groupBy("id_client").agg(*_tallies())
+
+
+def per_client_and_product(purchases: DataFrame) -> DataFrame:
+    """The ``SUMS`` and the extreme amounts and dates of each buyer and product."""
     return purchases.groupBy("id_client", "produit").agg(
         *_tallies(),
         F.min("montant").alias("lowest"),
@@ -46,9 +55,10 @@ def _per_client_and_product(purchases: DataFrame) -> DataFrame:
     )
 
 
-def _merged_tallies() -> list[Column]:
+def merged_tallies() -> list[Column]:
+    """The aggregates that combine rows of ``per_client_and_product``."""
     return [
-        *(F.sum(name).alias(name) for name in ("nb_rows", "nb_sales", "revenue")),
+        *(F.sum(name).alias(name) for name in SUMS),
         *(F.min(name).alias(name) for name in ("lowest", "earliest")),
         *(F.max(name).alias(name) for name in ("highest", "latest")),
     ]
@@ -61,9 +71,9 @@ def _one_if_zero(divisor: Column) -> Column:
 def client_summary(clients: DataFrame, purchases: DataFrame, run_time: datetime) -> DataFrame:
     """Every client with its spend, favourite product, tenure in days and spend per year."""
     spend = (
-        _per_client_and_product(purchases.filter(F.col("id_client").isNotNull()))
+        per_client_and_product(purchases.filter(F.col("id_client").isNotNull()))
         .groupBy("id_client")
-        .agg(*_merged_tallies(), best_label("produit", "nb_rows").alias("produit_favori"))
+        .agg(*merged_tallies(), best_label("produit", "nb_rows").alias("produit_favori"))
     )
     # Sign-ups are at midnight, so calendar days equal elapsed days rounded down.
     tenure = F.datediff(F.lit(run_time.date()), "date_inscription").cast("bigint")
@@ -87,10 +97,15 @@ def client_summary(clients: DataFrame, purchases: DataFrame, run_time: datetime)
 def product_analytics(purchases: DataFrame, run_time: datetime) -> DataFrame:
     """Every product with its sales, prices, distinct buyers and share of revenue."""
     products = materialize(
-        _per_client_and_product(purchases.filter(F.col("produit").isNotNull()))
+        per_client_and_product(purchases.filter(F.col("produit").isNotNull()))
         .groupBy("produit")
-        .agg(*_merged_tallies(), F.count("id_client").alias("nb_buyers"))
+        .agg(*merged_tallies(), F.count("id_client").alias("nb_buyers"))
     )
+    return product_mart(products, run_time)
+
+
+def product_mart(products: DataFrame, run_time: datetime) -> DataFrame:
+    """``product_analytics`` from a stored row of tallies and ``nb_buyers`` per product."""
     market = products.agg(F.sum("revenue")).scalar()
     return products.select(
         "produit",
@@ -119,10 +134,7 @@ def monthly_sales(purchases: DataFrame, run_time: datetime) -> DataFrame:
         .agg((F.grouping("produit") == 0).alias("is_product"), *_tallies())
     )
     months = cells.groupBy("month").agg(
-        *(
-            F.sum(F.when(F.col("is_product"), F.col(name))).alias(name)
-            for name in ("nb_rows", "nb_sales", "revenue")
-        ),
+        *(F.sum(F.when(F.col("is_product"), F.col(name))).alias(name) for name in SUMS),
         F.count("id_client").alias("nb_buyers"),
         best_label("produit", "revenue").alias("top_produit"),
     )
@@ -139,13 +151,17 @@ def monthly_sales(purchases: DataFrame, run_time: datetime) -> DataFrame:
 
 def country_analytics(clients: DataFrame, purchases: DataFrame, run_time: datetime) -> DataFrame:
     """Every country that has a client, with its sales, revenue per buyer and conversion rate."""
-    residents = clients.select("id_client", "pays").filter(F.col("pays").isNotNull())
-    spend = purchases.groupBy("id_client").agg(*_tallies())
+    residents = clients.select("id_client", "pays")
+    return country_mart(lookup(residents, per_client(purchases), CLIENTS.key), run_time)
+
+
+def country_mart(clients: DataFrame, run_time: datetime) -> DataFrame:
+    """``country_analytics`` from a row per client with its ``pays`` and its ``SUMS``."""
     countries = (
-        lookup(residents, spend, CLIENTS.key)
+        clients.filter(F.col("pays").isNotNull())
         .groupBy("pays")
         .agg(
-            *(or_zero(F.sum(name)).alias(name) for name in ("nb_rows", "nb_sales", "revenue")),
+            *(or_zero(F.sum(name)).alias(name) for name in SUMS),
             F.count(F.when(F.col("nb_rows") > 0, F.col("id_client"))).alias("nb_buyers"),
             F.count("*").alias("nb_clients"),
         )

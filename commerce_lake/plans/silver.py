@@ -88,7 +88,7 @@ def clean_purchases(raw_purchases: DataFrame, clients: DataFrame, run_time: date
 
 
 def clean_sales(raw_purchases: DataFrame, clients: DataFrame, run_time: datetime) -> DataFrame:
-    """Silver purchases with their client's ``pays`` and ``date_inscription``, from a single join."""
+    """Silver purchases with their client's ``pays`` and ``date_inscription``, from one join."""
     priced = priced_purchases(first_copies(raw_purchases), run_time).select(PURCHASES.columns)
     details = clients.select("id_client", "pays", "date_inscription")
     return join_clients(priced, details, "inner", raw_purchases)

@@ -16,7 +16,8 @@ SELECT
         THEN TRY_CAST(date_inscription AS TIMESTAMP) END AS date_inscription,
     p.titled AS pays,
     coalesce(
-        regexp_full_match(lower(e.stripped), '[a-zA-Z0-9_.+-]+@[a-zA-Z0-9-]+\.[a-zA-Z0-9.-]+'), false
+        regexp_full_match(lower(e.stripped), '[a-zA-Z0-9_.+-]+@[a-zA-Z0-9-]+\.[a-zA-Z0-9.-]+'),
+        false
     ) AS is_email_valid,
     TIMESTAMP '2025-03-01 12:00:00' AS processed_at
 FROM arrivals

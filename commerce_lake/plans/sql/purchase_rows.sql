@@ -11,6 +11,7 @@ WITH arrivals AS (
 SELECT
     line_no,
     received_at,
+    feed_id,
     row_number() OVER (PARTITION BY id_achat ORDER BY arrival_no) AS copy_no,
     row_number() OVER (PARTITION BY id_achat ORDER BY arrival_no DESC) AS from_end,
     id_achat,

@@ -4,8 +4,9 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from commerce_lake.functions.aggregates import best_label
+from commerce_lake.functions.dates import day_of, seconds_between
 from commerce_lake.functions.money import or_zero, percent
-from commerce_lake.functions.parsing import is_number, parse_integer
+from commerce_lake.functions.parsing import is_number, parse_integer, parse_timestamp
 from commerce_lake.functions.text import null_if_missing
 from commerce_lake.operators.keys import stack
 from commerce_lake.schemas import DATASETS
@@ -13,10 +14,11 @@ from commerce_lake.sources.literals import small_table
 
 
 def column_profiles(raw: DataFrame, dataset: str) -> DataFrame:
-    """Per business column of a bronze table: its missing, distinct, longest and commonest values."""
+    """Per column of a bronze table: its missing, distinct, longest and commonest values."""
     columns = list(DATASETS[dataset])
     texts = raw.select(*(null_if_missing(F.col(c).cast("string")).alias(c) for c in columns))
-    counts = texts.unpivot([], columns, "column_name", "value").groupBy("column_name", "value").count()
+    values = texts.unpivot([], columns, "column_name", "value")
+    counts = values.groupBy("column_name", "value").count()
     every_column = small_table(raw.sparkSession, zip(columns), "column_name string")
     is_missing, count = F.col("value").isNull(), F.col("count")
     profiles = (
@@ -35,7 +37,7 @@ def column_profiles(raw: DataFrame, dataset: str) -> DataFrame:
 
 
 def inferred_types(parsed_lines: DataFrame, file_column: str) -> DataFrame:
-    """Per file and column: the narrowest type that fits its values, and whether that is expected."""
+    """Per file and column: the narrowest type that fits, and whether that is as expected."""
     names = F.lit(None)
     for dataset, fields in DATASETS.items():
         names = F.when(F.col("dataset") == dataset, F.lit(list(fields))).otherwise(names)
@@ -78,3 +80,23 @@ def email_domains(clients: DataFrame) -> DataFrame:
         F.sum(F.when(valid_holders > 1, valid_holders).otherwise(0)).alias("nb_shared"),
     )
     return domains.withColumn("valid_pct", percent("nb_valid", "nb_clients"))
+
+
+def feed_delivery(purchase_feed: DataFrame) -> DataFrame:
+    """Per day of arrival: messages, redeliveries, and the whole hours that purchases took."""
+    made_at, received_at = parse_timestamp(F.col("date_achat")), F.col("received_at")
+    hours_late = F.floor(seconds_between(made_at, received_at) / 3_600)
+    messages = (
+        purchase_feed.groupBy("feed_id", received_at, "date_achat")
+        .agg(F.count("*").alias("deliveries"))
+        .withColumn("delay", F.when(made_at <= received_at, hours_late))
+    )
+    return messages.groupBy(day_of("received_at").alias("received_day")).agg(
+        F.count("*").alias("nb_messages"),
+        F.sum(F.col("deliveries") - 1).alias("nb_redeliveries"),
+        F.count_if(F.isnull("delay")).alias("nb_misdated"),
+        # Spark keeps one counter per distinct value, and delays are whole hours.
+        F.median("delay").alias("median_delay_hours"),
+        F.percentile("delay", 0.95).alias("p95_delay_hours"),
+        F.max("delay").alias("max_delay_hours"),
+    )

@@ -6,7 +6,7 @@ from commerce_lake.operators.keys import stack
 from commerce_lake.plans import gold
 from commerce_lake.plans.shop import Shop
 from commerce_lake.quality import profiles, rejects, suspects
-from commerce_lake.schemas import CLIENT_FEED, CLIENTS, PURCHASES, SOURCE_LINES
+from commerce_lake.schemas import CLIENT_FEED, CLIENTS, PURCHASE_FEED, PURCHASES, SOURCE_LINES
 from commerce_lake.sources import csv_files
 from commerce_lake.sources.lake import Lake
 
@@ -62,6 +62,11 @@ def email_domain_quality(spark: SparkSession, data_dir: str) -> DataFrame:
     return profiles.email_domains(Shop(spark, data_dir).clients())
 
 
+def feed_delivery_health(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How often the purchase feed repeats itself and how late it runs, to set stream limits by."""
+    return profiles.feed_delivery(Shop(spark, data_dir).read(PURCHASE_FEED))
+
+
 def implausible_purchase_dates(spark: SparkSession, data_dir: str) -> DataFrame:
     """Purchases whose date points to a wrong clock or a wrong sign-up day."""
     shop = Shop(spark, data_dir)

@@ -75,7 +75,9 @@ def repeated_keys(raw: DataFrame, table: Table) -> DataFrame:
     """The ids that a bronze table repeats. One version means plain copies; more is a conflict."""
     (key,) = table.key
     versions = raw.groupBy(*DATASETS[table.name]).agg(
-        F.count("*").alias("copies"), F.min("line_no").alias("first"), F.max("line_no").alias("last")
+        F.count("*").alias("copies"),
+        F.min("line_no").alias("first"),
+        F.max("line_no").alias("last"),
     )
     keys = versions.groupBy(F.col(key).alias("key_value")).agg(
         F.sum("copies").alias("nb_rows"),

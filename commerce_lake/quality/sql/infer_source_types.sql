@@ -10,7 +10,8 @@ SELECT
     count(*) FILTER (regexp_full_match(text, ' *[+-]?(\d+\.?\d*|\.\d+)([eE][+-]?\d+)? *'))
         AS nb_numbers,
     CASE nb_values
-        WHEN 0 THEN 'empty' WHEN nb_integers THEN 'integer' WHEN nb_numbers THEN 'number' ELSE 'text'
+        WHEN 0 THEN 'empty' WHEN nb_integers THEN 'integer' WHEN nb_numbers THEN 'number'
+        ELSE 'text'
     END AS inferred_type,
     NOT (column_name IN ('id_client', 'id_achat') AND inferred_type IN ('number', 'text'))
         AND NOT (column_name = 'montant' AND inferred_type = 'text') AS as_expected

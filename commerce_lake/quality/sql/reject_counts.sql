@@ -1,5 +1,6 @@
 WITH outcomes (table_name, outcome) AS (
-    SELECT 'clients', if(copy_no = 1, 'kept', 'duplicate') FROM client_rows WHERE line_no IS NOT NULL
+    SELECT 'clients', if(copy_no = 1, 'kept', 'duplicate')
+    FROM client_rows WHERE line_no IS NOT NULL
     UNION ALL SELECT 'achats', reason FROM quarantine_purchases
     UNION ALL SELECT 'achats', 'kept' FROM clean_purchases
 )

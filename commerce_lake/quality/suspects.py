@@ -55,7 +55,9 @@ def repeated_charges(purchases: DataFrame, within_seconds: int = 60) -> DataFram
 
 def price_outliers(purchases: DataFrame, min_purchases: int = 20, spreads: int = 3) -> DataFrame:
     """Purchases more than ``spreads`` interquartile ranges outside their product's quartiles."""
-    priced = materialize(purchases.select("id_achat", "produit", "montant").dropna(subset="produit"))
+    priced = materialize(
+        purchases.select("id_achat", "produit", "montant").dropna(subset="produit")
+    )
     quartiles = exact_quantiles(
         priced, ["produit"], "montant", q1=Fraction(1, 4), median=Fraction(1, 2), q3=Fraction(3, 4)
     )

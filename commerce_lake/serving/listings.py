@@ -18,7 +18,6 @@ from commerce_lake.schemas import (
     PRODUCT_ANALYTICS,
     Table,
 )
-from commerce_lake.sources.scratch import materialize
 
 # The fields of an answer about a client, and about a product.
 CLIENT_ANSWER = (
@@ -91,6 +90,11 @@ def client_page(
     return on_page.select("position", *CLIENT_ANSWER, _row_count(matching)).orderBy("position")
 
 
+def client_total(client_summary: DataFrame, pays: str | None = None) -> DataFrame:
+    """One row with the ``total`` of ``client_page``, which a page past the end cannot carry."""
+    return clients_of(client_summary, pays).agg(F.count("*").alias("total"))
+
+
 def find_client(client_summary: DataFrame, id_client: int) -> DataFrame:
     """One client, or no row if the id is unknown."""
     return client_summary.filter(F.col("id_client") == id_client).select(*CLIENT_ANSWER)

@@ -167,7 +167,8 @@ def answer_pages(requests: DataFrame, client_summary: DataFrame) -> DataFrame:
     )
     orderings = materialize_as_table(
         pages.groupBy(*_ORDERING).agg(
-            F.min("request_id").alias("ordering"), (F.max("last_place") > MAX_TOP_K).alias("is_deep")
+            F.min("request_id").alias("ordering"),
+            (F.max("last_place") > MAX_TOP_K).alias("is_deep"),
         )
     )
     keys = _sort_keys()
@@ -183,8 +184,7 @@ def answer_pages(requests: DataFrame, client_summary: DataFrame) -> DataFrame:
             scan_in_order(entries.filter("is_deep"), ["ordering"], order, position=rank()),
         ]
     )
-    places = lookup(pages, orderings, _ORDERING).select(
-        "request_id", "ordering", F.explode(F.sequence("first_place", "last_place")).alias("position")
-    )
+    position = F.explode(F.sequence("first_place", "last_place")).alias("position")
+    places = lookup(pages, orderings, _ORDERING).select("request_id", "ordering", position)
     answered = lookup(places, ranked, ["ordering", "position"], "inner")
     return lookup(answered, clients, ["id_client"]).select("request_id", "position", *PAGE_FIELDS)

@@ -8,11 +8,20 @@ from commerce_lake.schemas import Table
 JSON_OPTIONS = {"ignoreNullFields": "false", "timestampNTZFormat": "yyyy-MM-dd'T'HH:mm:ss"}
 
 
+def _without_nan(table: Table, rows: DataFrame) -> DataFrame:
+    doubles = [column for column, kind in table.fields.items() if kind == "double"]
+    return table.conform(rows).withColumns({name: F.nanvl(name, F.lit(None)) for name in doubles})
+
+
 def write_documents(table: Table, rows: DataFrame, folder: str) -> None:
     """Replace ``<folder>/<table>``. Every column is a member; null and NaN are explicit nulls."""
-    doubles = [column for column, kind in table.fields.items() if kind == "double"]
-    documents = table.conform(rows).withColumns({c: F.nanvl(c, F.lit(None)) for c in doubles})
-    documents.write.mode("overwrite").options(**JSON_OPTIONS).json(f"{folder}/{table.name}")
+    writer = _without_nan(table, rows).write.options(**JSON_OPTIONS)
+    writer.json(f"{folder}/{table.name}", mode="overwrite")
+
+
+def send_documents(table: Table, rows: DataFrame, connector: str, options: dict[str, str]) -> None:
+    """Add the rows to an outside store, from the executors, through a Spark data source."""
+    _without_nan(table, rows).write.format(connector).options(**options).mode("append").save()
 
 
 def read_documents(spark: SparkSession, table: Table, folder: str) -> DataFrame:

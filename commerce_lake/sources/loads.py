@@ -98,8 +98,10 @@ class LoadStore:
         """The last load that wrote to the table."""
         return max((write.load_no for write in self._writes(table)), default=None)
 
-    def changes_after(self, table: Table, load_no: int) -> DataFrame:
-        """The rows that later loads appended, upserted or deleted."""
+    def changes_after(self, table: Table, load_no: int | None) -> DataFrame:
+        """The rows that later loads appended, upserted or deleted; after no load, all rows."""
+        if load_no is None:
+            return self.read(table)
         later = [write for write in self._writes(table) if write.load_no > load_no]
         return _scan(self.spark, table.ddl, [w.path for w in later if w.mode != REPLACE])
 

@@ -7,9 +7,11 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
 from commerce_lake.concurrency import run_together
-from commerce_lake.operators.keys import keep_first, narrowed_to, not_yet_stored, stack
+from commerce_lake.incremental.silver_loads import TAKEN_IDS, new_first_copies
+from commerce_lake.operators.id_sets import id_set
+from commerce_lake.operators.keys import narrowed_to, stack
 from commerce_lake.plans import silver
-from commerce_lake.schemas import CLIENTS, FEED_ORDER, FEED_STAMP, PURCHASE_FEED, PURCHASES, Table
+from commerce_lake.schemas import CLIENTS, FEED_STAMP, PURCHASE_FEED, PURCHASES, Table
 from commerce_lake.sources.loads import Load, LoadStore
 from commerce_lake.sources.scratch import materialize
 from commerce_lake.streaming.runner import loading_into
@@ -18,34 +20,35 @@ FEED_PURCHASES = Table("achats", PURCHASES.fields | FEED_STAMP, PURCHASES.key)
 FEED_REJECTS = Table("achats_rejected", PURCHASE_FEED.fields | {"reason": "string"})
 
 
+def seed(store: LoadStore, raw_purchases: DataFrame) -> None:
+    """Tell an empty store which ids the export has taken; one that has begun is left alone."""
+    if not store.load_numbers():
+        with store.load() as load:
+            load.append(TAKEN_IDS, id_set(raw_purchases, "id_achat"))
+
+
 def clean_feed(
-    feed: DataFrame,
-    store: LoadStore,
-    exported_purchases: DataFrame,
-    clients: DataFrame,
-    run_time: datetime,
+    feed: DataFrame, store: LoadStore, clients: DataFrame, run_time: datetime
 ) -> DataStreamWriter:
     """A stream that puts every delivered row in silver or, with its reason, in quarantine.
 
     The first copy of an id wins, however much later another comes. No watermark could bound that
-    memory, so the ids already taken are looked up in the export and in the two stored tables.
+    memory, so the ids already taken are kept in a compact table instead of in stream state.
     """
 
     def clean_batch(load: Load, batch: DataFrame) -> None:
-        earlier = (exported_purchases, load.before(FEED_PURCHASES), load.before(FEED_REJECTS))
-        taken = stack(rows.select(*PURCHASES.key) for rows in earlier)
-        firsts = keep_first(not_yet_stored(batch, taken, PURCHASES.key), PURCHASES.key, FEED_ORDER)
-        buyers = narrowed_to(clients, batch, CLIENTS.key)
-        judged = materialize(silver.with_reject_reason(firsts, buyers, batch))
-
-        copies = batch.exceptAll(judged.select(batch.columns))
-        is_kept = F.col("reason").isNull()
-        rejects = stack([judged.filter(~is_kept), copies.withColumn("reason", F.lit(silver.DUPLICATE))])
-        kept = silver.normalize_purchases(judged.filter(is_kept), run_time)
+        firsts, buyers = new_first_copies(load, batch), narrowed_to(clients, batch, CLIENTS.key)
+        checked = materialize(silver.with_reject_reason(firsts, buyers, batch))
+        kept = silver.normalize_purchases(checked.filter(F.isnull("reason")), run_time)
+        copies = batch.exceptAll(checked.select(batch.columns))
+        rejects = stack(
+            [checked.dropna(subset="reason"), copies.withColumn("reason", F.lit(silver.DUPLICATE))]
+        )
         run_together(
             load.spark,
             lambda: load.append(FEED_PURCHASES, kept),
             lambda: load.append(FEED_REJECTS, rejects),
+            lambda: load.append(TAKEN_IDS, id_set(checked, "id_achat")),
         )
 
     return loading_into(store, feed, clean_batch)

@@ -93,7 +93,8 @@ def baskets(purchases: DataFrame, store: LoadStore, gap_seconds: int) -> DataStr
 
     A late purchase can extend a stored basket or bridge two; what it supersedes is deleted.
     """
-    merged = [F.min("started_at").alias("started_at"), F.max("ended_at").alias("ended_at"), *_summed()]
+    bounds = [F.min("started_at").alias("started_at"), F.max("ended_at").alias("ended_at")]
+    merged = [*bounds, *_summed()]
 
     def update(load: Load, batch: DataFrame) -> None:
         cells = batch.groupBy("id_client", time_cell("started_at", gap_seconds)).agg(*merged)
@@ -109,7 +110,9 @@ def baskets(purchases: DataFrame, store: LoadStore, gap_seconds: int) -> DataStr
         load.upsert(BASKETS, stack([current, superseded]), delete_if=is_stored)
 
     instants = dict.fromkeys(("started_at", "ended_at"), F.col("date_achat"))
-    return loading_into(store, BASKETS.conform(_as_tallies(purchases).withColumns(instants)), update)
+    return loading_into(
+        store, BASKETS.conform(_as_tallies(purchases).withColumns(instants)), update
+    )
 
 
 def first_week(

@@ -16,6 +16,7 @@ from commerce_lake.schemas import CLIENT_FEED, PURCHASE_FEED, Table
 from commerce_lake.sources.catalog import ServingDatabase
 from commerce_lake.sources.feeds import read_inbox
 from commerce_lake.sources.loads import LoadStore
+from commerce_lake.sources.scratch import materialize_as_table
 from commerce_lake.streaming import cleaning, clients, kpis, landing, sales
 from commerce_lake.streaming.runner import Stages
 
@@ -45,13 +46,12 @@ class LiveShop:
     def store(self, name: str) -> LoadStore:
         return LoadStore(self.shop.spark, f"{self.root}/{name}")
 
-    def job(self, name: str) -> StreamJob:
-        """One of ``STREAM_JOBS``."""
-        return STREAM_JOBS[name](self)
+    def wire(self, names: Iterable[str]) -> dict[str, StreamJob]:
+        """Prepare these of the ``STREAM_JOBS``. The static tables are taken as they are now."""
+        return {name: STREAM_JOBS[name](self) for name in names}
 
-    def stages(self, names: Iterable[str]) -> Stages:
+    def stages(self, jobs: dict[str, StreamJob]) -> Stages:
         """The streams of these jobs. Those that read silver share one cleaning stream."""
-        jobs = {name: self.job(name) for name in names}
         first, second = [], []
         for job in jobs.values():
             (second if job.follows_cleaning else first).extend(job.streams)
@@ -66,17 +66,17 @@ class LiveShop:
 
     def cleaning(self) -> StreamJob:
         shop, store = self.shop, self.store("silver")
+        cleaning.seed(store, shop.raw_purchases())
         accounts = stack([shop.raw_clients(), shop.read(CLIENT_FEED)])
-        stream = cleaning.clean_feed(
-            self._arriving(PURCHASE_FEED), store, shop.raw_purchases(), accounts, shop.run_time
-        )
+        stream = cleaning.clean_feed(self._arriving(PURCHASE_FEED), store, accounts, shop.run_time)
         return StreamJob([stream], lambda: store.read(cleaning.FEED_PURCHASES))
 
     def daily_sales(self) -> StreamJob:
         shop, store = self.shop, self.store("daily_sales")
         accounts = rebuilt_clients(shop.raw_clients(), shop.read(CLIENT_FEED), shop.run_time)
+        countries = materialize_as_table(accounts.select("id_client", "pays"))
         streams = [
-            sales.daily_sales(self._cleaned(), accounts, store),
+            sales.daily_sales(self._cleaned(), countries, store),
             sales.keep_untimely(self._cleaned(), self.store("not_on_time")),
         ]
         return StreamJob(streams, lambda: store.read(sales.DAILY_SALES), follows_cleaning=True)

@@ -11,20 +11,17 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
 from commerce_lake.concurrency import run_together
-from commerce_lake.functions.money import EXACT_SUM_TYPE, exact, or_zero, round_cents
+from commerce_lake.functions.money import EXACT_SUM_TYPE, exact, round_cents
 from commerce_lake.incremental import silver_loads
 from commerce_lake.incremental.silver_loads import SilverChanges
+from commerce_lake.incremental.tallies import CLIENT_TALLIES, add_to_clients
 from commerce_lake.operators.keys import narrowed_to, stack
-from commerce_lake.schemas import CLIENT_FEED, CLIENTS, PURCHASE_FEED, Table
+from commerce_lake.plans.gold import country_mart
+from commerce_lake.schemas import CLIENT_FEED, PURCHASE_FEED, Table
 from commerce_lake.serving.dashboard import global_kpis
 from commerce_lake.sources.loads import Load, LoadStore
 from commerce_lake.streaming.runner import loading_into
 
-CLIENT_REVENUE = Table(
-    "client_revenue",
-    {"id_client": "bigint", "pays": "string", "nb_achats": "bigint", "revenue": EXACT_SUM_TYPE},
-    key=CLIENTS.key,
-)
 PRODUCT_REVENUE = Table(
     "product_revenue", {"produit": "string", "revenue": EXACT_SUM_TYPE}, key=("produit",)
 )
@@ -41,11 +38,14 @@ KPIS = Table(
 )
 
 
-def seed(store: LoadStore, raw_clients: DataFrame, raw_purchases: DataFrame, run_time: datetime) -> None:
+def seed(
+    store: LoadStore, raw_clients: DataFrame, raw_purchases: DataFrame, run_time: datetime
+) -> None:
     """Give an empty store the state of the exports; one that has begun is left alone."""
     if not store.load_numbers():
         with store.load() as load:
-            _update_figures(load, silver_loads.start(load, raw_clients, raw_purchases, run_time))
+            changes = silver_loads.start(load, raw_clients, raw_purchases, run_time)
+            _update_figures(load, changes, run_time)
 
 
 def live_kpis(
@@ -58,7 +58,8 @@ def live_kpis(
             batch.filter(F.col("feed") == feed.name).select(feed.columns)
             for feed in (CLIENT_FEED, PURCHASE_FEED)
         )
-        _update_figures(load, silver_loads.apply(load, client_rows, purchase_rows, run_time))
+        changes = silver_loads.apply(load, client_rows, purchase_rows, run_time)
+        _update_figures(load, changes, run_time)
 
     feeds = [
         client_feed.withColumn("feed", F.lit(CLIENT_FEED.name)),
@@ -67,29 +68,6 @@ def live_kpis(
     return loading_into(store, stack(feeds), update)
 
 
-def _update_clients(load: Load, changes: SilverChanges) -> None:
-    news = stack(
-        [
-            changes.clients.select("id_client", "pays", F.lit(2).alias("recency")),
-            changes.purchases.select(
-                "id_client",
-                F.isnotnull("id_achat").cast("bigint").alias("nb_achats"),
-                exact("montant").alias("revenue"),
-            ),
-        ]
-    )
-    stored = narrowed_to(load.before(CLIENT_REVENUE), news, CLIENTS.key)
-    totals = (
-        stack([stored.withColumn("recency", F.lit(1)), news])
-        .groupBy("id_client")
-        .agg(
-            F.max_by("pays", "recency").alias("pays"),
-            *(or_zero(F.sum(name)).alias(name) for name in ("nb_achats", "revenue")),
-        )
-    )
-    load.upsert(CLIENT_REVENUE, totals)
-
-
 def _update_products(load: Load, changes: SilverChanges) -> None:
     news = changes.purchases.select("produit", exact("montant").alias("revenue")).dropna()
     stored = narrowed_to(load.before(PRODUCT_REVENUE), news, PRODUCT_REVENUE.key)
@@ -97,17 +75,16 @@ def _update_products(load: Load, changes: SilverChanges) -> None:
     load.upsert(PRODUCT_REVENUE, totals)
 
 
-def _update_figures(load: Load, changes: SilverChanges) -> None:
+def _update_figures(load: Load, changes: SilverChanges, run_time: datetime) -> None:
     run_together(
-        load.spark, lambda: _update_clients(load, changes), lambda: _update_products(load, changes)
+        load.spark, lambda: add_to_clients(load, changes), lambda: _update_products(load, changes)
     )
-    totals = load.read(CLIENT_REVENUE)
+    tallies = load.read(CLIENT_TALLIES)
     # As in the marts, purchases without a client id count for a country but for no client.
     has_id = F.col("id_client").isNotNull()
-    clients = totals.select(
-        F.when(has_id, F.col("nb_achats")).alias("nb_achats"),
+    clients = tallies.select(
+        F.when(has_id, F.col("nb_sales")).alias("nb_achats"),
         F.when(has_id, round_cents("revenue")).alias("montant_total"),
     )
-    countries = totals.groupBy("pays").agg(round_cents(F.sum("revenue")).alias("revenu_total"))
     products = load.read(PRODUCT_REVENUE).withColumn("revenu_total", round_cents("revenue"))
-    load.replace(KPIS, global_kpis(clients, countries, products))
+    load.replace(KPIS, global_kpis(clients, country_mart(tallies, run_time), products))

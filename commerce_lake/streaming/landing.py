@@ -1,11 +1,10 @@
 """Landing the purchase feed in bronze: each message once, unchanged, in a folder per day."""
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
 from commerce_lake.functions.dates import day_of
-from commerce_lake.operators.keys import not_yet_stored
+from commerce_lake.operators.keys import not_yet_stored, on_days_of
 from commerce_lake.schemas import PURCHASE_FEED
 from commerce_lake.sources.files import Files
 
@@ -25,8 +24,7 @@ def land(feed: DataFrame, folder: str) -> DataStreamWriter:
     Files(feed.sparkSession).make_folder(folder)
 
     def append_new(batch: DataFrame, _: int) -> None:
-        days = [day for (day,) in batch.select("received_day").distinct().collect()]
-        stored = landed_messages(batch.sparkSession, folder).filter(F.col("received_day").isin(days))
+        stored = on_days_of(landed_messages(batch.sparkSession, folder), batch, "received_day")
         new = not_yet_stored(batch.distinct(), stored, ["feed_id"])
         new.hint("rebalance", "received_day").write.parquet(folder, "append", "received_day")
 

@@ -18,10 +18,10 @@ from commerce_lake.streaming.runner import replay
 def _replayed(shop: Shop, name: str, loads: int) -> DataFrame:
     root = new_folder(shop.spark, "streams")
     live = LiveShop(shop, f"{root}/inbox", root, database=f"live_{uuid.uuid4().hex}")
-    job = live.job(name)
-    feeds = {live.inbox(feed): shop.read(feed) for feed in job.feeds}
-    replay(shop.spark, feeds, live.stages([name]), loads)
-    return job.stored()
+    jobs = live.wire([name])
+    feeds = {live.inbox(feed): shop.read(feed) for feed in jobs[name].feeds}
+    replay(shop.spark, feeds, live.stages(jobs), loads)
+    return jobs[name].stored()
 
 
 def stream_land_feed(spark: SparkSession, data_dir: str, loads: int = 2) -> DataFrame:

@@ -1,4 +1,4 @@
-"""Starting streams that store each batch exactly once, and replaying archived feeds through them."""
+"""Running streams that store each batch exactly once, and replaying archived feeds into them."""
 
 from collections.abc import Callable, Iterator, Sequence
 from contextlib import contextmanager
@@ -61,6 +61,15 @@ def _stream_defaults(spark: SparkSession) -> Iterator[None]:
             spark.conf.unset(setting)
 
 
+def _wait_for(query: StreamingQuery, seconds: int | None = None) -> bool:
+    """Whether the stream has ended. Raises if it failed, or if its watermark has cost it rows."""
+    query.awaitTermination(seconds)
+    operators = (state for progress in query.recentProgress for state in progress.stateOperators)
+    if any(operator.numRowsDroppedByWatermark for operator in operators):
+        raise RuntimeError("the feed came days out of order; rebuild the job in a new folder")
+    return not query.isActive
+
+
 def run(spark: SparkSession, stages: Stages, every: str | None = None) -> None:
     """Run the stages in turn until each has caught up, or all at once ``every`` interval for good.
 
@@ -72,9 +81,10 @@ def run(spark: SparkSession, stages: Stages, every: str | None = None) -> None:
         for streams in stages:
             with _stream_defaults(spark):
                 running.extend(stream.trigger(**trigger).start() for stream in streams)
-            for query in () if every else running:
-                query.awaitTermination()
-        while every and not any(query.awaitTermination(1) for query in running):
+            if not every:
+                for query in running:
+                    _wait_for(query)
+        while every and not any(_wait_for(query, seconds=1) for query in running):
             pass
     finally:
         for query in running:
@@ -82,7 +92,7 @@ def run(spark: SparkSession, stages: Stages, every: str | None = None) -> None:
 
 
 def replay(spark: SparkSession, feeds: dict[str, DataFrame], stages: Stages, nb_loads: int) -> None:
-    """Backfill: deliver each archived feed to its inbox period by period, catching up after each."""
+    """Backfill: deliver archived feeds to their inboxes by period, catching up after each."""
     for parts in split_into_loads(list(feeds.values()), nb_loads):
         deliveries = zip(feeds, parts)
         run_together(

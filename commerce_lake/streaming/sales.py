@@ -1,7 +1,7 @@
 """Live sales by purchase time: per country and day, and per product over a sliding week.
 
-Lateness is judged for each purchase from its own arrival time, so it does not depend on batches.
-The watermark then only frees state: with the feed in arrival order, no on-time row is behind it.
+A purchase is late or not by its own arrival time, so the batches play no part in that. The
+watermark then only frees state: with the feed in arrival order, no on-time row is behind it.
 """
 
 from pyspark.sql import Column, DataFrame
@@ -10,7 +10,7 @@ from pyspark.sql.streaming import DataStreamWriter
 
 from commerce_lake.functions.dates import SECONDS_PER_DAY, epoch_seconds, hours
 from commerce_lake.functions.money import EXACT_SUM_TYPE, exact_sum
-from commerce_lake.operators.keys import lookup, narrowed_to, top_per_group
+from commerce_lake.operators.keys import lookup, narrowed_to, on_days_of, top_per_group
 from commerce_lake.schemas import CLIENTS, Table
 from commerce_lake.sources.loads import Load, LoadStore
 from commerce_lake.sources.scratch import materialize
@@ -18,6 +18,8 @@ from commerce_lake.streaming.cleaning import FEED_PURCHASES
 from commerce_lake.streaming.runner import loading_into
 
 ALLOWED_DELAY_HOURS = 48
+# A stream's first watermark is 1970. Event times are moved on by 400 years to be sure to pass it.
+_SHIFT_DAYS = 146_097
 
 _RUNNING = {"nb_purchases": "bigint", "revenue": EXACT_SUM_TYPE}
 _SHOWN = {"nb_purchases": "bigint", "revenue": "double"}
@@ -68,11 +70,11 @@ def keep_untimely(purchases: DataFrame, store: LoadStore) -> DataStreamWriter:
 def _windowed_totals(purchases: DataFrame, key: str, days: int, first_day: str) -> DataFrame:
     """Running totals per key and window of whole days, of which one starts every midnight."""
     # Windows need an instant. Taking the wall clock as UTC keeps the session's zone out of it.
-    event_time = F.timestamp_seconds(epoch_seconds(F.col("date_achat")))
-    day_number = (F.unix_seconds("window.start") / SECONDS_PER_DAY).cast("int")
+    seconds = epoch_seconds(F.col("date_achat")) + _SHIFT_DAYS * SECONDS_PER_DAY
+    day_number = (F.unix_seconds("window.start") / SECONDS_PER_DAY).cast("int") - _SHIFT_DAYS
     return (
         on_time(purchases)
-        .withColumn("event_time", event_time)
+        .withColumn("event_time", F.timestamp_seconds(seconds))
         .withWatermark("event_time", f"{ALLOWED_DELAY_HOURS} hours")
         .groupBy(F.window("event_time", f"{days} days", "1 day"), key)
         .agg(F.count("*").alias("nb_purchases"), exact_sum("montant").alias("revenue"))
@@ -91,7 +93,7 @@ def daily_sales(purchases: DataFrame, clients: DataFrame, store: LoadStore) -> D
         changed = materialize(changed)
         countries = narrowed_to(clients.select("id_client", "pays"), changed, CLIENTS.key)
         stored = load.upsert(CLIENT_DAYS, lookup(changed, countries, CLIENTS.key))
-        days = narrowed_to(load.read(CLIENT_DAYS), stored, DAILY_SALES.key)
+        days = on_days_of(load.read(CLIENT_DAYS), stored, "sale_day")
         sums = (F.sum(name).alias(name) for name in _RUNNING)
         buyers = F.count("id_client").alias("nb_buyers")
         load.upsert(DAILY_SALES, days.groupBy(*DAILY_SALES.key).agg(*sums, buyers))
@@ -104,7 +106,7 @@ def trending_products(purchases: DataFrame, store: LoadStore, limit: int = 5) ->
 
     def update(load: Load, changed: DataFrame) -> None:
         stored = load.upsert(PRODUCT_WEEKS, changed)
-        weeks = narrowed_to(load.read(PRODUCT_WEEKS), stored, ["window_start"])
+        weeks = on_days_of(load.read(PRODUCT_WEEKS), stored, "window_start")
         best_first = [F.desc("revenue"), "produit"]
         load.upsert(TRENDING, top_per_group(weeks, ["window_start"], best_first, limit))
 

@@ -23,43 +23,47 @@ PURCHASE_HEADER = "id_achat,id_client,date_achat,montant,produit"
 
 LONG_TEXT = "très longue description " * 60
 NAMES = [
-    *(" ann o'brien ", "ANN O'BRIEN", "Anne O'Brien", "Ann O'Brian", "\tjean-luc roy\xa0"),
-    *("Zoé", "Zoe", "Zoe\u0301", "иван петров", "ユキ", 'Lee, "Cy"', "a", "b", "ab", "😀x", "😀y"),
-    *(LONG_TEXT, LONG_TEXT[1:], "a- b+ c", "two\nlines", " N/A", "N/A", "\u3000", "", None),
+    " ann o'brien ", "ANN O'BRIEN", "Anne O'Brien", "Ann O'Brian", "\tjean-luc roy\xa0", "Zoé",
+    "Zoe", "Zoe\u0301", "иван петров", "ユキ", 'Lee, "Cy"', "a", "b", "ab", "😀x", "😀y", LONG_TEXT,
+    LONG_TEXT[1:], "a- b+ c", "two\nlines", " N/A", "N/A", "\u3000", "", None,
 ]
 EMAILS = [
-    *(" Ann@Example.TEST ", "ann@example.test", "office@corp.example", "office@corp.example"),
-    *("cy@a.example", "dee@b.example", "no-at-sign", "a@b@c.example", "trailing@", " ", "NULL", None),
+    " Ann@Example.TEST ", "ann@example.test", "office@corp.example", "office@corp.example",
+    "cy@a.example", "dee@b.example", "no-at-sign", "a@b@c.example", "trailing@", " ", "NULL",
+    None,
 ]
 SIGN_UPS = [
-    *("2023-01-15", "2023-01-15", "2023-12-31", "2024-01-01", "2024-02-29", "2025-03-01"),
-    *("2025-03-11", "1678-01-01", "1677-12-31", "2023-02-29", "2024-1-5", "2024-01-05\n", "nan", None),
+    "2023-01-15", "2023-01-15", "2023-12-31", "2024-01-01", "2024-02-29", "2025-03-01",
+    "2025-03-11", "1678-01-01", "1677-12-31", "2023-02-29", "2024-1-5", "2024-01-05\n", "nan",
+    None,
 ]
 COUNTRIES = [
-    *("Valdorie", "valdorie", " VALDORIE\u2003", "Valdorie", "Valdorie", "Valdorie", "RZV"),
-    *("côte d'ylmar", "a/b=c%", "007", " ", "#N/A", None, "x" * 300),
+    "Valdorie", "valdorie", " VALDORIE\u2003", "Valdorie", "Valdorie", "Valdorie", "RZV",
+    "côte d'ylmar", "a/b=c%", "007", " ", "#N/A", None, "x" * 300,
 ]
 AMOUNTS = [
-    *("10.00", "10.00", "10", "1e1", "50.25", "100.00", "19.995", "0.01", ".5", "5.", "+1e2", " 7.5 "),
-    *("12345678.91", "1e-9", "0", "-5", "1e14", "inf", "NaN", "12d", "12,50", "１２", "5\n", "", None),
+    "10.00", "10.00", "10", "1e1", "50.25", "100.00", "19.995", "0.01", ".5", "5.", "+1e2",
+    " 7.5 ", "12345678.91", "1e-9", "0", "-5", "1e14", "inf", "NaN", "12d", "12,50", "１２", "5\n",
+    "", None,
 ]
 PRODUCTS = [
-    *("phone", " PHONE ", "Phone", "Phone", "laptop", "Laptop", "k4mini", "Écran", "écran", "Mouse"),
-    *(" ", "None", None, LONG_TEXT),
+    "phone", " PHONE ", "Phone", "Phone", "laptop", "Laptop", "k4mini", "Écran", "écran", "Mouse",
+    " ", "None", None, LONG_TEXT,
 ]
 TYPOS = ["Phnoe", "Phon", "Ecran", "Laptopxx", "Laptopxxx"]
 ODD_TIMES = [
-    *("2024-03-31 02:30:00", "2024-03-31 03:10:00", "2024-10-27 02:30:00", "1970-01-01 00:00:00"),
-    *("1969-12-31 23:59:59", "1678-01-01 00:00:00", "2261-12-31 23:59:59", "2262-01-01 00:00:00"),
-    *("2025-03-01 12:00:00", "2025-03-01 12:00:01", "2025-03-01 00:00:00", "2024-02-30 10:00:00"),
-    *("2024-05-05 24:00:00", "2024-05-05 10:00:60", "2024-05-05", "2024-05-05T10:00:00", "", None),
+    "2024-03-31 02:30:00", "2024-03-31 03:10:00", "2024-10-27 02:30:00", "1970-01-01 00:00:00",
+    "1969-12-31 23:59:59", "1678-01-01 00:00:00", "2261-12-31 23:59:59", "2262-01-01 00:00:00",
+    "2025-03-01 12:00:00", "2025-03-01 12:00:01", "2025-03-01 00:00:00", "2024-02-30 10:00:00",
+    "2024-05-05 24:00:00", "2024-05-05 10:00:60", "2024-05-05", "2024-05-05T10:00:00", "", None,
 ]
 # Seconds on and just past the limits for double charges, baskets and the 30-day history.
 OFFSETS = [0, 0, 1, 60, 61, 1_800, 1_801, 3_600, 3_601, 86_400, 2_592_000, 2_592_001]
 CSV_LINES = [
-    *("1,a,b,c,d", "007, 12 ,N/A,1e3,", '"2","x, y","say ""hi""","",z', "3,short", ",,,,", ",,,,,"),
-    *('4,"open,b,c,d', '5,"a"b,c,d,e', '6,a"b, "c",d",e', '""""', "REF-12,9,x,inf,p", "NA,1.5,x,.5,p"),
-    *("9223372036854775808,-3,x,+2,p", "1,a,b,c,d", "", " \t", "\xa0", f'8,"{LONG_TEXT}",c,d,e'),
+    "1,a,b,c,d", "007, 12 ,N/A,1e3,", '"2","x, y","say ""hi""","",z', "3,short", ",,,,", ",,,,,",
+    '4,"open,b,c,d', '5,"a"b,c,d,e', '6,a"b, "c",d",e', '""""', "REF-12,9,x,inf,p",
+    "NA,1.5,x,.5,p", "9223372036854775808,-3,x,+2,p", "1,a,b,c,d", "", " \t", "\xa0",
+    f'8,"{LONG_TEXT}",c,d,e',
 ]
 
 

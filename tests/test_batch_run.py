@@ -70,7 +70,9 @@ def sources(tmp_path_factory):
 def lake(spark, sources, tmp_path_factory):
     """A lake that has been built twice, the first time from other data."""
     built = Lake(spark, str(tmp_path_factory.mktemp("lake")))
-    other = write_sources(tmp_path_factory.mktemp("other"), ["8,old"], ["1,8,2020-01-01 00:00:00,5,x"])
+    other = write_sources(
+        tmp_path_factory.mktemp("other"), ["8,old"], ["1,8,2020-01-01 00:00:00,5,x"]
+    )
     elt.run(built, other, RUN_TIME)
     assert elt.run(built, sources, RUN_TIME).status == "success"
     return built
@@ -80,6 +82,12 @@ def test_counts_account_for_every_line_and_nothing_of_the_run_before(lake):
     assert_same_rows(elt.row_counts(lake), ROW_COUNTS)
 
 
+def test_every_run_is_logged_with_its_counts(spark, lake):
+    log = spark.read.parquet(f"{lake.root}/{elt.RUN_LOG}").filter("duration_seconds > 0")
+    runs = log.groupBy("started_at", "status").count()
+    assert rows_of(runs, "status", "count") == [("success", len(ROW_COUNTS))] * 2
+
+
 def test_an_id_with_a_bad_first_copy_is_lost(lake):
     assert_same_rows(lake.silver.read(PURCHASES).select("id_achat"), zip([10, 11, 12, 15, 17, 18]))
 
@@ -168,7 +176,9 @@ def test_file_order_survives_splits_pieces_and_compression(spark, tmp_path):
     pieces = tmp_path / "achats" / "b large"
     pieces.mkdir(parents=True)
     lines = [f"{n},1,x,1,{'p' * (n % 50)}\n" + "\n" * (n % 3) for n in range(900)]
-    (pieces.parent / "a.csv").write_text("\n" * 3_000 + PURCHASE_HEADER + "\n" + "".join(lines[:300]))
+    (pieces.parent / "a.csv").write_text(
+        "\n" * 3_000 + PURCHASE_HEADER + "\n" + "".join(lines[:300])
+    )
     (pieces / "part-1").write_text(PURCHASE_HEADER + "\n" + "".join(lines[300:500]))
     (pieces / "part-2").write_text("".join(lines[500:800]))
     (pieces.parent / "c.csv").write_text("id;other\n1;2\n")
@@ -181,7 +191,9 @@ def test_file_order_survives_splits_pieces_and_compression(spark, tmp_path):
     landed = target.bronze.read(BRONZE["achats"]).orderBy("line_no")
     spans = {"a.csv": range(300), "b large": range(300, 800), "d+.csv.gz": range(800, 900)}
     assert rows_of(landed, "source_file", "row_no", "id_achat") == [
-        (name, row_no, str(n)) for name, ids in spans.items() for row_no, n in enumerate(ids, start=1)
+        (name, row_no, str(n))
+        for name, ids in spans.items()
+        for row_no, n in enumerate(ids, start=1)
     ]
     assert rows_of(target.quarantine.read(bronze.UNREADABLE_LINES), "status") == [("bad_header",)]
 

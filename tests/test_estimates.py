@@ -71,7 +71,9 @@ def test_centrality_is_the_limit_of_the_walk(spark, data_dir):
         follow[place[target], place[source]] = probability
     limit = np.linalg.solve(np.eye(len(names)) - 0.85 * follow, np.ones(len(names)))
 
-    products, nb_sources, scores = zip(*sorted(rows_of(queries.product_centrality(spark, data_dir))))
+    products, nb_sources, scores = zip(
+        *sorted(rows_of(queries.product_centrality(spark, data_dir)))
+    )
     assert list(products) == names
     assert list(nb_sources) == (follow > 0).sum(axis=1).tolist()
     assert scores == pytest.approx(limit / limit.sum(), rel=1e-4)

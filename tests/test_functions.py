@@ -34,7 +34,9 @@ def test_labels_are_stripped_and_title_cased(spark, labels):
 def test_title_case_covers_latin_greek_and_cyrillic(spark):
     codes = [*range(1, 0x180), *range(0x390, 0x500)]
     letters = [chr(code) for code in codes if unicodedata.category(chr(code)) != "Cn"]
-    labels = [form.format(letter) for letter in letters for form in ("{}A", "a{}A", "Ab{}", "Ab {}")]
+    labels = [
+        form.format(letter) for letter in letters for form in ("{}A", "a{}A", "Ab{}", "Ab {}")
+    ]
     assert evaluate(spark, text.clean_label, labels) == list(map(expected_label, labels))
 
 
@@ -65,7 +67,7 @@ def test_email_validity(spark):
 
 def test_amounts(spark):
     usable = {".5": 0.5, "5.": 5.0, "+1e2": 100.0, " 7.125 ": 7.125, "99999999999999": 1e14 - 1}
-    unusable = ["0", "-0.0", "-1", "1e14", "1e999", "NaN", "inf", "12d", "0x1F", "1,5", "\t5", ".", None]
+    unusable = [*"0 -0.0 -1 1e14 1e999 NaN inf 12d 0x1F 1,5 .".split(), "\t5", None]
     parsed = evaluate(spark, parsing.parse_amount, [*usable, *unusable])
     assert parsed == [*usable.values(), *[None] * len(unusable)]
 
@@ -93,10 +95,13 @@ def test_calendar_arithmetic_ignores_the_session_zone(spark):
 
     def describe(time):
         month, weekday = dates.month_number(time), F.weekday(time)
-        return F.struct(dates.epoch_seconds(time), dates.month_label(month), dates.weekday_name(weekday))
+        return F.struct(
+            dates.epoch_seconds(time), dates.month_label(month), dates.weekday_name(weekday)
+        )
 
     assert evaluate(spark, describe, times, "timestamp_ntz") == [
-        ((time - datetime(1970, 1, 1)).total_seconds(), f"{time:%Y-%m}", f"{time:%A}") for time in times
+        ((time - datetime(1970, 1, 1)).total_seconds(), f"{time:%Y-%m}", f"{time:%A}")
+        for time in times
     ]
 
 

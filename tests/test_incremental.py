@@ -12,6 +12,7 @@ from commerce_lake.schemas import (
     CLIENT_FEED,
     CLIENT_SUMMARY,
     CLIENTS,
+    MARTS,
     MONTHLY_SALES,
     PURCHASE_FEED,
     PURCHASE_FIELDS,
@@ -31,18 +32,13 @@ def shop(spark, odd_shop):
     return Shop(spark, odd_shop)
 
 
-def refresh(store, shop):
-    mart_refresh.refresh_months(store, shop.run_time)
-    mart_refresh.refresh_clients(store, shop.run_time)
-
-
 @pytest.fixture(scope="module")
 def store(shop, tmp_path_factory):
     """Silver and marts after loads in which clients came late and in reverse."""
     store = LoadStore(shop.spark, str(tmp_path_factory.mktemp("incremental")))
     with store.load() as load:
         silver_loads.start(load, shop.raw_clients(), shop.raw_purchases(), shop.run_time)
-    refresh(store, shop)
+    mart_refresh.refresh_all(store, shop.run_time)
     (old_clients, old_purchases), (new_clients, new_purchases) = split_into_loads(
         [shop.read(CLIENT_FEED), shop.read(PURCHASE_FEED)], 2
     )
@@ -53,7 +49,7 @@ def store(shop, tmp_path_factory):
     ):
         with store.load() as load:
             silver_loads.apply(load, client_rows, purchase_rows, shop.run_time)
-    refresh(store, shop)
+    mart_refresh.refresh_all(store, shop.run_time)
     return store
 
 
@@ -61,9 +57,7 @@ def test_silver_and_marts_equal_a_full_rebuild(shop, store):
     results = {
         "clean_clients_after_feeds": store.read(STORED_CLIENTS).select(CLIENTS.columns),
         "append_purchases": store.read(STORED_PURCHASES).select(*PURCHASE_FIELDS, "origin"),
-        "monthly_sales_after_feeds": store.read(MONTHLY_SALES),
-        "client_summary_after_feeds": store.read(CLIENT_SUMMARY),
-    }
+    } | {f"{mart.name}_after_feeds": store.read(mart) for mart in MARTS}
     for name, rows in results.items():
         assert_matches_sql(rows, sql_for(name), shop.data_dir)
 
@@ -84,7 +78,7 @@ def test_a_replayed_load_and_a_repeated_refresh_change_nothing(shop, store):
         feeds = shop.read(CLIENT_FEED), shop.read(PURCHASE_FEED)
         assert all(rows.isEmpty() for rows in silver_loads.apply(load, *feeds, shop.run_time))
     finished = store.load_numbers()
-    refresh(store, shop)
+    mart_refresh.refresh_all(store, shop.run_time)
     assert store.load_numbers() == finished
 
 
@@ -100,7 +94,9 @@ def test_a_sync_makes_serving_agree_and_a_second_finds_nothing(spark, shop, stor
 
 def test_corrections_in_two_loads_and_a_replay_of_the_first(spark, shop):
     store, feed = LoadStore.scratch(spark), shop.read(PURCHASE_FEED)
-    clients = silver_loads.rebuilt_clients(shop.raw_clients(), shop.read(CLIENT_FEED), shop.run_time)
+    clients = silver_loads.rebuilt_clients(
+        shop.raw_clients(), shop.read(CLIENT_FEED), shop.run_time
+    )
     with store.load() as load:
         load.replace(PURCHASES, shop.purchases())
     (first,), (second,) = split_into_loads([feed], 2)

@@ -2,7 +2,7 @@
 
 import random
 from collections import Counter, defaultdict
-from datetime import date, datetime, timedelta
+from datetime import datetime, timedelta
 
 import numpy as np
 import pandas as pd
@@ -72,9 +72,13 @@ def test_segments_are_tight_and_numbered_by_spend(spark, medium_shop):
 
 def test_repeat_purchases_are_predicted(sales, medium_shop):
     chances = next_quarter.repeat_chances(sales, HOLDOUT_START)
-    assert_same_rows(chances.drop("probability"), [row[:3] for row in sql_rows(medium_shop, OUTCOMES)])
+    assert_same_rows(
+        chances.drop("probability"), [row[:3] for row in sql_rows(medium_shop, OUTCOMES)]
+    )
     buyers = frame(chances)
-    came_back, left = (buyers.probability[buyers.bought_again == b].to_numpy() for b in (True, False))
+    came_back, left = (
+        buyers.probability[buyers.bought_again == b].to_numpy() for b in (True, False)
+    )
     assert (came_back[:, None] > left).mean() >= 0.75
     error = ((buyers.probability - buyers.bought_again) ** 2).mean()
     assert error <= 0.85 * buyers.bought_again.var(ddof=0)
@@ -128,7 +132,8 @@ def test_the_forecast_beats_a_flat_line(sales):
     assert errors.forecast < errors.baseline
 
     sold = frame(sales.dropna(subset="pays").select("date_achat", "montant"))
-    for column, start in (("baseline", datetime(2024, 9, 3)), ("actual_revenue", datetime(2024, 10, 1))):
+    first_days = {"baseline": datetime(2024, 9, 3), "actual_revenue": datetime(2024, 10, 1)}
+    for column, start in first_days.items():
         within = sold.date_achat.between(start, start + timedelta(28), inclusive="left")
         assert days[column].sum() == pytest.approx(sold.montant[within].sum())
     blind = forecast.forecast_revenue(sales.filter(is_past()), HOLDOUT_START)
@@ -141,7 +146,8 @@ def test_products_are_recognised_by_price_and_client(sales):
     assert len(guesses) == sales.filter(F.isnull("produit") | ~is_past()).count()
     assert guesses.predicted_produit.notna().all()
     (commonest,) = sales.filter(is_past()).agg(F.mode("produit")).first()
-    assert (guesses.produit == guesses.predicted_produit).sum() >= 3 * (guesses.produit == commonest).sum()
+    hits = (guesses.produit == guesses.predicted_produit).sum()
+    assert hits >= 3 * (guesses.produit == commonest).sum()
 
     hidden = F.when(is_past() | F.isnull("produit"), F.col("produit")).otherwise("Hidden")
     blind = imputation.impute(sales.withColumn("produit", hidden), HOLDOUT_START)
@@ -149,7 +155,7 @@ def test_products_are_recognised_by_price_and_client(sales):
 
 
 def test_planted_anomalies_are_found_and_nothing_else(spark):
-    dice, first_day = np.random.default_rng(5), date(2024, 1, 1)
+    dice, first_day = np.random.default_rng(5), datetime(2024, 1, 1)
     rows = []
     for number in range(200):
         day = first_day + timedelta(number)
@@ -159,10 +165,12 @@ def test_planted_anomalies_are_found_and_nothing_else(spark):
                 rate *= number != 40 and (number, pays) != (80, "North")
                 rate *= 4 if (number, produit) == (120, "Tea") else 1
                 amount = 1_000.0 if (number, produit) == (160, "Cup") else 10.0
-                rows += [(datetime(*day.timetuple()[:3]), pays, produit, amount)] * dice.poisson(rate)
-    table = small_table(spark, rows, "date_achat timestamp_ntz, pays string, produit string, montant double")
+                rows += [(day, pays, produit, amount)] * dice.poisson(rate)
+    table = small_table(
+        spark, rows, "date_achat timestamp_ntz, pays string, produit string, montant double"
+    )
     found = rows_of(anomalies.detect(table), "sale_day", "name", "likely_cause")
-    flagged = {((day - first_day).days, name, cause) for day, name, cause in found}
+    flagged = {((day - first_day.date()).days, name, cause) for day, name, cause in found}
     assert flagged >= {
         (40, None, "outage"),
         (80, "North", "outage"),
@@ -182,13 +190,16 @@ def test_planted_second_accounts_are_merged_and_colleagues_are_not(spark):
     def day():
         return datetime(2022, 1, 1) + timedelta(dice.randrange(900))
 
+    emails = (f"{word() if n % 9 else 'office'}@x.example" for n in range(1_500))
     people = [
-        (n, f"{word()} {word()}", f"{word() if n % 9 else 'office'}@x.example", dice.choice("ABCDEF"), day())
-        for n in range(1_500)
+        (n, f"{word()} {word()}", email, dice.choice("ABCDEF"), day())
+        for n, email in enumerate(emails)
     ]
     private = [person for person in people if person[0] % 9]
     again = [(n + 5_000, nom + "e", email, pays, day()) for n, nom, email, pays, _ in private[:60]]
-    again += [(n + 5_000, nom, f"{word()}@y.example", *rest) for n, nom, _, *rest in private[60:120]]
+    again += [
+        (n + 5_000, nom, f"{word()}@y.example", *rest) for n, nom, _, *rest in private[60:120]
+    ]
     clients = small_table(
         spark,
         people + again,

@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 
 from commerce_lake.operators import cooccurrence, edit_distance, keys, ordered
 from commerce_lake.operators.components import connected_components
+from commerce_lake.operators.id_sets import id_set, not_in_id_set
 from commerce_lake.operators.itemsets import frequent_sets
 from commerce_lake.operators.pagerank import page_rank
 from commerce_lake.operators.quantiles import exact_quantiles
@@ -73,13 +74,24 @@ def test_salting_changes_no_row(spark, events, how):
     assert_same_rows(joined, expected[how])
 
 
+def test_an_id_set_holds_exactly_its_ids(spark, dice):
+    edges = [None, 0, 63, 64, -1, -64, -65, -(2**63), 2**63 - 1]
+    ids = list({*edges, *range(-200, 200)})
+    for members in (edges, dice.sample([n for n in ids if n not in edges], 150)):
+        halves = (small_table(spark, zip(members[n::2]), "id bigint") for n in (0, 1))
+        stored = keys.stack(id_set(half, "id") for half in halves)
+        absent = not_in_id_set(small_table(spark, zip(ids), "id bigint"), stored, "id")
+        assert_same_rows(absent, zip(set(ids) - set(members)))
+
+
 def test_scan_carries_every_measure_across_slices(spark, events):
     expected = []
     for group in by_key(events).values():
         for place, row in enumerate(group):
             seen = [value for *_, value in group[: place + 1] if value is not None]
             before = group[place - 1][1:] if place else None
-            expected.append((*row, place + 1, sum(seen) if seen else None, max(seen, default=None), before))
+            total, peak = (sum(seen), max(seen)) if seen else (None, None)
+            expected.append((*row, place + 1, total, peak, before))
     scanned = ordered.scan_in_order(
         small_table(spark, events, EVENT),
         ["key"],
@@ -145,7 +157,9 @@ def test_near_pairs_miss_nothing_in_crowded_buckets(spark, dice, monkeypatch, ma
     distances = ((a, b, levenshtein(a[1], b[1])) for a in names for b in names if a[0] == b[0])
     table = small_table(spark, names, "zone int, name string")
     found = edit_distance.near_pairs(table, table, "name", max_distance, equal_in=["zone"])
-    assert Counter(rows_of(found)) == Counter(row for row in distances if 0 < row[2] <= max_distance)
+    assert Counter(rows_of(found)) == Counter(
+        row for row in distances if 0 < row[2] <= max_distance
+    )
 
 
 def test_components_of_a_long_chain_a_hub_and_loops(spark, dice):
@@ -153,7 +167,8 @@ def test_components_of_a_long_chain_a_hub_and_loops(spark, dice):
     links = [*pairwise(chain), *((1_000, spoke) for spoke in range(900, 1_000)), (7, 7), (500, 500)]
     with session_settings(spark, {"spark.sql.execution.arrow.maxRecordsPerBatch": "20"}):
         found = connected_components(small_table(spark, links * 2, "a bigint, b bigint"), "a", "b")
-    expected = [(node, -60) for node in chain if node != -60] + [(n, 900) for n in range(901, 1_001)]
+    expected = [(node, -60) for node in chain if node != -60]
+    expected += [(node, 900) for node in range(901, 1_001)]
     assert_same_rows(found, expected)
 
 
@@ -178,7 +193,9 @@ def test_pair_counts_add_up_short_groups_and_blocks(spark, baskets):
 
 
 def test_frequent_sets(spark, baskets):
-    counts = Counter(s for items in baskets for size in (2, 3, 4) for s in combinations(items, size))
+    counts = Counter(
+        s for items in baskets for size in (2, 3, 4) for s in combinations(items, size)
+    )
     found = frequent_sets(members_of(spark, baskets), min_groups=4, max_size=4)
     assert_same_rows(
         found.select("items.item", "nb_groups"),
@@ -187,7 +204,8 @@ def test_frequent_sets(spark, baskets):
 
 
 def test_page_rank_with_a_dead_end_a_loop_and_an_unreached_node(spark):
-    edges = [(0, 1, 0.5), (0, 2, 0.5), (1, 1, 0.2), (1, 2, 0.4), (1, 3, 0.4), (2, 1, 0.3), (2, 3, 0.7)]
+    edges = [(0, 1, 0.5), (0, 2, 0.5), (1, 1, 0.2), (1, 2, 0.4), (1, 3, 0.4)]
+    edges += [(2, 1, 0.3), (2, 3, 0.7)]
     follow = np.zeros((4, 4))
     for source, target, probability in edges:
         follow[target, source] = probability

@@ -34,7 +34,9 @@ def test_a_mart_reads_only_its_columns_and_parses_them_once(spark, small_shop):
     assert "struct<line_no:bigint,id_achat:bigint,id_client:bigint,montant:string>" in plan
     assert plan.count("RLIKE(montant") == 1
     assert plan.count("row_number(), 1, Partial") == 2
-    assert not any(word in plan for word in ("Python", "Cartesian", "NestedLoop", "SinglePartition"))
+    assert not any(
+        word in plan for word in ("Python", "Cartesian", "NestedLoop", "SinglePartition")
+    )
 
 
 def test_cleaning_spreads_a_hot_client_when_clients_cannot_be_broadcast(
@@ -47,7 +49,9 @@ def test_cleaning_spreads_a_hot_client_when_clients_cannot_be_broadcast(
     assert max(per_task) < 0.25 * sum(per_task)
 
 
-def test_a_lookup_in_an_aggregate_of_the_same_key_can_be_split(spark, skewed_export, many_partitions):
+def test_a_lookup_in_an_aggregate_of_the_same_key_can_be_split(
+    spark, skewed_export, many_partitions
+):
     eager = {
         "spark.sql.adaptive.forceOptimizeSkewedJoin": "false",
         "spark.sql.adaptive.skewJoin.skewedPartitionFactor": "2",

@@ -1,7 +1,10 @@
 """Every query whose result SQL can state, on ordinary, odd and empty tables."""
 
+from functools import partial
+
 import pytest
 
+from commerce_lake.concurrency import run_together
 from commerce_lake.registry import all_queries
 from commerce_lake.sql_definitions import defined_names, sql_for
 from tests.comparison import assert_matches_sql
@@ -10,11 +13,12 @@ QUERIES = all_queries()
 STATED_IN_SQL = [name for name in QUERIES if name in defined_names()]
 
 
-@pytest.mark.parametrize("shop", ["small_shop", "odd_shop", "empty_shop"])
 @pytest.mark.parametrize("name", STATED_IN_SQL)
-def test_query_matches_its_sql(spark, request, name, shop):
-    data_dir = request.getfixturevalue(shop)
-    assert_matches_sql(QUERIES[name](spark, data_dir), sql_for(name), data_dir)
+def test_query_matches_its_sql(spark, small_shop, odd_shop, empty_shop, name):
+    def check(data_dir):
+        assert_matches_sql(QUERIES[name](spark, data_dir), sql_for(name), data_dir)
+
+    run_together(spark, *(partial(check, shop) for shop in (small_shop, odd_shop, empty_shop)))
 
 
 @pytest.mark.parametrize("name", [name for name in QUERIES if name not in STATED_IN_SQL])

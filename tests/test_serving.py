@@ -40,13 +40,16 @@ def test_shallow_deep_and_last_pages(spark, marts, field, direction):
     clients = marts.client_summary
     ids = ids_in_order(clients, field, direction == "desc")
     pages = [1, 10, 11, ceil(len(ids) / 100), 2**31 - 1]
-    expected = {page: list(enumerate(ids, start=1))[(page - 1) * 100 : page * 100] for page in pages}
+    expected = {
+        page: list(enumerate(ids, start=1))[(page - 1) * 100 : page * 100] for page in pages
+    }
 
     for page in pages:
         answer = listings.client_page(clients, page, 100, "", field, direction)
         assert rows_of(answer, "position", "id_client", "total") == [
             (*row, len(ids)) for row in expected[page]
         ]
+    assert rows_of(listings.client_total(clients)) == [(len(ids),)]
     asked_at = datetime(2025, 1, 1)
     log = [(n, asked_at, "/clients", None, n, 100, None, field, direction, None) for n in pages]
     answers = requests.answer_pages(small_table(spark, log, API_REQUESTS.ddl), clients)
@@ -67,7 +70,9 @@ def test_shallow_deep_and_last_pages(spark, marts, field, direction):
     ],
 )
 def test_answers_come_in_the_order_asked_for(marts, route, parameters, field, descending):
-    positions, values = zip(*rows_of(endpoints.answer(marts, route, **parameters), "position", field))
+    positions, values = zip(
+        *rows_of(endpoints.answer(marts, route, **parameters), "position", field)
+    )
     assert list(positions) == list(range(1, len(values) + 1))
     assert list(values) == sorted(values, reverse=descending)
 
@@ -95,7 +100,9 @@ def test_bad_requests_are_refused(marts, route, parameters):
 
 def test_one_client_is_found_or_not(marts):
     (highest,) = marts.client_summary.agg(F.max("id_client")).first()
-    answers = (endpoints.answer(marts, "/clients/{id}", id_client=n) for n in (highest, highest + 1))
+    answers = (
+        endpoints.answer(marts, "/clients/{id}", id_client=n) for n in (highest, highest + 1)
+    )
     assert [rows_of(answer, "id_client") for answer in answers] == [[(highest,)], []]
 
 
@@ -125,7 +132,9 @@ def test_the_sample_has_each_countrys_quota_and_all_their_purchases(spark, odd_s
 
 def test_the_draw_depends_on_the_seed_and_not_on_storage(marts):
     def drawn(clients, seed):
-        return set(rows_of(sampling.draw_clients(clients, seed=seed).filter("sampled"), "id_client"))
+        return set(
+            rows_of(sampling.draw_clients(clients, seed=seed).filter("sampled"), "id_client")
+        )
 
     first = drawn(marts.client_summary, 1)
     assert drawn(marts.client_summary.repartition(5), 1) == first

@@ -13,7 +13,7 @@ from commerce_lake.plans.shop import Shop
 from commerce_lake.schemas import CLIENT_SUMMARY, MARTS, Table
 from commerce_lake.sources import loads
 from commerce_lake.sources.catalog import KeyCheck, RepeatedKeys, ServingDatabase
-from commerce_lake.sources.documents import read_documents, write_documents
+from commerce_lake.sources.documents import read_documents, send_documents, write_documents
 from commerce_lake.sources.lake import Lake
 from commerce_lake.sources.literals import small_table
 from commerce_lake.sources.loads import LoadStore
@@ -129,6 +129,11 @@ def test_documents_have_explicit_nulls_and_replace_an_earlier_export(spark, tmp_
     assert_same_rows(read_back, [(text, at) for text, _, at in rows])
 
 
+def test_documents_can_go_to_any_data_source(spark, prices, tmp_path):
+    send_documents(PRICES, prices((1, float("nan")), (2, 2.0)), "orc", {"path": str(tmp_path)})
+    assert_same_rows(spark.read.orc(str(tmp_path)), [(1, None), (2, 2.0)])
+
+
 def test_the_layout_separates_countries_and_sorts_files(spark, marts, tmp_path, many_partitions):
     clients, folder = marts[0], str(tmp_path)
     with session_settings(spark, {"spark.sql.sources.partitionOverwriteMode": "dynamic"}):

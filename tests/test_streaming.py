@@ -45,12 +45,12 @@ def deliver(live, feed, *rows):
 
 
 def catch_up(live, *jobs):
-    runner.run(live.shop.spark, live.stages(jobs))
+    runner.run(live.shop.spark, live.stages(live.wire(jobs)))
 
 
 def crash_once(live, monkeypatch, job, store, after_commit):
     """Let a stream die just before or just after its load takes effect."""
-    rename = Files.rename
+    stages, rename = live.stages(live.wire([job])), Files.rename
 
     def dying_rename(files, source, target):
         if after_commit or f"/{store}/" not in target:
@@ -60,7 +60,7 @@ def crash_once(live, monkeypatch, job, store, after_commit):
 
     with monkeypatch.context() as patch, pytest.raises(StreamingQueryException, match="died"):
         patch.setattr(Files, "rename", dying_rename)
-        catch_up(live, job)
+        runner.run(live.shop.spark, stages)
 
 
 @pytest.mark.parametrize("after_commit", [False, True])
@@ -90,8 +90,22 @@ def test_crashes_lose_and_repeat_nothing(live, monkeypatch, after_commit):
     assert rows_of(untimely, "id_achat", "problem") == [(5, "late")]
 
 
+def test_old_dates_count_but_a_feed_far_out_of_order_is_reported(live):
+    sixty_years_ago = -60 * 365 * 1_440
+    deliver(live, PURCHASE_FEED, purchase(1, 1, sixty_years_ago, sixty_years_ago))
+    deliver(live, PURCHASE_FEED, purchase(2, 2, 0, 0))
+    catch_up(live, "trending_products")
+    assert live.trending_products().stored().count() == 14
+    with pytest.raises(RuntimeError, match="out of order"):
+        for feed_id in (3, 4):
+            deliver(live, PURCHASE_FEED, purchase(feed_id, feed_id, -30 * 1_440, -30 * 1_440))
+            catch_up(live, "trending_products")
+
+
 def test_a_late_purchase_bridges_two_baskets_and_another_moves_a_start(live):
-    deliver(live, PURCHASE_FEED, *(purchase(n, n, made, 200) for n, made in enumerate([0, 60, 150])))
+    deliver(
+        live, PURCHASE_FEED, *(purchase(n, n, made, 200) for n, made in enumerate([0, 60, 150]))
+    )
     catch_up(live, "baskets")
     assert live.baskets().stored().count() == 3
     deliver(live, PURCHASE_FEED, purchase(3, 3, 30, 300), purchase(4, 4, 121, 300))
@@ -103,7 +117,9 @@ def test_a_late_purchase_bridges_two_baskets_and_another_moves_a_start(live):
 
 def test_purchases_wait_for_their_account_and_follow_a_move(live):
     jobs = ("first_week", "kpis")
-    early = [purchase(n, n, 0, received, id_client=2) for n, received in enumerate([-1_441, -1_440])]
+    early = [
+        purchase(n, n, 0, received, id_client=2) for n, received in enumerate([-1_441, -1_440])
+    ]
     deliver(live, PURCHASE_FEED, *early)
     catch_up(live, *jobs)
     assert rows_of(live.first_week().stored()) == []
@@ -140,6 +156,6 @@ def test_a_polling_stream_picks_up_new_files_until_it_is_stopped(spark, live):
             for query in spark.streams.active:
                 query.stop()
 
-    stages = live.stages(["baskets"])
+    stages = live.stages(live.wire(["baskets"]))
     run_together(spark, lambda: runner.run(spark, stages, every="1 second"), feed_then_stop)
     assert rows_of(live.baskets().stored()) == [(1, at(0), at(0), 1, 10.0)]
