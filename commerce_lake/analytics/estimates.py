@@ -18,6 +18,7 @@ BUYER_SKETCHES = Table(
 SKETCH_LOG_SIZE = 14
 # A quantile's place is off by at most this fraction of the rows: 1 in 2,000.
 QUANTILE_ACCURACY = 2_000
+SKETCH_MERGERS = 256
 
 
 def buyer_sketches(purchases: DataFrame) -> DataFrame:
@@ -62,10 +63,19 @@ def frequent_buyers(purchases: DataFrame, one_in: int = 1_000) -> DataFrame:
     possible result keep that under a quarter of the threshold, so cutting at three quarters of it
     misses no such client and admits none under half of it.
     """
-    buyers = purchases.dropna(subset="id_client")
-    top = F.call_function("approx_top_k", "id_client", F.lit(2 * one_in), F.lit(12 * one_in))
+    nb_listed, nb_counters = F.lit(2 * one_in), F.lit(12 * one_in)
+    sketch = F.call_function("approx_top_k_accumulate", "id_client", nb_counters)
+    # Merged in two steps, so that no task receives the sketch of every partition.
+    partial = (
+        purchases.dropna(subset="id_client")
+        .groupBy(F.spark_partition_id() % SKETCH_MERGERS)
+        .agg(sketch.alias("sketch"), F.count("*").alias("nb_rows"))
+    )
+    merged = F.call_function("approx_top_k_combine", "sketch", nb_counters)
+    top = F.call_function("approx_top_k_estimate", merged, nb_listed)
     return (
-        buyers.agg(top.alias("top"), F.count("*").alias("total_purchases"))
+        partial.groupBy(F.lit(True))
+        .agg(top.alias("top"), F.sum("nb_rows").alias("total_purchases"))
         .select(F.inline("top").alias("id_client", "approx_purchases"), "total_purchases")
         .filter(F.col("approx_purchases") * 4 * one_in >= F.col("total_purchases") * 3)
     )

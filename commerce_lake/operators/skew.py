@@ -13,20 +13,28 @@ from commerce_lake.operators.keys import lookup
 
 # A key is hot if it holds more than one row in this many, so there are fewer hot keys than this.
 HOT_ONE_IN = 200
+# Hot keys are looked for in about this much of the key columns. A miss costs time, never rows.
+PROBE_BYTES, MIN_PROBE_SHARE = 4 * 2**20, 0.001
+
+
+def _estimated_bytes(table: DataFrame) -> int:
+    return int(str(table._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()))
 
 
 def fits_broadcast(table: DataFrame) -> bool:
     """Whether Spark's own estimate of the table is within the session's broadcast limit."""
-    plan = table._jdf.queryExecution().optimizedPlan()
     limit = table.sparkSession._jsparkSession.sessionState().conf().autoBroadcastJoinThreshold()
-    return int(str(plan.stats().sizeInBytes())) <= limit
+    return _estimated_bytes(table) <= limit
 
 
-def hot_key_hashes(rows: DataFrame, keys: Sequence[str]) -> list[int]:
-    """The hashes of the hot keys, from one pass over the key columns with a fixed-size sketch."""
-    commonest = F.call_function("approx_top_k", F.xxhash64(*keys), F.lit(HOT_ONE_IN))
-    top, nb_rows = rows.agg(commonest, F.count("*")).first()
-    return [key for key, count in top if count * HOT_ONE_IN > nb_rows]
+def hot_key_hashes(keys: DataFrame) -> list[int]:
+    """The hashes of the hot values among these key columns."""
+    share = min(max(PROBE_BYTES / (_estimated_bytes(keys) + 1), MIN_PROBE_SHARE), 1.0)
+    hashes = keys.sample(share, seed=0).select(F.xxhash64(*keys.columns).alias("hash"))
+    commonest = hashes.rollup("hash").count().orderBy(F.desc("count"), "hash").limit(HOT_ONE_IN)
+    counts = dict(commonest.collect())
+    nb_rows = counts.pop(None, 0)
+    return [key for key, count in counts.items() if count * HOT_ONE_IN > nb_rows]
 
 
 def salted_lookup(
@@ -44,7 +52,7 @@ def salted_lookup(
     to read and has about the same keys.
     """
     source = (rows if drawn_from is None else drawn_from).select(*keys)
-    if fits_broadcast(table) or fits_broadcast(source) or not (hot := hot_key_hashes(source, keys)):
+    if fits_broadcast(table) or fits_broadcast(source) or not (hot := hot_key_hashes(source)):
         return lookup(rows, table, keys, how)
 
     nb_salts = 4 * int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))

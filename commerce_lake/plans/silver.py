@@ -5,8 +5,10 @@ even if a later copy is good; then bad amounts; then purchases of unknown client
 """
 
 from datetime import datetime
+from functools import lru_cache
 
-from pyspark.sql import DataFrame
+from pyspark import SparkContext
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from commerce_lake.functions.dates import timestamp_literal, weekday_name
@@ -14,27 +16,36 @@ from commerce_lake.functions.parsing import computed_once, parse_amount, parse_d
 from commerce_lake.functions.text import clean_email, clean_label, is_valid_email
 from commerce_lake.operators.keys import keep_first
 from commerce_lake.operators.skew import salted_lookup
-from commerce_lake.schemas import CLIENTS, PURCHASES
+from commerce_lake.schemas import CLIENT_FIELDS, CLIENTS, PURCHASE_FIELDS, PURCHASES
 
 DUPLICATE, BAD_AMOUNT, ORPHAN = "duplicate", "bad_amount", "orphan"
 
 
+@lru_cache(maxsize=1)
+def _cleaned_values(context: SparkContext) -> dict[str, Column]:
+    """The rule for each raw column. Building these takes hundreds of calls to the context's JVM."""
+    rules = {
+        "nom": clean_label,
+        "email": clean_email,
+        "date_inscription": parse_day,
+        "pays": clean_label,
+        "date_achat": parse_timestamp,
+        "montant": parse_amount,
+        "produit": clean_label,
+    }
+    return {column: computed_once(rule(F.col(column))) for column, rule in rules.items()}
+
+
+def _with_cleaned(rows: DataFrame, fields: dict[str, str], run_time: datetime) -> DataFrame:
+    values = _cleaned_values(rows.sparkSession.sparkContext)
+    cleaned = {column: values[column] for column in fields if column in values}
+    return rows.withColumns(cleaned | {"processed_at": timestamp_literal(run_time)})
+
+
 def normalize_clients(rows: DataFrame, run_time: datetime) -> DataFrame:
     """Clean the values of raw client rows. No row is dropped and other columns are kept."""
-    cleaned = rows.withColumns(
-        {
-            "nom": computed_once(clean_label(F.col("nom"))),
-            "email": computed_once(clean_email(F.col("email"))),
-            "date_inscription": computed_once(parse_day(F.col("date_inscription"))),
-            "pays": computed_once(clean_label(F.col("pays"))),
-        }
-    )
-    return cleaned.withColumns(
-        {
-            "is_email_valid": is_valid_email(F.col("email")),
-            "processed_at": timestamp_literal(run_time),
-        }
-    )
+    cleaned = _with_cleaned(rows, CLIENT_FIELDS, run_time)
+    return cleaned.withColumn("is_email_valid", is_valid_email(F.col("email")))
 
 
 def clean_clients(raw_clients: DataFrame, run_time: datetime) -> DataFrame:
@@ -50,20 +61,12 @@ def first_copies(raw_purchases: DataFrame) -> DataFrame:
 
 def normalize_purchases(rows: DataFrame, run_time: datetime) -> DataFrame:
     """Clean the values of raw purchase rows. An unusable amount or date becomes null."""
-    parsed = rows.withColumns(
-        {
-            "date_achat": computed_once(parse_timestamp(F.col("date_achat"))),
-            "montant": computed_once(parse_amount(F.col("montant"))),
-            "produit": computed_once(clean_label(F.col("produit"))),
-        }
-    )
-    return parsed.withColumns(
+    return _with_cleaned(rows, PURCHASE_FIELDS, run_time).withColumns(
         {
             "annee_achat": F.year("date_achat"),
             "mois_achat": F.month("date_achat"),
             "jour_achat": F.dayofmonth("date_achat"),
             "jour_semaine": weekday_name(F.weekday("date_achat")),
-            "processed_at": timestamp_literal(run_time),
         }
     )
 

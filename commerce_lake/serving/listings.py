@@ -10,7 +10,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from commerce_lake.operators.keys import top_per_group
-from commerce_lake.operators.ordered import first_rows, rank, scan_in_order
+from commerce_lake.operators.ordered import first_rows
 from commerce_lake.schemas import (
     CLIENT_SUMMARY,
     COUNTRY_ANALYTICS,
@@ -18,6 +18,7 @@ from commerce_lake.schemas import (
     PRODUCT_ANALYTICS,
     Table,
 )
+from commerce_lake.sources.scratch import materialize
 
 # The fields of an answer about a client, and about a product.
 CLIENT_ANSWER = (
@@ -142,9 +143,12 @@ def best_products(
 
 
 def _listing(rows: DataFrame, mart: Table, sort_by: str, sort_order: str) -> DataFrame:
-    numbered = scan_in_order(rows, [], sort_keys(mart, sort_by, sort_order), position=rank())
+    order = sort_keys(mart, sort_by, sort_order)
+    rows = materialize(rows)
+    total = rows.count()
     shown = [column for column in mart.columns if column != "processed_at"]
-    return numbered.select("position", *shown, _row_count(numbered)).orderBy("position")
+    numbered = first_rows(rows, order, total).withColumn("total", F.lit(total).cast("bigint"))
+    return numbered.select("position", *shown, "total").orderBy("position")
 
 
 def product_listing(
