@@ -39,7 +39,8 @@ def _serving_database(spark: SparkSession, args: argparse.Namespace) -> ServingD
 
 def run_batch(spark: SparkSession, args: argparse.Namespace) -> None:
     """Check the CSV sources, then rebuild bronze, silver and gold."""
-    report = elt.run(Lake(spark, args.lake), args.sources, args.run_time, args.skip_validation)
+    lake = Lake(spark, args.lake)
+    report = elt.run(lake, args.sources, args.run_time, args.skip_validation, args.multi_line)
     summary = {
         "status": report.status,
         "started_at": report.started_at.isoformat(timespec="seconds"),
@@ -52,7 +53,7 @@ def run_batch(spark: SparkSession, args: argparse.Namespace) -> None:
 def ingest(spark: SparkSession, args: argparse.Namespace) -> None:
     """Land the CSV sources in bronze."""
     lake = Lake(spark, args.lake)
-    bronze.ingest(lake, args.sources)
+    bronze.ingest(lake, args.sources, multi_line=args.multi_line)
     _show(bronze.landed_lines(lake).groupBy("dataset", "status").count())
 
 
@@ -150,6 +151,7 @@ def _parser() -> argparse.ArgumentParser:
     commands = parser.add_subparsers(required=True, metavar="command")
     shared = {
         "sources": {"required": True, "help": "folder with the clients and achats CSV files"},
+        "multi-line": {"action": "store_true", "help": "allow line breaks in quoted fields"},
         "data": {"required": True, "help": "folder with the raw tables as Parquet"},
         "lake": {"required": True, "help": "root folder of the lake"},
         "database": {"default": "serving", "help": "name of the serving database"},
@@ -169,10 +171,10 @@ def _parser() -> argparse.ArgumentParser:
             added.add_argument(f"--{option}", **shared[option])
         return added
 
-    command("run", run_batch, "sources", "lake", "run-time").add_argument(
+    command("run", run_batch, "sources", "multi-line", "lake", "run-time").add_argument(
         "--skip-validation", action="store_true", help="do not check the sources first"
     )
-    command("ingest", ingest, "sources", "lake")
+    command("ingest", ingest, "sources", "multi-line", "lake")
     command("silver", build_silver, "lake", "run-time").add_argument(
         "--data", help=shared["data"]["help"]
     )

@@ -7,8 +7,9 @@ from pyspark.sql import functions as F
 
 from commerce_lake.functions.dates import month_label, month_number
 from commerce_lake.functions.money import total
-from commerce_lake.operators.keys import lookup, narrowed_to, stack, with_key_in
+from commerce_lake.operators.keys import narrowed_to, stack, with_key_in
 from commerce_lake.operators.ordered import previous, running_max, running_sum, scan_in_order
+from commerce_lake.operators.skew import salted_lookup
 from commerce_lake.plans import silver
 from commerce_lake.schemas import CLIENTS, Table
 from commerce_lake.sources.loads import Load
@@ -43,10 +44,10 @@ def apply(load: Load, feed_rows: DataFrame, run_time: datetime) -> None:
     current = narrowed_to(load.before(HISTORY).filter("is_current"), arrivals, CLIENTS.key)
     opened = current.select("id_client", F.struct(*order).alias("opened"))
     is_news = F.col("opened.feed_id").isNull() | (F.struct(*order) > F.col("opened"))
-    news = lookup(arrivals.distinct(), opened, CLIENTS.key).filter(is_news)
+    news = salted_lookup(arrivals, opened, CLIENTS.key, "left", "feed_id").filter(is_news)
 
     rows = materialize(
-        stack([current, silver.normalize_clients(news, run_time)]).select(
+        stack([current, silver.normalize_clients(news.distinct(), run_time)]).select(
             "id_client", *order, *TRACKED, F.coalesce("version_no", F.lit(1)).alias("step")
         )
     )

@@ -90,17 +90,23 @@ def apply(
     load: Load, client_rows: DataFrame, purchase_rows: DataFrame, run_time: datetime
 ) -> SilverChanges:
     """Merge a load's clients, add its purchases, and admit the orphans whose client it brings."""
-    clients = merge_clients(load, client_rows, run_time)
+    stored_ids = load.before(STORED_CLIENTS).select(*CLIENTS.key)
+    arriving_ids = client_rows.select(*CLIENTS.key).distinct()
 
     # Clients are never deleted, so an orphan is released once: when its client first appears.
-    newcomers = not_yet_stored(clients, load.before(STORED_CLIENTS), CLIENTS.key)
+    newcomers = not_yet_stored(arriving_ids, stored_ids, CLIENTS.key)
     orphans = load.before(SET_ASIDE).filter(F.col("reason") == silver.ORPHAN)
     released = with_key_in(orphans, newcomers, CLIENTS.key).replace(STORED, RECOVERED, "origin")
 
     firsts = new_first_copies(load, purchase_rows).withColumn("origin", F.lit(FEED))
-    buyers = narrowed_to(load.read(STORED_CLIENTS), purchase_rows, CLIENTS.key)
+    buyers = stack([narrowed_to(stored_ids, purchase_rows, CLIENTS.key), arriving_ids])
     checked = silver.with_reject_reason(firsts, buyers, purchase_rows)
-    return SilverChanges(clients, _store_purchases(load, run_time, checked, released))
+    clients, purchases = run_together(
+        load.spark,
+        lambda: merge_clients(load, client_rows, run_time),
+        lambda: _store_purchases(load, run_time, checked, released),
+    )
+    return SilverChanges(clients, purchases)
 
 
 def _store_purchases(

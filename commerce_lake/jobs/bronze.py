@@ -22,11 +22,11 @@ UNREADABLE_IDS = Table(
 )
 
 
-def ingest(lake: Lake, source_folder: str, validate: bool = True) -> None:
+def ingest(lake: Lake, source_folder: str, validate: bool = True, multi_line: bool = False) -> None:
     """Replace bronze with the folder's CSV files, uncleaned, and quarantine unreadable lines."""
     if validate:
         csv_files.require_sources(lake.spark, source_folder)
-    lines = csv_files.parse_lines(csv_files.read_data_lines(lake.spark, source_folder))
+    lines = csv_files.parse_lines(csv_files.read_data_lines(lake.spark, source_folder, multi_line))
     readable = F.col("status") == csv_files.OK
 
     def land(dataset: str) -> None:

@@ -31,7 +31,11 @@ class RunReport:
 
 
 def run(
-    lake: Lake, source_folder: str, run_time: datetime, skip_validation: bool = False
+    lake: Lake,
+    source_folder: str,
+    run_time: datetime,
+    skip_validation: bool = False,
+    multi_line: bool = False,
 ) -> RunReport:
     """Rebuild bronze, silver and gold, and add the report to the lake's log of runs.
 
@@ -40,7 +44,7 @@ def run(
     started_at, clock = datetime.now(), time.monotonic()
     if not skip_validation:
         require_sources(lake.spark, source_folder)
-    with_retries(lambda: bronze.ingest(lake, source_folder, validate=False))
+    with_retries(lambda: bronze.ingest(lake, source_folder, validate=False, multi_line=multi_line))
     with_retries(lambda: silver_from_bronze(lake, run_time))
     with_retries(lambda: layers.store_gold(lake, run_time))
 

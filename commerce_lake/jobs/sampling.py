@@ -6,8 +6,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from commerce_lake.functions.money import or_zero
-from commerce_lake.operators.keys import lookup
 from commerce_lake.operators.ordered import rank, scan_in_order
+from commerce_lake.operators.skew import salted_lookup
 from commerce_lake.plans.silver import join_clients
 from commerce_lake.schemas import CLIENTS, PURCHASES
 from commerce_lake.sources.lake import Layer
@@ -25,7 +25,8 @@ def draw_clients(clients: DataFrame, share: Fraction = Fraction(1, 10), seed: in
     )
     drawn = scan_in_order(entered, ["pays"], ["lot", "id_client"], place=rank())
     quota = F.ceil(F.count("*") * share.numerator / share.denominator)
-    marked = lookup(drawn, drawn.groupBy("pays").agg(quota.alias("quota")), ["pays"], "inner")
+    quotas = drawn.groupBy("pays").agg(quota.alias("quota"))
+    marked = salted_lookup(drawn, quotas, ["pays"], "inner", spread_by="id_client")
     return marked.withColumn("sampled", F.col("place") <= F.col("quota")).drop("lot", "place")
 
 

@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 from commerce_lake.functions.aggregates import best_label
 from commerce_lake.functions.dates import timestamp_literal
 from commerce_lake.operators.keys import lookup
+from commerce_lake.operators.skew import salted_lookup
 from commerce_lake.schemas import PURCHASE_FIELDS
 from commerce_lake.sources.scratch import materialize
 
@@ -68,17 +69,18 @@ def predict_products(labelled: DataFrame, unlabelled: DataFrame, cutoff: date) -
 
     An amount that was never seen gets the best seller of its band, or else of the whole shop.
     """
-    examples, guesses = _binned(labelled), _binned(unlabelled)
+    examples, asked = _binned(labelled), _binned(unlabelled)
     is_recent = F.col("date_achat") >= timestamp_literal(cutoff - timedelta(RECENT_DAYS))
     sold = F.sum(F.when(is_recent, RECENT_WEIGHT).otherwise(1)).alias("sold")
     prices = materialize(examples.groupBy("band", "bin", "produit").agg(sold))
 
+    guesses = asked
     for table, keys in (
-        (_best_by_taste(examples, guesses, prices), ["id_client", "bin"]),
+        (_best_by_taste(examples, asked, prices), ["id_client", "bin"]),
         (_best_sellers(prices, "bin").toDF("bin", "by_bin", "bin_score"), ["bin"]),
         (_best_sellers(prices, "band").toDF("band", "by_band", "band_score"), ["band"]),
     ):
-        guesses = lookup(guesses, table, keys)
+        guesses = salted_lookup(guesses, table, keys, "left", "id_achat", drawn_from=asked)
     predicted = F.coalesce(
         F.when(F.col("taste_score") > F.col("bin_score"), F.col("by_taste")),
         "by_bin",

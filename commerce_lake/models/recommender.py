@@ -14,8 +14,8 @@ from pyspark.sql import functions as F
 from commerce_lake.functions.dates import timestamp_literal
 from commerce_lake.operators.cooccurrence import pair_counts
 from commerce_lake.operators.keys import lookup, stack, top_per_group
-from commerce_lake.operators.ordered import rank, scan_in_order
-from commerce_lake.operators.skew import salted_lookup
+from commerce_lake.operators.ordered import first_rows
+from commerce_lake.operators.skew import salted_lookup, shuffle_partitions
 from commerce_lake.sources.scratch import materialize, materialize_as_table
 
 # A link must be this many standard deviations above chance.
@@ -45,16 +45,17 @@ def recommend(purchases: DataFrame, cutoff: date, limit: int = 5) -> DataFrame:
     """For each buyer, the ``limit`` best-scoring products that it has not bought yet."""
     history = purchases.filter(F.col("date_achat") < timestamp_literal(cutoff))
     bought = materialize(history.select("id_client", "produit").dropna().distinct())
-    buyers = bought.groupBy("produit").agg(F.count("*").alias("nb_buyers"))
+    buyers = materialize(bought.groupBy("produit").agg(F.count("*").alias("nb_buyers")))
+    nb_products, nb_clients = buyers.count(), bought.agg(F.count_distinct("id_client")).scalar()
     # Products are numbered from the most popular on.
     catalogue = materialize_as_table(
-        scan_in_order(buyers, [], [F.desc("nb_buyers"), "produit"], item=rank()).withColumn(
-            "popularity", F.col("nb_buyers") / bought.agg(F.count_distinct("id_client")).scalar()
-        )
+        first_rows(buyers, [F.desc("nb_buyers"), "produit"], nb_products)
+        .withColumnRenamed("position", "item")
+        .withColumn("popularity", F.col("nb_buyers") / nb_clients)
     )
-    nb_products, popularity = catalogue.count(), catalogue.select("item", "popularity")
+    popularity = catalogue.select("item", "popularity")
     numbered = salted_lookup(bought, catalogue, ["produit"], "inner", spread_by="id_client")
-    owned = materialize(numbered.select("id_client", "item").hint("rebalance", "id_client"))
+    owned = materialize(numbered.select("id_client", "item"))
 
     # A product pulls itself down without limit, which rules out what a client already has.
     vetoes = catalogue.select("item", F.col("item").alias("other"), F.lit(-math.inf).alias("pull"))
@@ -63,8 +64,10 @@ def recommend(purchases: DataFrame, cutoff: date, limit: int = 5) -> DataFrame:
             popularity.withColumnRenamed("item", "other"), "other"
         )
     )
+    # The join multiplies its input, so the partitions are not left to be sized by that input.
+    by_client = owned.repartition(shuffle_partitions(owned), "id_client")
     linked = (
-        salted_lookup(owned, links, ["item"], "inner", spread_by="id_client")
+        salted_lookup(by_client, links, ["item"], "inner", "id_client", drawn_from=owned)
         .groupBy("id_client", F.col("other").alias("item"))
         .agg((F.sum("pull") + F.max("popularity")).alias("score"))
         .filter(F.col("score") > 0)

@@ -34,10 +34,10 @@ def keep_last(rows: DataFrame, keys: Sequence[str], order: Sequence[str]) -> Dat
 def lookup(rows: DataFrame, table: DataFrame, keys: Sequence[str], how: str = "left") -> DataFrame:
     """Join ``rows`` with a ``table`` on equally named keys, null matching null.
 
-    This is also the join for rows with a hot key. Adaptive execution splits a skewed partition
-    only if both sides come straight from a shuffle and no later step reuses it. A null-safe
-    condition shuffles on expressions of its own, so that holds even next to an aggregation on the
-    same key. Nothing is hinted: Spark broadcasts the table only if its size allows.
+    Nothing is hinted: Spark broadcasts the table only if its size allows. Otherwise adaptive
+    execution can split a skewed partition, provided both sides come straight from a shuffle. A
+    null-safe condition shuffles on expressions of its own, so that holds even next to an
+    aggregation on the same key. Where a hot key is expected, see ``skew.salted_lookup``.
     """
     renamed = {key: f"_other_{key}" for key in keys}
     same_key = [F.col(key).eqNullSafe(F.col(other)) for key, other in renamed.items()]

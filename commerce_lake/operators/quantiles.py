@@ -6,8 +6,8 @@ from fractions import Fraction
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from commerce_lake.operators.keys import lookup
 from commerce_lake.operators.ordered import running_sum, scan_in_order
+from commerce_lake.operators.skew import salted_lookup
 
 
 def exact_quantiles(
@@ -26,7 +26,7 @@ def exact_quantiles(
         for name, share in fractions.items()
     }
     return (
-        lookup(places, sizes, keys, "inner")
+        salted_lookup(places, sizes, keys, "inner", spread_by=value)
         .groupBy(*keys, "nb_values")
         .agg(*(F.min(F.when(test, F.col(value))).alias(name) for name, test in reached.items()))
     )

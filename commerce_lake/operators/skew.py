@@ -17,6 +17,11 @@ HOT_ONE_IN = 200
 PROBE_BYTES, MIN_PROBE_SHARE = 4 * 2**20, 0.001
 
 
+def shuffle_partitions(rows: DataFrame) -> int:
+    """How many partitions the session gives a shuffle."""
+    return int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+
+
 def _estimated_bytes(table: DataFrame) -> int:
     return int(str(table._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()))
 
@@ -55,7 +60,7 @@ def salted_lookup(
     if fits_broadcast(table) or fits_broadcast(source) or not (hot := hot_key_hashes(source)):
         return lookup(rows, table, keys, how)
 
-    nb_salts = 4 * int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    nb_salts = 4 * shuffle_partitions(rows)
     nb_copies = F.when(F.xxhash64(*keys).isin(hot), nb_salts).otherwise(1)
     salted = rows.withColumn("_salt", F.pmod(F.hash(spread_by), nb_copies))
     copied = table.withColumn("_salt", F.explode(F.sequence(F.lit(0), nb_copies - 1)))

@@ -75,7 +75,8 @@ def _with_status(requests: DataFrame, clients: DataFrame) -> DataFrame:
         .when((route == ONE_CLIENT) & F.col("is_found").isNull(), NOT_FOUND)
         .otherwise(OK)
     )
-    return lookup(requests, known, ["id_client"]).withColumn("status", status)
+    joined = salted_lookup(requests, known, ["id_client"], "left", spread_by="request_id")
+    return joined.withColumn("status", status)
 
 
 def _in_each_scope(clients: DataFrame) -> DataFrame:
@@ -89,7 +90,7 @@ def _with_page_bounds(requests: DataFrame, clients: DataFrame) -> DataFrame:
     """Add how many clients match, and the first and last place of the page among them."""
     sizes = _in_each_scope(clients).groupBy("scope").agg(F.count("*").alias("nb_matching"))
     page_end = F.col("page") * F.col("page_size")
-    return lookup(requests, sizes, ["scope"]).withColumns(
+    return salted_lookup(requests, sizes, ["scope"], "left", spread_by="request_id").withColumns(
         {
             "nb_matching": or_zero("nb_matching"),
             "first_place": page_end - F.col("page_size") + 1,
@@ -108,9 +109,8 @@ def answer_lookups(requests: DataFrame, client_summary: DataFrame) -> DataFrame:
 def envelopes(requests: DataFrame, marts: Marts) -> DataFrame:
     """For each request: its status, how many rows match, and how many the answer holds."""
     clients = marts.client_summary
-    checked = _with_page_bounds(
-        _with_status(_with_defaults(requests), clients.select("id_client")), clients
-    )
+    paged = _with_page_bounds(_with_defaults(requests), clients)
+    checked = _with_status(paged, clients.select("id_client"))
     sizes = Marts(*(mart.agg(F.count("*")).scalar() for mart in marts))
     route = F.col("route")
     matching = (

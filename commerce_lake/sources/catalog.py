@@ -81,6 +81,7 @@ class ServingDatabase:
         count = require_unique(table, rows, store.read(table))
         with store.load() as load:
             load.append(table, rows)
+            load.consolidate(table)
         self.attach([table])
         return count
 

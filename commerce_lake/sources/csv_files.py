@@ -2,7 +2,8 @@
 
 Spark's CSV reader repairs bad quoting without a word, cannot refuse one file for its header and
 gives no line numbers. So the files are scanned as text, which splits just as well, and the fields
-are cut out by expressions. A record is one line; a quoted line break counts as an unclosed quote.
+are cut out by expressions. A quoted line break counts as an unclosed quote unless ``multi_line`` is
+set, in which case Spark's reader finds the records and each file is read by one task.
 
 In a source folder, a dataset is either ``<dataset>.csv`` or a folder ``<dataset>/`` of such files,
 taken in name order. A subfolder there is one large file delivered in pieces, also in name order.
@@ -13,7 +14,8 @@ import re
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from commerce_lake.operators.keys import lookup, stack
+from commerce_lake.operators.keys import stack
+from commerce_lake.operators.skew import salted_lookup
 from commerce_lake.schemas import DATASETS
 from commerce_lake.sources.files import Files
 from commerce_lake.sources.scratch import materialize_as_table
@@ -46,10 +48,28 @@ def _is_blank(line: str) -> Column:
     return F.btrim(line, F.lit(" \t")) == ""
 
 
-def _scan(spark: SparkSession, dataset: str, path: str) -> DataFrame:
+def _whole_records(spark: SparkSession, path: str) -> DataFrame:
+    """Like a text scan, but a ``value`` is a record that may span several lines."""
+    names = [f"field_{n}" for n in range(FIELDS_PER_LINE)]
+    records = spark.read.csv(
+        path,
+        schema=", ".join(f"{name} string" for name in (*names, "unparsed")),
+        columnNameOfCorruptRecord="unparsed",
+        multiLine=True,
+        escape='"',
+        recursiveFileLookup=True,
+    )
+    verbatim = {"escape": '"', "ignoreLeadingWhiteSpace": False, "ignoreTrailingWhiteSpace": False}
+    return records.withColumn("value", F.coalesce("unparsed", F.to_csv(F.struct(*names), verbatim)))
+
+
+def _scan(spark: SparkSession, dataset: str, path: str, multi_line: bool) -> DataFrame:
     depth = len(re.split("/+", Files(spark).qualified(path)))
-    lines = spark.read.text(path, recursiveFileLookup=True).filter(~_is_blank("value"))
-    return lines.select(
+    if multi_line:
+        lines = _whole_records(spark, path)
+    else:
+        lines = spark.read.text(path, recursiveFileLookup=True)
+    return lines.filter(~_is_blank("value")).select(
         F.lit(dataset).alias("dataset"),
         F.lit(depth).alias("depth"),
         F.col("_metadata.file_path").alias("path"),
@@ -59,14 +79,14 @@ def _scan(spark: SparkSession, dataset: str, path: str) -> DataFrame:
     )
 
 
-def read_data_lines(spark: SparkSession, folder: str) -> DataFrame:
+def read_data_lines(spark: SparkSession, folder: str, multi_line: bool = False) -> DataFrame:
     """Every non-blank line after a header, with its ``dataset``, ``source_file`` and ``header``.
 
     ``row_no`` counts from 1 in each file and ``line_no`` orders the whole dataset. A scan numbers
     the lines of each split consecutively, so only one summary row per split has to be sorted.
     """
-    scans = (_scan(spark, dataset, path) for dataset, path in source_paths(spark, folder).items())
-    lines = materialize_as_table(stack(scans))
+    sources = source_paths(spark, folder).items()
+    lines = materialize_as_table(stack(_scan(spark, *source, multi_line) for source in sources))
 
     steps = F.split("path", "/+")
     encoded_name = F.coalesce(F.get(steps, F.col("depth")), F.element_at(steps, -1))
@@ -108,7 +128,7 @@ def archived_data_lines(source_lines: DataFrame) -> DataFrame:
     headers = lines.groupBy(*file_key).agg(
         F.min("line_no").alias("header_no"), F.min_by("line_text", "line_no").alias("header")
     )
-    with_header = lookup(lines, headers, file_key, "inner")
+    with_header = salted_lookup(lines, headers, file_key, "inner", spread_by="line_no")
     return with_header.filter(F.col("line_no") > F.col("header_no")).drop("header_no")
 
 

@@ -32,7 +32,8 @@ def read_inbox(
 ) -> DataFrame:
     """The Parquet files that arrive in a folder, as a stream with the feed's declared schema."""
     Files(spark).make_folder(folder)
-    reader = spark.readStream.schema(feed.ddl)
+    # By default Spark ignores a file whose modification time is a week behind the newest one's.
+    reader = spark.readStream.schema(feed.ddl).option("maxFileAge", "36500d")
     if files_per_batch:
         reader = reader.option("maxFilesPerTrigger", files_per_batch)
     return reader.parquet(folder)

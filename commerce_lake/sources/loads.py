@@ -9,6 +9,7 @@ checkpoints, this needs one writer at a time and a file system that renames fold
 import uuid
 from collections.abc import Iterator
 from contextlib import contextmanager
+from itertools import count, takewhile
 from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -22,7 +23,7 @@ from commerce_lake.sources.scratch import new_folder
 # In the order in which they take effect within one load.
 APPEND, UPSERT, REPLACE = MODES = ("append", "upsert", "replace")
 
-UPSERTS_BEFORE_REWRITE = 32
+MAX_FOLDERS = 32
 
 
 class _Write(NamedTuple):
@@ -77,18 +78,22 @@ class LoadStore:
         return f"{self.root}/load-{load_no:010d}"
 
     def load_numbers(self) -> list[int]:
-        """The finished loads, in order."""
-        names = self._files.names(self.root)
-        return [int(name.removeprefix("load-")) for name in names if name.startswith("load-")]
+        """The finished loads, in order. They never change, so only new ones are looked for."""
+        known = self._listings
+        if known:
+            found = takewhile(lambda n: self._files.exists(self._folder(n)), count(max(known) + 1))
+        else:
+            names = self._files.names(self.root)
+            found = [int(name.removeprefix("load-")) for name in names if name.startswith("load-")]
+        self._listings = known | {n: self._files.names(self._folder(n)) for n in found}
+        return list(self._listings)
 
     def _writes(self, table: Table) -> list[_Write]:
-        writes = []
-        for load_no in self.load_numbers():
-            folder = self._folder(load_no)
-            if load_no not in self._listings:
-                self._listings[load_no] = self._files.names(folder)
-            writes += _writes_in(folder, load_no, self._listings[load_no], table)
-        return writes
+        return [
+            write
+            for n in self.load_numbers()
+            for write in _writes_in(self._folder(n), n, self._listings[n], table)
+        ]
 
     def read(self, table: Table) -> DataFrame:
         """The table as it is now; later loads do not change the result. Empty if never written."""
@@ -112,11 +117,11 @@ class LoadStore:
 
     def view_definition(self, table: Table) -> str:
         """``read`` as Spark SQL, for a catalog view of a table that has been written."""
-        plain, changed = (
-            [path.removeprefix(f"{self.root}/") for path in paths]
-            for paths in _in_force(self._writes(table))
+        plain, changed = _in_force(self._writes(table))
+        rows, changes = (
+            "(" + " UNION ALL ".join(f"SELECT * FROM parquet.`{path}`" for path in paths) + ")"
+            for paths in (plain, changed)
         )
-        rows, changes = (f"parquet.`{self.root}/{{{','.join(p)}}}`" for p in (plain, changed))
         columns = ", ".join(table.columns)
         if not changed:
             return f"SELECT {columns} FROM {rows}"
@@ -175,19 +180,20 @@ class Load:
         return self._write(table, REPLACE, table.conform(rows))
 
     def upsert(self, table: Table, rows: DataFrame, delete_if: Column | None = None) -> DataFrame:
-        """Insert, replace or delete by key; ``rows`` must not repeat a key.
-
-        Readers merge the upserts, so now and then the merged table is written out whole.
-        """
+        """Insert, replace or delete by key; ``rows`` must not repeat a key."""
         marks = {
             "_load_no": F.lit(self.load_no).cast("bigint"),
             "_deleted": F.lit(False) if delete_if is None else delete_if,
         }
         stored = self._write(table, UPSERT, table.conform(rows.withColumns(marks), *marks))
-        if len(_in_force(self._writes(table))[1]) >= UPSERTS_BEFORE_REWRITE:
-            self.replace(table, self.read(table))
+        self.consolidate(table)
         return stored
 
+    def consolidate(self, table: Table) -> None:
+        """Write the table out whole if its readers have too many folders to merge."""
+        if sum(map(len, _in_force(self._writes(table)))) > MAX_FOLDERS:
+            self.replace(table, self.read(table))
+
     def _writes(self, table: Table) -> list[_Write]:
         own = _writes_in(self._folder, self.load_no, self._written, table)
         return self._store._writes(table) + own

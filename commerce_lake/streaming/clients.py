@@ -13,15 +13,9 @@ from commerce_lake.functions.aggregates import best_label
 from commerce_lake.functions.dates import hours, seconds_between
 from commerce_lake.functions.money import EXACT_SUM_TYPE, exact
 from commerce_lake.functions.text import clean_label
-from commerce_lake.operators.keys import (
-    keep_first,
-    lookup,
-    narrowed_to,
-    not_yet_stored,
-    stack,
-    with_key_not_in,
-)
+from commerce_lake.operators.keys import keep_first, lookup, narrowed_to, stack, with_key_not_in
 from commerce_lake.operators.sessions import chain_spans, time_cell
+from commerce_lake.operators.skew import salted_lookup
 from commerce_lake.schemas import CLIENTS, FEED_ORDER, Table
 from commerce_lake.sources.catalog import ServingDatabase
 from commerce_lake.sources.loads import Load, LoadStore
@@ -132,7 +126,10 @@ def first_week(
     is_near = received_at.between(arrived_at - hours(hours_before), arrived_at + hours(hours_after))
 
     def update(load: Load, batch: DataFrame) -> None:
-        events = materialize(not_yet_stored(batch, exported_clients, CLIENTS.key))
+        exported = narrowed_to(exported_clients.select(*CLIENTS.key), batch, CLIENTS.key).distinct()
+        events = materialize(
+            salted_lookup(batch, exported, CLIENTS.key, "left_anti", "received_at")
+        )
         is_purchase = F.col("nb_purchases").isNotNull()
         bought = events.filter(is_purchase).select(AHEAD_OF_ACCOUNT.columns)
 

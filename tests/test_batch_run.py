@@ -171,6 +171,18 @@ def test_fields_are_unquoted_and_otherwise_unchanged(spark, tmp_path):
     assert rows_of(landed) == [(no, *parsed) for no, parsed in enumerate(lines.values(), start=1)]
 
 
+def test_quoted_line_breaks_are_read_on_request(spark, tmp_path):
+    target = Lake(spark, str(tmp_path / "lake"))
+    records = ['1,"two\r\nlines, ""x""", e ,,p', "2,short", "3,b,c,d,e,f"]
+    bronze.ingest(target, write_sources(tmp_path, records, []), multi_line=True)
+    landed = bronze.landed_lines(target).orderBy("row_no").drop("dataset", "source_file")
+    assert rows_of(landed) == [
+        (1, "ok", "1", 'two\nlines, "x"', " e ", None, "p"),
+        (2, "ok", "2", "short", None, None, None),
+        (3, "malformed", *[None] * 5),
+    ]
+
+
 def test_file_order_survives_splits_pieces_and_compression(spark, tmp_path):
     write_sources(tmp_path)
     pieces = tmp_path / "achats" / "b large"

@@ -1,26 +1,47 @@
 """Every query whose result SQL can state, on ordinary, odd and empty tables."""
 
-from functools import partial
+from concurrent.futures import ThreadPoolExecutor
 
 import pytest
 
-from commerce_lake.concurrency import run_together
 from commerce_lake.registry import all_queries
 from commerce_lake.sql_definitions import defined_names, sql_for
 from tests.comparison import assert_matches_sql
 
 QUERIES = all_queries()
-STATED_IN_SQL = [name for name in QUERIES if name in defined_names()]
-
-
-@pytest.mark.parametrize("name", STATED_IN_SQL)
-def test_query_matches_its_sql(spark, small_shop, odd_shop, empty_shop, name):
-    def check(data_dir):
-        assert_matches_sql(QUERIES[name](spark, data_dir), sql_for(name), data_dir)
-
-    run_together(spark, *(partial(check, shop) for shop in (small_shop, odd_shop, empty_shop)))
-
-
-@pytest.mark.parametrize("name", [name for name in QUERIES if name not in STATED_IN_SQL])
-def test_other_queries_give_no_rows_without_data(spark, empty_shop, name):
-    assert QUERIES[name](spark, empty_shop).collect() == []
+CASES = [
+    (name, shop)
+    for name in QUERIES
+    for shop in ("small_shop", "odd_shop", "empty_shop")
+    if name in defined_names() or shop == "empty_shop"
+]
+
+
+def check(spark, name, data_dir):
+    """A query without SQL is only run on empty tables here, where it must give no rows."""
+    result = QUERIES[name](spark, data_dir)
+    if name in defined_names():
+        assert_matches_sql(result, sql_for(name), data_dir)
+    else:
+        assert result.collect() == []
+
+
+@pytest.fixture(scope="module")
+def running_checks(spark, request):
+    """The selected cases, started side by side: tiny jobs mostly wait for their scheduling."""
+    selected = [item.callspec.params for item in request.session.items if item.path == request.path]
+    # A session prepares for its first Python batch function in a way that is not thread-safe.
+    spark.readStream.format("rate").load().writeStream.foreachBatch(print)
+    pool = ThreadPoolExecutor(6)
+    yield {
+        (case["name"], case["shop"]): pool.submit(
+            check, spark, case["name"], request.getfixturevalue(case["shop"])
+        )
+        for case in selected
+    }
+    pool.shutdown(cancel_futures=True)
+
+
+@pytest.mark.parametrize(("name", "shop"), CASES)
+def test_query_matches_its_sql(running_checks, name, shop):
+    running_checks[name, shop].result()

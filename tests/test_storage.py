@@ -3,6 +3,7 @@
 import json
 from datetime import datetime
 from pathlib import Path
+from unittest.mock import Mock
 
 import pyarrow.parquet as pq
 import pytest
@@ -17,7 +18,7 @@ from commerce_lake.sources.documents import read_documents, send_documents, writ
 from commerce_lake.sources.lake import Lake
 from commerce_lake.sources.literals import small_table
 from commerce_lake.sources.loads import LoadStore
-from commerce_lake.sources.scratch import materialize
+from commerce_lake.sources.scratch import materialize, shared_folder
 from tests.comparison import assert_same_rows
 from tests.support import rows_of, session_settings
 
@@ -35,8 +36,21 @@ def marts(spark, odd_shop):
     return [materialize(mart) for mart in Shop(spark, odd_shop).marts()]
 
 
+def test_scratch_space_is_the_shared_folder_and_never_a_local_one_on_a_cluster():
+    def session(master, configured):
+        context = Mock(master=master, getCheckpointDir=lambda: None)
+        return Mock(sparkContext=context, conf={"spark.checkpoint.dir": configured})
+
+    on_cluster = session("yarn", "hdfs:///scratch")
+    shared_folder(on_cluster)
+    on_cluster.sparkContext.setCheckpointDir.assert_called_once_with("hdfs:///scratch")
+    for master in ("yarn", "local-cluster[2,1,1024]"):
+        with pytest.raises(RuntimeError, match="spark.checkpoint.dir"):
+            shared_folder(session(master, None))
+
+
 def test_loads_append_upsert_delete_and_rewrite(spark, tmp_path, prices, monkeypatch):
-    monkeypatch.setattr(loads, "UPSERTS_BEFORE_REWRITE", 3)
+    monkeypatch.setattr(loads, "MAX_FOLDERS", 3)
     store, expected = LoadStore(spark, str(tmp_path / "a folder")), {1: 1.0, 2: 2.0, None: 3.0}
     with store.load() as load:
         load.append(PRICES, prices(*expected.items()))
