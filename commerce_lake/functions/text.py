@@ -35,8 +35,8 @@ WHITE_SPACE = "".join(filter(str.isspace, map(chr, range(0x3001))))
 _CASED = r"\p{IsLowercase}\p{IsUppercase}\p{IsTitlecase}"
 # Neither a cased letter nor a space, in front of a cased letter. ASCII letters are ruled out first.
 _BEFORE_INNER_WORD = rf"[\P{{Alpha}}&&[^ {_CASED}]](?=[{_CASED}])"
-# Capitalised Latin words and numbers with single spaces: most labels, and nothing to clean.
-_ALREADY_CLEAN = r"\A(?:(?:[A-Z][a-zà-ö]*+|\d++)(?: (?!\z)|\z))++\z"
+# Capitalised Latin words and numbers with one separator between them: most labels, and clean.
+_ALREADY_CLEAN = r"\A(?:(?:[A-ZÀ-Ö][a-zà-ö]*+|\d)\d*+(?:[ '-](?!\z)|\z))++\z"
 
 
 def is_missing(text: Column) -> Column:

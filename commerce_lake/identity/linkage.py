@@ -63,8 +63,8 @@ def _links_by_close_names(accounts: DataFrame) -> DataFrame:
     )
     varied = names.groupBy("block").count().filter(F.col("count") > 1)
     names = with_key_in(names, varied, ["block"])
-    close = near_pairs(names, names, "nom", MAX_NAME_EDITS, equal_in=["block"])
-    return close.selectExpr("probe.id_client", "target.id_client AS linked_id")
+    close = near_pairs(names, names, "id_client", "nom", MAX_NAME_EDITS, equal_in=["block"])
+    return close.selectExpr("probe AS id_client", "target AS linked_id")
 
 
 def _candidates(accounts: DataFrame) -> DataFrame:

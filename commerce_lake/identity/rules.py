@@ -20,39 +20,42 @@ def similar_names(clients: DataFrame) -> DataFrame:
     count and its two lowest ids.
     """
     is_named = F.col("id_client").isNotNull() & (F.col("nom") != "") & (F.col("pays") != "")
-    account = F.struct("id_client", "email").alias("account")
-    accounts = materialize(clients.filter(is_named).select(*_NAME, account))
+    accounts = materialize(clients.filter(is_named).select("id_client", *_NAME, "email"))
     names = materialize(
-        accounts.groupBy(*_NAME).agg(F.count("*").alias("holders"), F.min("account").alias("first"))
+        accounts.groupBy(*_NAME).agg(
+            F.min("id_client").alias("first"), F.count("*").alias("holders")
+        )
     )
     seconds = (
-        top_per_group(accounts, _NAME, ["account.id_client"], 2)
+        top_per_group(accounts, _NAME, ["id_client"], 2)
         .filter(F.col("position") == 2)
-        .select(*_NAME, F.col("account").alias("second"))
+        .select(*_NAME, F.col("id_client").alias("second"))
     )
-    neighbours = near_pairs(names, names, "nom", 1, equal_in=["pays"]).select(
-        "probe.pays",
-        "probe.nom",
-        F.col("target.holders").alias("near_holders"),
-        F.col("target.first").alias("nearest"),
+    neighbours = (
+        near_pairs(names, names, "first", "nom", 1, equal_in=["pays"])
+        .join(names.selectExpr("first AS target", "holders"), "target")
+        .groupBy(F.col("probe").alias("first"))
+        .agg(F.sum("holders").alias("near_holders"), F.min("target").alias("nearest"))
     )
     matches = (
-        stack([names, seconds, neighbours])
-        .groupBy(*_NAME)
-        .agg(
-            (F.sum("holders") - 1 + or_zero(F.sum("near_holders"))).alias("nb_matches"),
-            *(F.min(name).alias(name) for name in ("first", "second", "nearest")),
-        )
+        names.join(neighbours, "first", "left")
+        .withColumn("nb_matches", F.col("holders") - 1 + or_zero("near_holders"))
         .filter(F.col("nb_matches") > 0)
+        .join(seconds, _NAME, "left")
+    )
+    is_first = F.col("id_client") == F.col("first")
+    matched = materialize(
+        salted_lookup(accounts, matches, _NAME, "inner", spread_by="id_client").withColumn(
+            "match_id", F.when(is_first, F.coalesce("second", "nearest")).otherwise(F.col("first"))
+        )
     )
-    is_first = F.col("account.id_client") == F.col("first.id_client")
-    match = F.when(is_first, F.coalesce("second", "nearest")).otherwise(F.col("first"))
-    return salted_lookup(accounts, matches, _NAME, "inner", "account.id_client").select(
-        "account.id_client",
+    emails = accounts.selectExpr("id_client AS match_id", "email AS match_email")
+    return salted_lookup(matched, emails, ["match_id"], "inner", spread_by="id_client").select(
+        "id_client",
         "nb_matches",
-        match["id_client"].alias("match_id"),
-        F.col("second").isNull().cast("int").alias("distance"),
-        F.coalesce(match["email"] == F.col("account.email"), F.lit(False)).alias("same_email"),
+        "match_id",
+        F.isnull("second").cast("int").alias("distance"),
+        F.coalesce(F.col("email") == F.col("match_email"), F.lit(False)).alias("same_email"),
     )
 
 

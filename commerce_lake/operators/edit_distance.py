@@ -2,18 +2,19 @@
 
 Cut a target into ``k + 1`` pieces: ``k`` edits leave one of them whole, close to where it was
 (Li, Deng, Wang and Feng, "Pass-Join", 2011). Texts are bucketed by such pieces and compared only
-within a bucket. A common piece, such as a popular first name, would crowd its bucket; there the
-shared piece is taken out and the same argument is applied to what is left, until no bucket is
-crowded. No match is lost on the way.
+within a bucket. A common piece, such as a popular first name, would crowd its bucket; there, all
+that the texts share is taken out and the same argument is applied to what is left, until no bucket
+is crowded. No match is lost on the way.
 """
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from commerce_lake.functions.parsing import computed_once
 from commerce_lake.operators.keys import lookup, stack, with_key_in, with_key_not_in
-from commerce_lake.sources.scratch import materialize
+from commerce_lake.sources.scratch import materialize, materialize_as_table
 
 # A bucket is split again if comparing within it would cost more than this per text.
 CROWDED_ABOVE = 32
@@ -23,36 +24,48 @@ MAX_SPLITS = 12
 def near_pairs(
     probes: DataFrame,
     targets: DataFrame,
+    key: str,
     text: str,
     max_distance: int,
     equal_in: Sequence[str] = (),
 ) -> DataFrame:
     """Every probe and target that agree in ``equal_in`` and are 1 to ``max_distance`` edits apart.
 
-    Each side must hold a text once per ``equal_in`` group. The result has both rows as the structs
+    Each side must hold a text once per ``equal_in`` group. The result has the two rows' ``key`` as
     ``probe`` and ``target``, and their ``distance`` in code points.
     """
+    row = F.struct(F.col(key).alias("key"), F.col(text).alias("text"), *equal_in)
 
-    def entries(rows: DataFrame, is_probe: bool) -> DataFrame:
-        reach = max_distance if is_probe else 0
+    def entries(rows: DataFrame, side: str, reach: int) -> DataFrame:
         return rows.select(
-            F.struct(*rows.columns).alias("probe" if is_probe else "target"),
+            row.alias(side),
             F.xxhash64(F.lit(0), *equal_in).alias("bucket"),
             F.col(text).alias("rest"),
             F.explode(F.lit(list(range(-reach, reach + 1)))).alias("longer_by"),
         )
 
-    bucketed = _uncrowded(stack([entries(probes, True), entries(targets, False)]), max_distance)
-    left, right = (bucketed.select("bucket", side).dropna() for side in ("probe", "target"))
-    candidates = lookup(left, right, ["bucket"], "inner").select("probe", "target")
+    both = stack([entries(probes, "probe", max_distance), entries(targets, "target", 0)])
+    bucketed = _uncrowded(both, max_distance)
+    left, right = (
+        bucketed.select("bucket", side, F.col("rest").alias(f"{side}_rest")).dropna()
+        for side in ("probe", "target")
+    )
 
     probe, target = F.col("probe"), F.col("target")
-    comparable = probe[text] != target[text]
+    comparable = probe["text"] != target["text"]
     for column in equal_in:
         comparable &= probe[column].eqNullSafe(target[column])
-    distance = F.when(comparable, F.levenshtein(probe[text], target[text], max_distance))
-    matches = candidates.withColumn("distance", distance).filter(F.col("distance") > 0)
-    return matches.distinct()
+    # What is left of the texts is shorter, and rules out most pairs.
+    comparable &= F.levenshtein("probe_rest", "target_rest", max_distance) >= 0
+    distance = F.when(comparable, F.levenshtein(probe["text"], target["text"], max_distance))
+    # The planner does not count what the explodes add, and would broadcast more than it thinks.
+    return (
+        lookup(left, right.hint("merge"), ["bucket"], "inner")
+        .select(probe["key"], target["key"], computed_once(distance))
+        .toDF("probe", "target", "distance")
+        .filter(F.col("distance") > 0)
+        .distinct()
+    )
 
 
 def _uncrowded(entries: DataFrame, max_distance: int) -> DataFrame:
@@ -62,16 +75,36 @@ def _uncrowded(entries: DataFrame, max_distance: int) -> DataFrame:
         nb_probes, nb_targets = F.count("probe"), F.count("target")
         is_crowded = nb_probes * nb_targets.cast("double") > CROWDED_ABOVE * F.count("*")
         can_split = F.max(F.length("rest") - F.col("longer_by")) > max_distance
-        crowded = materialize(
+        crowded = materialize_as_table(
             entries.groupBy("bucket").agg((is_crowded & can_split).alias("again")).filter("again")
         )
         if crowded.isEmpty():
             break
         settled.append(with_key_not_in(entries, crowded, ["bucket"]))
-        entries = with_key_in(entries, crowded, ["bucket"])
+        entries = _without_common_ends(with_key_in(entries, crowded, ["bucket"]))
     return stack([*settled, entries])
 
 
+def _common_start(text: Column) -> Column:
+    """Aggregate: how many characters all texts begin with, as the lowest and the highest do."""
+    lowest, highest = F.split(F.min(text), ""), F.split(F.max(text), "")
+    same = F.zip_with(lowest, highest, lambda one, other: one.eqNullSafe(other))
+    return F.array_position(F.array_append(same, False), False) - 1
+
+
+def _without_common_ends(entries: DataFrame) -> DataFrame:
+    """Cut off the start and the end that a whole bucket shares, which changes no distance."""
+    rest = F.col("rest")
+    shortest = F.min(F.length(rest))
+    head = F.least(_common_start(rest), shortest)
+    tail = F.least(_common_start(F.reverse(rest)), shortest - head)
+    ends = materialize_as_table(
+        entries.groupBy("bucket").agg(head.alias("head"), tail.alias("tail"))
+    )
+    middle = F.substring(rest, F.col("head") + 1, F.length(rest) - F.col("head") - F.col("tail"))
+    return lookup(entries, ends, ["bucket"]).withColumn("rest", middle).drop("head", "tail")
+
+
 def _split_buckets(entries: DataFrame, max_distance: int) -> DataFrame:
     """Move one piece of ``rest`` into the bucket, for each piece that could be the whole one.
 

@@ -9,7 +9,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from commerce_lake.functions.dates import epoch_seconds, seconds_between
-from commerce_lake.operators.keys import lookup
+from commerce_lake.operators.skew import salted_lookup
 from commerce_lake.sources.scratch import materialize
 
 
@@ -36,4 +36,4 @@ def with_session_start(events: DataFrame, key: str, time: str, gap_seconds: int)
         F.min(time).alias("started_at"), F.max(time).alias("ended_at")
     )
     sessions = chain_spans(cells, key, gap_seconds).select(key, "_cell", "session_start")
-    return lookup(placed, sessions, [key, "_cell"]).drop("_cell")
+    return salted_lookup(placed, sessions, [key, "_cell"], "left", spread_by=time).drop("_cell")

@@ -9,7 +9,7 @@ from commerce_lake.concurrency import run_together
 from commerce_lake.plans import gold, silver
 from commerce_lake.schemas import PURCHASE_FIELDS, RAW_CLIENTS, RAW_PURCHASES, Table
 from commerce_lake.settings import SNAPSHOT_TIME
-from commerce_lake.sources.scratch import materialize
+from commerce_lake.sources.scratch import materialize_as_table
 
 
 @dataclass(frozen=True)
@@ -58,8 +58,8 @@ class Shop:
         """Clients and purchases, cleaned now, for a job that reads them several times."""
         clients, purchases = run_together(
             self.spark,
-            lambda: materialize(self.clients()),
-            lambda: materialize(self.purchases().select(*PURCHASE_FIELDS)),
+            lambda: materialize_as_table(self.clients()),
+            lambda: materialize_as_table(self.purchases().select(*PURCHASE_FIELDS)),
         )
         return clients, purchases
 

@@ -84,13 +84,15 @@ def misspelt_products(
         .agg(F.count("*").alias("nb_purchases"), total("montant").alias("revenue"))
     )
     established = names.filter(F.col("nb_purchases") >= outsold_by)
-    candidates = near_pairs(names, established, "produit", max_distance).select(
-        "probe.produit",
-        F.col("target.produit").alias("suggested"),
-        "distance",
-        "probe.nb_purchases",
-        "probe.revenue",
-        F.col("target.nb_purchases").alias("suggested_purchases"),
+    sellers = established.selectExpr("produit AS suggested", "nb_purchases AS suggested_purchases")
+    candidates = (
+        near_pairs(names, established, "produit", "produit", max_distance)
+        .toDF("produit", "suggested", "distance")
+        .join(names, "produit")
+        .join(sellers, "suggested")
+        .select(
+            "produit", "suggested", "distance", "nb_purchases", "revenue", "suggested_purchases"
+        )
     )
     outsold = candidates.filter(F.col("suggested_purchases") >= F.col("nb_purchases") * outsold_by)
     best_first = ["distance", F.desc("suggested_purchases"), "suggested"]

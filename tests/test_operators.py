@@ -153,10 +153,12 @@ def levenshtein(one, other):
 def test_near_pairs_miss_nothing_in_crowded_buckets(spark, dice, monkeypatch, max_distance):
     monkeypatch.setattr(edit_distance, "CROWDED_ABOVE", 3)
     endings = ("".join(dice.choices("aé😀", k=dice.randrange(6))) for _ in range(260))
-    names = sorted({(dice.randrange(2), dice.choice(["", "Marie "]) + end) for end in endings})
+    frames = ["{}", "Marie {}", "aaa{}aaaaaaa"]
+    names = sorted({(dice.randrange(2), dice.choice(frames).format(end)) for end in endings})
     distances = ((a, b, levenshtein(a[1], b[1])) for a in names for b in names if a[0] == b[0])
     table = small_table(spark, names, "zone int, name string")
-    found = edit_distance.near_pairs(table, table, "name", max_distance, equal_in=["zone"])
+    table = table.withColumn("row", F.struct("zone", "name"))
+    found = edit_distance.near_pairs(table, table, "row", "name", max_distance, equal_in=["zone"])
     assert Counter(rows_of(found)) == Counter(
         row for row in distances if 0 < row[2] <= max_distance
     )
