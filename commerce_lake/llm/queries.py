@@ -3,9 +3,20 @@
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from commerce_lake.llm import credentials, decontamination, quality, sharding, warc
+from commerce_lake.llm import (
+    byte_pairs,
+    credentials,
+    decontamination,
+    exact_repeats,
+    language,
+    near_duplicates,
+    near_passages,
+    quality,
+    sharding,
+    warc,
+)
 from commerce_lake.llm.corpus import texts_of
-from commerce_lake.llm.intervals import with_spans
+from commerce_lake.llm.intervals import covered_length, with_spans
 from commerce_lake.settings import SNAPSHOT_TIME
 from commerce_lake.sources.scratch import new_folder
 
@@ -45,6 +56,61 @@ def secret_scan(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+def round_trip(docs: DataFrame, vocabulary: byte_pairs.Vocabulary) -> DataFrame:
+    """Per document, its ``token_ids``, their number, and digests of them and of their decoding."""
+    return byte_pairs.decode(byte_pairs.encode(docs, vocabulary), vocabulary).select(
+        "doc_id",
+        F.size("token_ids").cast("bigint").alias("n_tokens"),
+        F.sha2(F.array_join(F.col("token_ids").cast("array<string>"), ","), 256).alias("ids_sha256"),
+        F.sha2("decoded", 256).alias("decoded_sha256"),
+        "token_ids",
+    )
+
+
+def token_round_trip(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Encode and decode every document with the default vocabulary, and report the digests."""
+    docs = read_table(spark, data_dir, "documents")
+    return round_trip(docs, byte_pairs.read_vocabulary()).drop("token_ids")
+
+
+def repeated_passages(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per document, the words that nearly repeat an earlier one, as ``start:end:source_id``."""
+    docs = read_table(spark, data_dir, "documents")
+    return near_passages.remove_near_duplicate_passages(docs).select(
+        "doc_id",
+        covered_length("spans").alias("n_removed_words"),
+        F.size("spans").cast("bigint").alias("n_spans"),
+        _listed("spans", "start", "end", "source_id").alias("spans"),
+        F.sha2("kept", 256).alias("kept_sha256"),
+    )
+
+
+def repeated_bytes(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per document, how many bytes repeat an earlier one exactly, and a digest of the others."""
+    return exact_repeats.remove_repeats(read_table(spark, data_dir, "documents")).select(
+        "doc_id",
+        F.octet_length("text").cast("bigint").alias("n_bytes"),
+        covered_length("spans").alias("n_removed"),
+        F.size("spans").cast("bigint").alias("n_spans"),
+        F.sha2("kept", 256).alias("kept_sha256"),
+    )
+
+
+def document_languages(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Learn languages from three quarters of the documents, and predict that of every one."""
+    docs = read_table(spark, data_dir, "documents")
+    held_out = F.crc32(F.col("doc_id").cast("string")) % 4 == 2
+    model = language.train_language_model(docs.filter(~held_out))
+    return language.identify_language(docs, model).select(
+        "doc_id", held_out.alias("held_out"), "lang_pred", F.round("score", 9).alias("score")
+    )
+
+
+def near_duplicate_documents(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per document, its group of near duplicates and whether it is the one to keep."""
+    return near_duplicates.near_duplicate_groups(read_table(spark, data_dir, "documents"))
+
+
 def quality_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per document, its basic counts, the probability that it is good, and whether it is kept."""
     return quality.score_quality(read_table(spark, data_dir, "documents")).select(
