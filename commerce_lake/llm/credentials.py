@@ -13,7 +13,14 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from commerce_lake.llm.corpus import matches, one_row_per_id, texts_of
-from commerce_lake.llm.intervals import cut_out, let, merge_intervals, overlap_join, with_spans
+from commerce_lake.llm.id_joins import join_some
+from commerce_lake.llm.intervals import (
+    cut_out,
+    let,
+    merge_intervals,
+    overlap_join,
+    spans_by_document,
+)
 from commerce_lake.llm.workspace import store
 
 IDENTIFIER, SECRET, ENDPOINT = "identifier", "secret", "endpoint"
@@ -123,9 +130,10 @@ def redact_secrets(docs: DataFrame, placeholder: str = "[REDACTED]") -> DataFram
     """
     findings = find_secrets(docs).selectExpr("doc_id", "byte_start AS start", "byte_end AS end")
     packed = one_row_per_id(docs).select("doc_id", F.struct("*").alias("row"))
-    marked = with_spans(packed, merge_intervals(findings, ["doc_id"]), "start", "end")
+    runs = spans_by_document(merge_intervals(findings, ["doc_id"]), "start", "end")
+    marked = join_some(packed, runs, "left")
     text, spans = F.col("row.text"), F.col("spans")
-    redacted = F.when(F.size(spans) > 0, cut_out(text, spans, placeholder).cast("string"))
+    redacted = F.when(spans.isNotNull(), cut_out(text, spans, placeholder).cast("string"))
     row = F.col("row").withField("text", redacted.otherwise(text))
     return marked.select(row.alias("row")).select("row.*")
 
@@ -136,19 +144,17 @@ def _candidate_parts(texts: DataFrame, kinds: Sequence[PartKind], scope_break: s
     Spark gives no offsets for all matches of a pattern. Matches alternate with the gaps between
     them, though, so a running sum of both lengths places them.
     """
-    text = F.col("text")
-    found = texts.select(
-        "doc_id",
-        F.inline(
-            let(
-                F.concat(*(_measured_matches(text, kind) for kind in kinds)),
-                lambda parts: F.when(
-                    F.size(parts) > 0,
-                    F.concat(parts, _measured_matches(text, PartKind("", None, scope_break))),
-                ),
-            )
-        ),
-    )
+    # Scopes, weak identifiers and endpoints matter only in a text that has one of the other parts.
+    leading = [kind for kind in kinds if kind.role == SECRET or not kind.weak]
+    following = [*(kind for kind in kinds if kind not in leading), PartKind("", None, scope_break)]
+
+    def measured(kinds: Sequence[PartKind]) -> Column:
+        return F.concat(*(_measured_matches(F.col("text"), kind) for kind in kinds))
+
+    def completed(parts: Column) -> Column:
+        return F.when(F.size(parts) > 0, F.concat(parts, measured(following)))
+
+    found = texts.select("doc_id", F.inline(let(measured(leading), completed)))
     of_kind = Window.partitionBy("doc_id", "kind").orderBy("ordinal")
     of_document = Window.partitionBy("doc_id").orderBy("start")
     return (

@@ -16,6 +16,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from commerce_lake.llm.corpus import one_row_per_id, texts_of, total_bytes
+from commerce_lake.llm.id_joins import without_ids
 from commerce_lake.llm.workspace import store
 from commerce_lake.operators.keys import stack
 
@@ -69,7 +70,7 @@ def decontaminate(
 ) -> DataFrame:
     """The rows of ``one_row_per_id`` that hold no benchmark item, unchanged."""
     found = find_contamination(docs, benchmark, error_percent)
-    return one_row_per_id(docs).join(found.select("doc_id"), "doc_id", "left_anti")
+    return without_ids(one_row_per_id(docs), found)
 
 
 def least_distance(pattern: Sequence[str], words: Iterable[str]) -> int:

@@ -52,11 +52,15 @@ def overlap_join(left: DataFrame, right: DataFrame, keys: Sequence[str], cell: i
     )
 
 
+def spans_by_document(spans: DataFrame, *fields: str) -> DataFrame:
+    """Per document with any intervals, these fields of them as the sorted array ``spans``."""
+    in_order = F.sort_array(F.collect_list(F.struct(*fields)))
+    return spans.groupBy("doc_id").agg(in_order.alias("spans"))
+
+
 def with_spans(texts: DataFrame, spans: DataFrame, *fields: str) -> DataFrame:
-    """Every row of ``texts`` with the sorted array ``spans`` of its document's intervals."""
-    listed = spans.groupBy("doc_id").agg(
-        F.sort_array(F.collect_list(F.struct(*fields))).alias("spans")
-    )
+    """Every row of ``texts`` with its ``spans_by_document``, empty if it has none."""
+    listed = spans_by_document(spans, *fields)
     nothing = F.array().cast(listed.schema["spans"].dataType)
     return texts.join(listed, "doc_id", "left").withColumn("spans", F.coalesce("spans", nothing))
 

@@ -14,6 +14,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from commerce_lake.llm.corpus import one_row_per_id, texts_of
+from commerce_lake.llm.id_joins import without_ids
 from commerce_lake.llm.text_statistics import text_statistics
 from commerce_lake.llm.workspace import store
 
@@ -128,7 +129,7 @@ def score_quality(
 def filter_by_quality(docs: DataFrame, rules: Sequence[Rule] = RULES) -> DataFrame:
     """The rows of ``one_row_per_id`` that ``score_quality`` keeps, unchanged."""
     rejected = score_quality(docs, rules).filter("NOT kept")
-    return one_row_per_id(docs).join(rejected.select("doc_id"), "doc_id", "left_anti")
+    return without_ids(one_row_per_id(docs), rejected)
 
 
 def fit_label_model(voted: DataFrame, n_rules: int) -> LabelModel:
