@@ -3,11 +3,11 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from commerce_lake.functions.dates import seconds_between
+from commerce_lake.functions.dates import epoch_seconds, seconds_between
 from commerce_lake.functions.money import ratio
 from commerce_lake.operators.itemsets import frequent_sets
 from commerce_lake.operators.keys import lookup
-from commerce_lake.operators.ordered import previous, scan_in_order
+from commerce_lake.operators.ordered import previous, scan_in_time
 from commerce_lake.operators.pagerank import page_rank
 from commerce_lake.sources.scratch import materialize
 
@@ -39,9 +39,8 @@ def transitions(purchases: DataFrame) -> DataFrame:
     """For each product, what the same client bought next: how often, and after how long."""
     needed = ["id_client", "date_achat", "produit"]
     steps = materialize(purchases.dropna(subset=needed).select("id_achat", *needed))
-    followed = scan_in_order(
-        steps, ["id_client"], ["date_achat", "id_achat"], before=previous("produit", "date_achat")
-    )
+    time, step = epoch_seconds(F.col("date_achat")), previous("produit", "date_achat")
+    followed = scan_in_time(steps, ["id_client"], time, ["id_achat"], before=step)
     waited = seconds_between(F.col("before.date_achat"), F.col("date_achat"))
     moves = materialize(
         followed.filter(F.col("before").isNotNull())

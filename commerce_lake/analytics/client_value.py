@@ -8,7 +8,13 @@ from pyspark.sql import functions as F
 
 from commerce_lake.functions.dates import SECONDS_PER_DAY, epoch_seconds, timestamp_literal
 from commerce_lake.functions.money import as_double, exact, exact_sum, or_zero, percent
-from commerce_lake.operators.ordered import rank, running_max, running_sum, scan_in_order
+from commerce_lake.operators.ordered import (
+    rank,
+    running_max,
+    running_sum,
+    scan_in_order,
+    scan_in_time,
+)
 from commerce_lake.operators.quantiles import exact_quantiles
 from commerce_lake.sources.scratch import materialize
 
@@ -89,10 +95,11 @@ def trailing_spend(purchases: DataFrame, days: int = 30) -> DataFrame:
     delay = F.when(change == 0, 0).when(change == 1, 1).otherwise(days * SECONDS_PER_DAY + 1)
     # Each purchase asks for the totals (0), enters them (1) and leaves the recent ones (-1).
     events = dated.withColumn("change", F.explode(F.lit([0, 1, -1])))
-    totals = scan_in_order(
+    totals = scan_in_time(
         events.withColumn("at", made_at + delay),
         ["id_client"],
-        [at, change == 0, "id_achat"],
+        at,
+        [change == 0, "id_achat"],
         nb_recent=running_sum(change),
         recent=running_sum(exact(F.when(change != 0, F.col("montant") * change))),
         ever=running_sum(exact(F.when(change == 1, F.col("montant")))),

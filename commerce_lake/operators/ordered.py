@@ -3,6 +3,7 @@
 A window sends a whole group through one task. ``scan_in_order`` range-partitions on the key and the
 order together instead, which cuts a large group into consecutive slices. The window runs inside
 each slice, and what the earlier slices add is carried over in a table of two rows per slice.
+``scan_in_time`` computes the slice from the time instead, so its rows are shuffled only once.
 """
 
 from collections.abc import Callable, Sequence
@@ -12,7 +13,8 @@ from functools import partial
 from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
-from commerce_lake.operators.keys import Order
+from commerce_lake.operators.keys import Order, lookup
+from commerce_lake.operators.skew import parts_of_hot_keys
 from commerce_lake.sources.scratch import materialize
 
 MAX_TOP_K = 1_000
@@ -70,26 +72,64 @@ def scan_in_order(
     Without keys the whole table is one group. This reads ``rows`` twice, at once: first to choose
     the slices. Materialise them if their last step is costly.
     """
+    in_slices = rows.repartitionByRange(*keys, *order).withColumn("_slice", F.spark_partition_id())
+    group = F.struct(F.lit(0).alias("_all"), *keys)
+    sliced = _scan_slices(in_slices, keys, order, measures).withColumn("_group", group)
+    # At most one row per shuffle partition, whatever the size of the table.
+    carried = F.broadcast(_carried_into_slices(sliced, measures))
+    joined = sliced.join(carried, ["_slice", "_group"], "left")
+    return joined.select(*rows.columns, *_completed(measures))
+
+
+def scan_in_time(
+    rows: DataFrame, keys: Sequence[str], time: Column, ties: Order, **measures: Measure
+) -> DataFrame:
+    """``scan_in_order`` for an order that begins with a ``time``: a number that is never null.
+
+    Only hot keys are cut, into equal periods. This reads ``rows`` up to three times.
+    """
+    order, nb_slices = [time, *ties], parts_of_hot_keys(rows.select(*keys))
+    if nb_slices is None:
+        window = Window.partitionBy(*keys).orderBy(*order)
+        return rows.withColumns({name: m.within_slice(window) for name, m in measures.items()})
+
+    # A few wrong clocks must not stretch the periods; their rows fall in the two outer slices.
+    start, end = rows.agg(F.percentile_approx(time, [0.002, 0.998])).first()[0]
+    period, is_hot = F.width_bucket(time, F.lit(start), F.lit(end + 1), nb_slices), nb_slices > 1
+    in_slices = rows.withColumn("_slice", F.when(is_hot, period).otherwise(0))
+    sliced = _scan_slices(in_slices, keys, order, measures)
+
+    earlier = Window.partitionBy(*keys).orderBy("_slice").rowsBetween(Window.unboundedPreceding, -1)
+    gathered = [m.gather(_handed(name, m)).over(earlier).alias(name) for name, m in measures.items()]
+    ends = sliced.filter(is_hot & F.col("_at_end").isNotNull())
+    # A few rows per shuffle partition, whatever the size of the table.
+    carried = F.broadcast(ends.select(*keys, "_slice", F.struct(*gathered).alias("_carried")))
+    return lookup(sliced, carried, [*keys, "_slice"]).select(*rows.columns, *_completed(measures))
+
+
+def _scan_slices(
+    rows: DataFrame, keys: Sequence[str], order: Order, measures: dict[str, Measure]
+) -> DataFrame:
+    """The measures within each ``_slice``, with ``_at_end`` set on a group's last row there."""
     window = Window.partitionBy("_slice", *keys).orderBy(*order)
     is_last = F.lead("_slice").over(window).isNull()
     special = [m.handed_on(window).alias(name) for name, m in measures.items() if m.handed_on]
-    sliced = materialize(
-        rows.repartitionByRange(*keys, *order)
-        .withColumn("_slice", F.spark_partition_id())
-        .select(
+    return materialize(
+        rows.select(
             "*",
             *(measure.within_slice(window).alias(name) for name, measure in measures.items()),
             F.when(is_last, F.struct("_slice", *special)).alias("_at_end"),
         )
-    ).withColumn("_group", F.struct(F.lit(0).alias("_all"), *keys))
-    # At most one row per shuffle partition, whatever the size of the table.
-    carried = F.broadcast(_carried_into_slices(sliced, measures))
-    completed = {
-        name: measure.complete(F.col(name), F.col("_carried")[name])
-        for name, measure in measures.items()
-    }
-    joined = sliced.join(carried, ["_slice", "_group"], "left")
-    return joined.withColumns(completed).select(*rows.columns, *measures)
+    )
+
+
+def _handed(name: str, measure: Measure) -> Column:
+    return F.col(f"_at_end.{name}" if measure.handed_on else name)
+
+
+def _completed(measures: dict[str, Measure]) -> list[Column]:
+    carried = F.col("_carried")
+    return [m.complete(F.col(name), carried[name]).alias(name) for name, m in measures.items()]
 
 
 def _carried_into_slices(sliced: DataFrame, measures: dict[str, Measure]) -> DataFrame:
@@ -97,10 +137,7 @@ def _carried_into_slices(sliced: DataFrame, measures: dict[str, Measure]) -> Dat
 
     Only a slice's first group can have begun earlier, and only its last can go on.
     """
-    handed = [
-        F.col(f"_at_end.{name}" if measure.handed_on else name).alias(name)
-        for name, measure in measures.items()
-    ]
+    handed = [_handed(name, measure).alias(name) for name, measure in measures.items()]
     ends = (
         sliced.filter(F.col("_at_end").isNotNull())
         .groupBy("_slice")

@@ -36,4 +36,5 @@ def with_session_start(events: DataFrame, key: str, time: str, gap_seconds: int)
         F.min(time).alias("started_at"), F.max(time).alias("ended_at")
     )
     sessions = chain_spans(cells, key, gap_seconds).select(key, "_cell", "session_start")
-    return salted_lookup(placed, sessions, [key, "_cell"], "left", spread_by=time).drop("_cell")
+    whole_row = F.struct(*events.columns)
+    return salted_lookup(placed, sessions, [key, "_cell"], "left", whole_row).drop("_cell")

@@ -4,15 +4,17 @@ Adaptive execution finds skew by compressed bytes, and the narrow rows of one ke
 that it can miss them. So the joins that every purchase goes through spread their hot keys by hand.
 """
 
+import math
+from collections import defaultdict
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from commerce_lake.operators.keys import lookup
 
-# A key is hot if it holds more than one row in this many, so there are fewer hot keys than this.
-HOT_ONE_IN = 200
+# A key is hot if it would fill this part of a partition, and is then cut into parts that small.
+HOT_SHARE, SALT_SHARE = 1 / 2, 1 / 8
 # Hot keys are looked for in about this much of the key columns. A miss costs time, never rows.
 PROBE_BYTES, MIN_PROBE_SHARE = 4 * 2**20, 0.001
 
@@ -32,14 +34,25 @@ def fits_broadcast(table: DataFrame) -> bool:
     return _estimated_bytes(table) <= limit
 
 
-def hot_key_hashes(keys: DataFrame) -> list[int]:
-    """The hashes of the hot values among these key columns."""
+def parts_of_hot_keys(keys: DataFrame) -> Column | None:
+    """Into how many parts to cut the rows of each value of these columns; none if no value is hot.
+
+    What is hot follows the session's number of partitions, which also bounds the list of such keys.
+    """
+    nb_partitions = shuffle_partitions(keys)
     share = min(max(PROBE_BYTES / (_estimated_bytes(keys) + 1), MIN_PROBE_SHARE), 1.0)
-    hashes = keys.sample(share, seed=0).select(F.xxhash64(*keys.columns).alias("hash"))
-    commonest = hashes.rollup("hash").count().orderBy(F.desc("count"), "hash").limit(HOT_ONE_IN)
-    counts = dict(commonest.collect())
-    nb_rows = counts.pop(None, 0)
-    return [key for key, count in counts.items() if count * HOT_ONE_IN > nb_rows]
+    key_hash = F.xxhash64(*keys.columns)
+    counted = keys.sample(share, seed=0).select(key_hash.alias("hash")).rollup("hash").count()
+    commonest = counted.filter("count > 1").orderBy(F.desc("count"), "hash")
+    counts = dict(commonest.limit(math.ceil(nb_partitions / HOT_SHARE) + 1).collect())
+    per_partition = counts.pop(None, 0) / nb_partitions
+
+    by_size = defaultdict(list)
+    for key, count in counts.items():
+        if count > HOT_SHARE * per_partition:
+            by_size[2 ** math.ceil(math.log2(count / (SALT_SHARE * per_partition)))].append(key)
+    sizes = [F.when(key_hash.isin(hashes), size) for size, hashes in by_size.items()]
+    return F.coalesce(*sizes, F.lit(1)) if sizes else None
 
 
 def salted_lookup(
@@ -47,21 +60,20 @@ def salted_lookup(
     table: DataFrame,
     keys: Sequence[str],
     how: str,
-    spread_by: str,
+    spread_by: Column | str,
     drawn_from: DataFrame | None = None,
 ) -> DataFrame:
-    """``lookup``, with a hot key's rows dealt over all partitions by their ``spread_by`` column.
+    """``lookup``, with a hot key's rows dealt over many partitions by their ``spread_by`` value.
 
     Only the table's rows for hot keys are copied, and nothing is salted if either side is small.
     Finding the hot keys reads ``rows`` once more, or else ``drawn_from``: a table that is cheaper
     to read and has about the same keys.
     """
     source = (rows if drawn_from is None else drawn_from).select(*keys)
-    if fits_broadcast(table) or fits_broadcast(source) or not (hot := hot_key_hashes(source)):
+    is_small = fits_broadcast(table) or fits_broadcast(source)
+    if is_small or (nb_copies := parts_of_hot_keys(source)) is None:
         return lookup(rows, table, keys, how)
 
-    nb_salts = 4 * shuffle_partitions(rows)
-    nb_copies = F.when(F.xxhash64(*keys).isin(hot), nb_salts).otherwise(1)
     salted = rows.withColumn("_salt", F.pmod(F.hash(spread_by), nb_copies))
     copied = table.withColumn("_salt", F.explode(F.sequence(F.lit(0), nb_copies - 1)))
     return lookup(salted, copied, [*keys, "_salt"], how).drop("_salt")

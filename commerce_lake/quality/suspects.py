@@ -6,11 +6,11 @@ from fractions import Fraction
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from commerce_lake.functions.dates import seconds_between, timestamp_literal
+from commerce_lake.functions.dates import epoch_seconds, seconds_between, timestamp_literal
 from commerce_lake.functions.money import exact, total
 from commerce_lake.operators.edit_distance import near_pairs
 from commerce_lake.operators.keys import keep_first
-from commerce_lake.operators.ordered import previous, scan_in_order
+from commerce_lake.operators.ordered import previous, scan_in_time
 from commerce_lake.operators.quantiles import exact_quantiles
 from commerce_lake.operators.skew import salted_lookup
 from commerce_lake.sources.scratch import materialize
@@ -39,8 +39,9 @@ def repeated_charges(purchases: DataFrame, within_seconds: int = 60) -> DataFram
     same_charge, order = ["id_client", "montant", "produit"], ["date_achat", "id_achat"]
     complete = materialize(purchases.select(*same_charge, *order).dropna())
     gap = seconds_between(F.col("before.date_achat"), F.col("date_achat"))
+    time = epoch_seconds(F.col("date_achat"))
     return (
-        scan_in_order(complete, same_charge, order, before=previous(*order))
+        scan_in_time(complete, same_charge, time, ["id_achat"], before=previous(*order))
         .filter(gap <= within_seconds)
         .select(
             "id_achat",
