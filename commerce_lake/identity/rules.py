@@ -1,11 +1,11 @@
 """Matching accounts by fixed rules: nearly equal names, and chains of shared details."""
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from commerce_lake.functions.money import or_zero, total
 from commerce_lake.operators.components import connected_components
-from commerce_lake.operators.edit_distance import near_pairs
+from commerce_lake.operators.edit_distance import one_edit_keys
 from commerce_lake.operators.keys import stack, top_per_group
 from commerce_lake.operators.skew import salted_lookup
 from commerce_lake.sources.scratch import materialize
@@ -31,14 +31,8 @@ def similar_names(clients: DataFrame) -> DataFrame:
         .filter(F.col("position") == 2)
         .select(*_NAME, F.col("id_client").alias("second"))
     )
-    neighbours = (
-        near_pairs(names, names, "first", "nom", 1, equal_in=["pays"])
-        .join(names.selectExpr("first AS target", "holders"), "target")
-        .groupBy(F.col("probe").alias("first"))
-        .agg(F.sum("holders").alias("near_holders"), F.min("target").alias("nearest"))
-    )
     matches = (
-        names.join(neighbours, "first", "left")
+        names.join(_one_edit_away(names), "first", "left")
         .withColumn("nb_matches", F.col("holders") - 1 + or_zero("near_holders"))
         .filter(F.col("nb_matches") > 0)
         .join(seconds, _NAME, "left")
@@ -59,6 +53,32 @@ def similar_names(clients: DataFrame) -> DataFrame:
     )
 
 
+def _one_edit_away(names: DataFrame) -> DataFrame:
+    """Per name: the holders of the names one edit away, and the lowest id among them."""
+    covers, first, holders = F.col("covers"), F.col("first"), F.col("holders")
+    is_deletable = covers & F.col("first_of_run")
+    sharing = Window.partitionBy("pays", "hole")
+    lowest_first = sharing.orderBy(first).rowsBetween(
+        Window.unboundedPreceding, Window.unboundedFollowing
+    )
+
+    def holders_where(condition: Column) -> Column:
+        return or_zero(F.sum(F.when(condition, holders)).over(sharing))
+
+    replaced = F.when(covers, holders_where(covers) - holders)
+    resized = F.when(is_deletable, holders_where(~covers)).when(~covers, holders_where(is_deletable))
+    lowest, second = (F.nth_value(first, place).over(lowest_first) for place in (1, 2))
+    lowest_other = F.when(first == lowest, second).otherwise(lowest)
+    return (
+        one_edit_keys(names, "first", "nom")
+        .select(first, or_zero(replaced) + or_zero(resized), lowest_other)
+        .toDF("first", "near", "other")
+        .dropna()
+        .groupBy(first)
+        .agg(F.sum("near").alias("near_holders"), F.min("other").alias("nearest"))
+    )
+
+
 def links_to_first_holder(clients: DataFrame, details: list[str]) -> DataFrame:
     """Link everyone who shares these details to the lowest id among them: a star, not all pairs."""
     holders = clients.select("id_client", *details)

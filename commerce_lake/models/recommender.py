@@ -22,25 +22,42 @@ from commerce_lake.sources.scratch import materialize, materialize_as_table
 MIN_EVIDENCE = 3.0
 # Added to a product's buyers, so that a few coincidences make no strong link.
 PRIOR_BUYERS = 10
+# A client with more products than this has their links added up by many tasks.
+LONG_LIST = 256
 
 
 def _learn_links(owned: DataFrame, catalogue: DataFrame, nb_products: int) -> DataFrame:
     """For each ``item``, the ``pull`` it has on each ``other`` product that it is linked to."""
-    pairs = pair_counts(owned.toDF("group", "item"), nb_products)
+    pairs = pair_counts(owned.selectExpr("id_client AS group", "item"), nb_products, min_groups=2)
     both_ways = "stack(2, low, high, high, low) AS (item, other)"
-    directed, together = materialize(pairs.selectExpr(both_ways, "nb_groups")), F.col("nb_groups")
-    margins = directed.groupBy("item").agg(F.sum(together).cast("double").alias("margin"))
+    directed, together = pairs.selectExpr(both_ways, "nb_groups"), F.col("nb_groups")
+    # An item is paired once with every other item of each list that it is in.
+    margins = materialize(
+        owned.groupBy("item").agg(F.sum(F.col("nb_owned") - 1).cast("double").alias("margin"))
+    )
     joined = lookup(directed, margins.join(catalogue, "item"), ["item"])
     joined = lookup(joined, margins.toDF("other", "other_margin"), ["other"])
 
-    by_chance = F.col("margin") * F.col("other_margin") / directed.agg(F.sum(together)).scalar()
+    by_chance = F.col("margin") * F.col("other_margin") / margins.agg(F.sum("margin")).scalar()
     excess = together - by_chance
     # Multiples of a power of two add up exactly, so ties do not depend on the order of the rows.
     pull = F.rint(excess / (F.col("nb_buyers") + PRIOR_BUYERS) * 2**30) / 2**30
-    is_real = (together > 1) & (excess > MIN_EVIDENCE * F.sqrt(by_chance))
+    is_real = excess > MIN_EVIDENCE * F.sqrt(by_chance)
     return joined.filter(is_real).select("item", "other", pull.alias("pull"))
 
 
+def _pulled(owned: DataFrame, links: DataFrame, *spread_by: str) -> DataFrame:
+    """Per client, the ``score`` of each ``item`` that its products pull up."""
+    # The join multiplies its input, so the partitions are not left to be sized by that input.
+    spread = owned.repartition(shuffle_partitions(owned), *spread_by)
+    return (
+        salted_lookup(spread, links, ["item"], "inner", "id_client", drawn_from=owned)
+        .groupBy("id_client", F.col("other").alias("item"))
+        .agg((F.sum("pull") + F.max("popularity")).alias("score"))
+        .filter(F.col("score") > 0)
+    )
+
+
 def recommend(purchases: DataFrame, cutoff: date, limit: int = 5) -> DataFrame:
     """For each buyer, the ``limit`` best-scoring products that it has not bought yet."""
     history = purchases.filter(F.col("date_achat") < timestamp_literal(cutoff))
@@ -55,7 +72,9 @@ def recommend(purchases: DataFrame, cutoff: date, limit: int = 5) -> DataFrame:
     )
     popularity = catalogue.select("item", "popularity")
     numbered = salted_lookup(bought, catalogue, ["produit"], "inner", spread_by="id_client")
-    owned = materialize(numbered.select("id_client", "item"))
+    sizes = bought.groupBy("id_client").agg(F.count("*").alias("nb_owned"))
+    sized = salted_lookup(numbered, sizes, ["id_client"], "inner", "item", drawn_from=bought)
+    owned = materialize(sized.select("id_client", "item", "nb_owned"))
 
     # A product pulls itself down without limit, which rules out what a client already has.
     vetoes = catalogue.select("item", F.col("item").alias("other"), F.lit(-math.inf).alias("pull"))
@@ -64,13 +83,12 @@ def recommend(purchases: DataFrame, cutoff: date, limit: int = 5) -> DataFrame:
             popularity.withColumnRenamed("item", "other"), "other"
         )
     )
-    # The join multiplies its input, so the partitions are not left to be sized by that input.
-    by_client = owned.repartition(shuffle_partitions(owned), "id_client")
-    linked = (
-        salted_lookup(by_client, links, ["item"], "inner", "id_client", drawn_from=owned)
-        .groupBy("id_client", F.col("other").alias("item"))
-        .agg((F.sum("pull") + F.max("popularity")).alias("score"))
-        .filter(F.col("score") > 0)
+    is_long = F.col("nb_owned") > LONG_LIST
+    linked = stack(
+        [
+            _pulled(owned.filter(~is_long), links, "id_client"),
+            _pulled(owned.filter(is_long), links, "id_client", "item"),
+        ]
     )
     # Among the k + limit most popular products, a client who owns k finds its best unlinked ones.
     most_popular = F.sequence(F.lit(1), F.least(F.count("*") + limit, F.lit(nb_products)))

@@ -1,8 +1,10 @@
 """How many groups hold both of two items, exactly, for groups of any size.
 
 With X the 0/1 matrix of groups by items, the counts are the product XᵀX. A short group's few
-entries are added up as they are read, before any shuffle. Long groups never have their pairs
-listed: their part of X is cut into blocks of bounded size, which are multiplied side by side.
+entries are added up as they are read, before any shuffle. The long groups' part of X is cut into
+blocks of bounded size, which are multiplied side by side. The very longest make no pairs at all: a
+pair that needs k groups also occurs outside any k - 1 of them, so those are only added to the pairs
+that the others give.
 """
 
 import math
@@ -12,7 +14,9 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from commerce_lake.operators.keys import stack, with_key_in, with_key_not_in
+from commerce_lake.functions.money import or_zero
+from commerce_lake.operators.keys import lookup, stack, with_key_in, with_key_not_in
+from commerce_lake.operators.ordered import MAX_TOP_K, first_rows
 from commerce_lake.sources.scratch import materialize
 
 SHORT_GROUP = 32
@@ -20,20 +24,36 @@ BLOCK_ITEMS = 1_024
 BLOCK_GROUPS = 4_096
 
 
-def pair_counts(members: DataFrame, nb_items: int) -> DataFrame:
-    """``low``, ``high`` and ``nb_groups`` for every two items that share a group.
+def pair_counts(members: DataFrame, nb_items: int, min_groups: int = 1) -> DataFrame:
+    """``low``, ``high`` and ``nb_groups`` for every two items that share ``min_groups`` groups.
 
-    ``members`` holds distinct rows of ``group`` and an integer ``item``. It is read three times.
+    ``members`` holds distinct rows of ``group`` and an integer ``item``. It is read several times.
     """
     nb_bands = max(math.ceil(nb_items / BLOCK_ITEMS), 1)
     # A long group's rows are copied once per band, so a group is long when that is the cheaper way.
     is_long = F.col("count") > max(SHORT_GROUP, 2 * nb_bands)
     long_groups = materialize(members.groupBy("group").count().filter(is_long))
+    nb_long = long_groups.count()
+    nb_longest = min(min_groups - 1, nb_long, MAX_TOP_K)
+    longest = first_rows(long_groups, [F.desc("count"), "group"], nb_longest)
+
     parts = [_from_short_groups(with_key_not_in(members, long_groups, ["group"]))]
-    if nb_shards := math.ceil(long_groups.count() / BLOCK_GROUPS):
-        in_long_groups = with_key_in(members, long_groups, ["group"])
-        parts.append(_from_blocks(in_long_groups, nb_bands, nb_shards))
-    return stack(parts).groupBy("low", "high").agg(F.sum("nb_groups").alias("nb_groups"))
+    if nb_shards := math.ceil((nb_long - nb_longest) / BLOCK_GROUPS):
+        others = with_key_not_in(long_groups, longest, ["group"])
+        parts.append(_from_blocks(with_key_in(members, others, ["group"]), nb_bands, nb_shards))
+    pairs = stack(parts).groupBy("low", "high").agg(F.sum("nb_groups").alias("nb_groups"))
+    if nb_longest:
+        pairs = _plus_groups(pairs, lookup(members, longest, ["group"], "inner"))
+    return pairs.filter(F.col("nb_groups") >= min_groups)
+
+
+def _plus_groups(pairs: DataFrame, members: DataFrame) -> DataFrame:
+    """The pairs, also counted in these few groups, which are numbered by ``position``."""
+    holders = members.groupBy("item").agg(F.collect_list("position"))
+    for side in ("low", "high"):
+        pairs = lookup(pairs, holders.toDF(side, f"with_{side}"), [side])
+    common = F.array_size(F.array_intersect("with_low", "with_high"))
+    return pairs.select("low", "high", (F.col("nb_groups") + or_zero(common)).alias("nb_groups"))
 
 
 def _from_short_groups(members: DataFrame) -> DataFrame:

@@ -4,21 +4,24 @@ Cut a target into ``k + 1`` pieces: ``k`` edits leave one of them whole, close t
 (Li, Deng, Wang and Feng, "Pass-Join", 2011). Texts are bucketed by such pieces and compared only
 within a bucket. A common piece, such as a popular first name, would crowd its bucket; there, all
 that the texts share is taken out and the same argument is applied to what is left, until no bucket
-is crowded. No match is lost on the way.
+is crowded. One that cannot be split further is compared in tiles. No match is lost on the way.
+
+For a single edit, ``one_edit_keys`` groups the neighbours, so they can be summed without any pairs.
 """
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from commerce_lake.functions.parsing import computed_once
-from commerce_lake.operators.keys import lookup, stack, with_key_in, with_key_not_in
+from commerce_lake.operators.keys import lookup, stack, with_key_in
 from commerce_lake.sources.scratch import materialize, materialize_as_table
 
 # A bucket is split again if comparing within it would cost more than this per text.
 CROWDED_ABOVE = 32
 MAX_SPLITS = 12
+COMPARISONS_PER_TILE = 10**6
 
 
 def near_pairs(
@@ -47,9 +50,11 @@ def near_pairs(
     both = stack([entries(probes, "probe", max_distance), entries(targets, "target", 0)])
     bucketed = _uncrowded(both, max_distance)
     left, right = (
-        bucketed.select("bucket", side, F.col("rest").alias(f"{side}_rest")).dropna()
+        bucketed.select("bucket", "nb_tiles", side, F.col("rest").alias(f"{side}_rest")).dropna()
         for side in ("probe", "target")
     )
+    left = left.withColumn("tile", F.pmod(F.xxhash64("probe"), "nb_tiles") + 1).drop("nb_tiles")
+    right = right.withColumn("tile", F.explode(F.sequence(F.lit(1), "nb_tiles")))
 
     probe, target = F.col("probe"), F.col("target")
     comparable = probe["text"] != target["text"]
@@ -60,7 +65,7 @@ def near_pairs(
     distance = F.when(comparable, F.levenshtein(probe["text"], target["text"], max_distance))
     # The planner does not count what the explodes add, and would broadcast more than it thinks.
     return (
-        lookup(left, right.hint("merge"), ["bucket"], "inner")
+        lookup(left, right.hint("merge"), ["bucket", "tile"], "inner")
         .select(probe["key"], target["key"], computed_once(distance))
         .toDF("probe", "target", "distance")
         .filter(F.col("distance") > 0)
@@ -68,21 +73,65 @@ def near_pairs(
     )
 
 
+def one_edit_keys(rows: DataFrame, key: str, text: str) -> DataFrame:
+    """The rows, once for each way to put a ``hole`` in their text, which is not empty.
+
+    A hole either ``covers`` a code point or lies between two. Two distinct texts are one edit apart
+    exactly if they share a hole that at least one of them covers. If both cover it, they share no
+    other. If only the longer does, they share one hole for which it is also ``first_of_run``.
+
+    A hole is a hash of what stands before and after it, each code point with its distance from that
+    end of the text, so a long text costs only its length. The alphabet bounds a hole's texts.
+    """
+    place, point, length = F.col("place"), F.col("point"), F.col("length")
+    in_text = Window.partitionBy(key).orderBy("place")
+    from_start, from_end = F.xxhash64(place, point), F.xxhash64(place - length, point)
+    others = [column for column in rows.columns if column != text]
+    points = F.posexplode(F.split(text, "")).alias("place", "point")
+    return (
+        rows.withColumn("length", F.length(text))
+        .select(*others, "length", points)
+        .withColumns(
+            {
+                "from_start": from_start,
+                "up_to": F.bit_xor(from_start.bitwiseXOR(from_end)).over(in_text),
+                "whole": F.bit_xor(from_end).over(Window.partitionBy(key)),
+                "first_of_run": ~point.eqNullSafe(F.lag(point).over(in_text)),
+            }
+        )
+        .selectExpr(
+            *others,
+            "first_of_run",
+            """stack(3,
+                true, whole ^ up_to ^ from_start,
+                false, whole ^ up_to,
+                false, if(place = 0, whole, NULL)) AS (covers, hole)""",
+        )
+        .dropna(subset="hole")
+    )
+
+
 def _uncrowded(entries: DataFrame, max_distance: int) -> DataFrame:
+    """The entries in their final buckets, with the ``nb_tiles`` that each bucket needs."""
     settled = []
-    for _ in range(MAX_SPLITS):
+    for splits_left in reversed(range(MAX_SPLITS)):
         entries = materialize(_split_buckets(entries, max_distance))
-        nb_probes, nb_targets = F.count("probe"), F.count("target")
-        is_crowded = nb_probes * nb_targets.cast("double") > CROWDED_ABOVE * F.count("*")
+        cost = F.count("probe") * F.count("target").cast("double")
         can_split = F.max(F.length("rest") - F.col("longer_by")) > max_distance
         crowded = materialize_as_table(
-            entries.groupBy("bucket").agg((is_crowded & can_split).alias("again")).filter("again")
+            entries.groupBy("bucket")
+            .agg(
+                (cost > CROWDED_ABOVE * F.count("*")).alias("is_crowded"),
+                (can_split & F.lit(splits_left > 0)).alias("again"),
+                F.ceil(cost / COMPARISONS_PER_TILE).alias("nb_tiles"),
+            )
+            .filter("is_crowded")
         )
-        if crowded.isEmpty():
+        settled.append(lookup(entries, crowded, ["bucket"]).filter("again IS NOT TRUE"))
+        if crowded.filter("again").isEmpty():
             break
-        settled.append(with_key_not_in(entries, crowded, ["bucket"]))
-        entries = _without_common_ends(with_key_in(entries, crowded, ["bucket"]))
-    return stack([*settled, entries])
+        entries = _without_common_ends(with_key_in(entries, crowded.filter("again"), ["bucket"]))
+    return stack(settled).fillna({"nb_tiles": 1})
 
 
 def _common_start(text: Column) -> Column:

@@ -27,10 +27,8 @@ def frequent_sets(members: DataFrame, min_groups: int, max_size: int) -> DataFra
     )
     frequent = salted_lookup(members, dictionary, ["item"], "inner", spread_by="group")
     coded = materialize(frequent.select("group", F.col("code").alias("item")))
-    pairs = (
-        pair_counts(coded, dictionary.count())
-        .filter(F.col("nb_groups") >= min_groups)
-        .select(F.array("low").alias("stem"), F.col("high").alias("item"), "nb_groups")
+    pairs = pair_counts(coded, dictionary.count(), min_groups).select(
+        F.array("low").alias("stem"), F.col("high").alias("item"), "nb_groups"
     )
     levels = [pairs] if max_size == 2 else _grow(coded, materialize(pairs), min_groups, max_size)
 

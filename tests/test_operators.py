@@ -11,6 +11,7 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
+from commerce_lake.identity.rules import similar_names
 from commerce_lake.operators import cooccurrence, edit_distance, keys, ordered
 from commerce_lake.operators.components import connected_components
 from commerce_lake.operators.id_sets import id_set, not_in_id_set
@@ -84,7 +85,8 @@ def test_an_id_set_holds_exactly_its_ids(spark, dice):
         assert_same_rows(absent, zip(set(ids) - set(members)))
 
 
-def test_scan_carries_every_measure_across_slices(spark, events):
+@pytest.mark.parametrize("in_time", [False, True])
+def test_scan_carries_every_measure_across_slices(spark, events, in_time):
     expected = []
     for group in by_key(events).values():
         for place, row in enumerate(group):
@@ -92,10 +94,10 @@ def test_scan_carries_every_measure_across_slices(spark, events):
             before = group[place - 1][1:] if place else None
             total, peak = (sum(seen), max(seen)) if seen else (None, None)
             expected.append((*row, place + 1, total, peak, before))
-    scanned = ordered.scan_in_order(
+    scanned = (ordered.scan_in_time if in_time else ordered.scan_in_order)(
         small_table(spark, events, EVENT),
         ["key"],
-        ["seq"],
+        *((F.col("seq"), []) if in_time else (["seq"],)),
         place=ordered.rank(),
         total=ordered.running_sum("value"),
         peak=ordered.running_max("value"),
@@ -149,9 +151,23 @@ def levenshtein(one, other):
     return row[-1]
 
 
-@pytest.mark.parametrize("max_distance", [1, 2])
-def test_near_pairs_miss_nothing_in_crowded_buckets(spark, dice, monkeypatch, max_distance):
-    monkeypatch.setattr(edit_distance, "CROWDED_ABOVE", 3)
+def test_names_one_edit_apart_are_summed_without_pairs(spark, dice):
+    names = ["".join(dice.choices("aé😀", k=dice.randint(1, 6))) for _ in range(200)]
+    clients = [(n, name, "North", None) for n, name in enumerate(names)]
+    clients += [(200, "x" * 20_000, "North", None), (201, "x" * 20_001, "North", None)]
+    expected = [(200, 1, 201, 1), (201, 1, 200, 1)]
+    for n, name in enumerate(names):
+        distances = ((levenshtein(name, other), m) for m, other in enumerate(names) if m != n)
+        if near := sorted(match for match in distances if match[0] <= 1):
+            expected.append((n, len(near), *near[0][::-1]))
+    table = small_table(spark, clients, "id_client bigint, nom string, pays string, email string")
+    assert_same_rows(similar_names(table).drop("same_email"), expected)
+
+
+@pytest.mark.parametrize(("max_distance", "splits"), [(1, 12), (2, 12), (2, 1)])
+def test_near_pairs_miss_nothing_in_crowded_buckets(spark, dice, monkeypatch, max_distance, splits):
+    for name, size in {"CROWDED_ABOVE": 3, "MAX_SPLITS": splits, "COMPARISONS_PER_TILE": 50}.items():
+        monkeypatch.setattr(edit_distance, name, size)
     endings = ("".join(dice.choices("aé😀", k=dice.randrange(6))) for _ in range(260))
     frames = ["{}", "Marie {}", "aaa{}aaaaaaa"]
     names = sorted({(dice.randrange(2), dice.choice(frames).format(end)) for end in endings})
@@ -194,6 +210,20 @@ def test_pair_counts_add_up_short_groups_and_blocks(spark, baskets):
     assert_same_rows(counted, [(*pair, count) for pair, count in expected.items()])
 
 
+def test_a_group_that_holds_everything_makes_no_pairs(spark, monkeypatch):
+    baskets, listed = [range(3_000), *[[1, 2, 3]] * 4, *[[3, 4]] * 3], []
+    plus_groups = cooccurrence._plus_groups
+
+    def counting(pairs, members):
+        listed.append(pairs.count())
+        return plus_groups(pairs, members)
+
+    monkeypatch.setattr(cooccurrence, "_plus_groups", counting)
+    counted = cooccurrence.pair_counts(members_of(spark, baskets), 3_000, min_groups=5)
+    assert_same_rows(counted, [(1, 2, 5), (1, 3, 5), (2, 3, 5)])
+    assert listed == [4]
+
+
 def test_frequent_sets(spark, baskets):
     counts = Counter(
         s for items in baskets for size in (2, 3, 4) for s in combinations(items, size)
