@@ -2,20 +2,21 @@
 
 A pair of accounts is summed up by how far each field agrees. How often strangers agree is measured
 on random pairs; how often one person's accounts agree is fitted by expectation maximisation. Spark
-compares the pairs and counts the patterns. There can be only 144, and the fit runs on their counts.
+compares the pairs and counts the patterns. There can be only 192, and the fit runs on their counts.
 """
 
 from collections import Counter
 from collections.abc import Iterable
 from math import log2
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from commerce_lake.identity.rules import links_to_first_holder
 from commerce_lake.operators.components import connected_components
-from commerce_lake.operators.edit_distance import near_pairs
-from commerce_lake.operators.keys import lookup, stack, with_key_in
+from commerce_lake.operators.edit_distance import one_edit_keys
+from commerce_lake.operators.keys import lookup, stack
+from commerce_lake.operators.skew import salted_lookup
 from commerce_lake.sources.literals import small_table
 from commerce_lake.sources.scratch import materialize
 
@@ -23,61 +24,94 @@ FIELDS = ("nom", "email", "pays", "date_inscription")
 AGREEMENTS = tuple(f"{field}_agreement" for field in FIELDS)
 EQUAL, CLOSE, DIFFERENT, MISSING = "equal", "close", "different", "missing"
 
-MAX_NAME_EDITS = 2
+MAX_NAME_EDITS, CLOSE_DAYS = 2, 7
 MERGE_FROM, REVIEW_FROM = 0.9, 0.2
 FITTING_STEPS = 50
 
-# Accounts are compared if they are equal in one of these sets of fields, or if they have close
-# names and are equal in one of the anchors.
-EQUAL_IN = (
-    ("nom",),
-    ("email",),
-    ("nom", "email"),
-    ("nom", "pays"),
-    ("nom", "date_inscription"),
-    ("email", "date_inscription"),
+# Accounts are compared if they are equal in one of these sets of fields, or if their names are one
+# edit apart and they are equal in one of the anchors. The larger sets split the crowded blocks of
+# the smaller ones. ``fortnight`` and ``later_fortnight`` overlap, so close days share one of them.
+_WHEN = (("fortnight",), ("later_fortnight",), ("date_inscription",))
+EQUAL_IN = tuple(
+    (*who, *where, *when)
+    for who in (("nom",), ("mailbox",), ("email",), ("nom", "mailbox"))
+    for where in ((), ("pays",))
+    for when in ((), *_WHEN)
 )
-ANCHORS = (("email",), ("date_inscription",))
+ANCHORS = (("pays",), ("mailbox",), ("date_inscription",), *(("pays", *when) for when in _WHEN))
+# What more accounts than this share says little about any two of them.
+CROWDED_ABOVE = 16
 
 Pattern = tuple[str, ...]
 
 
-def _fingerprint(fields: tuple[str, ...]) -> Column:
-    values = [F.col("account")[field] for field in fields]
-    is_complete = F.least(F.lit(True), *(value.isNotNull() for value in values))
-    return F.when(is_complete, F.xxhash64(F.lit(",".join(fields)), *values))
+def _mailbox(email: Column) -> Column:
+    return F.substring_index(email, "@", 1)
 
 
-def _in_blocks(accounts: DataFrame, field_sets: Iterable[tuple[str, ...]]) -> DataFrame:
-    """Each account once per set of fields that it has all of, with their hash as ``block``."""
-    blocks = F.array_compact(F.array(*map(_fingerprint, field_sets)))
-    return accounts.select("account.id_client", "account.nom", F.explode(blocks).alias("block"))
+def _in_blocks(profiles: DataFrame, field_sets: Iterable[tuple[str, ...]]) -> DataFrame:
+    """Each profile once per set of fields that it has all of, with their hash as ``block``."""
+    hashes = ", ".join(
+        f"if({' OR '.join(f'{field} IS NULL' for field in fields)}, NULL, "
+        f"xxhash64('{' '.join(fields)}', {', '.join(fields)}))"
+        for fields in field_sets
+    )
+    return profiles.selectExpr("id_client", f"explode(array({hashes})) AS block").dropna()
+
+
+def _profiles(accounts: DataFrame) -> DataFrame:
+    """The distinct values of all fields, each under its lowest id and with the fields to block on."""
+    week = F.floor(F.unix_date(F.col("date_inscription").cast("date")) / CLOSE_DAYS)
+    distinct = accounts.select("account.*").groupBy(*FIELDS)
+    return distinct.agg(F.min("id_client").alias("id_client")).withColumns(
+        {
+            "mailbox": _mailbox(F.col("email")),
+            "fortnight": F.shiftright(week, 1),
+            "later_fortnight": F.shiftright(week + 1, 1),
+        }
+    )
 
 
-def _links_by_close_names(accounts: DataFrame) -> DataFrame:
-    names = materialize(
-        _in_blocks(accounts, ANCHORS)
-        .dropna()
-        .groupBy("block", "nom")
-        .agg(F.min("id_client").alias("id_client"))
-    )
-    varied = names.groupBy("block").count().filter(F.col("count") > 1)
-    names = with_key_in(names, varied, ["block"])
-    close = near_pairs(names, names, "id_client", "nom", MAX_NAME_EDITS, equal_in=["block"])
-    return close.selectExpr("probe AS id_client", "target AS linked_id")
+def _with_shared_holes(profiles: DataFrame) -> DataFrame:
+    """The profiles, once for each ``hole`` by which their name is one edit from another name."""
+    named = profiles.dropna(subset="nom").withColumn("name_id", F.xxhash64("nom"))
+    holes = one_edit_keys(named.select("name_id", "nom").distinct(), "name_id", "nom")
+    counted = holes.withColumn("nb_names", F.count("*").over(Window.partitionBy("hole")))
+    shared = counted.filter("nb_names > 1").select("name_id", "hole")
+    return salted_lookup(named, shared, ["name_id"], "inner", spread_by="id_client")
 
 
 def _candidates(accounts: DataFrame) -> DataFrame:
     """Pairs of ``account`` and a ``partner`` with a lower id.
 
-    Accounts that are equal in a set of fields are each paired with the lowest id among them. Any
-    two are then joined through pairs that share those fields, without all pairs being made.
+    Equal accounts are paired with the lowest id among them, which stands for their profile. In a
+    block, a profile is paired with every other. A crowded block is split by further fields instead,
+    and besides, its profiles are paired with its lowest id.
     """
-    equal = links_to_first_holder(_in_blocks(accounts, EQUAL_IN), ["block"])
-    links = stack([equal, _links_by_close_names(accounts)])
-    pairs = links.filter(F.col("linked_id") < F.col("id_client")).distinct()
+    profiles = materialize(_profiles(accounts))
+    by_close_name = _in_blocks(_with_shared_holes(profiles), (("hole", *x) for x in ANCHORS))
+    members = materialize(stack([_in_blocks(profiles, EQUAL_IN), by_close_name]))
+    blocks = members.groupBy("block").agg(
+        F.min("id_client").alias("linked_id"), F.count("*").alias("size")
+    )
+    placed = materialize(
+        salted_lookup(members, blocks.filter("size > 1"), ["block"], "inner", "id_client")
+    )
+    in_small_blocks = (
+        placed.filter(F.col("size").between(3, CROWDED_ABOVE))
+        .groupBy("block")
+        .agg(F.sort_array(F.collect_list("id_client")).alias("ids"))
+        .select("ids")
+        .distinct()
+        .withColumn("id_client", F.explode("ids"))
+        .withColumn("linked_id", F.explode("ids"))
+    )
+    twins = links_to_first_holder(accounts.select("account.*"), list(FIELDS))
+    links = stack(x.select("id_client", "linked_id") for x in (placed, in_small_blocks, twins))
+    pairs = materialize(links.filter(F.col("linked_id") < F.col("id_client")).distinct())
     by_id = accounts.select("account.id_client", "account")
-    with_partner = lookup(pairs, by_id.toDF("linked_id", "partner"), ["linked_id"])
+    partners = by_id.toDF("linked_id", "partner")
+    with_partner = salted_lookup(pairs, partners, ["linked_id"], "inner", spread_by="id_client")
     return with_partner.join(by_id, "id_client").select("account", "partner")
 
 
@@ -94,10 +128,11 @@ def _strangers(accounts: DataFrame, nb_accounts: int) -> DataFrame:
 
 def _compare(pairs: DataFrame) -> DataFrame:
     one, other = F.col("account"), F.col("partner")
-    mailbox, other_mailbox = (F.substring_index(side["email"], "@", 1) for side in (one, other))
+    days_apart = F.abs(F.datediff(one["date_inscription"], other["date_inscription"]))
     is_close = {
         "nom": F.levenshtein(one["nom"], other["nom"], MAX_NAME_EDITS) >= 0,
-        "email": mailbox == other_mailbox,
+        "email": _mailbox(one["email"]) == _mailbox(other["email"]),
+        "date_inscription": days_apart <= CLOSE_DAYS,
     }
     levels = [
         F.when(one[field].isNull() | other[field].isNull(), MISSING)
@@ -129,7 +164,9 @@ def fit(
     """Each candidate pattern's weight of evidence in bits, and its probability of being a match."""
     by_chance = _level_shares(strangers)
     nb_pairs = nb_accounts * (nb_accounts - 1) / 2
-    bits, probability = {}, dict.fromkeys(candidates, 0.5)
+    # Most candidates are mere namesakes, so the fit starts from the pairs that hardly differ.
+    probability = {x: 0.9 if x.count(DIFFERENT) <= 1 else 0.001 for x in candidates}
+    bits = {}
     for _ in range(FITTING_STEPS):
         matches = {pattern: count * probability[pattern] for pattern, count in candidates.items()}
         if_same, nb_matches = _level_shares(matches), sum(matches.values())

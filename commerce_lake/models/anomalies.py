@@ -2,12 +2,17 @@
 
 The shop's normal day is its weekday's weight times the median level of the weeks around it. A
 country or product is expected to take its usual share of whatever the shop really sold, so an event
-that hits the whole shop is reported once, not again for each of its parts. Purchases come in
-visits and so vary more than independent counts would; each series learns by how much.
+that hits the whole shop is reported once, not again for each of its parts. Where the weeks around a
+day are themselves far too quiet, or too thin to have a median, the series' long run stands in for
+them, so an outage of any length shows. Every day of every series is scored; little evidence gives a
+low score. Purchases come in visits and so vary more than independent counts would; each series
+learns by how much.
 
 All windows run over the days of one series, so the calendar bounds their size.
 """
 
+from datetime import date
+
 from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
@@ -18,32 +23,36 @@ from commerce_lake.sources.scratch import materialize
 
 SHOP, COUNTRY, PRODUCT = "shop", "country", "product"
 LEVEL_RADIUS_DAYS = 10
-SHARE_RADIUS_DAYS = 28
-# A series needs this many purchases around a day for its rhythm there to be known.
-MIN_NEARBY_PURCHASES = 28
-# Amounts are suspect if enough of them are, on average, this many times too high or too low.
-PRICE_FACTOR, MIN_PRICED_PURCHASES = 3.0, 10
+# The nearby median is believed from this many purchases a day, and from this part of the long run.
+DENSE_PURCHASES, QUIET_SHARE = 5, 0.25
+# Days with less than this part of the shop's usual sales, such as wrong clocks give, count for less.
+STRAY_SHARE = 0.02
+# Amounts are suspect if they are, on average, this many times too high or too low.
+PRICE_FACTOR = 3.0
+# The least spread of the logarithm of an amount: one amount ten times too high is no broken load.
+MIN_PRICE_SPREAD = 0.6
+# Half of all normal values lie within this many deviations. A series starts with a few such days.
+MEDIAN_DEVIATION, PRIOR_DAYS = 0.6745, 8
 
 _SERIES = ["scope", "name"]
+_SUMS = ("nb_purchases", "revenue", "log_amounts")
 
 
-def _around(radius: int) -> WindowSpec:
-    in_time = Window.partitionBy(*_SERIES).orderBy(F.unix_date("sale_day"))
-    return in_time.rangeBetween(-radius, radius)
+def _in_time() -> WindowSpec:
+    return Window.partitionBy(*_SERIES).orderBy("sale_day")
 
 
-def _median_around(value: Column) -> Column:
-    nearby = F.sort_array(F.collect_list(value).over(_around(LEVEL_RADIUS_DAYS)))
-    return F.get(nearby, (F.size(nearby) / 2).cast("int"))
+def _median_of(values: Column) -> Column:
+    return F.get(F.sort_array(values), (F.size(values) / 2).cast("int"))
 
 
-def _on_other_days(column: str) -> Column:
-    return F.sum(column).over(_around(SHARE_RADIUS_DAYS)) - F.col(column)
+def _median_around(value: Column) -> Column:
+    nearby = _in_time().rowsBetween(-LEVEL_RADIUS_DAYS, LEVEL_RADIUS_DAYS)
+    return _median_of(F.collect_list(value).over(nearby))
 
 
 def _daily_series(sales: DataFrame) -> DataFrame:
     """Purchases, revenue and summed logarithms of amounts, per series and day with a sale."""
-    sums = [F.sum(name).alias(name) for name in ("nb_purchases", "revenue", "log_amounts")]
     return (
         sales.dropna(subset="date_achat")
         .select(
@@ -59,88 +68,127 @@ def _daily_series(sales: DataFrame) -> DataFrame:
         )
         .dropna(subset="name")
         .groupBy(*_SERIES, "sale_day")
-        .agg(*sums)
+        .agg(*(F.sum(name).alias(name) for name in _SUMS))
     )
 
 
-def _with_silent_days(sold: DataFrame) -> DataFrame:
-    """Add a row of zeros for the days after each sale, for as long as a rhythm could be missed."""
-    day = F.col("sale_day")
-    next_sale = F.lead(day).over(Window.partitionBy(*_SERIES).orderBy(day))
-    last_silent = F.least(F.date_sub(next_sale, 1), F.date_add(day, SHARE_RADIUS_DAYS))
-    # If the whole shop never sells again, the data has ended; that is no outage.
-    resumes = (F.col("scope") != SHOP) | (F.datediff(next_sale, day) <= 3 * SHARE_RADIUS_DAYS)
-    spread = sold.withColumn("through", F.when(resumes, last_silent).otherwise(day)).withColumn(
-        "day", F.explode(F.sequence(day, "through"))
+def _without_gaps(sold: DataFrame, step: str, last: Column) -> DataFrame:
+    """Each series with a row of zeros for every ``step`` that it lacks, from its first to ``last``."""
+    own = F.col(step)
+    following = F.lead(own).over(Window.partitionBy(*_SERIES).orderBy(own))
+    spread = sold.withColumn("through", F.coalesce(following - 1, F.greatest(last, own))).withColumn(
+        "each", F.explode(F.sequence(own, "through"))
     )
-    figures = (
-        or_zero(F.when(F.col("day") == day, F.col(name))).alias(name)
-        for name in ("nb_purchases", "revenue", "log_amounts")
-    )
-    return spread.select(*_SERIES, *figures, F.col("day").alias("sale_day"))
+    figures = (or_zero(F.when(F.col("each") == own, F.col(name))).alias(name) for name in _SUMS)
+    return spread.select(*_SERIES, *figures, F.col("each").alias(step))
 
 
-def _expect_of_shop(days: DataFrame) -> DataFrame:
-    count = F.col("nb_purchases")
+def _expect_of_shop(sold: DataFrame, through: date | None) -> DataFrame:
+    """Every calendar day. The long run is the lower of the usual levels before and after it."""
+    count, level = F.col("nb_purchases"), F.col("level")
+    this_week = _in_time().rowsBetween(-3, 3)
     same_weekday = Window.partitionBy(*_SERIES, F.weekday("sale_day"))
+    whole = Window.partitionBy(*_SERIES)
+    before, after, overall = (
+        ratio(F.sum(level * count).over(days), F.sum(count).over(days))
+        for days in (_in_time(), whole.orderBy(F.desc("sale_day")), whole)
+    )
+    long_run = F.least(before, after)
+    normal = F.when(level >= QUIET_SHARE * long_run, level).otherwise(long_run)
     return (
-        days.withColumn("relative", ratio(count, F.avg(count).over(_around(LEVEL_RADIUS_DAYS))))
-        .withColumn("weight", F.median("relative").over(same_weekday))
-        .withColumn("expected", F.col("weight") * _median_around(ratio(count, "weight")))
+        _without_gaps(sold, "sale_day", F.lit(through).cast("date"))
+        .withColumn("relative", ratio(count, F.avg(count).over(this_week)))
+        .withColumn("heft", F.sum(count).over(this_week))
+        .withColumn("weight", F.percentile("relative", 0.5, F.col("heft")).over(same_weekday))
+        .withColumn("level", or_zero(_median_around(ratio(count, "weight"))))
+        .withColumns({"expected": F.col("weight") * normal, "stray": STRAY_SHARE * overall})
     )
 
 
-def _expect_of_parts(days: DataFrame, shop_days: DataFrame) -> DataFrame:
-    totals = shop_days.selectExpr("sale_day", "nb_purchases AS shop_purchases")
-    share = ratio(_on_other_days("nb_purchases"), _on_other_days("shop_purchases"))
-    return lookup(days, totals, ["sale_day"], "inner").withColumn(
-        "expected", share * F.col("shop_purchases")
-    )
+def _expect_of_parts(sold: DataFrame, shop_sold: DataFrame) -> DataFrame:
+    """Every day on which the shop sold, from a part's first sale on.
 
-
-def detect(sales: DataFrame, threshold: float = 4.5) -> DataFrame:
-    """The days at least ``threshold`` standard deviations from normal, with the likely cause."""
-    count, expected = F.col("nb_purchases"), F.col("expected")
-    usual_log = ratio(_on_other_days("log_amounts"), _on_other_days("nb_purchases"))
-    days = materialize(
-        _with_silent_days(_daily_series(sales))
-        .withColumns(
-            {
-                "nearby": _on_other_days("nb_purchases"),
-                "price_factor": F.exp(ratio("log_amounts", count) - usual_log),
-            }
-        )
-        .filter(F.col("nearby") >= MIN_NEARBY_PURCHASES)
+    The long run is the part's share so far or over all its days, whichever is nearer to the day's.
+    Both leave out the busiest day, so that one burst does not make all others look quiet.
+    """
+    count, total = F.col("nb_purchases"), F.col("shop_purchases")
+    trading_days = shop_sold.select(
+        "sale_day", count.alias("shop_purchases"), F.row_number().over(_in_time()).alias("day_no")
     )
-    shop_days, part_days = days.filter(F.col("scope") == SHOP), days.filter(F.col("scope") != SHOP)
+    numbered = lookup(sold, trading_days, ["sale_day"])
+    days = _without_gaps(numbered, "day_no", F.lit(trading_days.count()))
+    so_far, overall = (
+        total * (F.sum(count).over(span) - F.max(count).over(span) + 1) / F.sum(total).over(span)
+        for span in (_in_time(), Window.partitionBy(*_SERIES))
+    )
+    lower, upper = F.least(so_far, overall), F.greatest(so_far, overall)
+    nearby = total * _median_around(count / total)
+    is_believed = nearby >= F.greatest(F.lit(DENSE_PURCHASES), QUIET_SHARE * lower)
+    expected = F.when(is_believed, nearby).otherwise(F.least(F.greatest(count, lower), upper))
+    return lookup(days, trading_days, ["day_no"]).withColumn("expected", expected)
+
 
+def _scored(days: DataFrame) -> DataFrame:
+    """Add how many of its own deviations each series is off, in number and in price."""
+    count, expected = F.col("nb_purchases"), F.greatest(F.col("expected"), F.lit(0.1))
     # The signed root of the Poisson deviance is close to normal even for small counts.
     deviance = 2 * (or_zero(count * F.log(count / expected)) - count + expected)
-    residual = F.signum(count - expected) * F.sqrt(F.greatest(deviance, F.lit(0.0)))
-    # 95% of normal values lie within 1.96 deviations, and a few odd days do not move that mark.
-    spread = F.percentile(F.abs("residual"), 0.95).over(Window.partitionBy(*_SERIES)) / 1.96
-    scored = (
-        stack([_expect_of_shop(shop_days), _expect_of_parts(part_days, shop_days)])
-        .filter(expected > 0)
-        .withColumn("residual", residual)
-        .withColumn("score", F.col("residual") / F.greatest(spread, F.lit(1.0)))
+    size = F.greatest(count, expected)
+    trust = size / (size + or_zero("stray"))
+    mean_log = ratio("log_amounts", count)
+    log_factor = mean_log - F.median(mean_log).over(Window.partitionBy(*_SERIES))
+    residuals = materialize(
+        days.select(
+            *_SERIES,
+            "sale_day",
+            *_SUMS,
+            "expected",
+            (trust * F.signum(count - expected) * F.sqrt(F.abs(deviance))).alias("score"),
+            (log_factor * F.sqrt(count)).alias("price_score"),
+            F.exp(log_factor).alias("price_factor"),
+        )
     )
-    is_mispriced = (count >= MIN_PRICED_PURCHASES) & ~F.col("price_factor").between(
-        1 / PRICE_FACTOR, PRICE_FACTOR
+
+    def spread(name: str, least: float) -> Column:
+        prior = F.lit([least * MEDIAN_DEVIATION] * PRIOR_DAYS)
+        typical = _median_of(F.concat(F.collect_list(F.abs(name)), prior))
+        return F.greatest(typical / MEDIAN_DEVIATION, F.lit(least)).alias(f"{name}_spread")
+
+    floors = {"score": 1.0, "price_score": MIN_PRICE_SPREAD}
+    spreads = residuals.filter(count > 0).groupBy(*_SERIES).agg(*map(spread, floors, floors.values()))
+    return lookup(residuals, spreads, _SERIES).withColumns(
+        {name: F.col(name) / F.col(f"{name}_spread") for name in floors}
     )
+
+
+def score_days(sales: DataFrame, through: date | None = None) -> DataFrame:
+    """Every day of every series with its ``expected`` purchases, ``score`` and ``price_score``.
+
+    ``through`` is the last day that the sales should cover, by default that of the last one. Give it
+    to see an outage of the whole shop that is still going on.
+    """
+    sold = materialize(_daily_series(sales))
+    shop, parts = sold.filter(F.col("scope") == SHOP), sold.filter(F.col("scope") != SHOP)
+    return _scored(stack([_expect_of_shop(shop, through), _expect_of_parts(parts, shop)]))
+
+
+def detect(sales: DataFrame, threshold: float = 4.5, through: date | None = None) -> DataFrame:
+    """The days at least ``threshold`` standard deviations from normal, with the likely cause."""
+    is_far_off = ~F.col("price_factor").between(1 / PRICE_FACTOR, PRICE_FACTOR)
     cause = (
-        F.when(is_mispriced, "broken_load")
+        F.when(is_far_off & (F.abs("price_score") >= threshold), "broken_load")
         .when(F.col("score") <= -threshold, "outage")
         .when(F.col("score") >= threshold, "promotion")
     )
-    return scored.select(
+    flagged = score_days(sales, through).select(
         "scope",
         F.when(F.col("scope") != SHOP, F.col("name")).alias("name"),
         "sale_day",
         cause.alias("likely_cause"),
-        count,
-        expected.alias("expected_purchases"),
+        "nb_purchases",
+        F.col("expected").alias("expected_purchases"),
         as_double("revenue"),
         "price_factor",
         "score",
-    ).dropna(subset="likely_cause")
+    )
+    return flagged.dropna(subset="likely_cause")

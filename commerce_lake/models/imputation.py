@@ -41,21 +41,21 @@ def _best_sellers(prices: DataFrame, *keys: str) -> DataFrame:
 
 
 def _best_by_taste(labelled: DataFrame, unlabelled: DataFrame, prices: DataFrame) -> DataFrame:
-    """Per client and bin asked about: the best of the products it buys at about that price."""
-    usual_band = _band(F.col("usual_bin"))
-    tastes = (
-        labelled.dropna(subset="id_client")
-        .groupBy("id_client", "produit")
-        .agg(F.count("*").alias("times"), F.avg("bin").alias("usual_bin"))
-        .withColumn("band", F.explode(F.sequence(usual_band - 1, usual_band + 1)))
+    """Per client and bin asked about: the best of its products that anyone has bought in that bin."""
+    counts = labelled.dropna(subset="id_client").groupBy("id_client", "produit")
+    bands = prices.select("produit", "band").distinct()
+    tastes = salted_lookup(
+        counts.agg(F.count("*").alias("times")), bands, ["produit"], "inner", "id_client", labelled
     )
     products = prices.groupBy("produit").agg(F.sum("sold").alias("product_sold"))
     asked = unlabelled.select("id_client", "band", "bin").distinct()
-    options = lookup(
-        lookup(asked, tastes, ["id_client", "band"], "inner"),
+    options = salted_lookup(
+        salted_lookup(tastes, asked, ["id_client", "band"], "inner", "produit", labelled),
         lookup(prices, products, ["produit"]),
         ["band", "bin", "produit"],
         "inner",
+        spread_by="id_client",
+        drawn_from=labelled,
     )
     expected_times = PRIOR_PURCHASES * F.col("product_sold") / prices.agg(F.sum("sold")).scalar()
     scored = options.withColumn("score", F.col("sold") * (1 + F.col("times") / expected_times))

@@ -1,7 +1,8 @@
 """Whether each buyer will buy in the coming quarter, and for how much.
 
-The models are trained by stepping back in time: buyers are described as they looked one and two
-quarters before the cutoff, and labelled with what they did in the quarter that followed.
+The models are trained by stepping back in time: buyers are described as they looked at each earlier
+quarter of the history, and labelled with what they did next. A history too short for that is cut in
+the middle, and how the outcome grows with the days that follow is learned along with the rest.
 """
 
 from datetime import date
@@ -12,28 +13,45 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from commerce_lake.functions.money import as_double, exact_sum, or_zero
+from commerce_lake.sources.literals import small_table
 from commerce_lake.sources.scratch import materialize
 
 QUARTER_DAYS = 92
-TRAINING_QUARTERS = 2
-# With fewer examples of an outcome than this, a constant predicts better than a fit.
-MIN_EXAMPLES = 20
+# The history is as long as it takes to hold this share of the buying days; the rest are wrong clocks.
+HISTORY_SHARE = 0.99
+# The weight of the imagined examples that draw each coefficient to zero. With few or one-sided real
+# examples they keep the fit finite, and with many they play no part.
+PRIOR_WEIGHT = 0.5
+
+
+def _training_views(history_days: int) -> list[tuple[int, int]]:
+    """How many days back each training cutoff lies, and how many days after it are looked at."""
+    if history_days >= 2 * QUARTER_DAYS:
+        last = history_days - QUARTER_DAYS
+        return [(back, QUARTER_DAYS) for back in range(QUARTER_DAYS, last + 1, QUARTER_DAYS)]
+    back = max(history_days // 2, 1)
+    return [(back, horizon) for horizon in {back, (back + 1) // 2}]
 
 
 def _snapshots(purchases: DataFrame, cutoff: date) -> DataFrame:
-    """Each buyer's past and following quarter, at the cutoff and ``quarters_back`` from it."""
-    days = (
+    """Each buyer's past and the ``horizon`` after it, at the cutoff and ``days_back`` from it."""
+    days = materialize(
         purchases.withColumn("days_before", F.datediff(F.lit(cutoff), "date_achat"))
         .filter(F.col("id_client").isNotNull() & (F.col("days_before") > -QUARTER_DAYS))
         .groupBy("id_client", "days_before")
         .agg(F.count("*").alias("nb_rows"), exact_sum("montant").alias("amount"))
-        .withColumn("quarters_back", F.explode(F.lit(list(range(TRAINING_QUARTERS + 1)))))
     )
-    offset = F.col("days_before") - F.col("quarters_back") * QUARTER_DAYS
+    (span,) = days.filter("days_before > 0").agg(F.percentile("days_before", HISTORY_SHARE)).first()
+    views = [
+        F.struct(F.lit(back).alias("days_back"), F.lit(horizon).alias("horizon"))
+        for back, horizon in [(0, QUARTER_DAYS), *_training_views(round(span or 0))]
+    ]
+    offset = F.col("days_before") - F.col("days_back")
     is_past, age = offset > 0, F.when(offset > 0, offset)
     return materialize(
-        days.filter(offset > -QUARTER_DAYS)
-        .groupBy("id_client", "quarters_back")
+        days.select("*", F.inline(F.array(*views)))
+        .filter(offset > -F.col("horizon"))
+        .groupBy("id_client", "days_back", "horizon")
         .agg(
             F.min(age).alias("silence"),
             F.max(age).alias("tenure"),
@@ -53,6 +71,7 @@ def _features() -> list[Column]:
     nb_days, silence, tenure = F.col("nb_days"), F.col("silence"), F.col("tenure")
     # The visits that the buyer's own pace would have brought since the last one: many means gone.
     missed_visits = silence * nb_days / (tenure - silence + 60)
+    horizon = F.log(F.col("horizon") / QUARTER_DAYS)
     sizes = [
         silence,
         tenure,
@@ -63,40 +82,42 @@ def _features() -> list[Column]:
         F.col("spend_before") / nb_days,
         F.col("nb_before") / nb_days,
     ]
-    return [*map(F.log1p, sizes), F.least(missed_visits, F.lit(10.0))]
+    return [*map(F.log1p, sizes), F.least(missed_visits, F.lit(10.0)), horizon]
 
 
-def _fit(examples: DataFrame, label: Column, family: str) -> Column:
-    """The linear predictor of a ridge model, as an expression that runs in generated code."""
+def _fit(examples: DataFrame, label: Column, family: str, neutral: float) -> Column:
+    """The linear predictor of a model that is drawn towards the ``neutral`` label."""
     features = _features()
-    rows = examples.select(array_to_vector(F.array(*features)), label).toDF("features", "label")
-    learner = GeneralizedLinearRegression(family=family, regParam=1e-4, tol=1e-4)
-    model = learner.fit(materialize(rows))
+    imagined = [
+        ([sign * float(place == other) for other in range(len(features))], neutral + off, PRIOR_WEIGHT)
+        for place in range(len(features))
+        for sign in (-1, 1)
+        for off in (-0.5, 0.5)
+    ]
+    rows = small_table(examples.sparkSession, imagined, "x array<double>, label double, w double")
+    rows = rows.union(examples.select(F.array(*features), label, F.lit(1.0)))
+    learner = GeneralizedLinearRegression(family=family, weightCol="w", regParam=1e-4, tol=1e-4)
+    model = learner.fit(materialize(rows.select(array_to_vector("x").alias("features"), "label", "w")))
     weights = model.coefficients.toArray().tolist()
     return sum((w * feature for w, feature in zip(weights, features)), F.lit(model.intercept))
 
 
 def _learn_chance(examples: DataFrame) -> Column:
-    nb_examples, nb_buyers = examples.agg(F.count("*"), F.count_if("bought_again")).first()
-    if min(nb_buyers, nb_examples - nb_buyers) < MIN_EXAMPLES:
-        return F.lit((nb_buyers + 1) / (nb_examples + 2))
-    return 1 / (1 + F.exp(-_fit(examples, F.col("bought_again").cast("double"), "binomial")))
+    log_odds = _fit(examples, F.col("bought_again").cast("double"), "binomial", neutral=0.5)
+    return 1 / (1 + F.exp(-log_odds))
 
 
 def _learn_log_spend(examples: DataFrame) -> Column:
     """The logarithm of the spend of those who do buy, kept near the range that was seen."""
     buyers, label = examples.filter("bought_again"), F.log1p("actual_spend")
-    count, mean, lowest, highest = buyers.agg(
-        F.count("*"), F.avg(label), F.min(label), F.max(label)
-    ).first()
-    if count < MIN_EXAMPLES or lowest == highest:
-        return F.lit(mean or 0.0)
-    return F.least(F.greatest(_fit(buyers, label, "gaussian"), F.lit(lowest)), F.lit(highest + 1))
+    mean, lowest, highest = buyers.agg(*(or_zero(f(label)) for f in (F.avg, F.min, F.max))).first()
+    fitted = _fit(buyers, label, "gaussian", neutral=mean)
+    return F.least(F.greatest(fitted, F.lit(lowest)), F.lit(highest + 1))
 
 
 def repeat_chances(purchases: DataFrame, cutoff: date) -> DataFrame:
     """Each buyer's ``probability`` of buying in the quarter from the cutoff, beside the outcome."""
-    snapshots, is_example = _snapshots(purchases, cutoff), F.col("quarters_back") > 0
+    snapshots, is_example = _snapshots(purchases, cutoff), F.col("days_back") > 0
     chance = _learn_chance(snapshots.filter(is_example))
     return snapshots.filter(~is_example).select(
         "id_client", "nb_before", "bought_again", chance.alias("probability")
@@ -109,7 +130,7 @@ def spend_forecasts(purchases: DataFrame, cutoff: date) -> DataFrame:
     Typical means expected on a logarithmic scale: the chance of buying times the logarithm of the
     spend if so. It ranks clients well, but its sum is lower than the revenue to expect.
     """
-    snapshots, is_example = _snapshots(purchases, cutoff), F.col("quarters_back") > 0
+    snapshots, is_example = _snapshots(purchases, cutoff), F.col("days_back") > 0
     examples = snapshots.filter(is_example)
     predicted = F.expm1(_learn_chance(examples) * _learn_log_spend(examples))
     return snapshots.filter(~is_example).select(

@@ -48,14 +48,25 @@ def no_pause_between_retries(monkeypatch):
     monkeypatch.setattr(retries, "FIRST_PAUSE_SECONDS", 0)
 
 
+def data_folder(name: str) -> str:
+    if "TEST_DATA_DIR" not in os.environ:
+        pytest.fail(f"set TEST_DATA_DIR to the folder that holds {name}", pytrace=False)
+    return str(Path(os.environ["TEST_DATA_DIR"], name))
+
+
 @pytest.fixture(scope="session")
 def small_shop() -> str:
-    return str(Path(os.environ["TEST_DATA_DIR"], "sf0.001"))
+    return data_folder("sf0.001")
 
 
 @pytest.fixture(scope="session")
 def medium_shop() -> str:
-    return str(Path(os.environ["TEST_DATA_DIR"], "sf0.01"))
+    return data_folder("sf0.01")
+
+
+@pytest.fixture(scope="session")
+def large_shop() -> str:
+    return data_folder("sf0.1")
 
 
 @pytest.fixture(scope="session")

@@ -97,6 +97,17 @@ def test_spend_is_predicted(sales, medium_shop):
     assert_same_predictions(spend, blind, "id_client", "predicted_spend")
 
 
+def test_one_quarter_of_history_still_gives_fitted_models(sales):
+    recent = sales.filter(F.col("date_achat") >= timestamp_literal(datetime(2024, 7, 1)))
+    buyers = frame(next_quarter.repeat_chances(recent, HOLDOUT_START))
+    came_back, left = (buyers.probability[buyers.bought_again == b] for b in (True, False))
+    assert (came_back.to_numpy()[:, None] > left.to_numpy()).mean() > 0.62
+    assert buyers.probability.mean() == pytest.approx(buyers.bought_again.mean(), abs=0.08)
+    spend = next_quarter.spend_forecasts(recent, HOLDOUT_START)
+    predicted, actual = np.log1p(rows_of(spend, "predicted_spend", "actual_spend")).T
+    assert np.sqrt(((predicted - actual) ** 2).mean()) < actual.std()
+
+
 def products_by_client(purchases):
     owned = defaultdict(set)
     for id_client, produit in rows_of(purchases.select("id_client", "produit").dropna()):
@@ -140,6 +151,12 @@ def test_the_forecast_beats_a_flat_line(sales):
     assert_same_predictions(predicted, blind, "pays", "sale_day", "forecast")
 
 
+def test_the_forecast_gains_a_tenth_on_a_long_history(spark, large_shop):
+    days = frame(queries.forecast_country_revenue(spark, large_shop))
+    errors = days[["forecast", "baseline"]].sub(days.actual_revenue, axis=0).abs().sum()
+    assert errors.forecast <= 0.9 * errors.baseline
+
+
 def test_products_are_recognised_by_price_and_client(sales):
     imputed = materialize(imputation.impute(sales, HOLDOUT_START))
     guesses = frame(imputed)
@@ -154,6 +171,39 @@ def test_products_are_recognised_by_price_and_client(sales):
     assert_same_rows(blind.drop("produit"), imputed.drop("produit"))
 
 
+def test_a_clients_product_wins_at_any_price_it_sells_for(spark):
+    day, schema = datetime(2024, 9, 1), "id_client bigint, date_achat timestamp_ntz, montant double"
+    bought = [(1, day, 10.0, "Tea")] * 60 + [(2, day, 90.0, "Tea")] * 4 + [(3, day, 90.0, "Pot")] * 5
+    labelled = small_table(spark, bought, f"{schema}, produit string")
+    asked = small_table(spark, [(1, day, 90.0, 1), (4, day, 90.0, 2)], f"{schema}, id_achat bigint")
+    guesses = imputation.predict_products(labelled, asked, HOLDOUT_START)
+    assert_same_rows(guesses.select("id_client", "predicted_produit"), [(1, "Tea"), (4, "Pot")])
+
+
+def test_long_outages_and_thin_series_are_flagged_but_stray_dates_are_not(spark):
+    first_day = datetime(2023, 1, 1)
+    shop_down, north_down = {*range(50, 150), *range(380, 400)}, set(range(220, 300))
+    rows = [(datetime(year, 1, day), "North", "Tea", 10.0) for year in (1970, 2031) for day in (1, 9)]
+    for number in set(range(400)) - shop_down:
+        day = first_day + timedelta(number)
+        countries = ["South", "East"] + ["North"] * (number not in north_down)
+        rows += [(day, pays, produit, 10.0) for pays in countries for produit in ("Tea", "Cup")] * 30
+        rows += [(day, None, "Rare", 10.0)] * (40 if number == 330 else number % 30 == 0)
+        rows += [(day, None, "Jam", 1_000.0 if number == 20 else 10.0)] * 2
+    table = small_table(
+        spark, rows, "date_achat timestamp_ntz, pays string, produit string, montant double"
+    )
+    so_far = table.filter(F.year("date_achat") < 2031)
+    for sales, through in ((table, None), (so_far, (first_day + timedelta(399)).date())):
+        found = rows_of(anomalies.detect(sales, through=through), "sale_day", "name", "likely_cause")
+        assert {((day - first_day.date()).days, name, cause) for day, name, cause in found} == {
+            *((number, None, "outage") for number in shop_down if through or number < 380),
+            *((number, "North", "outage") for number in north_down),
+            (330, "Rare", "promotion"),
+            (20, "Jam", "broken_load"),
+        }
+
+
 def test_planted_anomalies_are_found_and_nothing_else(spark):
     dice, first_day = np.random.default_rng(5), datetime(2024, 1, 1)
     rows = []
@@ -200,9 +250,21 @@ def test_planted_second_accounts_are_merged_and_colleagues_are_not(spark):
     again += [
         (n + 5_000, nom, f"{word()}@y.example", *rest) for n, nom, _, *rest in private[60:120]
     ]
+    namesakes = [
+        (n - 5_000, nom, f"{word()}@z.example", dice.choice("ABCDEF"), day() + timedelta(1_000))
+        for n, nom, *_ in private[100:400]
+    ]
+    again += [
+        (n + 5_000, nom, email.replace("@x", "@y"), pays, day())
+        for n, nom, email, pays, _ in private[120:150]
+    ]
+    again += [
+        (n + 5_000, nom[1:], email.replace("@x", "@y"), pays, signed_up + timedelta(1))
+        for n, nom, email, pays, signed_up in private[150:180]
+    ]
     clients = small_table(
         spark,
-        people + again,
+        people + again + namesakes,
         "id_client bigint, nom string, email string, pays string, date_inscription timestamp_ntz",
     )
     proposed = linkage.propose_merges(clients.withColumn("is_email_valid", F.lit(True)))
