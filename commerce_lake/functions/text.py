@@ -68,11 +68,9 @@ def title_case(text: Column) -> Column:
 
 def clean_label(text: Column) -> Column:
     """A person's, country's or product's name: stripped and title-cased, null if missing."""
-    return (
-        F.when(is_missing(text), None)
-        .when(text.rlike(_ALREADY_CLEAN), text)
-        .otherwise(title_case(strip(text)))
-    )
+    cleaned = F.when(text.rlike(_ALREADY_CLEAN), text).otherwise(title_case(strip(text)))
+    # Declaring the costly branch never null lets Catalyst answer a null test without running it.
+    return F.when(is_missing(text), None).otherwise(F.coalesce(cleaned, F.lit("")))
 
 
 def clean_email(text: Column) -> Column:

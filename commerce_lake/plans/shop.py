@@ -4,6 +4,7 @@ from dataclasses import dataclass
 from datetime import datetime
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from commerce_lake.concurrency import run_together
 from commerce_lake.plans import gold, silver
@@ -45,6 +46,12 @@ class Shop:
     def client_summary(self) -> DataFrame:
         return gold.client_summary(self.clients(), self.purchases(), self.run_time)
 
+    def client_summary_of(self, pays: str) -> DataFrame:
+        """One country's part of the client mart; other purchases are dropped before they are summed."""
+        residents = materialize_as_table(self.clients().filter(F.col("pays") == pays))
+        purchases = silver.clean_purchases(self.raw_purchases(), residents, self.run_time)
+        return gold.client_summary(residents, purchases, self.run_time)
+
     def product_analytics(self) -> DataFrame:
         return gold.product_analytics(self.purchases(), self.run_time)
 

@@ -12,7 +12,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from commerce_lake.functions.dates import timestamp_literal, weekday_name
-from commerce_lake.functions.parsing import computed_once, parse_amount, parse_day, parse_timestamp
+from commerce_lake.functions.parsing import parse_amount, parse_day, parse_timestamp
 from commerce_lake.functions.text import clean_email, clean_label, is_valid_email
 from commerce_lake.operators.keys import keep_first
 from commerce_lake.operators.skew import salted_lookup
@@ -33,7 +33,7 @@ def _cleaned_values(context: SparkContext) -> dict[str, Column]:
         "montant": parse_amount,
         "produit": clean_label,
     }
-    return {column: computed_once(rule(F.col(column))) for column, rule in rules.items()}
+    return {column: rule(F.col(column)) for column, rule in rules.items()}
 
 
 def _with_cleaned(rows: DataFrame, fields: dict[str, str], run_time: datetime) -> DataFrame:
@@ -73,7 +73,11 @@ def normalize_purchases(rows: DataFrame, run_time: datetime) -> DataFrame:
 
 def priced_purchases(rows: DataFrame, run_time: datetime) -> DataFrame:
     """The raw purchase rows that have a usable amount, normalised."""
-    return normalize_purchases(rows, run_time).filter(F.col("montant").isNotNull())
+    priced = rows.filter(_cleaned_values(rows.sparkSession.sparkContext)["montant"].isNotNull())
+    # The filter has checked the pattern, so a cast is all that is left to do.
+    amounts = priced.withColumn("_amount", F.col("montant").try_cast("double"))
+    normalized = normalize_purchases(amounts, run_time)
+    return normalized.withColumn("montant", F.col("_amount")).drop("_amount")
 
 
 def join_clients(

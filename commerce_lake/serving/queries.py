@@ -15,7 +15,9 @@ def list_clients(
     page_size: int = listings.DEFAULT_PAGE_SIZE,
 ) -> DataFrame:
     """One page of a country's clients, highest spend first, and how many there are in all."""
-    return listings.client_page(Shop(spark, data_dir).client_summary(), page, page_size, pays)
+    shop = Shop(spark, data_dir)
+    clients = shop.client_summary_of(pays) if pays else shop.client_summary()
+    return listings.client_page(clients, page, page_size, pays)
 
 
 def top_clients(

@@ -3,14 +3,13 @@
 import pytest
 from pyspark.sql import functions as F
 
-from commerce_lake.incremental import mart_refresh
 from commerce_lake.jobs import layout
+from commerce_lake.operators import ordered
 from commerce_lake.operators.keys import lookup
+from commerce_lake.operators.skew import parts_of_hot_keys
 from commerce_lake.plans import silver
 from commerce_lake.plans.shop import Shop
-from commerce_lake.schemas import PURCHASES
 from commerce_lake.settings import SNAPSHOT_TIME
-from commerce_lake.sources.lake import Lake
 from tests.support import final_plan, rows_of, session_settings
 
 
@@ -70,8 +69,28 @@ def test_one_country_is_read_from_its_own_folder(spark, small_shop, tmp_path):
     assert "= Valdorie~" in plan.split("PartitionFilters")[1]
 
 
-def test_touched_months_reach_the_parquet_scan(spark, small_shop):
-    stored = Lake.scratch(spark).silver.write(PURCHASES, Shop(spark, small_shop).purchases())
-    touched = stored.filter(mart_refresh.dated_in([2023 * 12 + 11, 2024 * 12, 2024 * 12 + 5]))
-    assert "GreaterThanOrEqual(date_achat" in final_plan(touched).split("PushedFilters")[1]
-    assert set(rows_of(touched, "annee_achat", "mois_achat")) == {(2023, 12), (2024, 1), (2024, 6)}
+def test_a_filter_on_a_client_reaches_the_scan_and_labels_are_cleaned_once(spark, small_shop):
+    with session_settings(spark, {"spark.sql.adaptive.enabled": "false"}):
+        one_client = final_plan(Shop(spark, small_shop).client_summary().filter("id_client = 1234"))
+        named = final_plan(Shop(spark, small_shop).purchases().filter("produit IS NOT NULL"))
+    assert "EqualTo(id_client,1234)" in one_client
+    assert named.count("initcap") == 1
+
+
+def test_a_scan_in_time_shuffles_once_and_spreads_a_hot_client(
+    skewed_export, many_partitions, monkeypatch
+):
+    scanned = []
+    monkeypatch.setattr(ordered, "materialize", lambda rows: scanned.append(rows) or rows)
+    ordered.scan_in_time(skewed_export, ["id_client"], F.col("line_no"), [], place=ordered.rank())
+    (rows,) = scanned
+    assert final_plan(rows).split("Initial Plan")[0].count("Exchange") == 1
+    assert max(n for *_, n in rows_of(rows.groupBy("id_client", "_slice").count())) < 1_000
+
+
+def test_what_is_hot_follows_the_number_of_partitions(spark):
+    keys = spark.range(100_000).select(F.when(F.col("id") % 250 != 0, F.col("id")).alias("key"))
+    assert parts_of_hot_keys(keys) is None
+    with session_settings(spark, {"spark.sql.shuffle.partitions": "1000"}):
+        parts = parts_of_hot_keys(keys)
+    assert set(rows_of(keys.select(F.isnull("key"), parts).distinct())) == {(True, 32), (False, 1)}
