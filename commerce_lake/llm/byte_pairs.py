@@ -1,9 +1,9 @@
 """Byte-level BPE encoding and decoding, in parallel even within one long text.
 
-A long text is cut into overlapping chunks, which are pre-tokenised in parallel. A chunk begins at an
-arbitrary byte, so its first boundaries may be wrong; but from the first boundary on which it agrees
-with the chunk before, the two are the same. The chunks are stitched there into pieces, and these are
-encoded in parallel. The ids are exactly those of encoding the text in one go.
+A long text is cut into overlapping chunks, which are pre-tokenised in parallel. A chunk begins at
+an arbitrary byte, so its first boundaries may be wrong; but from the first boundary on which it
+agrees with the chunk before, the two are the same. The chunks are stitched there into pieces, and
+these are encoded in parallel. The ids are exactly those of encoding the text in one go.
 """
 
 import base64

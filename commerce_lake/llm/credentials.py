@@ -41,6 +41,7 @@ _IS = r"""["']?\x20*[:=]\x20*["']?"""
 _VALUE = r"[A-Za-z0-9+/_.=-]"
 _SECRET_NAME = "(?i:password|passwd|secret|token|api_?key)"
 _ACCOUNT_NAME = "(?i:user(?:_?name)?|login|account|(?:client|app|key)_?id)"
+_SCHEME = "[a-z][a-z0-9+]{1,15}+://"
 _NEW_WORD = "(?<![A-Za-z])"
 
 STRONG_KINDS = (
@@ -70,7 +71,7 @@ WEAK_KINDS = (
     PartKind(
         "endpoint",
         ENDPOINT,
-        rf"""{_NEW_WORD}(?:[a-z][a-z0-9+]{{1,15}}+://|(?i:host|server|endpoint){_IS})[^\s"',;<>]+""",
+        rf"""{_NEW_WORD}(?:{_SCHEME}|(?i:host|server|endpoint){_IS})[^\s"',;<>]+""",
         weak=True,
     ),
 )
@@ -123,10 +124,13 @@ def find_secrets(
     )
 
 
-def redact_secrets(docs: DataFrame, placeholder: str = "[REDACTED]") -> DataFrame:
+def redact_secrets(
+    docs: DataFrame, placeholder: str = "[REDACTED]", length_column: str | None = None
+) -> DataFrame:
     """The rows of ``one_row_per_id``, with a placeholder in their text for each run of findings.
 
-    Texts without findings, null ones included, and all other columns stay as they are.
+    A ``length_column``, if the table has it, gets the new length of a changed text. Texts without
+    findings, null ones included, and all other columns stay as they are.
     """
     findings = find_secrets(docs).selectExpr("doc_id", "byte_start AS start", "byte_end AS end")
     packed = one_row_per_id(docs).select("doc_id", F.struct("*").alias("row"))
@@ -135,6 +139,9 @@ def redact_secrets(docs: DataFrame, placeholder: str = "[REDACTED]") -> DataFram
     text, spans = F.col("row.text"), F.col("spans")
     redacted = F.when(spans.isNotNull(), cut_out(text, spans, placeholder).cast("string"))
     row = F.col("row").withField("text", redacted.otherwise(text))
+    if length_column in docs.columns:
+        length = F.length(redacted).cast(docs.schema[length_column].dataType)
+        row = row.withField(length_column, F.coalesce(length, F.col("row")[length_column]))
     return marked.select(row.alias("row")).select("row.*")
 
 

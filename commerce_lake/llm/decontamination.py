@@ -1,9 +1,9 @@
 """Find documents that hold a benchmark item, as it is or with a few words changed.
 
-An item that may differ by k edits is cut into k + 1 pieces. The edits cannot touch them all, so every
-match holds one piece unchanged. One automaton finds all pieces in one pass over a text, and only the
-words around a hit are verified, with Myers' bit-parallel edit distance ("A fast bit-vector algorithm
-for approximate string matching", 1999). No match within the budget is missed.
+An item that may differ by k edits is cut into k + 1 pieces. The edits cannot touch them all, so
+every match holds one piece unchanged. One automaton finds all pieces in one pass over a text, and
+only the words around a hit are verified, with Myers' bit-parallel edit distance ("A fast bit-vector
+algorithm for approximate string matching", 1999). No match within the budget is missed.
 """
 
 import math

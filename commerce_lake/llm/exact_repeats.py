@@ -7,8 +7,8 @@ shards that never need merging:
    anchors, so a suffix whose anchor no other document has cannot repeat and is done.
 2. The others are dealt to shards by where their anchor first occurs. That brings equal prefixes
    together, and the suffixes of a copied passage travel as that passage rather than one by one.
-3. Each shard is sorted by the difference-cover algorithm, and adjacent prefixes are compared byte for
-   byte. Hashes only route: a collision costs time and never changes the result.
+3. Each shard is sorted by the difference-cover algorithm, and adjacent prefixes are compared byte
+   for byte. Hashes only route: a collision costs time and never changes the result.
 4. A passage that very many documents share is split over shards, and the prefixes that are first in
    their own shard are compared once more across them.
 """
@@ -53,10 +53,10 @@ def repeated_spans(
 ) -> DataFrame:
     """``doc_id, start, end``: the maximal runs of UTF-8 bytes that repeat an earlier document.
 
-    A byte repeats if it lies in a string of ``min_bytes`` that a document with a lower id holds too.
-    So the first copy stays, and so do repeats within one document. Null, empty and shorter texts have
-    no spans, long ones are searched whole, and an empty table gives no rows. For odd ids and other
-    columns see ``texts_of``.
+    A byte repeats if it lies in a string of ``min_bytes`` that a document with a lower id holds
+    too. So the first copy stays, and so do repeats within one document. Null, empty and shorter
+    texts have no spans, long ones are searched whole, and an empty table gives no rows. For odd ids
+    and other columns see ``texts_of``.
     """
     if min_bytes < 8:
         raise ValueError("min_bytes must be at least 8")
@@ -138,7 +138,7 @@ def _anchors(block: TextBlock, min_bytes: int, gram_bytes: int) -> np.ndarray:
 
 
 def _search_shard(shard: pa.Table, min_bytes: int) -> pa.Table:
-    """The spans that repeat within a shard, and the prefixes that another shard may hold earlier."""
+    """The spans that repeat within a shard, and the prefixes that another may hold earlier."""
     data, bounds = flat_bytes(shard["data"])
     lengths, doc_ids = np.diff(bounds), shard["doc_id"].to_numpy()
     has_prefix = np.zeros(len(data), bool)

@@ -1,9 +1,10 @@
 """Identify languages by prediction by partial matching (PPM).
 
-Each language has a tree of byte contexts, with counts of the bytes that followed them. A byte is coded
-in its longest known context; if it was never seen there, an escape leads to the next shorter one.
-Escapes are priced by method C, and bytes that a longer context has ruled out are excluded (Moffat,
-1990). The counts are frozen while scoring, and a text gets the language that codes it in fewest bits.
+Each language has a tree of byte contexts, with counts of the bytes that followed them. A byte is
+coded in its longest known context; if it was never seen there, an escape leads to the next shorter
+one. Escapes are priced by method C, and bytes that a longer context has ruled out are excluded
+(Moffat, 1990). The counts are frozen while scoring, and a text gets the language that codes it in
+fewest bits.
 """
 
 from collections.abc import Iterator
@@ -146,7 +147,8 @@ def _score_branches(
                 columns = [block.doc_ids, pa.repeat(lang, len(bits)), bits]
                 yield pa.record_batch(columns, ["doc_id", "lang", "bits"])
 
-    scored = store(texts.mapInArrow(score, "doc_id bigint, lang string, bits double"), "code-lengths")
+    lengths = texts.mapInArrow(score, "doc_id bigint, lang string, bits double")
+    scored = store(lengths, "code-lengths")
     shared.unpersist()
     return scored
 

@@ -1,17 +1,18 @@
 """Remove passages that nearly repeat one of an earlier document, found through compact windows.
 
 In the Cartesian tree of a text's shingle hashes, a node is the minimum of its subtree's range. All
-passages in that range that hold the node share its min-hash, so one compact window stands for all of
-them (Peng, Wang and Deng, "Near-Duplicate Sequence Search at Scale", 2023). Then:
+passages in that range that hold the node share its min-hash, so one compact window stands for all
+of them (Peng, Wang and Deng, "Near-Duplicate Sequence Search at Scale", 2023). Then:
 
 1. Each window is matched with the first one in the corpus that has its min-hash.
-2. Where the matched windows of enough hash functions overlap, a passage is suspect. An interval join
-   gives it the places of those first windows, and it is verified against each by Jaccard similarity.
+2. Where the matched windows of enough hash functions overlap, a passage is suspect. An interval
+   join gives it the places of those first windows, and it is verified against each by Jaccard
+   similarity.
 3. A first window can be a chance match that hides the true source. If so for every hash function,
    the source is a failed suspect too, so the failed ones are lastly compared with each other.
 
-A passage repeated word for word is therefore always found, and no two windows of a frequent min-hash
-are ever paired but through the first.
+A passage repeated word for word is therefore always found, and no two windows of a frequent
+min-hash are ever paired but through the first.
 """
 
 from collections.abc import Iterator
@@ -55,11 +56,11 @@ def near_duplicate_passages(
 ) -> DataFrame:
     """``doc_id, start, end, source_id``: maximal runs of words, and their earliest source.
 
-    A run consists of passages of ``min_words`` whose five-word shingles have a Jaccard similarity of
-    at least ``percent`` with those of as long a passage in a document with a lower id. So the first
-    copy stays, and so do repeats within one document. Null, empty and shorter texts have no runs,
-    long ones are searched whole, and an empty table gives no rows. For odd ids and other columns see
-    ``texts_of``.
+    A run consists of passages of ``min_words`` whose five-word shingles have a Jaccard similarity
+    of at least ``percent`` with those of as long a passage in a document with a lower id. So the
+    first copy stays, and so do repeats within one document. Null, empty and shorter texts have no
+    runs, long ones are searched whole, and an empty table gives no rows. For odd ids and other
+    columns see ``texts_of``.
     """
     if min_words <= SHINGLE_WORDS:
         raise ValueError(f"min_words must be more than {SHINGLE_WORDS}")
@@ -77,13 +78,14 @@ def near_duplicate_passages(
             (F.least("position", F.col("end") - width) + 1).alias("end"),
         )
     )
-    suspects = store(_covered(matched.withColumn("weight", F.lit(1)), min_votes), "suspect-passages")
+    suspects = store(_covered(matched.withColumn("weight", F.lit(1)), min_votes), "suspects")
     alignments = merge_intervals(
         matched.filter("source_id < doc_id"), ["doc_id", "source_id", "shift"]
     )
     candidates = store(
         overlap_join(alignments, suspects, ["doc_id"], CELL)
-        .withColumns({"start": F.greatest("start", "other_start"), "end": F.least("end", "other_end")})
+        .withColumn("start", F.greatest("start", "other_start"))
+        .withColumn("end", F.least("end", "other_end"))
         .drop("other_start", "other_end"),
         "candidate-passages",
     )
@@ -129,12 +131,12 @@ def remove_near_duplicate_passages(
 def compact_windows(
     hashes: np.ndarray, bounds: np.ndarray, width: int
 ) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """The top of each document's Cartesian tree: the nodes whose range has ``width`` or more hashes.
+    """The top of each document's Cartesian tree: the nodes that span ``width`` or more hashes.
 
     Returns the nodes with the starts and ends of their ranges. Only the upper 32 bits of a hash
-    count, and of equal ones the first is the parent. The tree is built bottom-up, so repeated hashes
-    cannot make it slow: these nodes are the minima of ``width`` neighbours, and a node's range ends
-    at the nearest smaller nodes, its ancestors.
+    count, and of equal ones the first is the parent. The tree is built bottom-up, so repeated
+    hashes cannot make it slow: these nodes are the minima of ``width`` neighbours, and a node's
+    range ends at the nearest smaller nodes, its ancestors.
     """
     values = hashes.view(np.int64) & -(2**32) | np.arange(len(hashes))
     first_shingles = ranges(bounds[:-1], np.maximum(np.diff(bounds) - width + 1, 0))
@@ -211,7 +213,8 @@ def _verify(candidates: DataFrame, shingled: DataFrame, width: int, percent: int
     shift, source_end = F.col("shift"), (F.length("hashes") / HASH_BYTES).cast("int") - width + 1
     aligned = (
         salted_lookup(candidates, sources, ["source_id"], "inner", "doc_id")
-        .withColumns({"start": F.greatest(start, -shift), "end": F.least("end", source_end - shift)})
+        .withColumn("start", F.greatest(start, -shift))
+        .withColumn("end", F.least("end", source_end - shift))
         .filter("start < end")
         .withColumn("theirs", _hashes_from(start + shift, count))
         .drop("hashes")

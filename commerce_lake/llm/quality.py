@@ -1,9 +1,9 @@
 """Judge the quality of documents by weak supervision.
 
 Each rule calls a document good or bad, or abstains. No labels say how far a rule can be trusted:
-expectation-maximisation learns that from how the rules agree over the whole corpus (Dawid and Skene,
-1979). A document is then kept on the probability that it is good given all votes, so one rule that
-often errs no longer throws it out. Everything is DataFrame code.
+expectation-maximisation learns that from how the rules agree over the whole corpus (Dawid and
+Skene, 1979). A document is then kept on the probability that it is good given all votes, so one
+rule that often errs no longer throws it out. Everything is DataFrame code.
 """
 
 import math

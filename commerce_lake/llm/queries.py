@@ -34,10 +34,11 @@ def _listed(spans: Column | str, *fields: str) -> Column:
 
 
 def secret_scan(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Per document, its credentials as ``kind:start:end``, and the strong ones counted and hashed."""
+    """Per document, its credentials as ``kind:start:end``, the strong ones counted and hashed."""
     docs = read_table(spark, data_dir, "documents")
     kinds = F.lit([kind.name for kind in credentials.PART_KINDS])
-    found = credentials.find_secrets(docs).withColumn("rank", F.array_position(kinds, F.col("kind")))
+    rank = F.array_position(kinds, F.col("kind"))
+    found = credentials.find_secrets(docs).withColumn("rank", rank)
     listed = with_spans(
         texts_of(docs).select("doc_id"), found, "start", "rank", "end", "kind", "weak", "linked"
     )
@@ -58,10 +59,11 @@ def secret_scan(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def round_trip(docs: DataFrame, vocabulary: byte_pairs.Vocabulary) -> DataFrame:
     """Per document, its ``token_ids``, their number, and digests of them and of their decoding."""
+    in_decimal = F.array_join(F.col("token_ids").cast("array<string>"), ",")
     return byte_pairs.decode(byte_pairs.encode(docs, vocabulary), vocabulary).select(
         "doc_id",
         F.size("token_ids").cast("bigint").alias("n_tokens"),
-        F.sha2(F.array_join(F.col("token_ids").cast("array<string>"), ","), 256).alias("ids_sha256"),
+        F.sha2(in_decimal, 256).alias("ids_sha256"),
         F.sha2("decoded", 256).alias("decoded_sha256"),
         "token_ids",
     )

@@ -1,9 +1,9 @@
 """Deal documents into shards of bounded size by extendible hashing.
 
 Every row has a hash. A bucket holds the rows whose hash begins with its prefix, and the directory
-lists the buckets. It starts as one bucket with the empty prefix, and only a bucket over the limit is
-split, on the next bit. So when a corpus grows, a row either stays in its shard or moves to a half of
-it, and all other shards stay as they were (Fagin et al., "Extendible Hashing", 1979).
+lists the buckets. It starts as one bucket with the empty prefix, and only a bucket over the limit
+is split, on the next bit. So when a corpus grows, a row either stays in its shard or moves to a
+half of it, and all other shards stay as they were (Fagin et al., "Extendible Hashing", 1979).
 """
 
 from pyspark.sql import Column, DataFrame, Window
@@ -19,7 +19,7 @@ BITS_PER_PASS = 12
 
 
 def assign_shards(docs: DataFrame, max_bytes: int = SHARD_BYTES) -> DataFrame:
-    """Every row as a struct ``row``, with its ``shard``, that shard's ``depth`` and its ``n_bytes``.
+    """Every row as a struct ``row``, with its ``n_bytes``, ``shard`` and that one's ``depth``.
 
     A shard is named ``h`` and its prefix in binary, and holds at most ``max_bytes`` of text. The
     one exception is a text that is larger by itself, which gets a shard of its own.

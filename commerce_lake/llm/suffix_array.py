@@ -8,9 +8,9 @@ import numpy as np
 def suffix_array(symbols: np.ndarray, depth: float = math.inf) -> np.ndarray:
     """The starts of all suffixes in the order of their first ``depth`` symbols, which are positive.
 
-    Two thirds of the suffixes are sampled: those that start at 1 or 2 modulo 3. Their leading triples
-    are sorted and named, and sorting the shorter string of names sorts them. Any other suffix is one
-    or two symbols away from a sampled one, which is enough to merge it in.
+    Two thirds of the suffixes are sampled: those that start at 1 or 2 modulo 3. Their leading
+    triples are sorted and named, and sorting the shorter string of names sorts them. Any other
+    suffix is one or two symbols away from a sampled one, which is enough to merge it in.
     """
     length = len(symbols)
     text = np.concatenate([symbols, np.zeros(5, np.int64)])

@@ -59,7 +59,8 @@ def write_warc(
 
     Of pages with equal payloads of at least ``min_revisit_bytes``, the one with the largest id is a
     response and the others are revisits of it. An archive is closed once its records reach
-    ``archive_bytes`` before compression; a page is never cut. ``captured_at`` without a zone is UTC.
+    ``archive_bytes`` before compression; a page is never cut. ``captured_at`` without a zone is
+    UTC.
 
     A null html is an empty payload, a missing url becomes ``about:blank``, and characters that a
     URI may not hold are percent-encoded. A page without an id is always a response and is never

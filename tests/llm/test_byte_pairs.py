@@ -33,7 +33,8 @@ def test_ids_equal_those_of_whole_texts_and_decode_to_them(spark, sample_rows, v
     )
     result = decode(encode(corpus(spark, rows), vocabulary, *sizes), vocabulary)
     assert by_id(result, "token_ids", "decoded") == {
-        doc_id: (whole.encode_ordinary(text), text.encode()) for doc_id, text in as_read(rows).items()
+        doc_id: (whole.encode_ordinary(text), text.encode())
+        for doc_id, text in as_read(rows).items()
     }
 
 

@@ -16,8 +16,8 @@ ASSIGN = r"""(?ai)(password|passwd|secret|token|api_?key)["']? *[:=] *["']?([A-Z
 
 def strong_findings(text):
     yield from (("assign", *x.span()) for x in re.finditer(ASSIGN, text) if len(x[2]) >= 6)
-    yield from (("access", *x.span()) for x in re.finditer("AKIA[A-Z0-9]+", text) if len(x[0]) >= 20)
-    yield from (("hex", *x.span()) for x in re.finditer("[0-9a-f]+", text) if len(x[0]) >= 24)
+    for kind, pattern, length in (("access", "AKIA[A-Z0-9]+", 20), ("hex", "[0-9a-f]+", 24)):
+        yield from ((kind, *x.span()) for x in re.finditer(pattern, text) if len(x[0]) >= length)
 
 
 def test_strong_findings_equal_a_plain_scan(spark, sample_rows):

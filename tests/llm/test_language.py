@@ -89,5 +89,6 @@ def test_empty_tables(spark, model):
 
 def test_held_out_documents_get_their_language(spark, medium_shop):
     truth = queries.read_table(spark, medium_shop, "documents")
-    held_out = queries.document_languages(spark, medium_shop).filter("held_out").join(truth, "doc_id")
+    predicted = queries.document_languages(spark, medium_shop)
+    held_out = predicted.filter("held_out").join(truth, "doc_id")
     assert held_out.agg(F.expr("avg(int(lang = lang_pred))")).first()[0] > 0.97

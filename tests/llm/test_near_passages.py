@@ -1,4 +1,4 @@
-"""Compact windows against a recursive Cartesian tree, and passages against comparing all of them."""
+"""Compact windows against a recursive Cartesian tree, and passages against brute force."""
 
 import re
 
@@ -23,7 +23,9 @@ def tree_nodes(values, start, end, width):
 
 
 @settings(deadline=None, max_examples=200)
-@given(st.lists(st.lists(st.integers(0, 6), max_size=40), min_size=1, max_size=4), st.integers(1, 8))
+@given(
+    st.lists(st.lists(st.integers(0, 6), max_size=40), min_size=1, max_size=4), st.integers(1, 8)
+)
 def test_windows_are_the_wide_nodes_of_each_cartesian_tree(documents, width):
     values, bounds = sum(documents, []), np.cumsum([0, *map(len, documents)])
     found = compact_windows(np.array(values, np.uint64) << np.uint64(32), bounds, width)

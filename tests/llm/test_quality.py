@@ -1,4 +1,4 @@
-"""Text statistics against plain Python, the label model against a known one, verdicts against labels."""
+"""Counts against plain Python, the label model against a known one, verdicts against labels."""
 
 import random
 import re
@@ -63,7 +63,8 @@ def test_accuracies_are_learned_without_labels(spark):
 
 
 def test_a_clean_corpus_is_kept_even_where_one_rule_objects(spark):
-    rows = [*((seed, prose(seed, 150)) for seed in range(1, 60)), (0, prose(0, 300).replace(".", ""))]
+    rows = [(seed, prose(seed, 150)) for seed in range(1, 60)]
+    rows.append((0, prose(0, 300).replace(".", "")))
     found = by_id(score_quality(corpus(spark, rows)), "votes", "kept")
     assert BAD in found[0][0]
     assert all(kept for _, kept in found.values())
@@ -71,7 +72,8 @@ def test_a_clean_corpus_is_kept_even_where_one_rule_objects(spark):
 
 def test_verdicts_agree_with_labels_that_the_model_never_saw(spark, medium_shop):
     labels = queries.read_table(spark, medium_shop, "labels")
-    judged = queries.quality_verdicts(spark, medium_shop).filter("NOT base_failed").join(labels, "doc_id")
+    verdicts = queries.quality_verdicts(spark, medium_shop)
+    judged = verdicts.filter("NOT base_failed").join(labels, "doc_id")
     kept = dict(judged.groupBy("quality").agg(F.expr("avg(int(kept))")).collect())
     assert kept[1] > 0.99 and kept[0] < 0.1
 

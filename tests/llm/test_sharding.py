@@ -20,7 +20,7 @@ def test_only_oversized_buckets_are_split(spark):
     rows = [(draw.getrandbits(HASH_BITS), draw.randint(0, 60)) for _ in range(300)]
     rows += [(6, 70), (7, 70), (2**40, 500)]
     directory = build_directory(small_table(spark, rows, "hash bigint, n_bytes bigint"), 100)
-    assert sorted(map(tuple, directory.select("depth", "prefix").collect())) == sorted(split(rows, 100))
+    assert sorted(directory.select("depth", "prefix").collect()) == sorted(split(rows, 100))
 
 
 def test_every_row_is_written_once_to_a_shard_that_fits(spark, sample_rows, tmp_path):
