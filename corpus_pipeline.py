@@ -1,15 +1,14 @@
 """From raw documents to token ids: filter, deduplicate, decontaminate, redact and encode.
 
-Each stage takes ``(spark, docs, sf_dir)``: the documents that the stage before it kept, and the data
-folder with the tables ``documents`` and ``benchmark``. All but the last return the columns they got,
-whatever these are called.
+Each stage takes ``(spark, docs, sf_dir)``: the documents that the stage before it kept, and the
+data folder with the tables ``documents`` and ``benchmark``. All but the last return the columns
+they got, whatever these are called.
 
 In every stage, rows without a ``doc_id`` are left out, rows that share one are one document, a null
 text counts as empty, and an empty table stays empty. Texts of any length are processed whole.
 """
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from commerce_lake.llm.byte_pairs import read_vocabulary
 from commerce_lake.llm.credentials import redact_secrets
@@ -19,6 +18,8 @@ from commerce_lake.llm.quality import filter_by_quality
 from commerce_lake.llm.queries import read_table, round_trip
 from commerce_lake.llm.workspace import store
 
+NEAR_COPY_PERCENT = 80
+
 
 def keep_good_documents(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Drop the documents that the quality rules reject, null and empty ones among them."""
@@ -27,7 +28,7 @@ def keep_good_documents(spark: SparkSession, docs: DataFrame, sf_dir: str) -> Da
 
 def keep_one_of_each_group(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Of each group of copies and near copies, keep the document with the lowest id."""
-    return drop_near_duplicates(docs)
+    return drop_near_duplicates(docs, NEAR_COPY_PERCENT)
 
 
 def drop_benchmark_leaks(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -36,11 +37,8 @@ def drop_benchmark_leaks(spark: SparkSession, docs: DataFrame, sf_dir: str) -> D
 
 
 def redact_credentials(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Replace credentials by a placeholder. Every document stays, and ``n_chars`` is counted anew."""
-    redacted = redact_secrets(docs)
-    if "n_chars" not in docs.columns:
-        return redacted
-    return redacted.withColumn("n_chars", F.length("text").cast("bigint"))
+    """Replace credentials by a placeholder, and correct ``n_chars`` there. All documents stay."""
+    return redact_secrets(docs, length_column="n_chars")
 
 
 def encode_tokens(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -58,7 +56,7 @@ STAGES = [
 
 
 def run(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """Apply the stages to ``documents``, each result written to the shared folder and read again."""
+    """Apply the stages to ``documents``, storing each result in the shared folder."""
     docs = read_table(spark, sf_dir, "documents")
     for name, stage in STAGES:
         docs = store(stage(spark, docs, sf_dir), name)
