@@ -9,11 +9,23 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from commerce_lake.concurrency import run_together
-from commerce_lake.incremental.silver_loads import latest_unapplied
-from commerce_lake.operators.keys import narrowed_to
-from commerce_lake.plans import silver
-from commerce_lake.schemas import CLIENTS, FEED_STAMP, PURCHASES, Table
-from commerce_lake.sources.loads import Load
+from commerce_lake.functions.dates import month_label, month_number
+from commerce_lake.incremental import tallies
+from commerce_lake.incremental.mart_refresh import STORED_CLIENT_SUMMARY
+from commerce_lake.incremental.silver_loads import STORED_CLIENTS, SilverChanges, latest_unapplied
+from commerce_lake.operators.keys import narrowed_to, stack
+from commerce_lake.operators.skew import salted_lookup
+from commerce_lake.plans import gold, silver
+from commerce_lake.schemas import (
+    CLIENTS,
+    COUNTRY_ANALYTICS,
+    FEED_STAMP,
+    MONTHLY_SALES,
+    PRODUCT_ANALYTICS,
+    PURCHASES,
+    Table,
+)
+from commerce_lake.sources.loads import Load, LoadStore
 from commerce_lake.sources.scratch import materialize
 
 _VALUES = ("id_client", "date_achat", "montant", "produit")
@@ -26,6 +38,8 @@ CHANGE_LOG = Table(
 )
 # Also covers deleted ids, so that a replayed old load cannot bring them back.
 LAST_APPLIED = Table("achats_last_applied", {"id_achat": "bigint"} | FEED_STAMP, PURCHASES.key)
+# The old and the new values of each changed purchase: what the marts have to look at again.
+TOUCHED = Table("achats_touched", {column: PURCHASES.fields[column] for column in _VALUES})
 
 
 def apply(load: Load, feed_rows: DataFrame, clients: DataFrame, run_time: datetime) -> None:
@@ -53,9 +67,61 @@ def apply(load: Load, feed_rows: DataFrame, clients: DataFrame, run_time: dateti
         .withColumns({column: F.when(is_usable, F.col(column)) for column in _VALUES})
     )
     changes = compared.dropna(subset="action")
+    both_sides = changes.select(F.inline(F.array(old, F.struct(*_VALUES))))
     run_together(
         load.spark,
         lambda: load.upsert(PURCHASES, changes, delete_if=~is_usable),
         lambda: load.append(CHANGE_LOG, changes),
+        lambda: load.append(TOUCHED, both_sides.dropna(subset="montant")),
         lambda: load.upsert(LAST_APPLIED, compared),
     )
+
+
+def refresh_marts(store: LoadStore, run_time: datetime) -> None:
+    """Bring all four marts up to date with the corrections and client changes since the last time.
+
+    An extreme or a distinct buyer cannot be taken back out of a total. So the old and the new
+    client, product and month of each changed purchase are built again from silver, and the
+    countries move by their clients' differences. A row that a full build would lack is deleted. The
+    first refresh builds everything, and the four marts always change together.
+    """
+    since, purchases = store.last_written(COUNTRY_ANALYTICS), store.read(PURCHASES)
+    touched = purchases if since is None else store.changes_after(TOUCHED, since)
+    client_ids = stack(
+        rows.select(*CLIENTS.key) for rows in (store.changes_after(STORED_CLIENTS, since), touched)
+    ).distinct()
+    if since is not None and client_ids.isEmpty():
+        return
+    with store.load() as load:
+        run_together(
+            store.spark,
+            lambda: _redo_clients(load, purchases, materialize(client_ids), run_time),
+            lambda: _redo_products(load, purchases, touched, run_time),
+            lambda: _redo_months(load, purchases, touched, run_time),
+        )
+
+
+def _redo_clients(load: Load, purchases: DataFrame, ids: DataFrame, run_time: datetime) -> None:
+    clients = narrowed_to(load.near(STORED_CLIENTS, ids), ids, CLIENTS.key)
+    theirs = silver.join_clients(purchases, ids, "left_semi")
+    load.upsert(STORED_CLIENT_SUMMARY, gold.client_summary(clients, theirs, run_time))
+    countries = tallies.add_to_clients(load, SilverChanges(clients, theirs), afresh=True)
+    load.replace(COUNTRY_ANALYTICS, gold.country_mart(countries, run_time))
+
+
+def _redo_products(
+    load: Load, purchases: DataFrame, touched: DataFrame, run_time: datetime
+) -> None:
+    names = materialize(touched.select("produit").dropna().distinct())
+    theirs = salted_lookup(purchases, names, ["produit"], "left_semi", spread_by="id_achat")
+    load.restate(tallies.PRODUCT_TALLIES, gold.per_product(theirs), instead_of=names)
+    load.replace(PRODUCT_ANALYTICS, gold.product_mart(load.read(tallies.PRODUCT_TALLIES), run_time))
+
+
+def _redo_months(load: Load, purchases: DataFrame, touched: DataFrame, run_time: datetime) -> None:
+    month = month_number("date_achat").alias("month")
+    months = materialize(touched.select(month).dropna().distinct())
+    # The calendar bounds this list.
+    theirs = purchases.filter(month.isin([number for (number,) in months.collect()]))
+    labels = months.select(month_label(F.col("month")).alias("annee_mois"))
+    load.restate(MONTHLY_SALES, gold.monthly_sales(theirs, run_time), instead_of=labels)

@@ -1,73 +1,64 @@
 """Bringing the stored marts up to date with the silver loads that came since their last refresh.
 
-A load touches few months and few clients, so those rows are built afresh from silver. It touches
-nearly every product and country, so those marts are read off running tallies instead. Both ways use
-the batch definitions and equal a full build. A mart's first refresh builds all of it.
+A load touches few months, so those are built afresh from their own folders of silver. The other
+marts are read off running tallies, and no stored purchase is read again for them. Both ways use the
+batch definitions and equal a full build. A mart's first refresh builds all of it.
 """
 
+from dataclasses import replace
 from datetime import datetime
 
-from pyspark.sql import Column, DataFrame
-from pyspark.sql import functions as F
-
-from commerce_lake.functions.dates import month_number, month_start
 from commerce_lake.incremental import tallies
 from commerce_lake.incremental.silver_loads import STORED_CLIENTS, STORED_PURCHASES, SilverChanges
 from commerce_lake.operators.keys import narrowed_to, stack
-from commerce_lake.plans import gold, silver
+from commerce_lake.plans import gold
 from commerce_lake.schemas import (
     CLIENT_SUMMARY,
     CLIENTS,
     COUNTRY_ANALYTICS,
     MONTHLY_SALES,
     PRODUCT_ANALYTICS,
+    by_range,
 )
-from commerce_lake.sources.loads import LoadStore
+from commerce_lake.sources.loads import LoadStore, parts_of
 
+STORED_CLIENT_SUMMARY = replace(CLIENT_SUMMARY, partitioning=by_range("id_client"))
 _SILVER = (STORED_CLIENTS, STORED_PURCHASES)
 
 
-def dated_in(months: list[int]) -> Column:
-    """Ranges of ``date_achat`` that cover exactly these sorted months."""
-    if months[-1] - months[0] >= len(months):
-        middle = len(months) // 2
-        return dated_in(months[:middle]) | dated_in(months[middle:])
-    start, end = (month_start(F.lit(m)).cast("timestamp_ntz") for m in (months[0], months[-1] + 1))
-    return (F.col("date_achat") >= start) & (F.col("date_achat") < end)
-
-
-def refresh_months(store: LoadStore, run_time: datetime) -> list[int]:
-    """Redo the months with a new purchase, and return them as month numbers."""
-    since, purchases = store.last_written(MONTHLY_SALES), store.read(STORED_PURCHASES)
+def refresh_months(store: LoadStore, run_time: datetime) -> list[str]:
+    """Redo the months with a new purchase from their own folders, and return their names."""
+    since = store.last_written(MONTHLY_SALES)
     if since is None:
         with store.load() as load:
-            load.replace(MONTHLY_SALES, gold.monthly_sales(purchases, run_time))
+            load.replace(MONTHLY_SALES, gold.monthly_sales(store.read(STORED_PURCHASES), run_time))
         return []
-    new = store.changes_after(STORED_PURCHASES, since).select(month_number("date_achat"))
-    # The calendar bounds this list, and as constants the months can prune the scan.
-    months = sorted(month for (month,) in new.dropna().distinct().collect())
-    if months:
-        redone = gold.monthly_sales(purchases.filter(dated_in(months)), run_time)
+    new = store.changes_after(STORED_PURCHASES, since).dropna(subset="date_achat")
+    if months := parts_of(STORED_PURCHASES, new):
+        redone = gold.monthly_sales(store.read(STORED_PURCHASES, months), run_time)
         with store.load() as load:
             load.upsert(MONTHLY_SALES, redone)
     return months
 
 
-def _touched_clients(store: LoadStore, since: int | None) -> DataFrame:
-    return stack(store.changes_after(table, since).select(*CLIENTS.key) for table in _SILVER)
+def _changes(store: LoadStore, since: int | None) -> SilverChanges | None:
+    """The new purchases and the current rows of the clients concerned; none if nothing is new."""
+    clients, purchases = (store.changes_after(table, since) for table in _SILVER)
+    if since is None:
+        return SilverChanges(clients, purchases)
+    touched = stack(rows.select(*CLIENTS.key) for rows in (clients, purchases))
+    if not (parts := parts_of(STORED_CLIENTS, touched)):
+        return None
+    current = narrowed_to(store.read(STORED_CLIENTS, parts), touched, CLIENTS.key)
+    return SilverChanges(current, purchases)
 
 
 def refresh_clients(store: LoadStore, run_time: datetime) -> None:
     """Redo the clients with a new row or a new purchase. The others keep their tenure and stamp."""
-    since = store.last_written(CLIENT_SUMMARY)
-    if since is None:
-        with store.load() as load:
-            load.replace(CLIENT_SUMMARY, gold.client_summary(*map(store.read, _SILVER), run_time))
-    elif not (touched := _touched_clients(store, since)).isEmpty():
-        clients = narrowed_to(store.read(STORED_CLIENTS), touched, CLIENTS.key)
-        theirs = silver.join_clients(store.read(STORED_PURCHASES), touched.distinct(), "left_semi")
+    if changes := _changes(store, store.last_written(STORED_CLIENT_SUMMARY)):
         with store.load() as load:
-            load.upsert(CLIENT_SUMMARY, gold.client_summary(clients, theirs, run_time))
+            theirs = tallies.add_to_client_products(load, changes.purchases, changes.clients)
+            load.upsert(STORED_CLIENT_SUMMARY, gold.client_mart(changes.clients, theirs, run_time))
 
 
 def refresh_products(store: LoadStore, run_time: datetime) -> None:
@@ -82,16 +73,11 @@ def refresh_products(store: LoadStore, run_time: datetime) -> None:
 
 
 def refresh_countries(store: LoadStore, run_time: datetime) -> None:
-    """Bring the client tallies up to date and sum them by country."""
-    since = store.last_written(COUNTRY_ANALYTICS)
-    touched = _touched_clients(store, since)
-    if since is None or not touched.isEmpty():
-        clients = narrowed_to(store.read(STORED_CLIENTS), touched, CLIENTS.key)
-        changes = SilverChanges(clients, store.changes_after(STORED_PURCHASES, since))
+    """Update the tallies of the clients concerned, and move their countries by as much."""
+    if changes := _changes(store, store.last_written(COUNTRY_ANALYTICS)):
         with store.load() as load:
-            tallies.add_to_clients(load, changes)
-            residents = load.read(tallies.CLIENT_TALLIES)
-            load.replace(COUNTRY_ANALYTICS, gold.country_mart(residents, run_time))
+            countries = tallies.add_to_clients(load, changes)
+            load.replace(COUNTRY_ANALYTICS, gold.country_mart(countries, run_time))
 
 
 REFRESHES = {

@@ -4,8 +4,16 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from commerce_lake.concurrency import run_together
-from commerce_lake.functions.dates import month_number
-from commerce_lake.incremental import corrections, history, mart_refresh, serving_sync, silver_loads
+from commerce_lake.functions.dates import month_label, month_number
+from commerce_lake.functions.money import total
+from commerce_lake.incremental import (
+    compaction,
+    corrections,
+    history,
+    mart_refresh,
+    serving_sync,
+    silver_loads,
+)
 from commerce_lake.incremental.silver_loads import STORED_CLIENTS, STORED_PURCHASES
 from commerce_lake.jobs.publish import SERVED_CLIENTS
 from commerce_lake.operators.keys import compare_with, stack
@@ -16,6 +24,7 @@ from commerce_lake.schemas import (
     CLIENT_SUMMARY,
     CLIENTS,
     COUNTRY_ANALYTICS,
+    MARTS,
     MONTHLY_SALES,
     PRODUCT_ANALYTICS,
     PURCHASE_FEED,
@@ -25,7 +34,24 @@ from commerce_lake.schemas import (
 )
 from commerce_lake.sources.catalog import ServingDatabase
 from commerce_lake.sources.feeds import split_into_loads
-from commerce_lake.sources.loads import LoadStore
+from commerce_lake.sources.literals import small_table
+from commerce_lake.sources.loads import LoadStore, part_name
+
+# The figures that the marts are listed by together: each one's type, and its names in the marts.
+_COMMON_FIGURES = {
+    "nb_purchases": ("bigint", "nb_achats", "nb_ventes"),
+    "revenue": ("double", "montant_total", "revenu_total"),
+    "mean_amount": ("double", "montant_moyen", "prix_moyen", "panier_moyen"),
+    "min_amount": ("double", "montant_min", "prix_min"),
+    "max_amount": ("double", "montant_max", "prix_max"),
+    "first_purchase": ("timestamp_ntz", "premier_achat", "premiere_vente"),
+    "last_purchase": ("timestamp_ntz", "dernier_achat", "derniere_vente"),
+    "nb_buyers": ("bigint", "nb_clients_uniques", "nb_clients_actifs"),
+    "nb_clients": ("bigint", "nb_clients_total"),
+    "best_product": ("string", "produit_favori", "top_produit"),
+    "client_value": ("double", "valeur_client", "revenu_par_client"),
+    "pct": ("double", "part_marche_pct", "taux_conversion_pct"),
+}
 
 
 def _store_with_silver(shop: Shop) -> LoadStore:
@@ -106,7 +132,7 @@ def refresh_monthly_sales(spark: SparkSession, data_dir: str, loads: int = 1) ->
     mart_refresh.refresh_months(store, shop.run_time)
     _take_in_feeds(shop, store, loads)
     redone = mart_refresh.refresh_months(store, shop.run_time)
-    refreshed = month_number(F.col("annee_mois").cast("date")).isin(redone)
+    refreshed = F.col("annee_mois").isin(redone)
     return store.read(MONTHLY_SALES).drop("processed_at").withColumn("refreshed", refreshed)
 
 
@@ -138,11 +164,61 @@ def sync_serving_clients(spark: SparkSession, data_dir: str, loads: int = 1) ->
     shop, database = Shop(spark, data_dir), ServingDatabase.scratch(spark)
     store = _store_with_silver(shop)
     mart_refresh.refresh_clients(store, shop.run_time)
-    first_build = store.read(CLIENT_SUMMARY)
+    first_build, published = store.read(CLIENT_SUMMARY), store.last_written(CLIENT_SUMMARY)
     run_together(
         spark,
         lambda: database.replace(SERVED_CLIENTS, first_build),
         lambda: _take_in_feeds(shop, store, loads),
     )
     mart_refresh.refresh_clients(store, shop.run_time)
-    return serving_sync.sync_clients(database, store.read(CLIENT_SUMMARY))
+    return serving_sync.sync_clients(database, serving_sync.refreshed_clients(store, published))
+
+
+def refresh_marts_after_corrections(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The rows of all four marts after the feeds have inserted, updated and deleted purchases."""
+    shop, store = Shop(spark, data_dir), LoadStore.scratch(spark)
+    with store.load() as load:
+        run_together(
+            spark,
+            lambda: silver_loads.start_clients(load, shop.raw_clients(), shop.run_time),
+            lambda: load.replace(PURCHASES, shop.purchases()),
+        )
+    corrections.refresh_marts(store, shop.run_time)
+    with store.load() as load:
+        silver_loads.merge_clients(load, shop.read(CLIENT_FEED), shop.run_time)
+        corrections.apply(load, shop.read(PURCHASE_FEED), load.read(STORED_CLIENTS), shop.run_time)
+    corrections.refresh_marts(store, shop.run_time)
+    return stack(
+        store.read(mart).selectExpr(
+            f"'{mart.name}' AS table_name",
+            f"string({mart.key[0]}) AS mart_key",
+            *(
+                f"CAST({mart.one_of(*names) or 'NULL'} AS {kind}) AS {figure}"
+                for figure, (kind, *names) in _COMMON_FIGURES.items()
+            ),
+        )
+        for mart in MARTS
+    )
+
+
+def compact_purchases(spark: SparkSession, data_dir: str, loads: int = 2) -> DataFrame:
+    """Merge the small files that loads leave in silver, and show each month's rows and files."""
+    shop = Shop(spark, data_dir)
+    store = _store_with_silver(shop)
+    _take_in_feeds(shop, store, loads)
+    counts = compaction.compact(store, STORED_PURCHASES).file_counts
+    files = small_table(spark, counts, "part string, files_before bigint, files_after bigint")
+    return (
+        store.read(STORED_PURCHASES)
+        .groupBy(
+            part_name(STORED_PURCHASES).alias("part"),
+            month_label(month_number("date_achat")).alias("annee_mois"),
+        )
+        .agg(
+            F.count("*").alias("nb_purchases"),
+            F.count_distinct("id_client").alias("nb_buyers"),
+            total("montant").alias("revenue"),
+        )
+        .join(files, "part")
+        .drop("part")
+    )

@@ -3,18 +3,22 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from commerce_lake.incremental.mart_refresh import STORED_CLIENT_SUMMARY
 from commerce_lake.jobs.publish import SERVED_CLIENTS, SERVING_TABLES
-from commerce_lake.operators.keys import compare_with
+from commerce_lake.operators.keys import compare_with, narrowed_to
 from commerce_lake.schemas import CLIENT_SUMMARY, MARTS
 from commerce_lake.serving.listings import CLIENT_ANSWER
-from commerce_lake.sources.catalog import ServingDatabase
-from commerce_lake.sources.loads import LoadStore
+from commerce_lake.sources.catalog import Build, ServingDatabase
+from commerce_lake.sources.loads import LoadStore, parts_of
 from commerce_lake.sources.scratch import materialize
 
 
-def sync_clients(database: ServingDatabase, client_summary: DataFrame) -> DataFrame:
-    """Upsert the clients that are new or differ in a served field, and list them."""
-    served = database.store(SERVED_CLIENTS).read(SERVED_CLIENTS)
+def sync_clients(
+    database: ServingDatabase, client_summary: DataFrame, build: Build | None = None
+) -> DataFrame:
+    """Upsert those of these clients that are new or differ in a served field, and list them."""
+    published = database.store(SERVED_CLIENTS).read(SERVED_CLIENTS)
+    served = narrowed_to(published, client_summary, SERVED_CLIENTS.key)
     fields = [field for field in CLIENT_ANSWER if field not in SERVED_CLIENTS.key]
     is_new = F.col("old").isNull()
     changes = materialize(
@@ -22,7 +26,7 @@ def sync_clients(database: ServingDatabase, client_summary: DataFrame) -> DataFr
             is_new | (F.size("changed") > 0)
         )
     )
-    database.upsert(SERVED_CLIENTS, changes)
+    database.upsert(SERVED_CLIENTS, changes, build)
     return changes.select(
         "id_client",
         F.when(is_new, "insert").otherwise("update").alias("action"),
@@ -32,9 +36,21 @@ def sync_clients(database: ServingDatabase, client_summary: DataFrame) -> DataFr
     )
 
 
+def refreshed_clients(store: LoadStore, since: int | None) -> DataFrame:
+    """The rows of a store's client mart that were written after a load; after none, all of them."""
+    touched = store.changes_after(STORED_CLIENT_SUMMARY, since)
+    if since is None:
+        return touched
+    near = store.read(STORED_CLIENT_SUMMARY, parts_of(STORED_CLIENT_SUMMARY, touched))
+    return narrowed_to(near, touched, CLIENT_SUMMARY.key)
+
+
 def sync_marts(database: ServingDatabase, store: LoadStore) -> DataFrame:
-    """Publish a store's marts: the three small ones whole, and the changes to the client mart."""
+    """Publish a store's marts: the three small ones whole, and the newly refreshed clients."""
+    build = Build(f"{store.root}#{store.load_numbers()[-1]}")
+    root, _, load_no = (database.build_of(SERVED_CLIENTS) or Build("")).name.rpartition("#")
     for mart, served in zip(MARTS, SERVING_TABLES):
         if mart != CLIENT_SUMMARY:
-            database.replace(served, store.read(mart))
-    return sync_clients(database, store.read(CLIENT_SUMMARY))
+            database.replace(served, store.read(mart), build)
+    since = int(load_no) if root == store.root else None
+    return sync_clients(database, refreshed_clients(store, since), build)

@@ -1,7 +1,8 @@
 """Stored silver that takes in the feeds load by load, and always equals a full rebuild.
 
-For a client the latest row wins. For a purchase the first copy wins, even if it was rejected, so
-purchase loads must first come in feed order. Any load can be offered again without effect.
+For a client the latest row wins. For a purchase the first copy wins, even if it was rejected, so a
+load that brings an earlier copy of a purchase already taken from the feed is refused. Any load can
+be offered again without effect.
 """
 
 from datetime import datetime
@@ -22,20 +23,46 @@ from commerce_lake.operators.keys import (
     with_key_in,
 )
 from commerce_lake.plans import silver
-from commerce_lake.schemas import CLIENTS, FEED_ORDER, FEED_STAMP, PURCHASE_FIELDS, PURCHASES, Table
-from commerce_lake.sources.loads import Load
+from commerce_lake.schemas import (
+    CLIENTS,
+    FEED_ORDER,
+    FEED_STAMP,
+    PURCHASE_FIELDS,
+    PURCHASES,
+    Table,
+    by_month,
+    by_range,
+    by_week,
+)
+from commerce_lake.sources.loads import Load, parts_of
 from commerce_lake.sources.scratch import materialize
 
 # A purchase's origin: with the export, from the export once its client had come, or by the feed.
 STORED, RECOVERED, FEED = "stored", "recovered", "feed"
 
 # A client that came with the export has a null feed stamp.
-STORED_CLIENTS = Table("clients", CLIENTS.fields | FEED_STAMP, CLIENTS.key)
-STORED_PURCHASES = Table("achats", PURCHASES.fields | {"origin": "string"}, PURCHASES.key)
+STORED_CLIENTS = Table("clients", CLIENTS.fields | FEED_STAMP, CLIENTS.key, by_range("id_client"))
+STORED_PURCHASES = Table(
+    "achats", PURCHASES.fields | {"origin": "string"}, PURCHASES.key, by_month("date_achat")
+)
 # First copies that were rejected when they came, raw. Orphans wait here for their client.
-SET_ASIDE = Table("achats_set_aside", PURCHASE_FIELDS | {"origin": "string", "reason": "string"})
+SET_ASIDE = Table(
+    "achats_set_aside",
+    PURCHASE_FIELDS | {"origin": "string", "reason": "string"},
+    partitioning=by_range("id_client"),
+)
 # Every purchase id that has come, kept or not.
-TAKEN_IDS = Table("achats_ids", ID_SET_FIELDS)
+TAKEN_IDS = Table("achats_ids", ID_SET_FIELDS, partitioning=by_range("word"))
+# The message with which the feed first brought each of its ids.
+FIRST_MESSAGES = Table(
+    "achats_first_messages",
+    {"id_achat": "bigint"} | FEED_STAMP,
+    partitioning=by_week("received_at"),
+)
+
+
+class OutOfOrder(ValueError):
+    """A load was refused before it took effect, because a later copy has already been stored."""
 
 
 class SilverChanges(NamedTuple):
@@ -54,9 +81,34 @@ def latest_unapplied(feed_rows: DataFrame, stored: DataFrame, key: tuple[str, ..
 
 
 def new_first_copies(load: Load, feed_rows: DataFrame) -> DataFrame:
-    """The first feed row of each purchase id that no earlier load has taken."""
-    unseen = not_in_id_set(feed_rows, load.before(TAKEN_IDS), "id_achat")
-    return keep_first(unseen, PURCHASES.key, FEED_ORDER)
+    """The first feed row of each purchase id that no earlier load has taken.
+
+    Their stamps are recorded, and ``OutOfOrder`` is raised if a row precedes a recorded copy.
+    """
+    firsts = materialize(keep_first(feed_rows, PURCHASES.key, FEED_ORDER))
+    taken = load.near(TAKEN_IDS, id_set(firsts, "id_achat"))
+    unseen = materialize(not_in_id_set(firsts, taken, "id_achat"))
+    run_together(
+        load.spark,
+        lambda: _require_feed_order(load, firsts),
+        lambda: load.append(FIRST_MESSAGES, unseen),
+    )
+    return unseen
+
+
+def _require_feed_order(load: Load, firsts: DataFrame) -> None:
+    stored_weeks = load.parts(FIRST_MESSAGES)
+    if not stored_weeks or not (weeks := parts_of(FIRST_MESSAGES, firsts)):
+        return
+    since_then = load.before(FIRST_MESSAGES, [week for week in stored_weeks if week >= weeks[0]])
+    stamp = F.struct(*FEED_ORDER)
+    taken = since_then.select("id_achat", stamp.alias("taken"))
+    copies = lookup(firsts, taken, PURCHASES.key, "inner")
+    if overtaken := copies.filter(stamp < F.col("taken")).first():
+        raise OutOfOrder(
+            f"message {overtaken.feed_id} came out of order, after a later copy of purchase "
+            f"{overtaken.id_achat}; rebuild in a new folder from the feed in order"
+        )
 
 
 def start_clients(load: Load, raw_clients: DataFrame, run_time: datetime) -> DataFrame:
@@ -68,7 +120,7 @@ def start_clients(load: Load, raw_clients: DataFrame, run_time: datetime) -> Dat
 
 def merge_clients(load: Load, feed_rows: DataFrame, run_time: datetime) -> DataFrame:
     """Insert new clients and replace known ones. A store with purchases needs ``apply`` instead."""
-    newer = latest_unapplied(feed_rows, load.before(STORED_CLIENTS), CLIENTS.key)
+    newer = latest_unapplied(feed_rows, load.near(STORED_CLIENTS, feed_rows), CLIENTS.key)
     return load.upsert(STORED_CLIENTS, silver.normalize_clients(newer, run_time))
 
 
@@ -90,12 +142,13 @@ def apply(
     load: Load, client_rows: DataFrame, purchase_rows: DataFrame, run_time: datetime
 ) -> SilverChanges:
     """Merge a load's clients, add its purchases, and admit the orphans whose client it brings."""
-    stored_ids = load.before(STORED_CLIENTS).select(*CLIENTS.key)
+    named = stack(rows.select(*CLIENTS.key) for rows in (client_rows, purchase_rows))
+    stored_ids = load.near(STORED_CLIENTS, named).select(*CLIENTS.key)
     arriving_ids = client_rows.select(*CLIENTS.key).distinct()
 
     # Clients are never deleted, so an orphan is released once: when its client first appears.
     newcomers = not_yet_stored(arriving_ids, stored_ids, CLIENTS.key)
-    orphans = load.before(SET_ASIDE).filter(F.col("reason") == silver.ORPHAN)
+    orphans = load.near(SET_ASIDE, client_rows).filter(F.col("reason") == silver.ORPHAN)
     released = with_key_in(orphans, newcomers, CLIENTS.key).replace(STORED, RECOVERED, "origin")
 
     firsts = new_first_copies(load, purchase_rows).withColumn("origin", F.lit(FEED))
@@ -116,8 +169,7 @@ def _store_purchases(
     kept = silver.normalize_purchases(stack([checked.filter(is_kept), *released]), run_time)
     added, *_ = run_together(
         load.spark,
-        # In date order, so that Parquet's statistics let a refresh skip the other months.
-        lambda: load.append(STORED_PURCHASES, kept.sortWithinPartitions("date_achat")),
+        lambda: load.append(STORED_PURCHASES, kept),
         lambda: load.append(SET_ASIDE, checked.filter(~is_kept)),
         lambda: load.append(TAKEN_IDS, id_set(checked, "id_achat")),
     )

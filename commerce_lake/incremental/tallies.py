@@ -1,48 +1,97 @@
-"""Exact running totals per client and per product, to which each silver change is added once."""
+"""Exact running totals per client, country and product, to which each change is added once."""
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from commerce_lake.functions.money import EXACT_SUM_TYPE, or_zero
+from commerce_lake.functions.money import EXACT_SUM_TYPE, exact, or_zero, round_cents
 from commerce_lake.incremental.silver_loads import SilverChanges
 from commerce_lake.operators.keys import narrowed_to, not_yet_stored, stack
 from commerce_lake.plans import gold
-from commerce_lake.schemas import CLIENTS, PRODUCT_ANALYTICS, Table
+from commerce_lake.schemas import CLIENTS, PRODUCT_ANALYTICS, Table, by_range
 from commerce_lake.sources.loads import Load
 from commerce_lake.sources.scratch import materialize
 
 _SUMS = {"nb_rows": "bigint", "nb_sales": "bigint", "revenue": EXACT_SUM_TYPE}
 
+_EXTREMES = dict.fromkeys(("lowest", "highest"), "double") | dict.fromkeys(
+    ("earliest", "latest"), "timestamp_ntz"
+)
+_BY_CLIENT = by_range("id_client")
+
 CLIENT_TALLIES = Table(
-    "client_tallies", {"id_client": "bigint", "pays": "string"} | _SUMS, CLIENTS.key
+    "client_tallies", {"id_client": "bigint", "pays": "string"} | _SUMS, CLIENTS.key, _BY_CLIENT
+)
+CLIENT_PRODUCT_TALLIES = Table(
+    "client_product_tallies",
+    {"id_client": "bigint", "produit": "string"} | _EXTREMES | _SUMS,
+    ("id_client", "produit"),
+    _BY_CLIENT,
+)
+# ``nb_achats`` and ``montant_total`` add up those of the client mart, which are rounded per client.
+COUNTRY_TALLIES = Table(
+    "country_tallies",
+    {"pays": "string", "nb_clients": "bigint", "nb_buyers": "bigint"}
+    | {"nb_achats": "bigint", "montant_total": EXACT_SUM_TYPE}
+    | _SUMS,
+    key=("pays",),
 )
 PRODUCT_TALLIES = Table(
     "product_tallies",
-    {"produit": "string", "nb_buyers": "bigint", "lowest": "double", "highest": "double"}
-    | {"earliest": "timestamp_ntz", "latest": "timestamp_ntz"}
-    | _SUMS,
+    {"produit": "string", "nb_buyers": "bigint"} | _EXTREMES | _SUMS,
     PRODUCT_ANALYTICS.key,
 )
-PRODUCT_BUYERS = Table("product_buyers", {"produit": "string", "id_client": "bigint"})
+PRODUCT_BUYERS = Table(
+    "product_buyers", {"produit": "string", "id_client": "bigint"}, partitioning=_BY_CLIENT
+)
 
 
-def add_to_clients(load: Load, changes: SilverChanges) -> None:
-    """Add new purchases to their clients' tallies, and move changed clients to their country."""
+def add_to_clients(load: Load, changes: SilverChanges, afresh: bool = False) -> DataFrame:
+    """Add new purchases to their clients' tallies, and move changed clients to their country.
+
+    With ``afresh``, the purchases are all that the changed clients have. The countries get the
+    difference, and their new ``COUNTRY_TALLIES`` are returned.
+    """
     moves = changes.clients.select("id_client", "pays", F.lit(2).alias("recency"))
     news = materialize(stack([moves, gold.per_client(changes.purchases)]))
-    stored = narrowed_to(load.before(CLIENT_TALLIES), news, CLIENT_TALLIES.key)
+    stored = narrowed_to(load.near(CLIENT_TALLIES, news), news, CLIENT_TALLIES.key)
+    parts = news if afresh else stack([stored.withColumn("recency", F.lit(1)), news])
     sums = (or_zero(F.sum(name)).alias(name) for name in gold.SUMS)
-    merged = stack([stored.withColumn("recency", F.lit(1)), news]).groupBy("id_client")
-    load.upsert(CLIENT_TALLIES, merged.agg(F.max_by("pays", "recency").alias("pays"), *sums))
+    merged = parts.groupBy("id_client").agg(F.max_by("pays", "recency").alias("pays"), *sums)
+    current = load.upsert(CLIENT_TALLIES, merged)
+
+    shares = [load.before(COUNTRY_TALLIES), _shares(stored, sign=-1), _shares(current, sign=1)]
+    totals = (or_zero(F.sum(name)).alias(name) for name in COUNTRY_TALLIES.columns[1:])
+    countries = stack(shares).groupBy("pays").agg(*totals)
+    return load.replace(COUNTRY_TALLIES, countries.filter("nb_clients > 0"))
+
+
+def _shares(client_tallies: DataFrame, sign: int) -> DataFrame:
+    """What each client adds to its country. Purchases without a client id count for no client."""
+    has_id = F.col("id_client").isNotNull()
+    figures = {name: F.col(name) for name in gold.SUMS} | {
+        "nb_clients": F.lit(1),
+        "nb_buyers": F.when(has_id & (F.col("nb_rows") > 0), 1),
+        "nb_achats": F.when(has_id, F.col("nb_sales")),
+        "montant_total": F.when(has_id, exact(round_cents("revenue"))),
+    }
+    signed = ((value if sign > 0 else -value).alias(name) for name, value in figures.items())
+    return client_tallies.select("pays", *signed)
+
+
+def add_to_client_products(load: Load, purchases: DataFrame, clients: DataFrame) -> DataFrame:
+    """Add new purchases to the tallies per client and product; return all those of ``clients``."""
+    table = CLIENT_PRODUCT_TALLIES
+    stored = narrowed_to(load.near(table, clients), clients, CLIENTS.key)
+    parts = stack([stored, gold.per_client_and_product(purchases)])
+    return load.upsert(table, parts.groupBy(*table.key).agg(*gold.merged_tallies()))
 
 
 def add_to_products(load: Load, purchases: DataFrame) -> None:
     """Add new purchases to their products' tallies. A buyer counts once per product, ever."""
     news = materialize(gold.per_client_and_product(purchases.dropna(subset="produit")))
     pairs = news.select(PRODUCT_BUYERS.columns).dropna()
-    first_timers = load.append(
-        PRODUCT_BUYERS, not_yet_stored(pairs, load.before(PRODUCT_BUYERS), PRODUCT_BUYERS.columns)
-    )
+    known = load.near(PRODUCT_BUYERS, pairs)
+    first_timers = load.append(PRODUCT_BUYERS, not_yet_stored(pairs, known, PRODUCT_BUYERS.columns))
     stored = narrowed_to(load.before(PRODUCT_TALLIES), news, PRODUCT_TALLIES.key)
     parts = stack([stored, news, first_timers.withColumn("nb_buyers", F.lit(1))])
     nb_buyers = or_zero(F.sum("nb_buyers")).alias("nb_buyers")

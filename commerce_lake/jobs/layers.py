@@ -14,9 +14,13 @@ from commerce_lake.schemas import CLIENTS, MARTS, PURCHASES, Table
 from commerce_lake.sources.lake import Lake
 
 
+class MixedBuilds(RuntimeError):
+    """The marts come from different builds, so figures that combine them would not agree."""
+
+
 def store_clients(lake: Lake, raw_clients: DataFrame, run_time: datetime) -> None:
-    """Replace the silver clients."""
-    lake.silver.write(CLIENTS, silver.clean_clients(raw_clients, run_time))
+    """Replace the silver clients. Erased ones stay out, and with them their purchases."""
+    lake.silver.write(CLIENTS, silver.clean_clients(lake.without_erased(raw_clients), run_time))
 
 
 def store_purchases(lake: Lake, raw_purchases: DataFrame, run_time: datetime) -> None:
@@ -49,7 +53,7 @@ def stored_marts(lake: Lake) -> gold.Marts:
     marts = gold.Marts(*(lake.gold.read(mart) for mart in MARTS))
     stamps = stack(mart.select("processed_at").limit(1) for mart in marts).collect()
     if len(set(stamps)) > 1:
-        raise RuntimeError(f"the marts in {lake.gold.folder} come from different builds")
+        raise MixedBuilds(f"the marts in {lake.gold.folder} come from different builds")
     return marts
 
 

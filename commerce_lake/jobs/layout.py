@@ -4,24 +4,23 @@ A folder per country lets Spark skip the others, and files sorted by spend let P
 skip most of a country. Together they stand in for a database's secondary indexes.
 """
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from dataclasses import replace
+
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from commerce_lake.schemas import CLIENT_SUMMARY
+from commerce_lake.schemas import CLIENT_SUMMARY, by_label
+from commerce_lake.sources.literals import small_table
+from commerce_lake.sources.loads import part_name, parts_of
 
 TABLE_FOLDER = "clients_by_country"
-
-
-def _folder_name(country: Column) -> Column:
-    """A short, safe name. The country itself may be too long, and empty would read back as null."""
-    readable = F.substring(F.regexp_replace(country, "[^A-Za-z0-9]+", "_"), 1, 24)
-    return F.coalesce(F.concat(readable, F.lit("~"), F.md5(country)), F.lit("none"))
+_BY_COUNTRY = replace(CLIENT_SUMMARY, partitioning=by_label("pays"))
 
 
 def write_by_country(client_summary: DataFrame, folder: str) -> None:
     """Replace the layout. A large country is cut into ranges of spend, written side by side."""
     (
-        client_summary.withColumn("country", _folder_name(F.col("pays")))
+        client_summary.withColumn("country", part_name(_BY_COUNTRY))
         .repartitionByRange("country", "montant_total", "id_client")
         .sortWithinPartitions("country", "montant_total")
         .write.mode("overwrite")
@@ -43,5 +42,5 @@ def read_all(spark: SparkSession, folder: str) -> DataFrame:
 
 def read_country(spark: SparkSession, folder: str, pays: str | None) -> DataFrame:
     """One country's clients, read from its folder alone; ``None`` gives those without a country."""
-    wanted = _folder_name(F.lit(pays).cast("string"))
+    (wanted,) = parts_of(_BY_COUNTRY, small_table(spark, [(pays,)], "pays string"))
     return _stored(spark, folder).filter(F.col("country") == wanted).drop("country")

@@ -1,6 +1,8 @@
 """Publishing the gold marts as serving tables."""
 
+import hashlib
 import logging
+import time
 from dataclasses import replace
 from functools import partial
 from typing import NamedTuple
@@ -9,7 +11,9 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from commerce_lake.concurrency import run_together
-from commerce_lake.jobs.layers import revenue_of
+from commerce_lake.jobs.layers import MixedBuilds, revenue_of
+from commerce_lake.jobs.retries import with_retries
+from commerce_lake.operators.keys import stack
 from commerce_lake.plans.gold import Marts
 from commerce_lake.schemas import (
     CLIENT_SUMMARY,
@@ -18,14 +22,26 @@ from commerce_lake.schemas import (
     MONTHLY_SALES,
     PRODUCT_ANALYTICS,
     Table,
+    by_label,
 )
-from commerce_lake.sources.catalog import RepeatedKeys, ServingDatabase
+from commerce_lake.serving.dashboard import global_kpis, snapshot
+from commerce_lake.sources.catalog import Build, RepeatedKeys, ServingDatabase
+from commerce_lake.sources.files import Files
 from commerce_lake.sources.lake import Lake
 from commerce_lake.sources.literals import small_table
+from commerce_lake.sources.loads import parts_of
 
-SERVED_CLIENTS = replace(CLIENT_SUMMARY, name="clients_summary")
-SERVED_PRODUCTS = replace(PRODUCT_ANALYTICS, name="products_analytics")
+SERVED_CLIENTS = replace(
+    CLIENT_SUMMARY,
+    name="clients_summary",
+    partitioning=by_label("pays"),
+    sorted_by=("montant_total",),
+)
+SERVED_PRODUCTS = replace(PRODUCT_ANALYTICS, name="products_analytics", sorted_by=("revenu_total",))
 SERVING_TABLES = (SERVED_CLIENTS, SERVED_PRODUCTS, MONTHLY_SALES, COUNTRY_ANALYTICS)
+# The columns of a publish's report that differ from one run to the next.
+RUN_DETAILS = ("error", "failed_reads", "elapsed_time_seconds", "total_seconds")
+DASHBOARD_FIGURES = {"chiffre_affaires": "double", "top_pays": "string", "top_produit": "string"}
 
 log = logging.getLogger(__name__)
 
@@ -38,6 +54,8 @@ class Published(NamedTuple):
     documents_inserted: int
     documents_present: int
     error: str | None
+    failed_reads: int
+    elapsed_time_seconds: float
 
 
 class Appended(NamedTuple):
@@ -51,39 +69,109 @@ class Appended(NamedTuple):
     revenue: float
 
 
-def _publish_mart(lake: Lake, database: ServingDatabase, mart: Table, served: Table) -> Published:
+def _publish_mart(
+    lake: Lake, database: ServingDatabase, build: str, mart: Table, served: Table
+) -> Published:
+    started, failed_reads = time.monotonic(), []
+
+    def read() -> tuple[DataFrame, str | None]:
+        try:
+            rows = lake.gold.read_as_stored(mart)
+            return rows, rows.agg(F.max("processed_at").cast("string")).first()[0]
+        except Exception as error:
+            failed_reads.append(error)
+            raise
+
     try:
-        # Read with the stored schema, so that a mart that lacks a column fails.
-        inserted = database.replace(served, lake.spark.read.parquet(lake.gold.path(mart)))
-    except Exception as error:
-        log.error("could not publish %s: %s", mart.name, error)
-        return Published(served.name, "failed", 0, database.count(served.name), str(error))
-    status = "loaded" if inserted else "empty"
-    return Published(served.name, status, inserted, database.count(served.name), None)
+        rows, run_time = with_retries(read)
+        inserted = database.replace(served, rows, Build(build, run_time))
+        status, error = "loaded" if inserted else "empty", None
+    except Exception as failure:
+        log.error("could not publish %s: %s", mart.name, failure)
+        inserted, status, error = 0, "failed", str(failure)
+    present, seconds = database.count(served.name), time.monotonic() - started
+    return Published(served.name, status, inserted, present, error, len(failed_reads), seconds)
+
 
+def _name_of_build(lake: Lake) -> str:
+    """A name that changes whenever one of the stored marts is rewritten."""
+    files = Files(lake.spark)
+    states = [files.fingerprint(path) for path in map(lake.gold.path, MARTS) if files.exists(path)]
+    return hashlib.sha256(repr(states).encode()).hexdigest()[:16]
 
-def publish_marts(lake: Lake, database: ServingDatabase) -> DataFrame:
-    """Replace each serving table with its stored mart, and report on all four.
 
-    A mart that is unreadable or repeats a key fails alone and leaves its serving table as it was.
+def publish_marts(lake: Lake, database: ServingDatabase, build: str | None = None) -> DataFrame:
+    """Replace each serving table with its stored mart, and report on all four, with durations.
+
+    Clients are stored by country and spend and products by revenue, and each table records the name
+    of its ``build``. A failed read is retried. A mart that stays unreadable or repeats a key fails
+    alone and leaves its serving table as it was.
     """
+    started = time.monotonic()
+    publish = partial(_publish_mart, lake, database, build or _name_of_build(lake))
     outcomes = run_together(
-        lake.spark,
-        *(partial(_publish_mart, lake, database, *pair) for pair in zip(MARTS, SERVING_TABLES)),
+        lake.spark, *(partial(publish, *pair) for pair in zip(MARTS, SERVING_TABLES))
     )
     inserted = [outcome.documents_inserted for outcome in outcomes]
-    totals = (sum(count > 0 for count in inserted), sum(inserted))
+    totals = (sum(count > 0 for count in inserted), sum(inserted), time.monotonic() - started)
     return small_table(
         lake.spark,
         [(*outcome, *totals) for outcome in outcomes],
         "collection string, status string, documents_inserted bigint, documents_present bigint, "
-        "error string, collections_loaded bigint, total_documents bigint",
+        "error string, failed_reads int, elapsed_time_seconds double, "
+        "collections_loaded bigint, total_documents bigint, total_seconds double",
     )
 
 
-def served_marts(database: ServingDatabase) -> Marts:
-    """The marts as they are published."""
-    return Marts(*(database.read(table.name) for table in SERVING_TABLES))
+def served_marts(database: ServingDatabase, pays: str | None = None) -> Marts:
+    """The marts as they are published; with ``pays``, only that country's folder of clients."""
+    marts = Marts(*(database.read(table.name) for table in SERVING_TABLES))
+    if not pays:
+        return marts
+    parts = parts_of(SERVED_CLIENTS, small_table(database.spark, [(pays,)], "pays string"))
+    residents = database.store(SERVED_CLIENTS).read(SERVED_CLIENTS, parts)
+    return marts._replace(client_summary=residents.filter(F.col("pays") == pays))
+
+
+def marts_of_one_build(database: ServingDatabase) -> Marts:
+    """``served_marts``, for answers that combine them; raises ``MixedBuilds`` if they disagree."""
+    earlier = [database.build_of(table) for table in SERVING_TABLES]
+    marts = Marts(*(database.store(table).read(table) for table in SERVING_TABLES))
+    # Asking twice shows a publish that came between.
+    builds = {*earlier, *map(database.build_of, SERVING_TABLES)}
+    if None in builds or any(len(set(values) - {None}) > 1 for values in zip(*builds)):
+        raise MixedBuilds(f"the tables of {database.name} hold different builds; publish again")
+    return marts
+
+
+def roll_out(lake: Lake, database: ServingDatabase, build: str | None = None) -> DataFrame:
+    """``publish_marts``, and what readers see afterwards: each table's ``build`` and ``revenue``.
+
+    The ``DASHBOARD_FIGURES`` are null while the tables hold different builds.
+    """
+    report = publish_marts(lake, database, build)
+    held = stack(
+        database.store(table)
+        .read(table)
+        .agg(
+            F.lit(table.name).alias("collection"),
+            F.lit((database.build_of(table) or Build(None)).name).cast("string").alias("build"),
+            revenue_of(table),
+        )
+        for table in SERVING_TABLES
+    )
+    try:
+        clients, products, _, countries = marts_of_one_build(database)
+        shown = global_kpis(clients, countries, products).first()
+    except MixedBuilds:
+        shown = dict.fromkeys(DASHBOARD_FIGURES)
+    figures = {name: F.lit(shown[name]).cast(kind) for name, kind in DASHBOARD_FIGURES.items()}
+    return report.join(held, "collection").withColumns(figures)
+
+
+def served_dashboard(database: ServingDatabase) -> DataFrame:
+    """The dashboard's panels from the serving tables, which must hold one build."""
+    return snapshot(marts_of_one_build(database))
 
 
 def append_load(database: ServingDatabase, table: Table, rows: DataFrame) -> Appended:

@@ -70,38 +70,54 @@ def _one_if_zero(divisor: Column) -> Column:
 
 def client_summary(clients: DataFrame, purchases: DataFrame, run_time: datetime) -> DataFrame:
     """Every client with its spend, favourite product, tenure in days and spend per year."""
+    return client_mart(clients, per_client_and_product(purchases), run_time)
+
+
+def client_mart(clients: DataFrame, tallies: DataFrame, run_time: datetime) -> DataFrame:
+    """``client_summary`` from the rows of ``per_client_and_product``."""
     spend = (
-        per_client_and_product(purchases.filter(F.col("id_client").isNotNull()))
+        tallies.filter(F.col("id_client").isNotNull())
         .groupBy("id_client")
         .agg(*merged_tallies(), best_label("produit", "nb_rows").alias("produit_favori"))
     )
-    # Sign-ups are at midnight, so calendar days equal elapsed days rounded down.
-    tenure = F.datediff(F.lit(run_time.date()), "date_inscription").cast("bigint")
-    revenue = or_zero("revenue")
     return clients.join(spend, "id_client", "left").select(
         *CLIENTS.columns[:-1],
         timestamp_literal(run_time).alias("processed_at"),
-        or_zero("nb_sales").alias("nb_achats"),
-        round_cents(revenue).alias("montant_total"),
-        round_cents(or_zero(ratio("revenue", "nb_rows"))).alias("montant_moyen"),
-        F.col("lowest").alias("montant_min"),
-        F.col("highest").alias("montant_max"),
-        F.col("earliest").alias("premier_achat"),
-        F.col("latest").alias("dernier_achat"),
-        "produit_favori",
-        tenure.alias("jours_depuis_inscription"),
-        round_cents(ratio(revenue, _one_if_zero(tenure)) * 365).alias("valeur_client"),
+        *(value.alias(name) for name, value in client_figures(F.lit(run_time.date())).items()),
     )
 
 
+def client_figures(today: Column) -> dict[str, Column]:
+    """The client mart's figures on a day, from a client's sign-up, tallies and favourite."""
+    # Sign-ups are at midnight, so calendar days equal elapsed days rounded down.
+    tenure = F.datediff(today, "date_inscription").cast("bigint")
+    revenue = or_zero("revenue")
+    return {
+        "nb_achats": or_zero("nb_sales"),
+        "montant_total": round_cents(revenue),
+        "montant_moyen": round_cents(or_zero(ratio("revenue", "nb_rows"))),
+        "montant_min": F.col("lowest"),
+        "montant_max": F.col("highest"),
+        "premier_achat": F.col("earliest"),
+        "dernier_achat": F.col("latest"),
+        "produit_favori": F.col("produit_favori"),
+        "jours_depuis_inscription": tenure,
+        "valeur_client": round_cents(ratio(revenue, _one_if_zero(tenure)) * 365),
+    }
+
+
 def product_analytics(purchases: DataFrame, run_time: datetime) -> DataFrame:
     """Every product with its sales, prices, distinct buyers and share of revenue."""
-    products = materialize(
+    return product_mart(materialize(per_product(purchases)), run_time)
+
+
+def per_product(purchases: DataFrame) -> DataFrame:
+    """The tallies and ``nb_buyers`` of each product."""
+    return (
         per_client_and_product(purchases.filter(F.col("produit").isNotNull()))
         .groupBy("produit")
         .agg(*merged_tallies(), F.count("id_client").alias("nb_buyers"))
     )
-    return product_mart(products, run_time)
 
 
 def product_mart(products: DataFrame, run_time: datetime) -> DataFrame:
@@ -151,22 +167,18 @@ def monthly_sales(purchases: DataFrame, run_time: datetime) -> DataFrame:
 
 def country_analytics(clients: DataFrame, purchases: DataFrame, run_time: datetime) -> DataFrame:
     """Every country that has a client, with its sales, revenue per buyer and conversion rate."""
-    residents = clients.select("id_client", "pays")
-    return country_mart(lookup(residents, per_client(purchases), CLIENTS.key), run_time)
-
-
-def country_mart(clients: DataFrame, run_time: datetime) -> DataFrame:
-    """``country_analytics`` from a row per client with its ``pays`` and its ``SUMS``."""
-    countries = (
-        clients.filter(F.col("pays").isNotNull())
-        .groupBy("pays")
-        .agg(
-            *(or_zero(F.sum(name)).alias(name) for name in SUMS),
-            F.count(F.when(F.col("nb_rows") > 0, F.col("id_client"))).alias("nb_buyers"),
-            F.count("*").alias("nb_clients"),
-        )
+    residents = lookup(clients.select("id_client", "pays"), per_client(purchases), CLIENTS.key)
+    countries = residents.groupBy("pays").agg(
+        *(or_zero(F.sum(name)).alias(name) for name in SUMS),
+        F.count(F.when(F.col("nb_rows") > 0, F.col("id_client"))).alias("nb_buyers"),
+        F.count("*").alias("nb_clients"),
     )
-    return countries.select(
+    return country_mart(countries, run_time)
+
+
+def country_mart(countries: DataFrame, run_time: datetime) -> DataFrame:
+    """``country_analytics`` from each country's ``SUMS``, ``nb_buyers`` and ``nb_clients``."""
+    return countries.filter(F.col("pays").isNotNull()).select(
         "pays",
         F.col("nb_sales").alias("nb_achats"),
         round_cents("revenue").alias("revenu_total"),

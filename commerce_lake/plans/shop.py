@@ -47,7 +47,7 @@ class Shop:
         return gold.client_summary(self.clients(), self.purchases(), self.run_time)
 
     def client_summary_of(self, pays: str) -> DataFrame:
-        """One country's part of the client mart; other purchases are dropped before they are summed."""
+        """One country's part of the client mart; other purchases are never summed."""
         residents = materialize_as_table(self.clients().filter(F.col("pays") == pays))
         purchases = silver.clean_purchases(self.raw_purchases(), residents, self.run_time)
         return gold.client_summary(residents, purchases, self.run_time)

@@ -5,17 +5,49 @@ Business columns are French: *achat* purchase, *montant* amount, *produit* produ
 """
 
 from dataclasses import dataclass
+from typing import NamedTuple
 
 from pyspark.sql import DataFrame
 
 
+class Partitioning(NamedTuple):
+    """The SQL expression of one ``column`` that names a row's folder."""
+
+    column: str
+    expression: str
+
+
+def by_month(column: str) -> Partitioning:
+    return Partitioning(column, f"left(string({column}), 7)")
+
+
+def by_week(column: str) -> Partitioning:
+    return Partitioning(column, f"trunc(date({column}), 'week')")
+
+
+def by_range(column: str) -> Partitioning:
+    """Runs of 65,536 ids, dealt over 1,024 folders, so that recent ids stay together."""
+    return Partitioning(column, f"shiftright({column}, 16) & 1023")
+
+
+def by_label(column: str) -> Partitioning:
+    """A short, safe name per value, which itself may be too long, or empty and so read as null."""
+    readable = f"left(regexp_replace({column}, '[^A-Za-z0-9]+', '_'), 24)"
+    return Partitioning(column, f"{readable} || '~' || md5({column})")
+
+
 @dataclass(frozen=True)
 class Table:
-    """A stored table. ``fields`` maps each column to its SQL type, in column order."""
+    """A stored table. ``fields`` maps each column to its SQL type, in column order.
+
+    Tables that change load by load can be split into folders, and kept sorted for their readers.
+    """
 
     name: str
     fields: dict[str, str]
     key: tuple[str, ...] = ()
+    partitioning: Partitioning | None = None
+    sorted_by: tuple[str, ...] = ()
 
     @property
     def columns(self) -> list[str]:
@@ -79,6 +111,10 @@ API_REQUESTS = Table(
         "top_n": "int",
     },
 )
+ERASURE_REQUESTS = Table(
+    "erasure_requests",
+    {"erasure_id": "bigint", "requested_at": "timestamp_ntz", "id_client": "bigint"},
+)
 
 # Bronze: CSV fields as text, with where each row stood in its file and in the whole export
 

@@ -16,10 +16,13 @@ HEADLINE_FIGURES = ("total_clients", "total_achats", "chiffre_affaires", "panier
 CHART_LENGTH = 10
 
 
-def headline_figures(client_summary: DataFrame) -> DataFrame:
-    """One row: clients, their purchases, the sum of their rounded totals, and the mean basket."""
+def headline_figures(client_summary: DataFrame, nb_clients: Column | int = 1) -> DataFrame:
+    """One row: clients, their purchases, the sum of their rounded totals, and the mean basket.
+
+    A row of the input may be the sum of ``nb_clients`` clients.
+    """
     sums = client_summary.agg(
-        F.count("*").alias("total_clients"),
+        or_zero(F.sum(F.lit(nb_clients))).alias("total_clients"),
         or_zero(F.sum("nb_achats")).alias("total_achats"),
         total("montant_total").alias("chiffre_affaires"),
     )
@@ -35,7 +38,14 @@ def global_kpis(
     client_summary: DataFrame, country_analytics: DataFrame, product_analytics: DataFrame
 ) -> DataFrame:
     """The headline figures, with the country and the product that earn the most."""
-    return headline_figures(client_summary).select(
+    return with_best_sellers(headline_figures(client_summary), country_analytics, product_analytics)
+
+
+def with_best_sellers(
+    figures: DataFrame, country_analytics: DataFrame, product_analytics: DataFrame
+) -> DataFrame:
+    """``global_kpis`` from the row of ``headline_figures``."""
+    return figures.select(
         *HEADLINE_FIGURES,
         _best_seller(country_analytics, "pays").alias("top_pays"),
         _best_seller(product_analytics, "produit").alias("top_produit"),

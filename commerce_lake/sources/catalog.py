@@ -1,5 +1,6 @@
 """The serving database: tables with unique keys that any Spark user can read by name."""
 
+import json
 from collections.abc import Iterable
 from typing import NamedTuple
 
@@ -13,6 +14,15 @@ from commerce_lake.sources.literals import small_table
 from commerce_lake.sources.loads import LoadStore
 from commerce_lake.sources.scratch import new_folder
 
+BUILD_NOTE = "build"
+
+
+class Build(NamedTuple):
+    """Where a serving table's rows come from: the name of a build, and its run time if known."""
+
+    name: str
+    run_time: str | None = None
+
 
 class KeyCheck(NamedTuple):
     """How many rows a load offers, and how many distinct keys it would leave repeated."""
@@ -67,11 +77,12 @@ class ServingDatabase:
         folder = new_folder(spark, "serving")
         return cls(spark, folder.rsplit("/", 1)[1].replace("-", "_"), folder)
 
-    def replace(self, table: Table, rows: DataFrame) -> int:
+    def replace(self, table: Table, rows: DataFrame, build: Build | None = None) -> int:
         """Make these the table's rows, even if there are none, and return their number."""
         count = require_unique(table, rows)
         with self.store(table).load() as load:
             load.replace(table, rows)
+            load.note(BUILD_NOTE, json.dumps(build))
         self.attach([table])
         return count
 
@@ -81,19 +92,25 @@ class ServingDatabase:
         count = require_unique(table, rows, store.read(table))
         with store.load() as load:
             load.append(table, rows)
-            load.consolidate(table)
         self.attach([table])
         return count
 
-    def upsert(self, table: Table, rows: DataFrame) -> int:
-        """Insert or replace rows by key and return their number."""
-        count = require_unique(table, rows)
-        if count:
-            with self.store(table).load() as load:
+    def upsert(self, table: Table, rows: DataFrame, build: Build | None = None) -> int:
+        """Insert or replace rows by key and return their number. They may complete a ``build``."""
+        count, store = require_unique(table, rows), self.store(table)
+        with store.load() as load:
+            if count or store.last_written(table) is None:
                 load.upsert(table, rows)
+            if build:
+                load.note(BUILD_NOTE, json.dumps(build))
         self.attach([table])
         return count
 
+    def build_of(self, table: Table) -> Build | None:
+        """The build that the table holds, if one was recorded with its rows."""
+        noted = json.loads(self.store(table).note(BUILD_NOTE) or "null")
+        return noted and Build(*noted)
+
     def attach(self, tables: Iterable[Table]) -> None:
         """Name the tables that have data. A session without a lasting catalog starts with this."""
         for table in tables:

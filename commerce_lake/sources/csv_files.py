@@ -39,7 +39,7 @@ def require_sources(spark: SparkSession, folder: str) -> None:
     """Raise one error that names every missing dataset."""
     files = Files(spark)
     paths = source_paths(spark, folder).values()
-    missing = [path for path in paths if not files.holds_a_file(path)]
+    missing = [path for path in paths if not files.holds_data(path)]
     if missing:
         raise FileNotFoundError(f"missing sources: {', '.join(missing)}")
 
@@ -110,7 +110,7 @@ def read_data_lines(spark: SparkSession, folder: str, multi_line: bool = False)
         (F.sum("nb_lines").over(in_file) - own_share).alias("to_row_no"),
         (F.sum("nb_lines").over(in_dataset) - own_share).alias("to_line_no"),
     )
-    numbered = lines.join(offsets, ["path", "split_start"]).select(
+    numbered = lines.join(materialize_as_table(offsets), ["path", "split_start"]).select(
         "dataset",
         "source_file",
         (F.col("scan_no") + F.col("to_row_no")).alias("row_no"),

@@ -1,5 +1,7 @@
 """The client and purchase feeds, as successive loads or as streams of arriving files."""
 
+import time
+import uuid
 from itertools import pairwise
 
 from pyspark.sql import DataFrame, SparkSession
@@ -7,7 +9,7 @@ from pyspark.sql import functions as F
 
 from commerce_lake.functions.dates import timestamp_literal
 from commerce_lake.operators.keys import stack
-from commerce_lake.schemas import Table
+from commerce_lake.schemas import FEED_ORDER, Table
 from commerce_lake.sources.files import Files
 
 
@@ -27,6 +29,20 @@ def split_into_loads(feeds: list[DataFrame], nb_loads: int) -> list[list[DataFra
     return [[feed.filter(period) for feed in feeds] for period in (*periods, received >= cuts[-1])]
 
 
+def deliver_in_order(feed_rows: DataFrame, inbox: str) -> None:
+    """Add feed rows to an inbox as files that a stream takes in feed order, however few at a time.
+
+    A stream goes by the files' modification times, so each is stamped later than the one before.
+    """
+    files, pending = Files(feed_rows.sparkSession), f"{inbox}/_pending/{uuid.uuid4().hex}"
+    feed_rows.repartitionByRange(*FEED_ORDER).write.parquet(pending)
+    for name in files.names(pending):
+        if name.startswith("part-"):
+            time.sleep(0.001)
+            files.set_modified(f"{pending}/{name}", time.time_ns() // 10**6)
+            files.rename(f"{pending}/{name}", f"{inbox}/{name}")
+
+
 def read_inbox(
     spark: SparkSession, feed: Table, folder: str, files_per_batch: int | None = None
 ) -> DataFrame:

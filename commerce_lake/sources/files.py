@@ -1,7 +1,12 @@
 """Folder listings and small marker files, on any file system that Spark can reach."""
 
+import re
+from collections.abc import Iterator
+
 from pyspark.sql import SparkSession
 
+_SKIPPED_NAME = re.compile(r"\..*|_[^=]*|.*\._COPYING_")
+
 
 class Files:
     """The few Hadoop file system calls that the DataFrame reader and writer do not offer."""
@@ -31,10 +36,23 @@ class Files:
             return []
         return sorted(entry.getPath().getName() for entry in system.listStatus(located))
 
-    def holds_a_file(self, path: str) -> bool:
-        """Whether the path is a file or a folder with a file somewhere below it."""
+    def data_files(self, path: str) -> Iterator[tuple[str, int]]:
+        """The files at or below a path that Spark would read, with their sizes.
+
+        Spark skips markers, hidden files and unfinished copies, and folders that are named so.
+        """
         system, located = self._locate(path)
-        return system.exists(located) and system.listFiles(located, True).hasNext()
+        for entry in system.listStatus(located) if system.exists(located) else ():
+            if _SKIPPED_NAME.fullmatch(entry.getPath().getName()):
+                continue
+            if entry.isDirectory():
+                yield from self.data_files(entry.getPath().toString())
+            else:
+                yield entry.getPath().toString(), entry.getLen()
+
+    def holds_data(self, path: str) -> bool:
+        """Whether Spark would read any bytes at or below the path."""
+        return any(size for _, size in self.data_files(path))
 
     def fingerprint(self, path: str) -> str:
         """A text that changes when a file or folder is rewritten, grows or shrinks."""
@@ -53,6 +71,15 @@ class Files:
         if system.exists(located) or not system.rename(self._path(source), located):
             raise FileExistsError(f"cannot rename {source} to {target}")
 
+    def set_modified(self, path: str, epoch_millis: int) -> None:
+        system, located = self._locate(path)
+        system.setTimes(located, epoch_millis, -1)
+
+    def remove_own(self, folder: str) -> None:
+        """Delete a folder that the caller itself has made in this run."""
+        system, located = self._locate(folder)
+        system.delete(located, True)
+
     def write_text(self, path: str, text: str) -> None:
         """Create a small file; it must not exist."""
         system, located = self._locate(path)

@@ -1,12 +1,17 @@
 """The batch lake: one Parquet folder per table, under bronze, silver, gold and quarantine."""
 
+from collections.abc import Callable
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
 
+from commerce_lake.operators.keys import with_key_in, with_key_not_in
 from commerce_lake.schemas import Table
+from commerce_lake.sources.files import Files
 from commerce_lake.sources.scratch import new_folder
 
+ERASED_CLIENTS = Table("erased_clients", {"id_client": "bigint"})
+
 
 @dataclass(frozen=True)
 class Layer:
@@ -21,6 +26,27 @@ class Layer:
     def read(self, table: Table) -> DataFrame:
         return self.spark.read.schema(table.ddl).parquet(self.path(table))
 
+    def read_as_stored(self, table: Table) -> DataFrame:
+        """The table by its files' own schema, so that a missing column is an error and not null."""
+        return table.conform(self.spark.read.parquet(self.path(table)))
+
+    def exists(self, table: Table) -> bool:
+        return Files(self.spark).exists(self.path(table))
+
+    def is_complete(self, table: Table) -> bool:
+        return Files(self.spark).exists(f"{self.path(table)}/_SUCCESS")
+
+    def rewrite(self, table: Table, change: Callable[[DataFrame], DataFrame]) -> DataFrame:
+        """Replace the table with a change of its own rows, which must be safe to apply twice.
+
+        The new rows are staged first. If a run stops while it copies them back, the next starts
+        from the staged ones.
+        """
+        staging = Layer(self.spark, f"{self.folder}/staging")
+        if staging.is_complete(table) and not self.is_complete(table):
+            self.write(table, staging.read(table))
+        return self.write(table, staging.write(table, change(self.read(table))))
+
     def write(self, table: Table, rows: DataFrame) -> DataFrame:
         """Replace the table and return its stored rows."""
         table.conform(rows).write.mode("overwrite").parquet(self.path(table))
@@ -42,3 +68,23 @@ class Lake:
     def scratch(cls, spark: SparkSession) -> "Lake":
         """An empty lake in the shared scratch folder."""
         return cls(spark, new_folder(spark, "lake"))
+
+    def note_erased(self, clients: DataFrame) -> None:
+        """Add these ids to the lasting list of the clients that no table may hold."""
+        new = self.without_erased(ERASED_CLIENTS.conform(clients).dropna().distinct())
+        new.write.parquet(f"{self.root}/{ERASED_CLIENTS.name}", "append")
+
+    def without_erased(self, rows: DataFrame) -> DataFrame:
+        """The rows whose ``id_client`` has not been erased."""
+        erased = self._erased()
+        return rows if erased is None else with_key_not_in(rows, erased, ERASED_CLIENTS.columns)
+
+    def only_erased(self, rows: DataFrame) -> DataFrame:
+        """The rows that ``without_erased`` leaves out."""
+        if (erased := self._erased()) is None:
+            return rows.limit(0)
+        return with_key_in(rows, erased, ERASED_CLIENTS.columns)
+
+    def _erased(self) -> DataFrame | None:
+        lists = Layer(self.spark, self.root)
+        return lists.read(ERASED_CLIENTS) if lists.exists(ERASED_CLIENTS) else None

@@ -4,10 +4,15 @@ A load writes its rows to a folder of its own, ``load-<number>/<table>.<mode>``,
 when that folder gets its name. So it changes all its tables or none, costs what it changes rather
 than what is stored, and never touches a file that someone may be reading. Like Spark's streaming
 checkpoints, this needs one writer at a time and a file system that renames folders atomically.
+
+A table with a ``partitioning`` is written with ``partitionBy``. Readers can then ask for the parts
+that a load touches, and a part that has gathered too many folders is rewritten alone.
 """
 
+import math
 import uuid
-from collections.abc import Iterator
+from collections import Counter, defaultdict
+from collections.abc import Collection, Iterator
 from contextlib import contextmanager
 from itertools import count, takewhile
 from typing import NamedTuple
@@ -15,51 +20,100 @@ from typing import NamedTuple
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from commerce_lake.operators.keys import keep_last, with_key_not_in
+from commerce_lake.operators.keys import keep_last, stack, with_key_not_in
 from commerce_lake.schemas import Table
 from commerce_lake.sources.files import Files
 from commerce_lake.sources.scratch import new_folder
 
-# In the order in which they take effect within one load.
-APPEND, UPSERT, REPLACE = MODES = ("append", "upsert", "replace")
+# In the order in which they take effect within one load. A rewrite replaces the parts it holds.
+APPEND, UPSERT, REWRITE, REPLACE = MODES = ("append", "upsert", "rewrite", "replace")
+PART, NO_VALUE = "part", "none"
 
 MAX_FOLDERS = 32
 
+Parts = Collection[str] | None
+
+# The load folders that this run has written. Nothing outside them is ever deleted.
+_OWN_LOADS: set[str] = set()
+
 
 class _Write(NamedTuple):
+    """A folder of files. Without a ``part``, they can hold rows of any."""
+
     load_no: int
     mode: str
+    part: str | None
     path: str
 
 
-def _writes_in(folder: str, load_no: int, names: list[str], table: Table) -> list[_Write]:
-    present = [mode for mode in MODES if f"{table.name}.{mode}" in names]
-    return [_Write(load_no, mode, f"{folder}/{table.name}.{mode}") for mode in present]
+def part_name(table: Table) -> Column:
+    """The part that a row of a partitioned table belongs to."""
+    return F.coalesce(F.expr(table.partitioning.expression).cast("string"), F.lit(NO_VALUE))
+
+
+def parts_of(table: Table, rows: DataFrame) -> list[str]:
+    """The parts of the table that these rows fall in."""
+    return sorted(part for (part,) in rows.select(part_name(table)).distinct().collect())
+
+
+def _list_writes(files: Files, folder: str, load_no: int, name: str) -> list[_Write]:
+    path, mode = f"{folder}/{name}", name.rpartition(".")[2]
+    parts = [x.partition("=")[2] for x in files.names(path) if x.startswith(f"{PART}=")]
+    in_parts = [_Write(load_no, mode, part, f"{path}/{PART}={part}") for part in parts]
+    return in_parts or [_Write(load_no, mode, None, path)]
+
+
+def _in_force(writes: list[_Write], parts: Parts = None) -> list[_Write]:
+    """Those of the writes for these parts that no later one has replaced or rewritten."""
 
+    def turn(write: _Write) -> tuple[int, int]:
+        return write.load_no, MODES.index(write.mode)
 
-def _in_force(writes: list[_Write]) -> tuple[list[str], list[str]]:
-    """From the last replacement on: the folders of plain rows, and those of changes by key."""
-    start = max((i for i, write in enumerate(writes) if write.mode == REPLACE), default=0)
-    plain = [write.path for write in writes[start:] if write.mode != UPSERT]
-    return plain, [write.path for write in writes[start:] if write.mode == UPSERT]
+    writes = sorted(writes, key=turn)
+    replaced = max((turn(write) for write in writes if write.mode == REPLACE), default=())
+    rewritten = {write.part: turn(write) for write in writes if write.mode == REWRITE}
+    return [
+        write
+        for write in writes
+        if turn(write) >= max(replaced, rewritten.get(write.part, ()))
+        and (parts is None or write.part is None or write.part in parts)
+    ]
 
 
-def _scan(spark: SparkSession, schema: str, paths: list[str]) -> DataFrame:
-    rows = spark.read.schema(schema).parquet(*paths)
-    return rows if paths else rows.limit(0)
+def _scan(spark: SparkSession, schema: str, writes: list[_Write]) -> DataFrame:
+    rows = spark.read.schema(schema).parquet(*(write.path for write in writes))
+    return rows if writes else rows.limit(0)
+
+
+def _by_kind(writes: list[_Write]) -> tuple[list[_Write], list[_Write]]:
+    """The writes of plain rows, and those of changes by key."""
+    return [w for w in writes if w.mode != UPSERT], [w for w in writes if w.mode == UPSERT]
 
 
 def _current_rows(spark: SparkSession, table: Table, writes: list[_Write]) -> DataFrame:
-    plain, changed = _in_force(writes)
+    plain, changed = _by_kind(writes)
     rows = _scan(spark, table.ddl, plain)
     if not changed:
         return rows
     changes = _scan(spark, f"{table.ddl}, _load_no bigint, _deleted boolean", changed)
-    latest = keep_last(changes, table.key, ["_load_no"]) if len(changed) > 1 else changes
+    is_one_load = changed[0].load_no == changed[-1].load_no
+    latest = changes if is_one_load else keep_last(changes, table.key, ["_load_no"])
     live = latest.filter(~F.col("_deleted")).select(table.columns)
     return with_key_not_in(rows, changes, table.key).unionByName(live)
 
 
+def _scan_in_sql(columns: str, writes: list[_Write]) -> str:
+    folders = defaultdict(list)
+    for write in writes:
+        folders[write.path.removesuffix(f"/{PART}={write.part}")].append(write.part)
+    scans = (
+        f"SELECT {columns} FROM parquet.`{folder}`"
+        + (f" WHERE string({PART}) IN ({', '.join(map(repr, parts))})" if parts[0] else "")
+        for folder, parts in folders.items()
+    )
+    return f"({' UNION ALL '.join(scans)})"
+
+
 class LoadStore:
     """The tables under one folder, as of the last finished load."""
 
@@ -68,6 +122,7 @@ class LoadStore:
         self._files = Files(spark)
         self.root = self._files.qualified(root)
         self._listings: dict[int, list[str]] = {}
+        self._known: dict[tuple[int, str], list[_Write]] = {}
 
     @classmethod
     def scratch(cls, spark: SparkSession) -> "LoadStore":
@@ -89,15 +144,47 @@ class LoadStore:
         return list(self._listings)
 
     def _writes(self, table: Table) -> list[_Write]:
-        return [
-            write
-            for n in self.load_numbers()
-            for write in _writes_in(self._folder(n), n, self._listings[n], table)
-        ]
-
-    def read(self, table: Table) -> DataFrame:
-        """The table as it is now; later loads do not change the result. Empty if never written."""
-        return _current_rows(self.spark, table, self._writes(table))
+        names = [f"{table.name}.{mode}" for mode in MODES]
+        written = [(n, x) for n in self.load_numbers() for x in names if x in self._listings[n]]
+        for n, name in written:
+            if (n, name) not in self._known:
+                self._known[n, name] = _list_writes(self._files, self._folder(n), n, name)
+        return [write for place in written for write in self._known[place]]
+
+    def read(self, table: Table, parts: Parts = None) -> DataFrame:
+        """The table, or some of its parts, as it is now; later loads do not change the result."""
+        return _current_rows(self.spark, table, _in_force(self._writes(table), parts))
+
+    def file_sizes(self, table: Table) -> dict[str | None, list[int]]:
+        """Per part, the sizes of the files that its readers open."""
+        sizes = defaultdict(list)
+        for write in _in_force(self._writes(table)):
+            sizes[write.part] += [size for _, size in self._files.data_files(write.path)]
+        return sizes
+
+    def rewritten_parts(self, table: Table) -> set[str]:
+        """The parts to which nothing has come since they were rewritten."""
+        last_modes = {write.part: write.mode for write in _in_force(self._writes(table))}
+        return {part for part, mode in last_modes.items() if mode == REWRITE}
+
+    def note(self, name: str) -> str | None:
+        """The text that a load last noted under this name."""
+        noted = [n for n in self.load_numbers() if f"_{name}" in self._listings[n]]
+        return self._files.read_text(f"{self._folder(noted[-1])}/_{name}") if noted else None
+
+    def drop_superseded(self, table: Table, up_to_load: float = math.inf) -> list[str]:
+        """Delete the table's folders that are no longer read, as far as this run wrote them.
+
+        Those of earlier runs are never deleted here. They are returned, for whoever owns the
+        folder.
+        """
+        writes, left = self._writes(table), []
+        for write in sorted(set(writes) - set(_in_force(writes)), key=lambda write: write.path):
+            if self._folder(write.load_no) in _OWN_LOADS and write.load_no <= up_to_load:
+                self._files.remove_own(write.path)
+            elif self._files.holds_data(write.path):
+                left.append(write.path)
+        return left
 
     def last_written(self, table: Table) -> int | None:
         """The last load that wrote to the table."""
@@ -108,21 +195,19 @@ class LoadStore:
         if load_no is None:
             return self.read(table)
         later = [write for write in self._writes(table) if write.load_no > load_no]
-        return _scan(self.spark, table.ddl, [w.path for w in later if w.mode != REPLACE])
+        return _scan(self.spark, table.ddl, [w for w in later if w.mode in (APPEND, UPSERT)])
 
     def stream_appends(self, table: Table) -> DataFrame:
         """The rows that finished loads append to the table, as a stream."""
         appended = f"{self.root}/load-*/{table.name}.{APPEND}"
-        return self.spark.readStream.schema(table.ddl).parquet(appended)
+        return self.spark.readStream.schema(table.ddl).parquet(appended, recursiveFileLookup=True)
 
     def view_definition(self, table: Table) -> str:
         """``read`` as Spark SQL, for a catalog view of a table that has been written."""
-        plain, changed = _in_force(self._writes(table))
-        rows, changes = (
-            "(" + " UNION ALL ".join(f"SELECT * FROM parquet.`{path}`" for path in paths) + ")"
-            for paths in (plain, changed)
-        )
+        plain, changed = _by_kind(_in_force(self._writes(table)))
         columns = ", ".join(table.columns)
+        rows = _scan_in_sql(columns, plain)
+        changes = _scan_in_sql(f"{columns}, _load_no, _deleted", changed)
         if not changed:
             return f"SELECT {columns} FROM {rows}"
         age = f"row_number() OVER (PARTITION BY {', '.join(table.key)} ORDER BY _load_no DESC)"
@@ -147,6 +232,7 @@ class LoadStore:
         self._files.make_folder(pending)
         yield Load(self, load_no, pending)
         self._files.rename(pending, self._folder(load_no))
+        _OWN_LOADS.add(self._folder(load_no))
 
 
 class Load:
@@ -161,19 +247,30 @@ class Load:
         self.load_no = load_no
         self._store = store
         self._folder = folder
-        self._written: list[str] = []
+        self._files = Files(store.spark)
+        self._written: dict[str, list[_Write]] = defaultdict(list)
 
-    def before(self, table: Table) -> DataFrame:
+    def before(self, table: Table, parts: Parts = None) -> DataFrame:
         """The table as it was when this load began."""
-        return self._store.read(table)
+        return self._store.read(table, parts)
+
+    def near(self, table: Table, rows: DataFrame) -> DataFrame:
+        """``before``, but only the parts that ``rows`` fall in."""
+        return self.before(table, parts_of(table, rows) if len(self.parts(table)) > 1 else None)
 
-    def read(self, table: Table) -> DataFrame:
+    def parts(self, table: Table) -> set[str]:
+        """The parts that the table had when this load began."""
+        return {write.part for write in _in_force(self._store._writes(table))} - {None}
+
+    def read(self, table: Table, parts: Parts = None) -> DataFrame:
         """The table with what this load has written so far."""
-        return _current_rows(self.spark, table, self._writes(table))
+        return _current_rows(self.spark, table, _in_force(self._writes(table), parts))
 
     def append(self, table: Table, rows: DataFrame) -> DataFrame:
         """Add rows whose keys the table has never held."""
-        return self._write(table, APPEND, table.conform(rows))
+        stored = self._write(table, APPEND, table.conform(rows))
+        self._consolidate(table)
+        return stored
 
     def replace(self, table: Table, rows: DataFrame) -> DataFrame:
         """Make these the table's only rows."""
@@ -186,20 +283,53 @@ class Load:
             "_deleted": F.lit(False) if delete_if is None else delete_if,
         }
         stored = self._write(table, UPSERT, table.conform(rows.withColumns(marks), *marks))
-        self.consolidate(table)
+        self._consolidate(table)
         return stored
 
-    def consolidate(self, table: Table) -> None:
-        """Write the table out whole if its readers have too many folders to merge."""
-        if sum(map(len, _in_force(self._writes(table)))) > MAX_FOLDERS:
+    def restate(self, table: Table, rows: DataFrame, instead_of: DataFrame) -> None:
+        """Upsert ``rows``, and delete those keys of ``instead_of`` that they lack."""
+        offers = [rows.withColumn("_stays", F.lit(True)), instead_of.select(*table.key)]
+        self.upsert(table, keep_last(stack(offers), table.key, ["_stays"]), F.isnull("_stays"))
+
+    def rewrite(self, table: Table, parts: Collection[str], rows: DataFrame) -> None:
+        """Make ``rows`` the only rows of these parts, with one file per task and part."""
+        for part in parts:
+            self._files.make_folder(f"{self._folder}/{table.name}.{REWRITE}/{PART}={part}")
+        self._write(table, REWRITE, table.conform(rows))
+
+    def note(self, name: str, text: str) -> None:
+        """Keep a short text, which takes effect together with the load."""
+        self._files.write_text(f"{self._folder}/_{name}", text)
+
+    def _consolidate(self, table: Table) -> None:
+        """Write out anew whatever has too many folders for its readers to merge."""
+        writes = _in_force(self._writes(table))
+        crowded = [part for part, n in Counter(w.part for w in writes).items() if n > MAX_FOLDERS]
+        if crowded and any(write.part is None and write.mode != REPLACE for write in writes):
             self.replace(table, self.read(table))
+        elif crowded:
+            self.rewrite(table, crowded, self.read(table, crowded).hint("rebalance"))
 
     def _writes(self, table: Table) -> list[_Write]:
-        own = _writes_in(self._folder, self.load_no, self._written, table)
-        return self._store._writes(table) + own
+        return self._store._writes(table) + self._written[table.name]
 
     def _write(self, table: Table, mode: str, rows: DataFrame) -> DataFrame:
-        name = f"{table.name}.{mode}"
-        rows.write.parquet(f"{self._folder}/{name}")
-        self._written.append(name)
-        return _scan(self.spark, table.ddl, [f"{self._folder}/{name}"])
+        name, split = f"{table.name}.{mode}", table.partitioning
+        # A change can move a row to another part unless the part follows from the key.
+        folders = [PART] if split and (mode != UPSERT or split.column in table.key) else []
+        laid_out = rows.withColumns({folder: part_name(table) for folder in folders})
+        if order := table.sorted_by and [*folders, *table.sorted_by]:
+            laid_out = laid_out.repartitionByRange(*order, *table.key).sortWithinPartitions(*order)
+        elif folders and mode != REWRITE:
+            laid_out = laid_out.hint("rebalance", PART)
+        laid_out.write.parquet(f"{self._folder}/{name}", "append", folders)
+
+        writes = _list_writes(self._files, self._folder, self.load_no, name)
+        if folders and writes[0].part is None:
+            # There were no rows. That is no change, except for a replacement, which needs a file.
+            if mode != REPLACE:
+                self._files.remove_own(writes[0].path)
+                return _scan(self.spark, table.ddl, [])
+            rows.limit(0).write.parquet(writes[0].path, "append")
+        self._written[table.name] += writes
+        return _scan(self.spark, table.ddl, writes)

@@ -6,13 +6,15 @@ tests compare the Spark results with them. A statement may select from another b
 
 import re
 from functools import cache
+from itertools import product
 from pathlib import Path
 
 from commerce_lake.schemas import MARTS
 
-# Each of these also exists as <name>_after_feeds: the same statement over the updated silver.
+# Each of these also exists as <name>_<state>: the same statement over silver in that state.
 _BUILT_ON_SILVER = (*(mart.name for mart in MARTS), "global_kpis")
 _SILVER = ("clean_clients", "silver_sales")
+_STATES = ("after_feeds", "after_corrections", "after_erasure")
 
 
 @cache
@@ -20,8 +22,8 @@ def _statements() -> dict[str, str]:
     files = Path(__file__).parent.glob("*/sql/*.sql")
     statements = {file.stem: file.read_text(encoding="utf-8").strip() for file in files}
     inputs = re.compile(rf"\b({'|'.join(_SILVER + _BUILT_ON_SILVER)})\b")
-    for name in _BUILT_ON_SILVER:
-        statements[f"{name}_after_feeds"] = inputs.sub(r"\1_after_feeds", statements[name])
+    for name, state in product(_BUILT_ON_SILVER, _STATES):
+        statements[f"{name}_{state}"] = inputs.sub(rf"\1_{state}", statements[name])
     return statements
 
 

@@ -11,13 +11,17 @@ from commerce_lake.incremental.silver_loads import TAKEN_IDS, new_first_copies
 from commerce_lake.operators.id_sets import id_set
 from commerce_lake.operators.keys import narrowed_to, stack
 from commerce_lake.plans import silver
-from commerce_lake.schemas import CLIENTS, FEED_STAMP, PURCHASE_FEED, PURCHASES, Table
+from commerce_lake.schemas import CLIENTS, FEED_STAMP, PURCHASE_FEED, PURCHASES, Table, by_week
 from commerce_lake.sources.loads import Load, LoadStore
 from commerce_lake.sources.scratch import materialize
 from commerce_lake.streaming.runner import loading_into
 
-FEED_PURCHASES = Table("achats", PURCHASES.fields | FEED_STAMP, PURCHASES.key)
-FEED_REJECTS = Table("achats_rejected", PURCHASE_FEED.fields | {"reason": "string"})
+_BY_ARRIVAL = by_week("received_at")
+
+FEED_PURCHASES = Table("achats", PURCHASES.fields | FEED_STAMP, PURCHASES.key, _BY_ARRIVAL)
+FEED_REJECTS = Table(
+    "achats_rejected", PURCHASE_FEED.fields | {"reason": "string"}, partitioning=_BY_ARRIVAL
+)
 
 
 def seed(store: LoadStore, raw_purchases: DataFrame) -> None:

@@ -1,7 +1,8 @@
 """Live tables per client: running totals, baskets, and the first week of new accounts.
 
 These never expire, so their state is kept in the stored tables rather than in executor memory. A
-batch is summed first and then merged with the stored rows of the clients it touches.
+batch is summed first and then merged with the stored rows of the clients it touches, which are
+read from the folders of their ranges of ids.
 """
 
 from pyspark.sql import Column, DataFrame
@@ -16,7 +17,7 @@ from commerce_lake.functions.text import clean_label
 from commerce_lake.operators.keys import keep_first, lookup, narrowed_to, stack, with_key_not_in
 from commerce_lake.operators.sessions import chain_spans, time_cell
 from commerce_lake.operators.skew import salted_lookup
-from commerce_lake.schemas import CLIENTS, FEED_ORDER, Table
+from commerce_lake.schemas import CLIENTS, FEED_ORDER, Table, by_range
 from commerce_lake.sources.catalog import ServingDatabase
 from commerce_lake.sources.loads import Load, LoadStore
 from commerce_lake.sources.scratch import materialize
@@ -24,11 +25,13 @@ from commerce_lake.streaming.runner import loading_into
 
 _TALLY = {"nb_purchases": "bigint", "revenue": EXACT_SUM_TYPE}
 _EXTREMES = {"max_amount": "double", "last_purchase": "timestamp_ntz"}
+_BY_CLIENT = by_range("id_client")
 
 CLIENT_PRODUCTS = Table(
     "client_products",
     {"id_client": "bigint", "produit": "string"} | _TALLY | _EXTREMES,
     key=("id_client", "produit"),
+    partitioning=_BY_CLIENT,
 )
 CLIENT_TOTALS = Table(
     "client_totals",
@@ -36,11 +39,13 @@ CLIENT_TOTALS = Table(
     | _EXTREMES
     | {"produit_favori": "string"},
     key=CLIENTS.key,
+    partitioning=_BY_CLIENT,
 )
 BASKETS = Table(
     "baskets",
     {"id_client": "bigint", "started_at": "timestamp_ntz", "ended_at": "timestamp_ntz"} | _TALLY,
     key=("id_client", "started_at"),
+    partitioning=_BY_CLIENT,
 )
 NEW_ACCOUNTS = Table(
     "new_accounts",
@@ -48,9 +53,12 @@ NEW_ACCOUNTS = Table(
     | _TALLY
     | {"first_received": "timestamp_ntz"},
     key=CLIENTS.key,
+    partitioning=_BY_CLIENT,
 )
 AHEAD_OF_ACCOUNT = Table(
-    "achats_ahead_of_account", {"id_client": "bigint", "received_at": "timestamp_ntz"} | _TALLY
+    "achats_ahead_of_account",
+    {"id_client": "bigint", "received_at": "timestamp_ntz"} | _TALLY,
+    partitioning=_BY_CLIENT,
 )
 
 
@@ -69,7 +77,7 @@ def client_totals(purchases: DataFrame, database: ServingDatabase) -> DataStream
     merged = [*_summed(), *(F.max(name).alias(name) for name in _EXTREMES)]
 
     def update(load: Load, batch: DataFrame) -> None:
-        stored = narrowed_to(load.before(CLIENT_PRODUCTS), batch, CLIENTS.key)
+        stored = narrowed_to(load.near(CLIENT_PRODUCTS, batch), batch, CLIENTS.key)
         products = stack([stored, batch]).groupBy(*CLIENT_PRODUCTS.key).agg(*merged)
         favourite = best_label("produit", "nb_purchases").alias("produit_favori")
         totals = load.upsert(CLIENT_PRODUCTS, products).groupBy("id_client").agg(*merged, favourite)
@@ -93,7 +101,7 @@ def baskets(purchases: DataFrame, store: LoadStore, gap_seconds: int) -> DataStr
     def update(load: Load, batch: DataFrame) -> None:
         cells = batch.groupBy("id_client", time_cell("started_at", gap_seconds)).agg(*merged)
         earliest = batch.groupBy("id_client").agg(F.min("started_at").alias("earliest_new"))
-        within_reach = lookup(load.before(BASKETS), earliest, CLIENTS.key, "inner").filter(
+        within_reach = lookup(load.near(BASKETS, batch), earliest, CLIENTS.key, "inner").filter(
             seconds_between(F.col("ended_at"), F.col("earliest_new")) <= gap_seconds
         )
         spans = stack([cells.select(BASKETS.columns), within_reach])
@@ -133,7 +141,7 @@ def first_week(
         is_purchase = F.col("nb_purchases").isNotNull()
         bought = events.filter(is_purchase).select(AHEAD_OF_ACCOUNT.columns)
 
-        known = narrowed_to(load.before(NEW_ACCOUNTS), events, CLIENTS.key)
+        known = narrowed_to(load.near(NEW_ACCOUNTS, events), events, CLIENTS.key)
         first_rows = keep_first(events.filter(~is_purchase), CLIENTS.key, FEED_ORDER)
         opened = with_key_not_in(first_rows, known, CLIENTS.key).select(
             "id_client",
@@ -144,8 +152,11 @@ def first_week(
         )
         accounts = materialize(stack([known, opened]))
 
-        waiting = narrowed_to(load.before(AHEAD_OF_ACCOUNT), accounts.filter("is_new"), CLIENTS.key)
-        matches = lookup(stack([bought, waiting]), accounts.select(account), CLIENTS.key, "inner")
+        newcomers = accounts.filter("is_new")
+        waiting = narrowed_to(load.near(AHEAD_OF_ACCOUNT, newcomers), newcomers, CLIENTS.key)
+        matches = salted_lookup(
+            stack([bought, waiting]), accounts.select(account), CLIENTS.key, "inner", "received_at"
+        )
         totals = (
             stack([accounts, matches.filter(is_near).withColumn("first_received", received_at)])
             .groupBy(account)

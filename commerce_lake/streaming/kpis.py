@@ -1,7 +1,7 @@
 """The dashboard's headline figures, kept current from both feeds.
 
-Each batch is one incremental silver load. What it changes is added to running totals per client
-and per product, and the figures are read off those, so no batch sums the purchases again.
+Each batch is one incremental silver load. What it changes is added to running totals per country
+and per product, and the figures are read off those, so no batch sums all clients or purchases.
 """
 
 from datetime import datetime
@@ -14,11 +14,11 @@ from commerce_lake.concurrency import run_together
 from commerce_lake.functions.money import EXACT_SUM_TYPE, exact, round_cents
 from commerce_lake.incremental import silver_loads
 from commerce_lake.incremental.silver_loads import SilverChanges
-from commerce_lake.incremental.tallies import CLIENT_TALLIES, add_to_clients
+from commerce_lake.incremental.tallies import add_to_clients
 from commerce_lake.operators.keys import narrowed_to, stack
 from commerce_lake.plans.gold import country_mart
 from commerce_lake.schemas import CLIENT_FEED, PURCHASE_FEED, Table
-from commerce_lake.serving.dashboard import global_kpis
+from commerce_lake.serving.dashboard import headline_figures, with_best_sellers
 from commerce_lake.sources.loads import Load, LoadStore
 from commerce_lake.streaming.runner import loading_into
 
@@ -76,15 +76,9 @@ def _update_products(load: Load, changes: SilverChanges) -> None:
 
 
 def _update_figures(load: Load, changes: SilverChanges, run_time: datetime) -> None:
-    run_together(
+    countries, _ = run_together(
         load.spark, lambda: add_to_clients(load, changes), lambda: _update_products(load, changes)
     )
-    tallies = load.read(CLIENT_TALLIES)
-    # As in the marts, purchases without a client id count for a country but for no client.
-    has_id = F.col("id_client").isNotNull()
-    clients = tallies.select(
-        F.when(has_id, F.col("nb_sales")).alias("nb_achats"),
-        F.when(has_id, round_cents("revenue")).alias("montant_total"),
-    )
     products = load.read(PRODUCT_REVENUE).withColumn("revenu_total", round_cents("revenue"))
-    load.replace(KPIS, global_kpis(clients, country_mart(tallies, run_time), products))
+    figures = headline_figures(countries, nb_clients=F.col("nb_clients"))
+    load.replace(KPIS, with_best_sellers(figures, country_mart(countries, run_time), products))

@@ -1,22 +1,18 @@
 """Running streams that store each batch exactly once, and replaying archived feeds into them."""
 
-from collections.abc import Callable, Iterator, Sequence
-from contextlib import contextmanager
+from collections.abc import Callable, Sequence
 from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
 from commerce_lake.concurrency import run_together
-from commerce_lake.sources.feeds import split_into_loads
+from commerce_lake.sources.feeds import deliver_in_order, split_into_loads
 from commerce_lake.sources.loads import Load, LoadStore
 
 # Groups of streams, each reading what the groups before it store.
 Stages = Sequence[Sequence[DataStreamWriter]]
 
-_SHUFFLE_PARTITIONS = "spark.sql.shuffle.partitions"
-_EMPTY_BATCHES = "spark.sql.streaming.noDataMicroBatches.enabled"
-
 
 def loading_into(
     store: LoadStore,
@@ -30,10 +26,7 @@ def loading_into(
     """
 
     def store_batch(batch: DataFrame, batch_no: int) -> None:
-        if batch_no + 1 in store.load_numbers():
-            # A stateful stream updates its state only when the batch is read.
-            batch.write.format("noop").mode("append").save()
-        else:
+        if batch_no + 1 not in store.load_numbers():
             with store.load(batch_no + 1) as load:
                 apply(load, batch)
         after_batch()
@@ -42,34 +35,6 @@ def loading_into(
     return writer.option("checkpointLocation", f"{store.root}/_checkpoint")
 
 
-@contextmanager
-def _stream_defaults(spark: SparkSession) -> Iterator[None]:
-    """Settings that a stream copies when it starts, for those the user has not chosen."""
-    defaults = {
-        # State is committed per partition and batch, and adaptive execution cannot merge those.
-        _SHUFFLE_PARTITIONS: spark.sparkContext.defaultParallelism,
-        # Updates are emitted at once, so a batch that only moves the watermark has nothing to say.
-        _EMPTY_BATCHES: False,
-    }
-    unset = [setting for setting in defaults if spark.conf.get(setting, None) is None]
-    try:
-        for setting in unset:
-            spark.conf.set(setting, defaults[setting])
-        yield
-    finally:
-        for setting in unset:
-            spark.conf.unset(setting)
-
-
-def _wait_for(query: StreamingQuery, seconds: int | None = None) -> bool:
-    """Whether the stream has ended. Raises if it failed, or if its watermark has cost it rows."""
-    query.awaitTermination(seconds)
-    operators = (state for progress in query.recentProgress for state in progress.stateOperators)
-    if any(operator.numRowsDroppedByWatermark for operator in operators):
-        raise RuntimeError("the feed came days out of order; rebuild the job in a new folder")
-    return not query.isActive
-
-
 def run(spark: SparkSession, stages: Stages, every: str | None = None) -> None:
     """Run the stages in turn until each has caught up, or all at once ``every`` interval for good.
 
@@ -79,12 +44,11 @@ def run(spark: SparkSession, stages: Stages, every: str | None = None) -> None:
     running: list[StreamingQuery] = []
     try:
         for streams in stages:
-            with _stream_defaults(spark):
-                running.extend(stream.trigger(**trigger).start() for stream in streams)
+            running.extend(stream.trigger(**trigger).start() for stream in streams)
             if not every:
                 for query in running:
-                    _wait_for(query)
-        while every and not any(_wait_for(query, seconds=1) for query in running):
+                    query.awaitTermination()
+        while every and not any(query.awaitTermination(1) for query in running):
             pass
     finally:
         for query in running:
@@ -94,8 +58,5 @@ def run(spark: SparkSession, stages: Stages, every: str | None = None) -> None:
 def replay(spark: SparkSession, feeds: dict[str, DataFrame], stages: Stages, nb_loads: int) -> None:
     """Backfill: deliver archived feeds to their inboxes by period, catching up after each."""
     for parts in split_into_loads(list(feeds.values()), nb_loads):
-        deliveries = zip(feeds, parts)
-        run_together(
-            spark, *(partial(part.write.parquet, inbox, "append") for inbox, part in deliveries)
-        )
+        run_together(spark, *(partial(deliver_in_order, *pair) for pair in zip(parts, feeds)))
         run(spark, stages)

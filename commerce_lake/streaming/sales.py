@@ -1,49 +1,57 @@
 """Live sales by purchase time: per country and day, and per product over a sliding week.
 
-A purchase is late or not by its own arrival time, so the batches play no part in that. The
-watermark then only frees state: with the feed in arrival order, no on-time row is behind it.
+A purchase is late or not by its own arrival time, so the batches play no part in that. Each batch
+is added to stored tallies, which lie in a folder per week. There is no watermark, so no row is
+dropped however late its file comes.
 """
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
-from commerce_lake.functions.dates import SECONDS_PER_DAY, epoch_seconds, hours
+from commerce_lake.functions.dates import day_of, hours
 from commerce_lake.functions.money import EXACT_SUM_TYPE, exact_sum
-from commerce_lake.operators.keys import lookup, narrowed_to, on_days_of, top_per_group
-from commerce_lake.schemas import CLIENTS, Table
-from commerce_lake.sources.loads import Load, LoadStore
+from commerce_lake.operators.keys import lookup, narrowed_to, on_days_of, stack, top_per_group
+from commerce_lake.schemas import CLIENTS, Table, by_week
+from commerce_lake.sources.loads import Load, LoadStore, parts_of
 from commerce_lake.sources.scratch import materialize
 from commerce_lake.streaming.cleaning import FEED_PURCHASES
 from commerce_lake.streaming.runner import loading_into
 
 ALLOWED_DELAY_HOURS = 48
-# A stream's first watermark is 1970. Event times are moved on by 400 years to be sure to pass it.
-_SHIFT_DAYS = 146_097
+WINDOW_DAYS = 7
 
 _RUNNING = {"nb_purchases": "bigint", "revenue": EXACT_SUM_TYPE}
 _SHOWN = {"nb_purchases": "bigint", "revenue": "double"}
 
-NOT_ON_TIME = Table("achats_not_on_time", FEED_PURCHASES.fields | {"problem": "string"})
+NOT_ON_TIME = Table(
+    "achats_not_on_time",
+    FEED_PURCHASES.fields | {"problem": "string"},
+    partitioning=FEED_PURCHASES.partitioning,
+)
 CLIENT_DAYS = Table(
     "client_days",
-    {"sale_day": "date", "id_client": "bigint", "pays": "string"} | _RUNNING,
+    {"sale_day": "date", "id_client": "bigint"} | _RUNNING,
     key=("sale_day", "id_client"),
+    partitioning=by_week("sale_day"),
 )
 DAILY_SALES = Table(
     "daily_sales",
     {"sale_day": "date", "pays": "string"} | _SHOWN | {"nb_buyers": "bigint"},
     key=("sale_day", "pays"),
+    partitioning=by_week("sale_day"),
 )
 PRODUCT_WEEKS = Table(
     "product_weeks",
     {"window_start": "date", "produit": "string"} | _RUNNING,
     key=("window_start", "produit"),
+    partitioning=by_week("window_start"),
 )
 TRENDING = Table(
     "trending_products",
     {"window_start": "date", "position": "bigint", "produit": "string"} | _SHOWN,
     key=("window_start", "position"),
+    partitioning=by_week("window_start"),
 )
 
 
@@ -67,48 +75,52 @@ def keep_untimely(purchases: DataFrame, store: LoadStore) -> DataStreamWriter:
     return loading_into(store, untimely, lambda load, batch: load.append(NOT_ON_TIME, batch))
 
 
-def _windowed_totals(purchases: DataFrame, key: str, days: int, first_day: str) -> DataFrame:
-    """Running totals per key and window of whole days, of which one starts every midnight."""
-    # Windows need an instant. Taking the wall clock as UTC keeps the session's zone out of it.
-    seconds = epoch_seconds(F.col("date_achat")) + _SHIFT_DAYS * SECONDS_PER_DAY
-    day_number = (F.unix_seconds("window.start") / SECONDS_PER_DAY).cast("int") - _SHIFT_DAYS
-    return (
-        on_time(purchases)
-        .withColumn("event_time", F.timestamp_seconds(seconds))
-        .withWatermark("event_time", f"{ALLOWED_DELAY_HOURS} hours")
-        .groupBy(F.window("event_time", f"{days} days", "1 day"), key)
-        .agg(F.count("*").alias("nb_purchases"), exact_sum("montant").alias("revenue"))
-        .select(F.date_from_unix_date(day_number).alias(first_day), key, *_RUNNING)
-    )
+def _add_to(load: Load, tallies: Table, purchases: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """Add purchases to tallies by day. Returns the changed rows, and all rows of their days."""
+    day = tallies.partitioning.column
+    figures = [F.count("*").alias("nb_purchases"), exact_sum("montant").alias("revenue")]
+    news = materialize(purchases.groupBy(*tallies.key).agg(*figures))
+    weeks = parts_of(tallies, news)
+    stored = narrowed_to(load.before(tallies, weeks), news, tallies.key)
+    load.upsert(tallies, stack([stored, news]).groupBy(*tallies.key).agg(*_summed()))
+    return news, on_days_of(load.read(tallies, weeks), news, day)
+
+
+def _summed() -> list[Column]:
+    return [F.sum(name).alias(name) for name in _RUNNING]
 
 
 def daily_sales(purchases: DataFrame, clients: DataFrame, store: LoadStore) -> DataStreamWriter:
     """A stream that keeps ``DAILY_SALES`` current.
 
-    The state has a row per day and client, which keeps buyer counts exact without a set of all of
-    a country's buyers in one place.
+    The tallies have a row per day and client, which keeps buyer counts exact without a set of all
+    of a country's buyers in one place. All rows of a touched day are stated anew, with the
+    countries that ``clients`` gives now, so a client who has moved is never counted in two.
     """
 
-    def update(load: Load, changed: DataFrame) -> None:
-        changed = materialize(changed)
-        countries = narrowed_to(clients.select("id_client", "pays"), changed, CLIENTS.key)
-        stored = load.upsert(CLIENT_DAYS, lookup(changed, countries, CLIENTS.key))
-        days = on_days_of(load.read(CLIENT_DAYS), stored, "sale_day")
-        sums = (F.sum(name).alias(name) for name in _RUNNING)
-        buyers = F.count("id_client").alias("nb_buyers")
-        load.upsert(DAILY_SALES, days.groupBy(*DAILY_SALES.key).agg(*sums, buyers))
+    def update(load: Load, batch: DataFrame) -> None:
+        news, days = _add_to(load, CLIENT_DAYS, batch)
+        countries = narrowed_to(clients.select("id_client", "pays"), days, CLIENTS.key)
+        totals = (
+            lookup(days, countries, CLIENTS.key)
+            .groupBy(*DAILY_SALES.key)
+            .agg(*_summed(), F.count("id_client").alias("nb_buyers"))
+        )
+        stale = narrowed_to(load.near(DAILY_SALES, news), news, ["sale_day"])
+        load.restate(DAILY_SALES, totals, instead_of=stale)
 
-    return loading_into(store, _windowed_totals(purchases, "id_client", 1, "sale_day"), update)
+    dated = on_time(purchases).withColumn("sale_day", day_of("date_achat"))
+    return loading_into(store, dated, update)
 
 
 def trending_products(purchases: DataFrame, store: LoadStore, limit: int = 5) -> DataStreamWriter:
     """A stream that keeps ``TRENDING`` current, ranking again only the weeks a batch touches."""
 
-    def update(load: Load, changed: DataFrame) -> None:
-        stored = load.upsert(PRODUCT_WEEKS, changed)
-        weeks = on_days_of(load.read(PRODUCT_WEEKS), stored, "window_start")
+    def update(load: Load, batch: DataFrame) -> None:
+        _, weeks = _add_to(load, PRODUCT_WEEKS, batch)
         best_first = [F.desc("revenue"), "produit"]
         load.upsert(TRENDING, top_per_group(weeks, ["window_start"], best_first, limit))
 
-    named = purchases.dropna(subset="produit")
-    return loading_into(store, _windowed_totals(named, "produit", 7, "window_start"), update)
+    starts = F.sequence(day_of("date_achat") - (WINDOW_DAYS - 1), day_of("date_achat"))
+    named = on_time(purchases).dropna(subset="produit")
+    return loading_into(store, named.withColumn("window_start", F.explode(starts)), update)

@@ -63,16 +63,24 @@ def test_silver_and_marts_equal_a_full_rebuild(shop, store):
 
 
 def test_only_touched_rows_are_written(shop, store):
+    first_refresh = len(MARTS)
     for mart in (MONTHLY_SALES, CLIENT_SUMMARY):
-        assert 0 < store.changes_after(mart, 0).count() < store.read(mart).count()
+        assert 0 < store.changes_after(mart, first_refresh).count() < store.read(mart).count()
     assert_same_rows(
         store.changes_after(MONTHLY_SALES, 0).select("annee_mois"),
         sql_rows(shop.data_dir, "SELECT annee_mois FROM refresh_monthly_sales WHERE refreshed"),
     )
-    folders = {Path(file).parent.name for file in store.read(STORED_PURCHASES).inputFiles()}
+    folders = {Path(file).parents[1].name for file in store.read(STORED_PURCHASES).inputFiles()}
     assert folders == {"achats.append"}
 
 
+def test_a_month_is_read_from_its_own_folders(store):
+    january = store.read(STORED_PURCHASES, ["2025-01"])
+    assert {Path(file).parent.name for file in january.inputFiles()} == {"part=2025-01"}
+    dated = store.read(STORED_PURCHASES).filter("annee_achat = 2025 AND mois_achat = 1")
+    assert_same_rows(january, dated)
+
+
 def test_a_replayed_load_and_a_repeated_refresh_change_nothing(shop, store):
     with store.load() as load:
         feeds = shop.read(CLIENT_FEED), shop.read(PURCHASE_FEED)
@@ -99,12 +107,20 @@ def test_corrections_in_two_loads_and_a_replay_of_the_first(spark, shop):
     )
     with store.load() as load:
         load.replace(PURCHASES, shop.purchases())
+        silver_loads.start_clients(load, shop.raw_clients(), shop.run_time)
+    with store.load() as load:
+        silver_loads.merge_clients(load, shop.read(CLIENT_FEED), shop.run_time)
     (first,), (second,) = split_into_loads([feed], 2)
     for rows in (first, second, first):
         with store.load() as load:
             corrections.apply(load, rows, clients, shop.run_time)
+        corrections.refresh_marts(store, shop.run_time)
 
-    assert store.changes_after(PURCHASES, 2).isEmpty()
+    assert store.load_numbers()[-1] == load.load_no
+    assert store.changes_after(PURCHASES, load.load_no - 1).isEmpty()
+    for mart in MARTS:
+        rebuilt = sql_for(f"{mart.name}_after_corrections")
+        assert_matches_sql(store.read(mart), rebuilt, shop.data_dir)
     columns = ", ".join(PURCHASE_FIELDS)
     corrected = f"""
         SELECT {columns} FROM clean_purchases ANTI JOIN merge_purchase_corrections USING (id_achat)

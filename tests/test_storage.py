@@ -9,9 +9,13 @@ import pyarrow.parquet as pq
 import pytest
 from pyspark.sql import functions as F
 
+from commerce_lake.incremental.compaction import compact
 from commerce_lake.jobs import layout, publish
+from commerce_lake.jobs.layers import MixedBuilds
+from commerce_lake.plans.gold import Marts
 from commerce_lake.plans.shop import Shop
-from commerce_lake.schemas import CLIENT_SUMMARY, MARTS, Table
+from commerce_lake.schemas import CLIENT_SUMMARY, MARTS, Table, by_range
+from commerce_lake.serving import dashboard
 from commerce_lake.sources import loads
 from commerce_lake.sources.catalog import KeyCheck, RepeatedKeys, ServingDatabase
 from commerce_lake.sources.documents import read_documents, send_documents, write_documents
@@ -24,6 +28,8 @@ from tests.support import rows_of, session_settings
 
 PRICES = Table("prices", {"id": "bigint", "montant": "double"}, key=("id",))
 NOTES = Table("notes", PRICES.fields)
+RANGED = Table("ranged", PRICES.fields, PRICES.key, by_range("id"))
+FAR_ID = 2**16
 
 
 @pytest.fixture
@@ -67,6 +73,41 @@ def test_loads_append_upsert_delete_and_rewrite(spark, tmp_path, prices, monkeyp
     assert_same_rows(at_start, [(1, 1.0), (2, 2.0), (None, 3.0)])
 
 
+def test_forty_small_loads_leave_the_other_parts_files_alone(spark, tmp_path, prices):
+    store = LoadStore(spark, str(tmp_path))
+    with store.load() as load:
+        load.replace(RANGED, prices((1, 0.0), (FAR_ID, 1.0), (None, 2.0)))
+    untouched = sorted(store.read(RANGED, ["1", "none"]).inputFiles())
+    for number in range(40):
+        with store.load() as load:
+            load.upsert(RANGED, prices((number % 2, float(number))))
+
+    assert sorted(store.read(RANGED, ["1", "none"]).inputFiles()) == untouched
+    with store.load() as load:
+        near = load.near(RANGED, prices((5, 0.0))).inputFiles()
+    assert len(near) < 10 and not set(near) & set(untouched)
+    for rows in (store.read(RANGED), spark.sql(store.view_definition(RANGED))):
+        assert_same_rows(rows, [(0, 38.0), (1, 39.0), (FAR_ID, 1.0), (None, 2.0)])
+
+
+def test_compaction_merges_crowded_parts_and_deletes_only_what_this_run_wrote(
+    spark, tmp_path, prices, monkeypatch
+):
+    store, rows = LoadStore(spark, str(tmp_path)), [(1, 1.0), (FAR_ID, 2.0), (2, 3.0)]
+    with store.load() as load:
+        load.append(RANGED, prices(*rows[:2]))
+    monkeypatch.setattr(loads, "_OWN_LOADS", set())
+    with store.load() as load:
+        load.append(RANGED, prices(*rows[2:]))
+
+    first, second = compact(store, RANGED), compact(store, RANGED)
+    assert first.file_counts == [("0", 2, 1), ("1", 1, 1)]
+    assert second.file_counts == [("0", 1, 1), ("1", 1, 1)] and store.load_numbers() == [0, 1, 2]
+    assert first.superseded == [f"{store.root}/load-0000000000/ranged.append/part=0"]
+    assert sorted(file.parts[-4][-1] for file in tmp_path.rglob("*.parquet")) == ["0", "0", "2"]
+    assert_same_rows(LoadStore(spark, str(tmp_path)).read(RANGED), rows)
+
+
 def test_a_load_that_stops_changes_no_table(spark, tmp_path, prices):
     store = LoadStore(spark, str(tmp_path))
     with store.load() as load:
@@ -121,12 +162,27 @@ def test_a_bad_mart_fails_alone_and_its_old_table_stays(spark, marts, tmp_path):
     Path(lake.gold.path(MARTS[1]), "part-9.parquet").write_text("made up for the test: no Parquet")
     lake.gold.write(MARTS[2], marts[2].limit(0))
     report = publish.publish_marts(lake, database).withColumn("error", F.isnotnull("error"))
-    assert rows_of(report) == [
-        ("clients_summary", "failed", 0, sizes[0], True, 1, sizes[3]),
-        ("products_analytics", "failed", 0, sizes[1], True, 1, sizes[3]),
-        ("monthly_sales", "empty", 0, 0, False, 1, sizes[3]),
-        ("country_analytics", "loaded", sizes[3], sizes[3], False, 1, sizes[3]),
+    assert rows_of(report.drop("elapsed_time_seconds", "total_seconds")) == [
+        ("clients_summary", "failed", 0, sizes[0], True, 0, 1, sizes[3]),
+        ("products_analytics", "failed", 0, sizes[1], True, 3, 1, sizes[3]),
+        ("monthly_sales", "empty", 0, 0, False, 0, 1, sizes[3]),
+        ("country_analytics", "loaded", sizes[3], sizes[3], False, 0, 1, sizes[3]),
     ]
+    assert all(0 < row.elapsed_time_seconds <= row.total_seconds for row in report.collect())
+    with pytest.raises(MixedBuilds):
+        publish.served_dashboard(database)
+
+
+def test_published_marts_give_the_dashboard_and_one_country_alone(spark, marts, tmp_path):
+    lake, database = Lake(spark, str(tmp_path)), ServingDatabase.scratch(spark)
+    for table, rows in zip(MARTS, marts):
+        lake.gold.write(table, rows)
+    publish.publish_marts(lake, database)
+    assert_same_rows(publish.served_dashboard(database), dashboard.snapshot(Marts(*marts)))
+
+    residents = publish.served_marts(database, "Valdorie").client_summary
+    assert_same_rows(residents, marts[0].filter("pays = 'Valdorie'"))
+    assert all("/part=Valdorie~" in file for file in residents.inputFiles())
 
 
 def test_documents_have_explicit_nulls_and_replace_an_earlier_export(spark, tmp_path):

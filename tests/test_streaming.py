@@ -2,6 +2,7 @@
 
 import time
 from datetime import date, datetime, timedelta
+from pathlib import Path
 
 import pytest
 from pyspark.errors import StreamingQueryException
@@ -15,7 +16,7 @@ from commerce_lake.streaming import cleaning, runner, sales
 from commerce_lake.streaming.jobs import LiveShop
 from tests.comparison import assert_same_rows
 from tests.shops import numbered, write_shop
-from tests.support import rows_of
+from tests.support import rows_of, session_settings
 
 NOON = datetime(2025, 3, 29, 12)
 
@@ -90,16 +91,42 @@ def test_crashes_lose_and_repeat_nothing(live, monkeypatch, after_commit):
     assert rows_of(untimely, "id_achat", "problem") == [(5, "late")]
 
 
-def test_old_dates_count_but_a_feed_far_out_of_order_is_reported(live):
+def test_a_file_that_comes_out_of_order_loses_no_purchase(live):
     sixty_years_ago = -60 * 365 * 1_440
-    deliver(live, PURCHASE_FEED, purchase(1, 1, sixty_years_ago, sixty_years_ago))
-    deliver(live, PURCHASE_FEED, purchase(2, 2, 0, 0))
-    catch_up(live, "trending_products")
+    for feed_id, made in ((2, 0), (1, sixty_years_ago)):
+        deliver(live, PURCHASE_FEED, purchase(feed_id, feed_id, made, made))
+        catch_up(live, "trending_products")
     assert live.trending_products().stored().count() == 14
-    with pytest.raises(RuntimeError, match="out of order"):
-        for feed_id in (3, 4):
-            deliver(live, PURCHASE_FEED, purchase(feed_id, feed_id, -30 * 1_440, -30 * 1_440))
-            catch_up(live, "trending_products")
+
+
+def test_an_earlier_copy_of_a_stored_purchase_is_refused_before_it_takes_effect(live):
+    deliver(live, PURCHASE_FEED, purchase(2, 7, 0, 10))
+    catch_up(live, "cleaning")
+    deliver(live, PURCHASE_FEED, purchase(1, 7, 0, 5, montant="99"), purchase(3, 8, 0, 20))
+    with pytest.raises(StreamingQueryException, match="out of order"):
+        catch_up(live, "cleaning")
+    assert rows_of(live.cleaning().stored(), "id_achat", "montant") == [(7, 10.0)]
+
+
+def test_a_feed_of_several_files_gives_the_same_rows_file_by_file(spark, live, many_partitions):
+    live = LiveShop(live.shop, live.inboxes, live.root, files_per_batch=1)
+    copies = [purchase(n, n % 12, 0, n, montant=str(n + 1)) for n in reversed(range(24))]
+    feed, jobs = small_table(spark, copies, PURCHASE_FEED.ddl), live.wire(["cleaning", "kpis"])
+    with session_settings(spark, {"spark.sql.shuffle.partitions": "3"}):
+        runner.replay(spark, {live.inbox(PURCHASE_FEED): feed}, live.stages(jobs), nb_loads=1)
+    assert live.store("silver").load_numbers() == [0, 1, 2, 3]
+    firsts = [(n, n + 1.0) for n in range(12)]
+    assert_same_rows(jobs["cleaning"].stored().select("id_achat", "montant"), firsts)
+    assert rows_of(jobs["kpis"].stored(), "total_achats", "chiffre_affaires") == [(13, 83.0)]
+
+
+def test_a_client_who_moves_between_restarts_counts_once(live):
+    deliver(live, PURCHASE_FEED, purchase(1, 1, 0, 0))
+    catch_up(live, "daily_sales")
+    write_shop(Path(live.shop.data_dir), raw_clients=numbered([(1, None, None, None, "south")]))
+    deliver(live, PURCHASE_FEED, purchase(2, 2, 5, 5))
+    catch_up(live, "daily_sales")
+    assert rows_of(live.daily_sales().stored()) == [(NOON.date(), "South", 2, 20.0, 1)]
 
 
 def test_a_late_purchase_bridges_two_baskets_and_another_moves_a_start(live):
