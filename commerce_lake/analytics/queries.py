@@ -17,6 +17,11 @@ def monthly_growth(spark: SparkSession, data_dir: str) -> DataFrame:
     return trends.country_growth(Shop(spark, data_dir).sales())
 
 
+def revenue_bridge(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Why revenue changed each month: products dropped, volume, mix, prices and new products."""
+    return trends.revenue_steps(Shop(spark, data_dir).purchases())
+
+
 def daily_revenue_trend(spark: SparkSession, data_dir: str) -> DataFrame:
     """A daily revenue line per country, with no holes, smoothed over one week and over four."""
     return trends.daily_trend(Shop(spark, data_dir).sales())

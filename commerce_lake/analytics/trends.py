@@ -171,3 +171,41 @@ def country_favourites(sales: DataFrame, limit: int = 5) -> DataFrame:
         share.alias("share_pct"),
         ratio(share, overall_share).alias("affinity"),
     )
+
+
+def revenue_steps(purchases: DataFrame) -> DataFrame:
+    """From each month's revenue to the next one's, in steps that each change one thing.
+
+    First the products no longer sold are dropped. The common ones then get their new total volume,
+    their new mix at the old mean prices, and their new prices. Newly sold products make up the
+    rest.
+    """
+    as_new_and_old = "stack(2, month, sold, NULL, month + 1, NULL, sold) AS (month, new, old)"
+    cells = (
+        purchases.dropna(subset=["date_achat", "produit"])
+        .groupBy(month_number("date_achat").alias("month"), "produit")
+        .agg(F.struct(*_count_and_revenue()).alias("sold"))
+        .selectExpr("produit", as_new_and_old)
+        .groupBy("month", "produit")
+        .agg(F.max("old").alias("old"), F.max("new").alias("new"))
+    )
+    old, new = F.col("old"), F.col("new")
+
+    def of_common(value: Column) -> Column:
+        return or_zero(as_double(F.sum(F.when(old.isNotNull() & new.isNotNull(), value))))
+
+    growth = or_zero(ratio(of_common(new["nb_purchases"]), of_common(old["nb_purchases"])))
+    at_old_prices = new["nb_purchases"] * ratio(old["revenue"], old["nb_purchases"])
+    return (
+        cells.groupBy(month_label(F.col("month")).alias("annee_mois"))
+        .agg(
+            as_double(F.sum(old["revenue"])).alias("previous_revenue"),
+            of_common(old["revenue"]).alias("after_dropped"),
+            (of_common(old["revenue"]) * growth).alias("after_volume"),
+            of_common(at_old_prices).alias("after_mix"),
+            of_common(new["revenue"]).alias("after_price"),
+            as_double(F.sum(new["revenue"])).alias("revenue"),
+        )
+        .dropna()
+        .withColumn("price_index", percent("after_price", "after_mix"))
+    )

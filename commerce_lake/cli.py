@@ -5,16 +5,25 @@ import json
 import logging
 import sys
 from collections.abc import Callable, Sequence
-from datetime import datetime
+from datetime import date, datetime
 
 from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
-from commerce_lake.incremental import mart_refresh, serving_sync, silver_loads
-from commerce_lake.jobs import bronze, elt, layers, layout, publish, resumable
+from commerce_lake.incremental import compaction, mart_refresh, serving_sync, silver_loads
+from commerce_lake.jobs import bronze, elt, erasure, layers, layout, publish, resumable, snapshots
 from commerce_lake.plans.shop import Shop
+from commerce_lake.quality import repairs
 from commerce_lake.registry import all_queries
-from commerce_lake.schemas import BRONZE, CLIENT_FEED, CLIENT_SUMMARY, PURCHASE_FEED
+from commerce_lake.schemas import (
+    BRONZE,
+    CLIENT_FEED,
+    CLIENT_SUMMARY,
+    ERASURE_REQUESTS,
+    PURCHASE_FEED,
+    PURCHASES,
+)
 from commerce_lake.serving import endpoints, listings
 from commerce_lake.session import build_session
 from commerce_lake.sources.catalog import ServingDatabase
@@ -31,6 +40,20 @@ def _show(rows: DataFrame) -> None:
     rows.show(ROWS_SHOWN, truncate=60)
 
 
+def _deliver(rows: DataFrame, folder: str | None = None) -> None:
+    """A whole answer: as Parquet in a new folder, or else printed as a line of JSON per row."""
+    if folder:
+        rows.write.parquet(folder)
+    else:
+        lines = rows.select(F.to_json(F.struct("*"), {"ignoreNullFields": False}))
+        for (line,) in lines.toLocalIterator():
+            print(line)
+
+
+def _month(text: str) -> date:
+    return date.fromisoformat(f"{text}-01")
+
+
 def _serving_database(spark: SparkSession, args: argparse.Namespace) -> ServingDatabase:
     database = ServingDatabase(spark, args.database, f"{args.lake}/serving")
     database.attach(publish.SERVING_TABLES)
@@ -98,12 +121,51 @@ def list_tables(spark: SparkSession, args: argparse.Namespace) -> None:
 
 def get(spark: SparkSession, args: argparse.Namespace) -> None:
     """Answer one request, such as /clients or /kpis, from the serving tables."""
-    marts = publish.served_marts(_serving_database(spark, args))
+    database = _serving_database(spark, args)
+    if args.route == endpoints.KPIS:
+        marts = publish.marts_of_one_build(database)
+    else:
+        marts = publish.served_marts(database, args.pays)
     given = {name: getattr(args, name) for name in endpoints.PARAMETERS}
     parameters = {name: value for name, value in given.items() if value is not None}
-    _show(endpoints.answer(marts, args.route, **parameters))
+    _deliver(endpoints.answer(marts, args.route, **parameters), args.output)
     if args.route == endpoints.CLIENT_LIST:
-        _show(listings.client_total(marts.client_summary, args.pays))
+        _deliver(listings.client_total(marts.client_summary, args.pays))
+
+
+def dashboard(spark: SparkSession, args: argparse.Namespace) -> None:
+    """Give the dashboard's panels from the serving tables, unless these hold different builds."""
+    _deliver(publish.served_dashboard(_serving_database(spark, args)), args.output)
+
+
+def erase(spark: SparkSession, args: argparse.Namespace) -> None:
+    """Erase the clients in a data folder's requests, and list old folders that still hold them."""
+    requests, lake = Shop(spark, args.data).read(ERASURE_REQUESTS), Lake(spark, args.lake)
+    left = erasure.erase(lake, _serving_database(spark, args), requests, args.run_time)
+    print(json.dumps({"folders_to_remove": left}))
+
+
+def repair(spark: SparkSession, args: argparse.Namespace) -> None:
+    """Merge into silver the purchases whose amount or date is only in another notation."""
+    lake = Lake(spark, args.lake)
+    if args.data:
+        raw_purchases = Shop(spark, args.data).raw_purchases()
+    else:
+        raw_purchases = bronze.rows_with_typed_ids(lake, PURCHASES.name)
+    _show(repairs.repair(lake, raw_purchases, args.run_time).groupBy("action").count())
+
+
+def backfill(spark: SparkSession, args: argparse.Namespace) -> None:
+    """Store the client snapshots of past months from stored silver, by default of all."""
+    stored = snapshots.backfill(Lake(spark, args.lake), args.run_time, args.first, args.last)
+    _deliver(stored.groupBy("annee_mois").count().orderBy("annee_mois"))
+
+
+def compact(spark: SparkSession, args: argparse.Namespace) -> None:
+    """Merge the small files of incremental silver's purchases, and list the replaced folders."""
+    store = LoadStore(spark, f"{args.lake}/incremental")
+    files, left = compaction.compact(store, silver_loads.STORED_PURCHASES)
+    print(json.dumps({"files_before_and_after": files, "folders_to_remove": left}))
 
 
 def export(spark: SparkSession, args: argparse.Namespace) -> None:
@@ -117,13 +179,17 @@ def export(spark: SparkSession, args: argparse.Namespace) -> None:
 
 def load_feeds(spark: SparkSession, args: argparse.Namespace) -> None:
     """Take a data folder's feeds into incremental silver, refresh its marts and sync serving."""
-    shop = Shop(spark, args.data, args.run_time)
+    shop, lake = Shop(spark, args.data, args.run_time), Lake(spark, args.lake)
+    exported, fed = map(lake.without_erased, (shop.raw_clients(), shop.read(CLIENT_FEED)))
     store = LoadStore(spark, f"{args.lake}/incremental")
+    known = store.read(silver_loads.STORED_CLIENTS).select("id_client")
+    if not lake.only_erased(known).isEmpty():
+        raise ValueError(f"{store.root} holds clients that were erased since; start it anew")
     if not store.load_numbers():
         with store.load() as load:
-            silver_loads.start(load, shop.raw_clients(), shop.raw_purchases(), shop.run_time)
+            silver_loads.start(load, exported, shop.raw_purchases(), shop.run_time)
     with store.load() as load:
-        silver_loads.apply(load, shop.read(CLIENT_FEED), shop.read(PURCHASE_FEED), shop.run_time)
+        silver_loads.apply(load, fed, shop.read(PURCHASE_FEED), shop.run_time)
     mart_refresh.refresh_all(store, shop.run_time)
     changes = serving_sync.sync_marts(_serving_database(spark, args), store)
     _show(changes.groupBy("action").count())
@@ -154,6 +220,7 @@ def _parser() -> argparse.ArgumentParser:
         "multi-line": {"action": "store_true", "help": "allow line breaks in quoted fields"},
         "data": {"required": True, "help": "folder with the raw tables as Parquet"},
         "lake": {"required": True, "help": "root folder of the lake"},
+        "output": {"help": "a new folder for the whole result as Parquet"},
         "database": {"default": "serving", "help": "name of the serving database"},
         "run-time": {
             "type": datetime.fromisoformat,
@@ -184,8 +251,18 @@ def _parser() -> argparse.ArgumentParser:
     command("tables", list_tables, "lake", "database")
     command("export", export, "lake").add_argument("form", choices=("documents", "by-country"))
     command("load", load_feeds, "data", "lake", "database", "run-time")
+    command("compact", compact, "lake")
+    command("dashboard", dashboard, "lake", "database", "output")
+    command("erase", erase, "data", "lake", "database", "run-time")
+    command("repair", repair, "lake", "run-time").add_argument(
+        "--data", help=shared["data"]["help"]
+    )
+
+    backfilling = command("backfill", backfill, "lake", "run-time")
+    backfilling.add_argument("--first", type=_month, default=date.min, help="a month, as 2024-01")
+    backfilling.add_argument("--last", type=_month, default=date.max, help="a month, as 2024-12")
 
-    getting = command("get", get, "lake", "database")
+    getting = command("get", get, "lake", "database", "output")
     getting.add_argument("route", choices=endpoints.ROUTES)
     for name, kind in endpoints.PARAMETERS.items():
         getting.add_argument(f"--{name.replace('_', '-')}", type=kind)
@@ -203,7 +280,7 @@ def _parser() -> argparse.ArgumentParser:
         "query", query, "data", epilog=listing, formatter_class=argparse.RawDescriptionHelpFormatter
     )
     querying.add_argument("name", choices=all_queries(), metavar="name", help="one of those below")
-    querying.add_argument("--output", help="a new folder for the result as Parquet")
+    querying.add_argument("--output", **shared["output"])
     return parser
 
 
@@ -213,6 +290,6 @@ def main(argv: Sequence[str] | None = None) -> int:
     logging.basicConfig(level=logging.WARNING, format="%(asctime)s %(name)s %(message)s")
     try:
         return args.action(SparkSession.getActiveSession() or build_session(args.master), args) or 0
-    except (AnalysisException, FileNotFoundError, ValueError) as error:
+    except (AnalysisException, FileNotFoundError, ValueError, layers.MixedBuilds) as error:
         print(json.dumps({"status": "failed", "error": str(error)}), file=sys.stderr)
         return 1

@@ -5,9 +5,9 @@ from pyspark.sql import functions as F
 
 from commerce_lake.concurrency import run_together
 from commerce_lake.functions.money import total
-from commerce_lake.jobs import layers, layout, publish, sampling
+from commerce_lake.jobs import erasure, layers, layout, publish, sampling, snapshots
 from commerce_lake.plans.shop import Shop
-from commerce_lake.schemas import CLIENT_SUMMARY
+from commerce_lake.schemas import CLIENT_SUMMARY, ERASURE_REQUESTS
 from commerce_lake.sources.catalog import ServingDatabase
 from commerce_lake.sources.documents import read_documents, write_documents
 from commerce_lake.sources.lake import Lake
@@ -40,7 +40,7 @@ def build_gold(spark: SparkSession, data_dir: str) -> DataFrame:
 def publish_gold(spark: SparkSession, data_dir: str) -> DataFrame:
     """Publish the marts, and show each serving table's rows written beside its rows found."""
     lake = _lake_with_gold(Shop(spark, data_dir))
-    return publish.publish_marts(lake, ServingDatabase.scratch(spark)).drop("error")
+    return publish.publish_marts(lake, ServingDatabase.scratch(spark)).drop(*publish.RUN_DETAILS)
 
 
 def table_counts(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -91,3 +91,19 @@ def sample_clients(spark: SparkSession, data_dir: str, seed: int = 0) -> DataFra
     )
     sampling.store_sample(target, drawn, purchases)
     return sampling.coverage(target, drawn, purchases)
+
+
+def erase_clients(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Erase the clients who asked for it from every layer, and show what each table lost."""
+    shop, database = Shop(spark, data_dir), ServingDatabase.scratch(spark)
+    lake = _lake_with_gold(shop)
+    publish.publish_marts(lake, database)
+    before = erasure.row_digests(lake, database)
+    erasure.erase(lake, database, shop.read(ERASURE_REQUESTS), shop.run_time)
+    return erasure.report(lake, database, before)
+
+
+def backfill_client_snapshots(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Store every client's spend, favourite and yearly value as of each past month's end."""
+    shop = Shop(spark, data_dir)
+    return snapshots.backfill(_lake_with_silver(shop), shop.run_time)

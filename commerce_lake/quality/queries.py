@@ -2,10 +2,12 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
+from commerce_lake.concurrency import run_together
+from commerce_lake.jobs.layers import store_silver
 from commerce_lake.operators.keys import stack
 from commerce_lake.plans import gold
 from commerce_lake.plans.shop import Shop
-from commerce_lake.quality import profiles, rejects, suspects
+from commerce_lake.quality import profiles, rejects, repairs, suspects
 from commerce_lake.schemas import CLIENT_FEED, CLIENTS, PURCHASE_FEED, PURCHASES, SOURCE_LINES
 from commerce_lake.sources import csv_files
 from commerce_lake.sources.lake import Lake
@@ -24,6 +26,21 @@ def quarantine_purchases(spark: SparkSession, data_dir: str) -> DataFrame:
     return Lake.scratch(spark).quarantine.write(rejects.REJECTED_PURCHASES, rejected)
 
 
+def repair_purchases(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The purchases that silver gains or dates once other notations are read."""
+    shop, lake = Shop(spark, data_dir), Lake.scratch(spark)
+    raw_clients, raw_purchases = shop.raw_clients(), shop.raw_purchases()
+    rejected = rejects.rejected_purchases(raw_purchases, raw_clients)
+    run_together(
+        spark,
+        lambda: store_silver(lake, raw_clients, raw_purchases, shop.run_time),
+        lambda: lake.quarantine.write(rejects.REJECTED_PURCHASES, rejected),
+    )
+    return repairs.repair(lake, raw_purchases, shop.run_time).select(
+        "id_achat", "action", "id_client", "date_achat", "montant", "produit"
+    )
+
+
 def orphan_purchases(spark: SparkSession, data_dir: str) -> DataFrame:
     """The revenue lost to each unknown client id, and whether that account arrives later."""
     shop = Shop(spark, data_dir)

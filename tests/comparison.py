@@ -15,6 +15,7 @@ INPUT_TABLES = (
     schemas.PURCHASE_FEED,
     schemas.SOURCE_LINES,
     schemas.API_REQUESTS,
+    schemas.ERASURE_REQUESTS,
 )
 SPARK_TYPES = {"integer": "int", "varchar": "string", "timestamp": "timestamp_ntz"}
 

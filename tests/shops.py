@@ -145,6 +145,7 @@ def write_odd_shop(folder: Path, seed: int = 7) -> str:
         ),
         "feed_clients": feed(90, lambda _: client([1, 1, 2, 3, 70, 71, 72, 73, None])),
         "feed_achats": feed(400, fed_purchase),
+        "erasure_requests": numbered([(new_year, n) for n in (1, 1, 70, 99, None, *range(5, 50))]),
         "api_requests": requests + requests[:20],
         "source_lines": numbered([(name, no, line) for name, no, lines in files for line in lines]),
     }

@@ -154,6 +154,15 @@ def test_missing_sources_are_named_together_before_anything_is_written(spark, tm
     assert not (tmp_path / "lake").exists()
 
 
+def test_folders_with_only_files_that_spark_skips_leave_the_lake_as_it_was(lake, tmp_path):
+    for name in ("clients/_SUCCESS", "clients/.keep", "achats/_temporary/part-0"):
+        (tmp_path / name).parent.mkdir(parents=True, exist_ok=True)
+        (tmp_path / name).write_text("no data")
+    with pytest.raises(FileNotFoundError, match=r"clients, .*achats$"):
+        elt.run(lake, str(tmp_path), RUN_TIME)
+    assert_same_rows(elt.row_counts(lake), ROW_COUNTS)
+
+
 def test_fields_are_unquoted_and_otherwise_unchanged(spark, tmp_path):
     # Deliberately odd and broken lines, made up for the test.
     lines = {
@@ -220,6 +229,11 @@ def test_the_command_line_runs_publishes_and_answers(spark, sources, tmp_path, c
     assert main(["get", "/clients", "--pays", "Uk", *served]) == 0
     assert "Jean-Luc Roy" in capsys.readouterr().out
 
+    assert main(["get", "/products", "--output", str(tmp_path / "products"), *served]) == 0
+    assert spark.read.parquet(str(tmp_path / "products")).count() == 3
+    assert main(["dashboard", *served]) == 0
+    assert json.loads(capsys.readouterr().out.splitlines()[0])["label"] == "total_clients"
+
     assert main(["get", "/clients", "--page", "0", *served]) == 1
     assert main(["ingest", "--sources", str(tmp_path / "nowhere"), *where]) == 1
     assert "missing sources" in capsys.readouterr().err
