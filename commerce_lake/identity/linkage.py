@@ -60,7 +60,7 @@ def _in_blocks(profiles: DataFrame, field_sets: Iterable[tuple[str, ...]]) -> Da
 
 
 def _profiles(accounts: DataFrame) -> DataFrame:
-    """The distinct values of all fields, each under its lowest id and with the fields to block on."""
+    """The distinct values of all fields, each under its lowest id, with the fields to block on."""
     week = F.floor(F.unix_date(F.col("date_inscription").cast("date")) / CLOSE_DAYS)
     distinct = accounts.select("account.*").groupBy(*FIELDS)
     return distinct.agg(F.min("id_client").alias("id_client")).withColumns(

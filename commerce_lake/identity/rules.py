@@ -66,7 +66,8 @@ def _one_edit_away(names: DataFrame) -> DataFrame:
         return or_zero(F.sum(F.when(condition, holders)).over(sharing))
 
     replaced = F.when(covers, holders_where(covers) - holders)
-    resized = F.when(is_deletable, holders_where(~covers)).when(~covers, holders_where(is_deletable))
+    shorter, longer = holders_where(~covers), holders_where(is_deletable)
+    resized = F.when(is_deletable, shorter).when(~covers, longer)
     lowest, second = (F.nth_value(first, place).over(lowest_first) for place in (1, 2))
     lowest_other = F.when(first == lowest, second).otherwise(lowest)
     return (

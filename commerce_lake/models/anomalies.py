@@ -25,7 +25,7 @@ SHOP, COUNTRY, PRODUCT = "shop", "country", "product"
 LEVEL_RADIUS_DAYS = 10
 # The nearby median is believed from this many purchases a day, and from this part of the long run.
 DENSE_PURCHASES, QUIET_SHARE = 5, 0.25
-# Days with less than this part of the shop's usual sales, such as wrong clocks give, count for less.
+# Days with less than this part of the shop's usual sales, as wrong clocks give, count for less.
 STRAY_SHARE = 0.02
 # Amounts are suspect if they are, on average, this many times too high or too low.
 PRICE_FACTOR = 3.0
@@ -73,12 +73,11 @@ def _daily_series(sales: DataFrame) -> DataFrame:
 
 
 def _without_gaps(sold: DataFrame, step: str, last: Column) -> DataFrame:
-    """Each series with a row of zeros for every ``step`` that it lacks, from its first to ``last``."""
+    """Each series with zeros for every ``step`` that it lacks, from its first to ``last``."""
     own = F.col(step)
     following = F.lead(own).over(Window.partitionBy(*_SERIES).orderBy(own))
-    spread = sold.withColumn("through", F.coalesce(following - 1, F.greatest(last, own))).withColumn(
-        "each", F.explode(F.sequence(own, "through"))
-    )
+    reaching = sold.withColumn("through", F.coalesce(following - 1, F.greatest(last, own)))
+    spread = reaching.withColumn("each", F.explode(F.sequence(own, "through")))
     figures = (or_zero(F.when(F.col("each") == own, F.col(name))).alias(name) for name in _SUMS)
     return spread.select(*_SERIES, *figures, F.col("each").alias(step))
 
@@ -155,7 +154,8 @@ def _scored(days: DataFrame) -> DataFrame:
         return F.greatest(typical / MEDIAN_DEVIATION, F.lit(least)).alias(f"{name}_spread")
 
     floors = {"score": 1.0, "price_score": MIN_PRICE_SPREAD}
-    spreads = residuals.filter(count > 0).groupBy(*_SERIES).agg(*map(spread, floors, floors.values()))
+    sale_days = residuals.filter(count > 0).groupBy(*_SERIES)
+    spreads = sale_days.agg(*(spread(name, least) for name, least in floors.items()))
     return lookup(residuals, spreads, _SERIES).withColumns(
         {name: F.col(name) / F.col(f"{name}_spread") for name in floors}
     )
@@ -164,8 +164,8 @@ def _scored(days: DataFrame) -> DataFrame:
 def score_days(sales: DataFrame, through: date | None = None) -> DataFrame:
     """Every day of every series with its ``expected`` purchases, ``score`` and ``price_score``.
 
-    ``through`` is the last day that the sales should cover, by default that of the last one. Give it
-    to see an outage of the whole shop that is still going on.
+    ``through`` is the last day that the sales should cover, by default that of the last one. Give
+    it to see an outage of the whole shop that is still going on.
     """
     sold = materialize(_daily_series(sales))
     shop, parts = sold.filter(F.col("scope") == SHOP), sold.filter(F.col("scope") != SHOP)
@@ -175,8 +175,10 @@ def score_days(sales: DataFrame, through: date | None = None) -> DataFrame:
 def detect(sales: DataFrame, threshold: float = 4.5, through: date | None = None) -> DataFrame:
     """The days at least ``threshold`` standard deviations from normal, with the likely cause."""
     is_far_off = ~F.col("price_factor").between(1 / PRICE_FACTOR, PRICE_FACTOR)
+    is_misdated = (F.col("scope") == SHOP) & (F.col("expected") == 0)
     cause = (
         F.when(is_far_off & (F.abs("price_score") >= threshold), "broken_load")
+        .when(is_misdated & (F.col("score") >= threshold), "broken_load")
         .when(F.col("score") <= -threshold, "outage")
         .when(F.col("score") >= threshold, "promotion")
     )

@@ -41,7 +41,7 @@ def _best_sellers(prices: DataFrame, *keys: str) -> DataFrame:
 
 
 def _best_by_taste(labelled: DataFrame, unlabelled: DataFrame, prices: DataFrame) -> DataFrame:
-    """Per client and bin asked about: the best of its products that anyone has bought in that bin."""
+    """Per client and bin asked about: the best of its products that have ever sold in that bin."""
     counts = labelled.dropna(subset="id_client").groupBy("id_client", "produit")
     bands = prices.select("produit", "band").distinct()
     tastes = salted_lookup(

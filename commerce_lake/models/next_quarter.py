@@ -7,6 +7,7 @@ the middle, and how the outcome grows with the days that follow is learned along
 
 from datetime import date
 
+import numpy as np
 from pyspark.ml.functions import array_to_vector
 from pyspark.ml.regression import GeneralizedLinearRegression
 from pyspark.sql import Column, DataFrame
@@ -17,7 +18,7 @@ from commerce_lake.sources.literals import small_table
 from commerce_lake.sources.scratch import materialize
 
 QUARTER_DAYS = 92
-# The history is as long as it takes to hold this share of the buying days; the rest are wrong clocks.
+# Cutoffs lie in the span that holds this share of the buying days, so wrong clocks add none.
 HISTORY_SHARE = 0.99
 # The weight of the imagined examples that draw each coefficient to zero. With few or one-sided real
 # examples they keep the fit finite, and with many they play no part.
@@ -89,15 +90,15 @@ def _fit(examples: DataFrame, label: Column, family: str, neutral: float) -> Col
     """The linear predictor of a model that is drawn towards the ``neutral`` label."""
     features = _features()
     imagined = [
-        ([sign * float(place == other) for other in range(len(features))], neutral + off, PRIOR_WEIGHT)
-        for place in range(len(features))
+        ((sign * axis).tolist(), neutral + off, PRIOR_WEIGHT)
+        for axis in np.eye(len(features))
         for sign in (-1, 1)
         for off in (-0.5, 0.5)
     ]
     rows = small_table(examples.sparkSession, imagined, "x array<double>, label double, w double")
     rows = rows.union(examples.select(F.array(*features), label, F.lit(1.0)))
     learner = GeneralizedLinearRegression(family=family, weightCol="w", regParam=1e-4, tol=1e-4)
-    model = learner.fit(materialize(rows.select(array_to_vector("x").alias("features"), "label", "w")))
+    model = learner.fit(materialize(rows.withColumn("features", array_to_vector("x")).drop("x")))
     weights = model.coefficients.toArray().tolist()
     return sum((w * feature for w, feature in zip(weights, features)), F.lit(model.intercept))
 

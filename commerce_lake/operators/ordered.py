@@ -100,7 +100,10 @@ def scan_in_time(
     sliced = _scan_slices(in_slices, keys, order, measures)
 
     earlier = Window.partitionBy(*keys).orderBy("_slice").rowsBetween(Window.unboundedPreceding, -1)
-    gathered = [m.gather(_handed(name, m)).over(earlier).alias(name) for name, m in measures.items()]
+    gathered = [
+        measure.gather(_handed(name, measure)).over(earlier).alias(name)
+        for name, measure in measures.items()
+    ]
     ends = sliced.filter(is_hot & F.col("_at_end").isNotNull())
     # A few rows per shuffle partition, whatever the size of the table.
     carried = F.broadcast(ends.select(*keys, "_slice", F.struct(*gathered).alias("_carried")))

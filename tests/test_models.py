@@ -173,7 +173,8 @@ def test_products_are_recognised_by_price_and_client(sales):
 
 def test_a_clients_product_wins_at_any_price_it_sells_for(spark):
     day, schema = datetime(2024, 9, 1), "id_client bigint, date_achat timestamp_ntz, montant double"
-    bought = [(1, day, 10.0, "Tea")] * 60 + [(2, day, 90.0, "Tea")] * 4 + [(3, day, 90.0, "Pot")] * 5
+    bought = [(1, day, 10.0, "Tea")] * 60 + [(2, day, 90.0, "Tea")] * 4
+    bought += [(3, day, 90.0, "Pot")] * 5
     labelled = small_table(spark, bought, f"{schema}, produit string")
     asked = small_table(spark, [(1, day, 90.0, 1), (4, day, 90.0, 2)], f"{schema}, id_achat bigint")
     guesses = imputation.predict_products(labelled, asked, HOLDOUT_START)
@@ -183,11 +184,12 @@ def test_a_clients_product_wins_at_any_price_it_sells_for(spark):
 def test_long_outages_and_thin_series_are_flagged_but_stray_dates_are_not(spark):
     first_day = datetime(2023, 1, 1)
     shop_down, north_down = {*range(50, 150), *range(380, 400)}, set(range(220, 300))
-    rows = [(datetime(year, 1, day), "North", "Tea", 10.0) for year in (1970, 2031) for day in (1, 9)]
+    strays = [datetime(year, 1, day) for year in (1970, 2031) for day in (1, 9)]
+    rows = [(day, "North", "Tea", 10.0) for day in strays]
     for number in set(range(400)) - shop_down:
         day = first_day + timedelta(number)
         countries = ["South", "East"] + ["North"] * (number not in north_down)
-        rows += [(day, pays, produit, 10.0) for pays in countries for produit in ("Tea", "Cup")] * 30
+        rows += [(day, pays, name, 10.0) for pays in countries for name in ("Tea", "Cup")] * 30
         rows += [(day, None, "Rare", 10.0)] * (40 if number == 330 else number % 30 == 0)
         rows += [(day, None, "Jam", 1_000.0 if number == 20 else 10.0)] * 2
     table = small_table(
@@ -195,7 +197,8 @@ def test_long_outages_and_thin_series_are_flagged_but_stray_dates_are_not(spark)
     )
     so_far = table.filter(F.year("date_achat") < 2031)
     for sales, through in ((table, None), (so_far, (first_day + timedelta(399)).date())):
-        found = rows_of(anomalies.detect(sales, through=through), "sale_day", "name", "likely_cause")
+        flags = anomalies.detect(sales, through=through)
+        found = rows_of(flags, "sale_day", "name", "likely_cause")
         assert {((day - first_day.date()).days, name, cause) for day, name, cause in found} == {
             *((number, None, "outage") for number in shop_down if through or number < 380),
             *((number, "North", "outage") for number in north_down),

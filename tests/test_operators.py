@@ -166,7 +166,8 @@ def test_names_one_edit_apart_are_summed_without_pairs(spark, dice):
 
 @pytest.mark.parametrize(("max_distance", "splits"), [(1, 12), (2, 12), (2, 1)])
 def test_near_pairs_miss_nothing_in_crowded_buckets(spark, dice, monkeypatch, max_distance, splits):
-    for name, size in {"CROWDED_ABOVE": 3, "MAX_SPLITS": splits, "COMPARISONS_PER_TILE": 50}.items():
+    sizes = {"CROWDED_ABOVE": 3, "MAX_SPLITS": splits, "COMPARISONS_PER_TILE": 50}
+    for name, size in sizes.items():
         monkeypatch.setattr(edit_distance, name, size)
     endings = ("".join(dice.choices("aé😀", k=dice.randrange(6))) for _ in range(260))
     frames = ["{}", "Marie {}", "aaa{}aaaaaaa"]
