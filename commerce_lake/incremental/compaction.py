@@ -40,4 +40,5 @@ def compact(store: LoadStore, table: Table, target_bytes: int = TARGET_BYTES) ->
     refreshes = [n for n in map(store.last_written, MARTS) if n is not None]
     superseded = store.drop_superseded(table, up_to_load=min(refreshes, default=math.inf))
     after = store.file_sizes(table)
-    return Compacted([(part, len(before[part]), len(after[part])) for part in before], superseded)
+    counts = sorted((part, len(before[part]), len(after[part])) for part in before)
+    return Compacted(counts, superseded)

@@ -58,9 +58,11 @@ def parts_of(table: Table, rows: DataFrame) -> list[str]:
 
 def _list_writes(files: Files, folder: str, load_no: int, name: str) -> list[_Write]:
     path, mode = f"{folder}/{name}", name.rpartition(".")[2]
-    parts = [x.partition("=")[2] for x in files.names(path) if x.startswith(f"{PART}=")]
-    in_parts = [_Write(load_no, mode, part, f"{path}/{PART}={part}") for part in parts]
-    return in_parts or [_Write(load_no, mode, None, path)]
+    entries = files.names(path)
+    if parts := [x.partition("=")[2] for x in entries if x.startswith(f"{PART}=")]:
+        return [_Write(load_no, mode, part, f"{path}/{PART}={part}") for part in parts]
+    has_effect = mode == REPLACE or any(x.endswith(".parquet") for x in entries)
+    return [_Write(load_no, mode, None, path)] if has_effect else []
 
 
 def _in_force(writes: list[_Write], parts: Parts = None) -> list[_Write]:
@@ -325,11 +327,10 @@ class Load:
         laid_out.write.parquet(f"{self._folder}/{name}", "append", folders)
 
         writes = _list_writes(self._files, self._folder, self.load_no, name)
-        if folders and writes[0].part is None:
-            # There were no rows. That is no change, except for a replacement, which needs a file.
-            if mode != REPLACE:
-                self._files.remove_own(writes[0].path)
-                return _scan(self.spark, table.ddl, [])
+        # Without rows there is no part, but a new or replaced table needs a file to show for it.
+        if not writes and not self._writes(table):
+            return self.replace(table, rows.limit(0))
+        if folders and mode == REPLACE and writes[0].part is None:
             rows.limit(0).write.parquet(writes[0].path, "append")
         self._written[table.name] += writes
         return _scan(self.spark, table.ddl, writes)

@@ -73,7 +73,10 @@ def _summed() -> list[Column]:
 
 
 def client_totals(purchases: DataFrame, database: ServingDatabase) -> DataStreamWriter:
-    """A stream that keeps the serving table ``CLIENT_TOTALS`` current."""
+    """A stream that keeps the serving table ``CLIENT_TOTALS`` current. It starts out empty."""
+    store = database.store(CLIENT_TOTALS)
+    if not store.load_numbers():
+        database.replace(CLIENT_TOTALS, store.read(CLIENT_TOTALS))
     merged = [*_summed(), *(F.max(name).alias(name) for name in _EXTREMES)]
 
     def update(load: Load, batch: DataFrame) -> None:
@@ -85,9 +88,7 @@ def client_totals(purchases: DataFrame, database: ServingDatabase) -> DataStream
 
     extremes = {"max_amount": F.col("montant"), "last_purchase": F.col("date_achat")}
     tallies = CLIENT_PRODUCTS.conform(_as_tallies(purchases).withColumns(extremes))
-    return loading_into(
-        database.store(CLIENT_TOTALS), tallies, update, lambda: database.attach([CLIENT_TOTALS])
-    )
+    return loading_into(store, tallies, update, lambda: database.attach([CLIENT_TOTALS]))
 
 
 def baskets(purchases: DataFrame, store: LoadStore, gap_seconds: int) -> DataStreamWriter:
