@@ -1,9 +1,9 @@
 """Group near-duplicate documents by MinHash with tensored banding.
 
-Plain banding needs fresh min-hashes for every table. Here a document gets a few half-keys, and every
-pair of them is the key of one table (Andoni and Indyk, 2006). So 96 min-hashes fill 276 tables that
-would otherwise need 2,208. Two documents of similarity 0.85 share no table about once in two million
-times. Every link is confirmed on the full sets of shingles.
+Plain banding needs fresh min-hashes for every table. Here a document gets a few half-keys, and
+every pair of them is the key of one table (Andoni and Indyk, 2006). So 96 min-hashes fill 276
+tables that would otherwise need 2,208. Two documents of similarity 0.85 share no table about once
+in two million times. Every link is confirmed on the full sets of shingles.
 
 A bucket is never expanded into all its pairs. Its members are first compared with its lowest id,
 which settles nearly all buckets. Documents in the others go through an exact prefix filter.
@@ -18,6 +18,7 @@ from pyspark.sql import functions as F
 
 from commerce_lake.llm.blocks import TextBlock, bounds_of, hash_multipliers, mix, text_blocks
 from commerce_lake.llm.corpus import one_row_per_id, texts_of
+from commerce_lake.llm.id_joins import join_some, without_ids
 from commerce_lake.llm.shingles import shingle_hashes
 from commerce_lake.llm.workspace import store
 from commerce_lake.operators.components import connected_components
@@ -37,7 +38,8 @@ def near_duplicate_groups(
     """Per document: ``doc_id, n_shingles, component_id, kept``.
 
     Documents are linked if their sets of five-word shingles have a Jaccard similarity of at least
-    ``percent``. ``component_id`` is the lowest id that links lead to, and that document is ``kept``.
+    ``percent``. ``component_id`` is the lowest id that links lead to, and that document is
+    ``kept``.
 
     A null, empty or blank text has no shingles and is linked with nothing. Texts of any length are
     compared whole, and any number of copies costs no comparison. An empty table gives no rows. For
@@ -52,14 +54,14 @@ def near_duplicate_groups(
     buckets = store(_table_keys(filled.join(copies, "doc_id", "left_anti")), "minhash-buckets")
     candidates = store(_to_lowest_id(buckets, "key").distinct(), "minhash-candidates")
 
-    involved = candidates.select(F.explode(F.array("doc_id", "other_id")).alias("doc_id")).distinct()
-    sets = store(_shingle_sets(texts.join(involved, "doc_id", "left_semi")), "shingle-sets")
+    involved = candidates.selectExpr("explode(array(doc_id, other_id)) AS doc_id").distinct()
+    sets = store(_shingle_sets(join_some(texts, involved, "left_semi")), "shingle-sets")
     groups = connected_components(_confirm(candidates, sets, percent), "doc_id", "other_id")
 
-    unsettled = _with_group(sets.join(_unsettled(candidates, groups), "doc_id", "left_semi"), groups)
-    further = store(_prefix_filter(unsettled, percent), "further-candidates")
-    if not further.isEmpty():
-        links = _confirm(further, sets, percent).union(groups)
+    unsettled = store(join_some(sets, _unsettled(candidates, groups), "inner"), "unsettled-sets")
+    if not unsettled.isEmpty():
+        further = store(_prefix_filter(unsettled, percent), "further-candidates")
+        links = _confirm(further, unsettled.drop("component"), percent).union(groups)
         groups = connected_components(links, "doc_id", "other_id")
 
     # A copy is looked up through its original, whose id may be in a good part of all rows.
@@ -74,7 +76,7 @@ def near_duplicate_groups(
 def drop_near_duplicates(docs: DataFrame, percent: int = SIMILARITY_PERCENT) -> DataFrame:
     """The rows of ``one_row_per_id`` that have the lowest id of their group, unchanged."""
     dropped = near_duplicate_groups(docs, percent).filter("NOT kept")
-    return one_row_per_id(docs).join(dropped.select("doc_id"), "doc_id", "left_anti")
+    return without_ids(one_row_per_id(docs), dropped)
 
 
 def _distinct_shingles(block: TextBlock) -> tuple[np.ndarray, np.ndarray]:
@@ -163,25 +165,26 @@ def _with_group(rows: DataFrame, groups: DataFrame) -> DataFrame:
 
 
 def _unsettled(candidates: DataFrame, groups: DataFrame) -> DataFrame:
-    """The members of all buckets that the links so far leave in more than one group."""
-    leaders = candidates.select(F.col("other_id").alias("doc_id"), "other_id").distinct()
-    members = candidates.union(leaders)
+    """``doc_id, component`` where two members of a bucket may be linked and have not been compared.
+
+    All have been compared with the lowest id, so this needs the others to lie in several groups.
+    """
+    members = _with_group(candidates, groups)
     divided = (
-        _with_group(members, groups)
-        .groupBy("other_id")
+        members.groupBy("other_id")
         .agg((F.min("component") != F.max("component")).alias("divided"))
         .filter("divided")
     )
-    return lookup(members, divided, ["other_id"], "left_semi").select("doc_id").distinct()
+    return lookup(members, divided, ["other_id"], "left_semi").drop("other_id").distinct()
 
 
 def _prefix_filter(sets: DataFrame, percent: int) -> DataFrame:
     """The pairs from different components that can still be similar enough.
 
-    With the rarest shingles first, a pair's overlap is at most the ``rest`` of either set from their
-    first common shingle on (Xiao et al., "Efficient Similarity Joins", 2008). Documents that merely
-    share a template fail that bound. Members of a component that are alike in it are joined as one
-    row, so a large component is not compared with itself.
+    With the rarest shingles first, a pair's overlap is at most the ``rest`` of either set from
+    their first common shingle on (Xiao et al., "Efficient Similarity Joins", 2008). Documents that
+    merely share a template fail that bound. Members of a component that are alike in it are joined
+    as one row, so a large component is not compared with itself.
     """
     entries = sets.select(
         "doc_id",
@@ -191,7 +194,7 @@ def _prefix_filter(sets: DataFrame, percent: int) -> DataFrame:
     )
     frequencies = (
         entries.groupBy("shingle")
-        .agg(F.count("*").alias("count"), (F.min("component") != F.max("component")).alias("shared"))
+        .agg(F.count("*").alias("count"), F.expr("min(component) != max(component) AS shared"))
         .filter("shared")
     )
     commonest_first = Window.partitionBy("doc_id").orderBy(F.desc("count"), "shingle")
