@@ -21,8 +21,9 @@ from pyspark import Broadcast
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from commerce_lake.llm.blocks import binary_column, bounds_of, flat_bytes
+from commerce_lake.llm.blocks import bounds_of
 from commerce_lake.llm.corpus import texts_of
+from commerce_lake.sources.literals import small_table
 
 # The pre-tokenisation of GPT-2, with which the default vocabulary was made.
 SPLIT_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
@@ -95,22 +96,13 @@ def decode(encoded: DataFrame, vocabulary: Vocabulary) -> DataFrame:
     tokens = [None] * (max(vocabulary.ranks.values()) + 1)
     for token, rank in vocabulary.ranks.items():
         tokens[rank] = token
-    shared = encoded.sparkSession.sparkContext.broadcast(pa.array(tokens, pa.binary()))
-
-    def concatenate(id_lists: pa.Array) -> pa.Array:
-        found = shared.value.take(id_lists.flatten())
-        if found.null_count:
-            raise ValueError("a token id is not in the vocabulary")
-        data, bounds = flat_bytes(found)
-        lengths = id_lists.value_lengths().fill_null(0).to_numpy()
-        return binary_column(data, bounds[bounds_of(lengths)])
-
-    @F.arrow_udf("binary")
-    def decoded(id_lists: pa.Array) -> pa.Array:
-        starts = range(0, len(id_lists), ROWS_PER_BATCH)
-        return pa.concat_arrays([concatenate(id_lists.slice(at, ROWS_PER_BATCH)) for at in starts])
-
-    return encoded.withColumn("decoded", decoded("token_ids"))
+    table = small_table(encoded.sparkSession, [(tokens,)], "tokens array<binary>")
+    # Spark's casts between bytes and text copy the bytes unchecked, so they can be joined as text.
+    by_rank = table.select(F.col("tokens").cast("array<string>")).scalar()
+    unknown = F.raise_error("a token id is not in the vocabulary")
+    parts = F.transform("token_ids", lambda rank: F.coalesce(F.get("decoded", rank), unknown))
+    decoded = F.concat_ws("", parts).cast("binary")
+    return encoded.withColumn("decoded", by_rank).withColumn("decoded", decoded)
 
 
 def _pre_tokenise(chunks: DataFrame, pattern: str, chunk_bytes: int, overlap: int) -> DataFrame:

@@ -4,7 +4,7 @@ import random
 
 import pytest
 import tiktoken
-from pyspark.errors import PythonException
+from pyspark.errors import SparkRuntimeException
 
 from commerce_lake.llm.byte_pairs import decode, encode, read_vocabulary
 from commerce_lake.sources.literals import small_table
@@ -42,7 +42,7 @@ def test_null_ids_decode_to_nothing_and_unknown_ones_fail(spark, vocabulary):
     schema = "doc_id bigint, token_ids array<int>"
     nothing = small_table(spark, [(1, None), (2, [])], schema)
     assert by_id(decode(nothing, vocabulary), "decoded") == {1: b"", 2: b""}
-    with pytest.raises(PythonException):
+    with pytest.raises(SparkRuntimeException, match="not in the vocabulary"):
         decode(small_table(spark, [(1, [10**6])], schema), vocabulary).collect()
 
 
