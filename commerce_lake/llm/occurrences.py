@@ -10,10 +10,12 @@ from collections.abc import Callable, Iterable, Iterator
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from commerce_lake.llm.blocks import (
     TextBlock,
     binary_column,
+    bounds_of,
     flat_bytes,
     mix,
     ranges,
@@ -35,7 +37,7 @@ OCCURRENCE = np.dtype(
         ("after", "<i4"),
     ]
 )
-# Of a key that is frequent in a load, only a delegate goes to its bucket. The others follow it later.
+# Of a key that is frequent in a load, only a delegate goes to its bucket. The others follow.
 SINGLE, DELEGATE, FOLLOWER = range(3)
 FREQUENT = 8
 LOAD_SIZE = BUCKET_SIZE = 2**18
@@ -62,7 +64,7 @@ def shared_occurrences(
 
     The columns are ``doc_id, position, start, end``, and ``first_doc, first_position``: the key's
     earliest place in the document with the lowest id. ``keys_per_byte`` only sizes the buckets.
-    A frequent key is reduced before the shuffle and then spread by a salted join.
+    The occurrences of a frequent key never meet: a salted join reaches them as one row per load.
     """
     expected = total_bytes(texts) * keys_per_byte
     n_buckets = max(math.ceil(expected / BUCKET_SIZE), shuffle_partitions(texts))
@@ -76,16 +78,17 @@ def shared_occurrences(
         .groupBy("bucket")
         .applyInArrow(
             _shared_in_bucket,
-            "part tinyint, key bigint, doc_id bigint, position int, start int, end int,"
-            " first_doc bigint, first_position int",
+            "part tinyint, key bigint, first_doc bigint, first_position int,"
+            " places array<struct<doc_id: bigint, position: int, start: int, end: int>>",
         ),
         "shared-keys",
     )
     first = ["first_doc", "first_position"]
-    delegates = found.filter(found.part == DELEGATE).select("key", *first).distinct()
-    followers = found.filter(found.part == FOLLOWER).drop(*first)
-    followed = salted_lookup(followers, delegates, ["key"], "inner", "doc_id")
-    return found.filter(found.part != FOLLOWER).unionByName(followed).drop("part", "key")
+    delegates = found.filter(found.part == DELEGATE).select("key", *first)
+    followers = found.filter(found.part == FOLLOWER).select("key", "places")
+    followed = salted_lookup(followers, delegates, ["key"], "inner", F.col("places")[0])
+    settled = found.filter(found.part != FOLLOWER).drop("part")
+    return settled.unionByName(followed).select(F.inline("places"), *first)
 
 
 def _loads(arrays: Iterable[np.ndarray]) -> Iterator[np.ndarray]:
@@ -121,11 +124,14 @@ def _earliest(found: np.ndarray, starts: np.ndarray, counts: np.ndarray) -> np.n
 def _deal(load: np.ndarray, n_buckets: int) -> pa.RecordBatch:
     load, starts, counts, shared = _by_key(load)
     frequent = shared & (counts >= FREQUENT)
-    load["part"][ranges(starts[frequent], counts[frequent])] = FOLLOWER
-    load["part"][_earliest(load, starts[frequent], counts[frequent])] = DELEGATE
-
-    routes, follows = load["key"].copy(), np.flatnonzero(load["part"] == FOLLOWER)
-    routes[follows] = mix(routes[follows] + load["doc_id"][follows].view(np.uint64))
+    starts, counts = starts[frequent], counts[frequent]
+    members, delegates = ranges(starts, counts), _earliest(load, starts, counts)
+    load["part"][members], load["part"][delegates] = FOLLOWER, DELEGATE
+
+    # A load's followers of one key stay together, in a bucket that differs from load to load.
+    routes = load["key"].copy()
+    elsewhere = mix(routes[delegates] + load["doc_id"][delegates].view(np.uint64))
+    routes[members], routes[delegates] = np.repeat(elsewhere, counts), load["key"][delegates]
     buckets = ((routes >> 32) * np.uint64(n_buckets) >> 32).view(np.int64)
     order = np.argsort(buckets, kind="stable")
     bounds = run_bounds(buckets[order])
@@ -137,17 +143,20 @@ def _shared_in_bucket(rows: pa.Table) -> pa.Table:
     found, starts, counts, shared = _by_key(flat_bytes(rows["packed"])[0].view(OCCURRENCE))
     shared[np.searchsorted(starts, np.flatnonzero(found["part"] != SINGLE), "right") - 1] = True
     starts, counts = starts[shared], counts[shared]
-    kept = found.take(ranges(starts, counts))
-    first = found.take(np.repeat(_earliest(found, starts, counts), counts))
+    kept, bounds = found.take(ranges(starts, counts)), bounds_of(counts)
+    first, position = found.take(_earliest(found, starts, counts)), kept["position"].copy()
+    has_delegate = np.logical_or.reduceat(kept["part"] == DELEGATE, bounds[:-1])
+    part = np.where(has_delegate, DELEGATE, first["part"])
+    places = pa.StructArray.from_arrays(
+        [kept["doc_id"].copy(), position, position - kept["before"], position + kept["after"]],
+        ["doc_id", "position", "start", "end"],
+    )
     return pa.table(
         {
-            "part": kept["part"],
-            "key": pa.array(kept["key"].astype(np.int64), mask=kept["part"] == SINGLE),
-            "doc_id": kept["doc_id"].copy(),
-            "position": kept["position"].copy(),
-            "start": kept["position"] - kept["before"],
-            "end": kept["position"] + kept["after"],
+            "part": part,
+            "key": pa.array(first["key"].astype(np.int64), mask=part == SINGLE),
             "first_doc": first["doc_id"].copy(),
             "first_position": first["position"].copy(),
+            "places": pa.ListArray.from_arrays(bounds, places),
         }
     )
