@@ -9,7 +9,7 @@ from commerce_lake.llm.intervals import let
 REPEAT_WINDOW = 8
 SYMBOLS = "#*$%&|<>"
 SENTENCE_ENDS = ".?。؟।"
-ODD_ENDING = rf"[{SYMBOLS}=+^~_@!](?![^{BLANKS}])"
+ODD_ENDINGS = SYMBOLS + "=+^~_@!"
 
 
 def text_statistics(texts: DataFrame) -> DataFrame:
@@ -24,27 +24,37 @@ def text_statistics(texts: DataFrame) -> DataFrame:
     - ``n_repeat_words``: the words in windows of eight that the text holds more than once.
     """
     text = F.col("text")
+    parts = F.struct(
+        matches(text, WORD).alias("words"),
+        F.filter(F.split(text, "\n"), lambda line: line.rlike(f"[^{BLANKS}]")).alias("lines"),
+        # Little is left of most texts without these, and only that is searched for each class.
+        F.regexp_replace(text, f"[a-z{BLANKS}]+", "").alias("marks"),
+    )
+
+    def count(words: Column, lines: Column, marks: Column) -> Column:
+        def among_marks(characters: str) -> Column:
+            return F.regexp_count(marks, F.lit(f"[{characters}]"))
 
-    def count(words: Column, lines: Column) -> Column:
+        word_chars = F.length(F.concat_ws("", words))
+        odd_endings = F.regexp_count(text, F.lit(f"[{ODD_ENDINGS}](?![^{BLANKS}])"))
         counts = {
             "n_words": F.size(words),
             "n_distinct_words": F.size(F.array_distinct(words)),
-            "word_chars": F.length(F.array_join(words, "")),
-            "n_letters": F.length(F.regexp_replace(text, r"[^\p{L}\p{M}]+", "")),
-            "n_capitals": F.regexp_count(text, F.lit(r"\p{Lu}")),
-            "n_symbols": F.regexp_count(text, F.lit(f"[{SYMBOLS}]")),
-            "n_exclamations": F.octet_length(text) - F.octet_length(F.replace(text, F.lit("!"))),
-            "n_sentences": F.regexp_count(text, F.lit(f"[{SENTENCE_ENDS}]")),
+            "word_chars": word_chars,
+            "n_letters": word_chars - among_marks(r"^\p{L}\p{M}"),
+            "n_capitals": among_marks(r"\p{Lu}"),
+            "n_symbols": among_marks(SYMBOLS),
+            "n_exclamations": among_marks("!"),
+            "n_sentences": among_marks(SENTENCE_ENDS),
             "n_short_words": F.size(F.filter(words, lambda word: F.length(word).isin(2, 3))),
-            "n_odd_words": F.regexp_count(text, F.lit(ODD_ENDING)),
+            "n_odd_words": F.when(marks.rlike(f"[{ODD_ENDINGS}]"), odd_endings).otherwise(0),
             "n_lines": F.size(lines),
             "n_dup_lines": F.size(lines) - F.size(F.array_distinct(lines)),
             "n_repeat_words": _repeated_words(words),
         }
         return F.struct(*(value.cast("bigint").alias(name) for name, value in counts.items()))
 
-    lines = F.filter(F.split(text, "\n"), lambda line: line.rlike(f"[^{BLANKS}]"))
-    counted = F.zip_with(F.array(matches(text, WORD)), F.array(lines), count)
+    counted = F.transform(F.array(parts), lambda x: count(x["words"], x["lines"], x["marks"]))
     return texts.select("doc_id", F.inline(counted))
 
 
