@@ -45,7 +45,9 @@ def store_mart(lake: Lake, mart: Table, run_time: datetime) -> None:
 
 def store_gold(lake: Lake, run_time: datetime) -> None:
     """Replace all four marts."""
-    run_together(lake.spark, *(partial(store_mart, lake, mart, run_time) for mart in MARTS))
+    built = gold.marts(lake.silver.read(CLIENTS), lake.silver.read(PURCHASES), run_time)
+    writes = (partial(lake.gold.write, mart, rows) for mart, rows in zip(MARTS, built, strict=True))
+    run_together(lake.spark, *writes)
 
 
 def stored_marts(lake: Lake) -> gold.Marts:

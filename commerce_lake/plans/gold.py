@@ -11,12 +11,13 @@ from typing import NamedTuple
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from commerce_lake.concurrency import run_together
 from commerce_lake.functions.aggregates import best_label
 from commerce_lake.functions.dates import month_label, month_number, timestamp_literal
 from commerce_lake.functions.money import exact_sum, or_zero, percent, ratio, round_cents
 from commerce_lake.operators.keys import lookup
 from commerce_lake.schemas import CLIENTS
-from commerce_lake.sources.scratch import materialize
+from commerce_lake.sources.scratch import materialize, materialize_as_table
 
 # What every mart is made from: rows, rows with a purchase id, and their exact sum.
 SUMS = ("nb_rows", "nb_sales", "revenue")
@@ -75,12 +76,16 @@ def client_summary(clients: DataFrame, purchases: DataFrame, run_time: datetime)
 
 def client_mart(clients: DataFrame, tallies: DataFrame, run_time: datetime) -> DataFrame:
     """``client_summary`` from the rows of ``per_client_and_product``."""
-    spend = (
-        tallies.filter(F.col("id_client").isNotNull())
-        .groupBy("id_client")
-        .agg(*merged_tallies(), best_label("produit", "nb_rows").alias("produit_favori"))
-    )
-    return clients.join(spend, "id_client", "left").select(
+    return _with_spend(clients, _by_buyer(tallies), run_time)
+
+
+def _by_buyer(tallies: DataFrame) -> DataFrame:
+    favourite = best_label("produit", "nb_rows").alias("produit_favori")
+    return tallies.groupBy("id_client").agg(*merged_tallies(), favourite)
+
+
+def _with_spend(clients: DataFrame, buyers: DataFrame, run_time: datetime) -> DataFrame:
+    return clients.join(buyers, "id_client", "left").select(
         *CLIENTS.columns[:-1],
         timestamp_literal(run_time).alias("processed_at"),
         *(value.alias(name) for name, value in client_figures(F.lit(run_time.date())).items()),
@@ -113,8 +118,12 @@ def product_analytics(purchases: DataFrame, run_time: datetime) -> DataFrame:
 
 def per_product(purchases: DataFrame) -> DataFrame:
     """The tallies and ``nb_buyers`` of each product."""
+    return _by_product(per_client_and_product(purchases))
+
+
+def _by_product(tallies: DataFrame) -> DataFrame:
     return (
-        per_client_and_product(purchases.filter(F.col("produit").isNotNull()))
+        tallies.filter(F.col("produit").isNotNull())
         .groupBy("produit")
         .agg(*merged_tallies(), F.count("id_client").alias("nb_buyers"))
     )
@@ -167,13 +176,16 @@ def monthly_sales(purchases: DataFrame, run_time: datetime) -> DataFrame:
 
 def country_analytics(clients: DataFrame, purchases: DataFrame, run_time: datetime) -> DataFrame:
     """Every country that has a client, with its sales, revenue per buyer and conversion rate."""
-    residents = lookup(clients.select("id_client", "pays"), per_client(purchases), CLIENTS.key)
-    countries = residents.groupBy("pays").agg(
+    return country_mart(_by_country(clients, per_client(purchases)), run_time)
+
+
+def _by_country(clients: DataFrame, buyers: DataFrame) -> DataFrame:
+    residents = lookup(clients.select("id_client", "pays"), buyers, CLIENTS.key)
+    return residents.groupBy("pays").agg(
         *(or_zero(F.sum(name)).alias(name) for name in SUMS),
         F.count(F.when(F.col("nb_rows") > 0, F.col("id_client"))).alias("nb_buyers"),
         F.count("*").alias("nb_clients"),
     )
-    return country_mart(countries, run_time)
 
 
 def country_mart(countries: DataFrame, run_time: datetime) -> DataFrame:
@@ -208,5 +220,20 @@ def build_mart(
 
 
 def marts(clients: DataFrame, purchases: DataFrame, run_time: datetime) -> Marts:
-    """All four marts. Each reads silver on its own, so pass stored or materialised tables."""
-    return Marts(*(build_mart(name, clients, purchases, run_time) for name in Marts._fields))
+    """All four marts, from stored or materialised silver tables.
+
+    The purchases are summed per client and product once, now, and three marts start from that.
+    Only the monthly one reads them again.
+    """
+    tallies = materialize_as_table(per_client_and_product(purchases))
+    buyers, products = run_together(
+        tallies.sparkSession,
+        lambda: materialize_as_table(_by_buyer(tallies)),
+        lambda: materialize_as_table(_by_product(tallies)),
+    )
+    return Marts(
+        _with_spend(clients, buyers, run_time),
+        product_mart(products, run_time),
+        monthly_sales(purchases, run_time),
+        country_mart(_by_country(clients, buyers), run_time),
+    )

@@ -7,7 +7,7 @@ from commerce_lake.jobs import layout
 from commerce_lake.operators import ordered
 from commerce_lake.operators.keys import lookup
 from commerce_lake.operators.skew import parts_of_hot_keys
-from commerce_lake.plans import silver
+from commerce_lake.plans import gold, silver
 from commerce_lake.plans.shop import Shop
 from commerce_lake.settings import SNAPSHOT_TIME
 from tests.support import final_plan, rows_of, session_settings
@@ -38,6 +38,13 @@ def test_a_mart_reads_only_its_columns_and_parses_them_once(spark, small_shop):
     )
 
 
+def test_of_a_whole_build_only_the_monthly_mart_reads_the_purchases_again(spark, odd_shop):
+    clients, purchases = Shop(spark, odd_shop).silver_once()
+    marts, files = gold.marts(clients, purchases, SNAPSHOT_TIME), set(purchases.inputFiles())
+    readers = [name for name, mart in marts._asdict().items() if files & set(mart.inputFiles())]
+    assert readers == ["monthly_sales"]
+
+
 def test_cleaning_spreads_a_hot_client_when_clients_cannot_be_broadcast(
     spark, skewed_export, many_partitions
 ):
