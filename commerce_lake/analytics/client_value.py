@@ -3,20 +3,22 @@
 from datetime import date
 from fractions import Fraction
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from commerce_lake.functions.dates import SECONDS_PER_DAY, epoch_seconds, timestamp_literal
 from commerce_lake.functions.money import as_double, exact, exact_sum, or_zero, percent
 from commerce_lake.operators.ordered import (
+    max_before,
     rank,
-    running_max,
     running_sum,
     scan_in_order,
     scan_in_time,
+    sum_before,
 )
 from commerce_lake.operators.quantiles import exact_quantiles
-from commerce_lake.sources.scratch import materialize
+from commerce_lake.operators.skew import parts_of_hot_keys
+from commerce_lake.sources.scratch import materialize, materialize_as_table
 
 NB_SCORES = 5
 
@@ -82,35 +84,63 @@ def abc_classes(client_summary: DataFrame, a_pct: int = 80, b_pct: int = 95) ->
 def trailing_spend(purchases: DataFrame, days: int = 30) -> DataFrame:
     """Each purchase with what its client had bought strictly before: lately, and ever.
 
-    A purchase enters its client's history one second after it is made, and leaves the recent part
-    ``days`` later. Running totals over those events answer every purchase, and unlike a sliding
-    window they can be cut into slices when a client is too large for one task.
+    The recent part is the whole history less what has expired. Both are running totals, which cost
+    the same however many purchases lie within ``days``.
     """
-    dated = materialize(
-        purchases.select("id_achat", "id_client", "date_achat", "montant").dropna(
-            subset=["id_client", "date_achat"]
+    dated = materialize_as_table(
+        purchases.dropna(subset=["id_client", "date_achat"]).select(
+            "id_achat", "id_client", "date_achat", exact("montant").alias("amount")
         )
     )
-    made_at, change, at = epoch_seconds(F.col("date_achat")), F.col("change"), F.col("at")
-    delay = F.when(change == 0, 0).when(change == 1, 1).otherwise(days * SECONDS_PER_DAY + 1)
-    # Each purchase asks for the totals (0), enters them (1) and leaves the recent ones (-1).
-    events = dated.withColumn("change", F.explode(F.lit([0, 1, -1])))
-    totals = scan_in_time(
-        events.withColumn("at", made_at + delay),
-        ["id_client"],
-        at,
-        [change == 0, "id_achat"],
-        nb_recent=running_sum(change),
-        recent=running_sum(exact(F.when(change != 0, F.col("montant") * change))),
-        ever=running_sum(exact(F.when(change == 1, F.col("montant")))),
-        latest=running_max(F.when(change == 1, at - 1)),
-    )
-    return totals.filter(change == 0).select(
+    timed, span = dated.withColumn("at", epoch_seconds(F.col("date_achat"))), days * SECONDS_PER_DAY
+    if (nb_parts := parts_of_hot_keys(dated.select("id_client"))) is None:
+        totals = _history_by_window(timed, span)
+    else:
+        totals = _history_by_window(timed.filter(nb_parts == 1), span).unionByName(
+            _history_in_slices(timed.filter(nb_parts > 1), span)
+        )
+    return totals.select(
         "id_achat",
         "id_client",
         "date_achat",
-        F.col("nb_recent").alias(f"nb_{days}d"),
-        or_zero(as_double("recent")).alias(f"spend_{days}d"),
-        or_zero(as_double("ever")).alias("spend_before"),
-        (at - F.col("latest")).alias("seconds_since_last"),
+        (or_zero("nb_ever") - or_zero("nb_expired")).alias(f"nb_{days}d"),
+        as_double(or_zero("ever") - or_zero("expired")).alias(f"spend_{days}d"),
+        as_double(or_zero("ever")).alias("spend_before"),
+        (F.col("at") - F.col("latest")).alias("seconds_since_last"),
+    )
+
+
+def _history_by_window(purchases: DataFrame, span: int) -> DataFrame:
+    """The totals before each purchase, and before ``span`` seconds earlier, a client to a task."""
+    in_time = Window.partitionBy("id_client").orderBy("at")
+    ever, expired = (in_time.rangeBetween(Window.unboundedPreceding, -1 - by) for by in (0, span))
+    return purchases.withColumns(
+        {
+            "nb_ever": F.count("*").over(ever),
+            "ever": F.sum("amount").over(ever),
+            "latest": F.max("at").over(ever),
+            "nb_expired": F.count("*").over(expired),
+            "expired": F.sum("amount").over(expired),
+        }
+    )
+
+
+def _history_in_slices(purchases: DataFrame, span: int) -> DataFrame:
+    """The same for clients too large for a task.
+
+    A slice cannot look back into the one before, so each purchase comes again when it expires.
+    """
+    expires, at = F.col("expires"), F.col("at")
+    events = purchases.withColumn("expires", F.explode(F.lit([False, True])))
+    totals = scan_in_time(
+        events.withColumn("at", F.when(expires, at + span).otherwise(at)),
+        ["id_client"],
+        at,
+        [],
+        nb_ever=sum_before(F.when(~expires, 1)),
+        ever=sum_before(F.when(~expires, F.col("amount"))),
+        latest=max_before(F.when(~expires, at)),
+        nb_expired=sum_before(F.when(expires, 1)),
+        expired=sum_before(F.when(expires, F.col("amount"))),
     )
+    return totals.filter(~expires).drop("expires")

@@ -57,6 +57,20 @@ def running_max(value: Column | str) -> Measure:
     return Measure(_so_far(F.max(value)), F.max, F.greatest)
 
 
+def _up_to(aggregate: Column, offset: int) -> Callable[[WindowSpec], Column]:
+    return lambda window: aggregate.over(window.rangeBetween(Window.unboundedPreceding, offset))
+
+
+def sum_before(value: Column | str) -> Measure:
+    """The sum over the rows of a strictly earlier time, for an order by an integer time alone."""
+    return Measure(_up_to(F.sum(value), -1), F.sum, _add, handed_on=_up_to(F.sum(value), 0))
+
+
+def max_before(value: Column | str) -> Measure:
+    """Like ``sum_before``, the greatest non-null value."""
+    return Measure(_up_to(F.max(value), -1), F.max, F.greatest, handed_on=_up_to(F.max(value), 0))
+
+
 def previous(*columns: str) -> Measure:
     """A struct of these columns from the row before; null on a group's first row."""
     row = F.struct(*columns)

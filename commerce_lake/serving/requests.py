@@ -1,15 +1,13 @@
 """Answering a whole log of API requests at once, by joins rather than one query per request."""
 
-import math
-
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from commerce_lake.functions.dates import epoch_seconds
-from commerce_lake.functions.money import as_double, or_zero
-from commerce_lake.operators.keys import lookup, stack, top_per_group
-from commerce_lake.operators.ordered import MAX_TOP_K, rank, scan_in_order
+from commerce_lake.functions.money import or_zero
+from commerce_lake.operators.keys import lookup
 from commerce_lake.operators.skew import salted_lookup
+from commerce_lake.operators.slices import SLICE, slices_holding, slices_of
 from commerce_lake.plans.gold import Marts
 from commerce_lake.schemas import CLIENT_SUMMARY
 from commerce_lake.serving import listings
@@ -133,58 +131,57 @@ def envelopes(requests: DataFrame, marts: Marts) -> DataFrame:
     )
 
 
-def _sort_keys() -> dict[str, Column]:
-    """The field that ``sort_by`` names, in four columns that every ordering sorts the same way."""
-    descending, as_text, as_number = F.col("descending"), [], []
-    for field, kind in CLIENT_SUMMARY.fields.items():
-        value = F.when(F.col("sort_by") == field, F.col(field))
-        if kind == "string":
-            as_text.append(value)
-        elif field != "id_client":
-            as_number.append(as_double(epoch_seconds(value) if kind == "timestamp_ntz" else value))
-    number, text = F.coalesce(*as_number, F.lit(-math.inf)), F.coalesce(*as_text)
-    return {
-        "number": F.when(descending, -number).otherwise(number),
-        "text_up": F.when(~descending, text),
-        "text_down": F.when(descending, text),
-        # A double cannot hold every id. Ascending ids need no column: they break all ties.
-        "id_down": F.when(descending & (F.col("sort_by") == "id_client"), F.col("id_client")),
-    }
+def _sort_value(field: str) -> Column:
+    is_time = CLIENT_SUMMARY.fields[field] == "timestamp_ntz"
+    return epoch_seconds(F.col(field)) if is_time else F.col(field)
+
+
+def _in_direction(value: Column) -> list[Column]:
+    """Sort keys that order each row's list by the value, in the direction that list asks for."""
+    descending = F.col("descending")
+    return [F.when(~descending, value), F.when(descending, value).desc()]
+
+
+def _in_each_slice(clients: DataFrame, fields: list[str]) -> DataFrame:
+    """Every client once per field to ``sort_by``, with its slice in the order of that field."""
+    slices = slices_of(clients, {field: _sort_value(field) for field in fields}, "id_client")
+    by_field = F.map_from_arrays(F.lit(fields), F.array(*slices.values()))
+    stored = materialize_as_table(clients.withColumn("slices", by_field))
+    listed = stored.select(*clients.columns, F.explode("slices").alias("sort_by", "slice"))
+    return listed.select(*clients.columns, "sort_by", "slice.*")
 
 
 def answer_pages(requests: DataFrame, client_summary: DataFrame) -> DataFrame:
     """The rows of every valid client list request, each with its ``position``.
 
-    The clients are ranked once per distinct ordering, however many requests share it. An ordering
-    whose pages are all near the top is a top-k; only the others sort all their clients.
+    The clients are counted per slice of each sort field, and only the slices that hold a requested
+    page are shuffled and sorted. A page deep in a list thus costs no more than the first.
     """
     clients = materialize(client_summary)
     asked = _with_defaults(requests.filter(F.col("route") == CLIENT_LIST))
-    pages = materialize(
+    pages = materialize_as_table(
         _with_page_bounds(asked.filter(_has_valid_parameters()), clients)
         .filter(F.col("first_place") <= F.col("last_place"))
-        .select("request_id", *_ORDERING, "first_place", "last_place")
-    )
-    orderings = materialize_as_table(
-        pages.groupBy(*_ORDERING).agg(
-            F.min("request_id").alias("ordering"),
-            (F.max("last_place") > MAX_TOP_K).alias("is_deep"),
-        )
+        .selectExpr("request_id", *_ORDERING, "first_place", "last_place", "nb_matching AS length")
     )
-    keys = _sort_keys()
-    entries = (
-        salted_lookup(_in_each_scope(clients), orderings, ["scope"], "inner", "id_client")
-        .withColumns(keys)
-        .select("ordering", "is_deep", *keys, "id_client")
+    # The mart's columns bound this list.
+    fields = pages.agg(F.collect_set("sort_by")).first()[0] or ["id_client"]
+    entries, cell = _in_each_slice(clients, fields), ["sort_by", *SLICE]
+    sizes = (
+        _in_each_scope(entries.groupBy("pays", *cell).count())
+        .groupBy("scope", *cell)
+        .agg(F.sum("count").alias("nb_rows"))
     )
-    order = ["number", "text_up", F.desc("text_down"), F.desc("id_down"), "id_client"]
-    ranked = stack(
-        [
-            top_per_group(entries.filter(~F.col("is_deep")), ["ordering"], order, MAX_TOP_K),
-            scan_in_order(entries.filter("is_deep"), ["ordering"], order, position=rank()),
-        ]
+    lists = lookup(sizes, pages.select(*_ORDERING).distinct(), ["scope", "sort_by"], "inner")
+    needed = slices_holding(lists, pages, _ORDERING, [*_in_direction(F.col("level")), "part"])
+
+    value = F.struct(*(F.when(F.col("sort_by") == field, _sort_value(field)) for field in fields))
+    in_slice = Window.partitionBy(*_ORDERING, *SLICE).orderBy(*_in_direction(value), "id_client")
+    ranked = (
+        lookup(_in_each_scope(entries), materialize_as_table(needed), ["scope", *cell], "inner")
+        .withColumn("position", F.col("ahead") + F.row_number().over(in_slice))
+        .select(*_ORDERING, "position", *PAGE_FIELDS)
     )
-    position = F.explode(F.sequence("first_place", "last_place")).alias("position")
-    places = lookup(pages, orderings, _ORDERING).select("request_id", "ordering", position)
-    answered = lookup(places, ranked, ["ordering", "position"], "inner")
-    return lookup(answered, clients, ["id_client"]).select("request_id", "position", *PAGE_FIELDS)
+    places = pages.withColumn("position", F.explode(F.sequence("first_place", "last_place")))
+    answered = salted_lookup(places, ranked, [*_ORDERING, "position"], "inner", "request_id")
+    return answered.select("request_id", "position", *PAGE_FIELDS)

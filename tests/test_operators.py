@@ -11,8 +11,9 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
+from commerce_lake.analytics.client_value import trailing_spend
 from commerce_lake.identity.rules import similar_names
-from commerce_lake.operators import cooccurrence, edit_distance, keys, ordered
+from commerce_lake.operators import cooccurrence, edit_distance, keys, ordered, slices
 from commerce_lake.operators.components import connected_components
 from commerce_lake.operators.id_sets import id_set, not_in_id_set
 from commerce_lake.operators.itemsets import frequent_sets
@@ -106,6 +107,52 @@ def test_scan_carries_every_measure_across_slices(spark, events, in_time):
     assert Counter(rows_of(scanned)) == Counter(expected)
 
 
+def test_trailing_spend_of_hot_and_ordinary_clients(spark, dice):
+    """Times lie on whole days or a second later, so many tie or fall on the edge of the 30 days."""
+
+    def some_time():
+        return datetime(2024, 1, 1) + timedelta(10 * dice.randrange(9), dice.randrange(2))
+
+    clients = [0] * 150 + [n % 40 + 1 for n in range(240)]
+    rows = [(n, client, some_time(), dice.randrange(1, 99) / 4) for n, client in enumerate(clients)]
+    expected = []
+    for id_achat, client, time, _ in rows:
+        past = [(time - at, amount) for _, who, at, amount in rows if who == client and at < time]
+        recent = [amount for age, amount in past if age <= timedelta(days=30)]
+        ever = sum((amount for _, amount in past), 0.0)
+        silence = int(min(past)[0].total_seconds()) if past else None
+        expected.append((id_achat, client, time, len(recent), sum(recent, 0.0), ever, silence))
+    schema = "id_achat bigint, id_client bigint, date_achat timestamp_ntz, montant double"
+    assert_same_rows(trailing_spend(small_table(spark, rows, schema)), expected)
+
+
+@pytest.mark.parametrize("descending", [False, True])
+def test_slices_split_frequent_values_and_only_the_wanted_ones_are_named(spark, descending):
+    """A third of the values are null and another third equal."""
+    rows = spark.range(15_000).selectExpr(
+        "id", "CASE id % 3 WHEN 1 THEN '5' WHEN 2 THEN string(id * 7919 % 2000) END AS value"
+    )
+    (cut,) = slices.slices_of(rows, {"value": F.col("value")}, "id").values()
+    sliced = rows.withColumn("slice", cut).selectExpr("1 AS list", "id", "value", "slice.*")
+    in_order = sorted(sliced.collect(), key=lambda row: row.id)
+    in_order.sort(key=lambda row: row.value or "", reverse=descending)
+    met = [(row.level, row.part) for row in in_order]
+    assert met == sorted(met, key=lambda cell: (-cell[0] if descending else cell[0], cell[1]))
+    assert max(Counter(met).values()) < 8 * slices.ROWS_PER_SLICE
+
+    pages = [(1, first, first + 99, len(met)) for first in (1, 7_001, 14_901)]
+    needed = slices.slices_holding(
+        sliced.groupBy("list", *slices.SLICE).agg(F.count("*").alias("nb_rows")),
+        small_table(spark, pages, "list int, first_place int, last_place int, length int"),
+        ["list"],
+        [F.desc("level") if descending else "level", "part"],
+    ).collect()
+    wanted = {cell for _, first, last, _ in pages for cell in met[first - 1 : last]}
+    assert wanted <= {(row.level, row.part) for row in needed}
+    assert all(row.ahead == met.index((row.level, row.part)) for row in needed)
+    assert sum(row.nb_rows for row in needed) < len(met) / 5
+
+
 def test_tied_rows_share_a_rank(spark, events):
     table = small_table(spark, events, EVENT).dropna(subset="value")
     ranked = rows_of(ordered.scan_in_order(table, [], [F.desc("value")], place=ordered.rank()))

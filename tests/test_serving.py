@@ -2,6 +2,7 @@
 
 from collections import Counter
 from datetime import datetime
+from itertools import product
 from math import ceil
 
 import pytest
@@ -11,7 +12,7 @@ from commerce_lake.jobs import sampling
 from commerce_lake.jobs.queries import sample_clients
 from commerce_lake.plans.gold import Marts
 from commerce_lake.plans.shop import Shop
-from commerce_lake.schemas import API_REQUESTS
+from commerce_lake.schemas import API_REQUESTS, CLIENT_SUMMARY
 from commerce_lake.serving import endpoints, listings, requests
 from commerce_lake.sources.literals import small_table
 from commerce_lake.sources.scratch import materialize
@@ -59,6 +60,17 @@ def test_shallow_deep_and_last_pages(spark, marts, field, direction):
     )
 
 
+def test_one_log_may_page_by_every_field_in_both_directions(spark, marts):
+    clients, asked_at, log, expected = marts.client_summary, datetime(2025, 1, 1), [], []
+    for field, way in product(CLIENT_SUMMARY.columns, ("asc", "desc")):
+        places = list(enumerate(ids_in_order(clients, field, way == "desc"), start=1))
+        for page in (1, 17, 40):
+            expected += [(len(log), *row) for row in places[(page - 1) * 50 : page * 50]]
+            log.append((len(log), asked_at, "/clients", None, page, 50, None, field, way, None))
+    answers = requests.answer_pages(small_table(spark, log, API_REQUESTS.ddl), clients)
+    assert_same_rows(answers.select("request_id", "position", "id_client"), expected)
+
+
 @pytest.mark.parametrize(
     ("route", "parameters", "field", "descending"),
     [
