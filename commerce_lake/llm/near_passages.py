@@ -8,8 +8,10 @@ of them (Peng, Wang and Deng, "Near-Duplicate Sequence Search at Scale", 2023).
 2. Where the matched windows of enough hash functions overlap, a passage is suspect. An interval
    join gives it the places of those first windows, and it is verified against each by Jaccard
    similarity.
-3. A first window can be a chance match that hides the true source. If so for every hash function,
-   the source is a failed suspect too, so the failed ones are lastly compared with each other.
+3. A first window can hide the true source: it may be a chance match, or the original of a copy
+   that was copied and changed again. If so for every hash function, the source is a suspect too,
+   and one that equals no earlier passage. So the suspects that failed are aligned with those, by
+   all their shingles instead of the least ones, and verified once more.
 
 A passage repeated word for word is therefore always found, and no two windows of a frequent
 min-hash are ever paired but through the first.
@@ -44,6 +46,8 @@ from commerce_lake.operators.skew import salted_lookup
 MIN_WORDS, SIMILARITY_PERCENT = 50, 80
 # Passages of similarity 0.8 share four or more of eight min-hashes 99 times in 100.
 N_HASHES, MIN_VOTES = 8, 4
+# Stored hashes are short, so it takes two in a row to tell a place in a large corpus.
+ANCHOR_SHINGLES = 2
 HASH_BYTES, CELL, ROWS_PER_BATCH = 4, 2048, 256
 
 
@@ -93,13 +97,9 @@ def near_duplicate_passages(
     involved = suspects.select("doc_id").union(candidates.select("source_id")).distinct()
     shingled = store(_shingled(texts.join(involved, "doc_id", "left_semi")), "shingled-texts")
     verified = store(_verify(candidates, shingled, width, percent), "verified-passages")
-    failed = _covered(
-        suspects.withColumn("weight", F.lit(1)).unionByName(
-            verified.drop("source_id").withColumn("weight", F.lit(-1))
-        ),
-        at_least=1,
-    )
-    found = verified.unionByName(_equal_passages(failed, shingled, width))
+    failed, novel = _without(suspects, verified), _without(suspects, verified.filter("equal"))
+    further = store(_align(failed, novel, shingled, width), "further-passages")
+    found = verified.unionByName(store(_verify(further, shingled, width, percent), "late-passages"))
     in_words = found.withColumn("end", F.col("end") + min_words - 1)
     return merge_intervals(in_words, ["doc_id"], F.min("source_id").alias("source_id"))
 
@@ -189,6 +189,12 @@ def _covered(intervals: DataFrame, at_least: int) -> DataFrame:
     )
 
 
+def _without(runs: DataFrame, others: DataFrame) -> DataFrame:
+    """The parts of the runs that none of the others covers."""
+    kept = runs.selectExpr("doc_id", "start", "end", "1 AS weight")
+    return _covered(kept.union(others.selectExpr("doc_id", "start", "end", "-1")), at_least=1)
+
+
 def _shingled(texts: DataFrame) -> DataFrame:
     """The texts as binary ``hashes`` of fixed width, from which Spark can cut any passage."""
 
@@ -207,7 +213,7 @@ def _hashes_from(start: Column, count: Column | int) -> Column:
 
 
 def _verify(candidates: DataFrame, shingled: DataFrame, width: int, percent: int) -> DataFrame:
-    """The parts of the candidates whose passages are similar enough to the source's."""
+    """The parts of the candidates that are similar enough to the source, or even ``equal``."""
     start, count = F.col("start"), F.col("end") - F.col("start") + width - 1
     sources = shingled.withColumnRenamed("doc_id", "source_id")
     shift, source_end = F.col("shift"), (F.length("hashes") / HASH_BYTES).cast("int") - width + 1
@@ -222,26 +228,30 @@ def _verify(candidates: DataFrame, shingled: DataFrame, width: int, percent: int
         .select("doc_id", "source_id", "start", "theirs", _hashes_from(start, count).alias("ours"))
     )
 
-    def similar_runs(batch: pa.RecordBatch) -> pa.RecordBatch:
+    def similar_runs(batch: pa.RecordBatch) -> Iterator[pa.RecordBatch]:
         (ours, bounds), (theirs, _) = flat_bytes(batch["ours"]), flat_bytes(batch["theirs"])
         ours, theirs, bounds = ours.view(np.uint32), theirs.view(np.uint32), bounds // HASH_BYTES
         union = _distinct_in_windows(np.stack([ours, theirs], axis=1).ravel(), 2 * width)[::2]
         common = _distinct_in_windows(ours, width) + _distinct_in_windows(theirs, width) - union
         similar = 100 * common >= percent * union
         similar[ranges(bounds[1:] - width + 1, np.full(len(batch), width - 1))] = False
-        starts, ends = true_runs(similar)
-        row = np.searchsorted(bounds, starts, "right") - 1
-        origin = batch["start"].to_numpy()[row] - bounds[row]
-        found = batch.select(["doc_id", "source_id"]).take(row)
-        found = found.append_column("start", pa.array(starts + origin, pa.int32()))
-        return found.append_column("end", pa.array(ends + origin, pa.int32()))
+        for equal in (False, True):
+            starts, ends = true_runs(similar & ((common == union) == equal))
+            row = np.searchsorted(bounds, starts, "right") - 1
+            origin = batch["start"].to_numpy()[row] - bounds[row]
+            found = batch.select(["doc_id", "source_id"]).take(row)
+            found = found.append_column("start", pa.array(starts + origin, pa.int32()))
+            found = found.append_column("end", pa.array(ends + origin, pa.int32()))
+            yield found.append_column("equal", pa.repeat(equal, len(row)))
 
     def verify(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for first in range(0, len(batch), ROWS_PER_BATCH):
-                yield similar_runs(batch.slice(first, ROWS_PER_BATCH))
+                yield from similar_runs(batch.slice(first, ROWS_PER_BATCH))
 
-    return aligned.mapInArrow(verify, "doc_id bigint, source_id bigint, start int, end int")
+    return aligned.mapInArrow(
+        verify, "doc_id bigint, source_id bigint, start int, end int, equal boolean"
+    )
 
 
 def _distinct_in_windows(values: np.ndarray, width: int) -> np.ndarray:
@@ -258,17 +268,44 @@ def _distinct_in_windows(values: np.ndarray, width: int) -> np.ndarray:
     return np.cumsum(np.bincount(first_window, minlength=len(values))) - places
 
 
-def _equal_passages(suspects: DataFrame, shingled: DataFrame, width: int) -> DataFrame:
-    """The suspects that equal, word for word, a suspect in an earlier document."""
-    passages = store(
-        suspects.join(shingled, "doc_id")
-        .withColumn("start", F.explode(F.sequence("start", F.col("end") - 1)))
-        .select("doc_id", "start", F.xxhash64(_hashes_from(F.col("start"), width)).alias("key")),
-        "unverified-passages",
+def _align(runs: DataFrame, sources: DataFrame, shingled: DataFrame, width: int) -> DataFrame:
+    """Candidates that lay each run over the first of the ``sources`` with one of its anchors."""
+    own = _anchors(store(_with_hashes(runs, shingled, width), "unverified-passages"), width)
+    firsts = (
+        _anchors(_with_hashes(sources, shingled, width), width)
+        .groupBy("key")
+        .agg(F.min(F.struct("doc_id", "position")).alias("first"))
+        .selectExpr("key", "first.doc_id AS source_id", "first.position AS theirs")
     )
-    firsts = passages.groupBy("key").agg(F.min("doc_id").alias("source_id"))
+    position = F.col("position")
     return (
-        salted_lookup(passages, firsts, ["key"], "inner", "doc_id")
+        salted_lookup(own, firsts, ["key"], "inner", "doc_id")
         .filter("source_id < doc_id")
-        .selectExpr("doc_id", "source_id", "start", "start + 1 AS end")
+        .groupBy("doc_id", "start", "end", "source_id", (F.col("theirs") - position).alias("shift"))
+        .agg((F.min(position) - width + 1).alias("first"), (F.max(position) + 1).alias("beyond"))
+        .withColumns({"start": F.greatest("start", "first"), "end": F.least("end", "beyond")})
+        .drop("first", "beyond")
+    )
+
+
+def _with_hashes(runs: DataFrame, shingled: DataFrame, width: int) -> DataFrame:
+    """The runs in pieces of bounded length, with the ``hashes`` of all their passages' shingles."""
+    start, end = F.col("start"), F.col("end")
+    return (
+        runs.withColumn("start", F.explode(F.sequence(start, end - 1, F.lit(CELL))))
+        .withColumn("end", F.least(end, start + CELL))
+        .join(shingled, "doc_id")
+        .withColumn("hashes", _hashes_from(start, end - start + width - 1))
+    )
+
+
+def _anchors(runs: DataFrame, width: int) -> DataFrame:
+    """A ``key`` and ``position`` for each whole passage of the runs, and each few words in them."""
+    offset, length = F.col("offset"), F.col("length")
+    last_offset = F.col("end") - F.col("start") + width - 1 - length
+    return (
+        runs.withColumn("length", F.explode(F.lit([ANCHOR_SHINGLES, width])))
+        .withColumn("offset", F.explode(F.sequence(F.lit(0), last_offset)))
+        .withColumn("key", F.xxhash64(_hashes_from(offset, length)))
+        .select("doc_id", "start", "end", "key", (F.col("start") + offset).alias("position"))
     )

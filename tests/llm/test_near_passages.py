@@ -97,5 +97,36 @@ def test_exact_copies_are_found_behind_chance_matches_and_in_crowds(spark, many_
     assert found[len(texts) - 1] == (5, 39_005, len(texts) - 2)
 
 
+def removed_words(spark, rows):
+    found = by_id(remove_near_duplicate_passages(corpus(spark, rows)), "spans")
+    return {
+        doc_id: {word for start, end, _ in spans for word in range(start, end)}
+        for doc_id, spans in found.items()
+    }
+
+
+def test_changed_copies_are_found_behind_chance_matches(spark):
+    """Earlier documents hold every shingle of the source, so none of its windows is the first."""
+    passage = words(14, 60)
+    decoys = [[f"filler{at}"] * 50 + passage[at // 2 :][:5] for at in range(112)]
+    texts = [*decoys, passage, passage[:30] + ["changed"] + passage[31:]]
+    rows = list(enumerate(map(" ".join, texts)))
+    expected = repeated_words(rows, 80)
+    assert [doc_id for doc_id, found in expected.items() if found] == [len(texts) - 1]
+    assert removed_words(spark, rows) == expected
+
+
+def test_a_copy_of_a_changed_copy_is_found_though_it_is_far_from_the_original(spark):
+    texts = []
+    for seed in range(15, 21):
+        texts.append(words(seed, 50))
+        for at in (10, 24, 38):
+            texts.append(texts[-1][:at] + [f"change{seed}"] + texts[-1][at + 1 :])
+    rows = list(enumerate(map(" ".join, texts)))
+    expected = repeated_words(rows, 80)
+    assert [len(found) for found in expected.values()] == [0, 50, 50, 50] * 6
+    assert removed_words(spark, rows) == expected
+
+
 def test_an_empty_table_gives_no_rows(spark):
     assert remove_near_duplicate_passages(corpus(spark, [])).isEmpty()
