@@ -199,10 +199,13 @@ class LoadStore:
         later = [write for write in self._writes(table) if write.load_no > load_no]
         return _scan(self.spark, table.ddl, [w for w in later if w.mode in (APPEND, UPSERT)])
 
-    def stream_appends(self, table: Table) -> DataFrame:
+    def stream_appends(self, table: Table, files_per_batch: int | None = None) -> DataFrame:
         """The rows that finished loads append to the table, as a stream."""
         appended = f"{self.root}/load-*/{table.name}.{APPEND}"
-        return self.spark.readStream.schema(table.ddl).parquet(appended, recursiveFileLookup=True)
+        reader = self.spark.readStream.schema(table.ddl)
+        if files_per_batch:
+            reader = reader.option("maxFilesPerTrigger", files_per_batch)
+        return reader.parquet(appended, recursiveFileLookup=True)
 
     def view_definition(self, table: Table) -> str:
         """``read`` as Spark SQL, for a catalog view of a table that has been written."""

@@ -121,7 +121,7 @@ class LiveShop:
         return read_inbox(self.shop.spark, feed, self.inbox(feed), self.files_per_batch)
 
     def _cleaned(self) -> DataFrame:
-        return self.store("silver").stream_appends(cleaning.FEED_PURCHASES)
+        return self.store("silver").stream_appends(cleaning.FEED_PURCHASES, self.files_per_batch)
 
 
 STREAM_JOBS = {

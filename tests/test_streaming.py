@@ -9,12 +9,13 @@ from pyspark.errors import StreamingQueryException
 
 from commerce_lake.concurrency import run_together
 from commerce_lake.plans.shop import Shop
-from commerce_lake.schemas import CLIENT_FEED, PURCHASE_FEED
+from commerce_lake.schemas import CLIENT_FEED, PURCHASE_FEED, PURCHASE_FIELDS
 from commerce_lake.sources.files import Files
 from commerce_lake.sources.literals import small_table
+from commerce_lake.sql_definitions import sql_for
 from commerce_lake.streaming import cleaning, runner, sales
-from commerce_lake.streaming.jobs import LiveShop
-from tests.comparison import assert_same_rows
+from commerce_lake.streaming.jobs import STREAM_JOBS, LiveShop
+from tests.comparison import assert_matches_sql, assert_same_rows
 from tests.shops import numbered, write_shop
 from tests.support import rows_of, session_settings
 
@@ -120,6 +121,34 @@ def test_a_feed_of_several_files_gives_the_same_rows_file_by_file(spark, live, m
     assert rows_of(jobs["kpis"].stored(), "total_achats", "chiffre_affaires") == [(13, 83.0)]
 
 
+def test_all_streams_together_give_their_whole_answers_file_by_file(
+    spark, odd_shop, tmp_path, many_partitions
+):
+    shop = Shop(spark, odd_shop)
+    live = LiveShop(shop, f"{tmp_path}/inbox", f"{tmp_path}/live", "by_file", files_per_batch=1)
+    feeds = {live.inbox(feed): shop.read(feed) for feed in (CLIENT_FEED, PURCHASE_FEED)}
+    with session_settings(spark, {"spark.sql.shuffle.partitions": "2"}):
+        jobs = live.wire(STREAM_JOBS)
+        runner.replay(spark, feeds, live.stages(jobs), nb_loads=1)
+    for store in ("silver", "daily_sales", "trending_products", "baskets", "first_week", "kpis"):
+        assert max(live.store(store).load_numbers()) > 1
+
+    stored = {name: job.stored() for name, job in jobs.items()}
+    landed = stored["landing"].select(PURCHASE_FEED.columns)
+    assert_same_rows(landed, shop.read(PURCHASE_FEED).distinct())
+    answers = {
+        "stream_clean_purchases": stored["cleaning"].select(*PURCHASE_FIELDS, "received_at"),
+        "stream_daily_sales": stored["daily_sales"],
+        "stream_trending_products": stored["trending_products"],
+        "stream_client_totals": stored["client_totals"],
+        "stream_baskets": stored["baskets"],
+        "stream_signup_purchases": stored["first_week"],
+        "stream_kpis": stored["kpis"],
+    }
+    for name, answer in answers.items():
+        assert_matches_sql(answer, sql_for(name), odd_shop)
+
+
 def test_a_client_who_moves_between_restarts_counts_once(live):
     deliver(live, PURCHASE_FEED, purchase(1, 1, 0, 0))
     catch_up(live, "daily_sales")
