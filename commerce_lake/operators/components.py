@@ -2,8 +2,8 @@
 
 The number of steps grows with the logarithm of the longest chain, not with its length (Kiveris et
 al., "Connected Components in MapReduce and Beyond", 2014). Each step is a minimum per node and a
-join, so no node's neighbours are ever gathered in one place. Between steps, the chains that happen
-to lie within one batch of edges are collapsed on the spot, which saves most of the steps.
+salted join, so no node's neighbours are ever gathered in one place. Between steps, the chains that
+happen to lie within one batch of edges are collapsed on the spot, which saves most of the steps.
 """
 
 from collections.abc import Iterator
@@ -13,7 +13,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from commerce_lake.operators.keys import lookup
+from commerce_lake.operators.skew import salted_lookup
 from commerce_lake.sources.scratch import materialize_as_table
 
 
@@ -27,7 +27,7 @@ def connected_components(links: DataFrame, one_end: str, other_end: str) -> Data
     )
     edges = materialize_as_table(_collapse_batches(edges))
     while not _is_forest_of_stars(edges):
-        edges = materialize_as_table(_collapse_batches(_small_star(_large_star(edges))))
+        edges = materialize_as_table(_collapse_batches(_small_star(_large_star(edges), edges)))
     return edges.toDF("node", "component")
 
 
@@ -54,13 +54,17 @@ def _lowest_neighbours(edges: DataFrame, node: str) -> DataFrame:
 
 def _large_star(edges: DataFrame) -> DataFrame:
     """Every node hands its higher neighbours to its lowest one."""
-    joined = lookup(edges, _lowest_neighbours(edges, "low"), ["low"])
+    joined = salted_lookup(edges, _lowest_neighbours(edges, "low"), ["low"], "left", "high")
     return joined.select("high", F.coalesce("lowest", "low").alias("low"))
 
 
-def _small_star(edges: DataFrame) -> DataFrame:
-    """Every node keeps its lowest neighbour and hands it the other lower ones."""
-    joined = lookup(edges, _lowest_neighbours(edges, "high"), ["high"], "inner")
+def _small_star(edges: DataFrame, stored: DataFrame) -> DataFrame:
+    """Every node keeps its lowest neighbour and hands it the other lower ones.
+
+    Hot nodes are looked for in the ``stored`` edges, which have the same high ends.
+    """
+    lowest = _lowest_neighbours(edges, "high")
+    joined = salted_lookup(edges, lowest, ["high"], "inner", "low", drawn_from=stored)
     moved = F.when(F.col("low") == F.col("lowest"), F.col("high")).otherwise(F.col("low"))
     return joined.select(moved.alias("high"), F.col("lowest").alias("low"))
 
