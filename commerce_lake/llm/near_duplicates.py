@@ -131,7 +131,7 @@ def _table_keys(signatures: DataFrame) -> DataFrame:
     halves = signatures.select("doc_id", F.explode("halves").alias("half"))
     shared = halves.groupBy("half").count().filter("count > 1").select("half")
     return (
-        lookup(halves, shared, ["half"], "left_semi")
+        salted_lookup(halves, shared, ["half"], "left_semi", "doc_id")
         .groupBy("doc_id")
         .agg(F.collect_list("half").alias("halves"))
         .withColumn("first", F.explode("halves"))
@@ -175,7 +175,8 @@ def _unsettled(candidates: DataFrame, groups: DataFrame) -> DataFrame:
         .agg((F.min("component") != F.max("component")).alias("divided"))
         .filter("divided")
     )
-    return lookup(members, divided, ["other_id"], "left_semi").drop("other_id").distinct()
+    in_divided = salted_lookup(members, divided, ["other_id"], "left_semi", "doc_id", candidates)
+    return in_divided.drop("other_id").distinct()
 
 
 def _prefix_filter(sets: DataFrame, percent: int) -> DataFrame:
@@ -200,7 +201,7 @@ def _prefix_filter(sets: DataFrame, percent: int) -> DataFrame:
     commonest_first = Window.partitionBy("doc_id").orderBy(F.desc("count"), "shingle")
     kind = ["shingle", "component", "size", "rest"]
     prefixes = store(
-        lookup(entries, frequencies, ["shingle"], "inner")
+        salted_lookup(entries, frequencies, ["shingle"], "inner", "doc_id")
         .withColumn("rest", F.row_number().over(commonest_first).cast("bigint"))
         .filter(100 * F.col("rest") >= percent * F.col("size"))
         .select("doc_id", *kind),
