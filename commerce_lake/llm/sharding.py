@@ -36,15 +36,19 @@ def assign_shards(docs: DataFrame, max_bytes: int = SHARD_BYTES) -> DataFrame:
         F.coalesce(F.octet_length("text"), F.lit(0)).cast("bigint").alias("n_bytes"),
     )
     directory = build_directory(rows.select("hash", "n_bytes"), max_bytes)
+    least_depth, overflows = directory.agg(F.min("depth"), F.bool_or("overflows")).first()
 
     # Rows find their bucket by the bits that all prefixes have, then by the bucket's further bits.
-    common = F.lit(directory.agg(F.min("depth")).first()[0] or 0)
+    common = F.lit(least_depth or 0)
     slots = directory.withColumn("slot", _drop_bits(F.col("prefix"), F.col("depth") - common))
     placed = (
         rows.withColumn("slot", _prefix(common))
         .join(slots, "slot")
         .filter(_prefix(F.col("depth")) == F.col("prefix"))
     )
+    if overflows:
+        # Numbered side by side, equal rows fill their pages, and a retried task fills them alike.
+        placed = placed.sortWithinPartitions("hash")
     rows_per_page = F.greatest(F.floor(max_bytes / F.col("n_bytes")), F.lit(1))
     page = F.call_function("div", F.monotonically_increasing_id(), rows_per_page)
     bucket = F.concat(F.lit("h"), F.lpad(F.bin("prefix"), F.col("depth"), F.lit("0")))

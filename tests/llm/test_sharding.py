@@ -45,3 +45,13 @@ def test_a_growing_corpus_only_splits_shards(spark, sample_rows):
 
 def test_an_empty_table_has_no_shards(spark, tmp_path):
     assert write_shards(corpus(spark, []), str(tmp_path / "shards")).isEmpty()
+
+
+def test_equal_rows_fill_their_overflow_pages_even_if_scattered(spark, tmp_path):
+    docs = spark.range(0, 2_000, numPartitions=1).selectExpr(
+        "if(id % 20 = 0, -1, id) AS doc_id", "if(id % 20 = 0, repeat('x', 100), '') AS text"
+    )
+    written = write_shards(docs, f"{tmp_path}/shards", max_bytes=1_000)
+    pages = [n for _, n in written.filter("row.doc_id = -1").groupBy("shard").count().collect()]
+    assert (sum(pages), max(pages)) == (100, 10)
+    assert len(pages) <= 11
