@@ -76,6 +76,7 @@ def _scan(spark: SparkSession, dataset: str, path: str, multi_line: bool) -> Dat
         F.col("_metadata.file_block_start").alias("split_start"),
         F.monotonically_increasing_id().alias("scan_no"),
         F.col("value").alias("line_text"),
+        F.col("value").rlike(_RECORD).alias("is_record"),
     )
 
 
@@ -84,6 +85,7 @@ def read_data_lines(spark: SparkSession, folder: str, multi_line: bool = False)
 
     ``row_no`` counts from 1 in each file and ``line_no`` orders the whole dataset. A scan numbers
     the lines of each split consecutively, so only one summary row per split has to be sorted.
+    ``is_record`` tells whether a line is well formed; it is stored, so no reader checks it again.
     """
     sources = source_paths(spark, folder).items()
     lines = materialize_as_table(stack(_scan(spark, *source, multi_line) for source in sources))
@@ -117,6 +119,7 @@ def read_data_lines(spark: SparkSession, folder: str, multi_line: bool = False)
         (F.col("scan_no") + F.col("to_line_no")).alias("line_no"),
         "header",
         "line_text",
+        "is_record",
     )
     return numbered.filter(F.col("row_no") > 0)
 
@@ -129,7 +132,8 @@ def archived_data_lines(source_lines: DataFrame) -> DataFrame:
         F.min("line_no").alias("header_no"), F.min_by("line_text", "line_no").alias("header")
     )
     with_header = salted_lookup(lines, headers, file_key, "inner", spread_by="line_no")
-    return with_header.filter(F.col("line_no") > F.col("header_no")).drop("header_no")
+    data_lines = with_header.filter(F.col("line_no") > F.col("header_no")).drop("header_no")
+    return data_lines.withColumn("is_record", F.col("line_text").rlike(_RECORD))
 
 
 def _unquoted(field: Column) -> Column:
@@ -146,7 +150,7 @@ def parse_lines(lines: DataFrame) -> DataFrame:
     good_header = F.col("header").isin(expected, F.concat(F.lit(_BYTE_ORDER_MARK), expected))
 
     line = F.col("line_text")
-    status = F.when(~good_header, BAD_HEADER).when(line.rlike(_RECORD), OK).otherwise(MALFORMED)
+    status = F.when(~good_header, BAD_HEADER).when(F.col("is_record"), OK).otherwise(MALFORMED)
     quoted = F.regexp_extract_all(F.concat(line, F.lit(",")), F.lit(f"({_FIELD}),"))
     fields = F.when(line.contains('"'), quoted).otherwise(F.split(line, ","))
     return lines.withColumn("status", status).withColumn(
