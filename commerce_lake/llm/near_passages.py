@@ -9,12 +9,11 @@ of them (Peng, Wang and Deng, "Near-Duplicate Sequence Search at Scale", 2023).
    join gives it the places of those first windows, and it is verified against each by Jaccard
    similarity.
 3. A first window can hide the true source: it may be a chance match, or the original of a copy
-   that was copied and changed again. If so for every hash function, the source is a suspect too,
-   and one that equals no earlier passage. So the suspects that failed are aligned with those, by
-   all their shingles instead of the least ones, and verified once more.
+   that was copied and changed again. So all suspects not found equal to an earlier passage, those
+   in first windows included, go through the exact join of ``passage_join``.
 
-A passage repeated word for word is therefore always found, and no two windows of a frequent
-min-hash are ever paired but through the first.
+A passage is therefore found whenever it shares enough min-hashes with a similar earlier one,
+however many others hold them too. One repeated word for word shares them all.
 """
 
 from collections.abc import Iterator
@@ -39,6 +38,7 @@ from commerce_lake.llm.blocks import (
 from commerce_lake.llm.corpus import BLANKS, WORD, matches, texts_of
 from commerce_lake.llm.intervals import let, merge_intervals, overlap_join, with_spans
 from commerce_lake.llm.occurrences import occurrences, shared_occurrences
+from commerce_lake.llm.passage_join import distinct_in_windows, earliest_sources
 from commerce_lake.llm.shingles import SHINGLE_WORDS, shingle_hashes
 from commerce_lake.llm.workspace import store
 from commerce_lake.operators.skew import salted_lookup
@@ -46,8 +46,6 @@ from commerce_lake.operators.skew import salted_lookup
 MIN_WORDS, SIMILARITY_PERCENT = 50, 80
 # Passages of similarity 0.8 share four or more of eight min-hashes 99 times in 100.
 N_HASHES, MIN_VOTES = 8, 4
-# Stored hashes are short, so it takes two in a row to tell a place in a large corpus.
-ANCHOR_SHINGLES = 2
 HASH_BYTES, CELL, ROWS_PER_BATCH = 4, 2048, 256
 
 
@@ -71,16 +69,12 @@ def near_duplicate_passages(
     texts, width = texts_of(docs), min_words - SHINGLE_WORDS + 1
     extract = partial(_hashed_windows, width=width, n_hashes=n_hashes)
     # From here on, an interval holds the first shingles of passages, not all their words.
-    matched = (
-        shared_occurrences(texts, extract, keys_per_byte=n_hashes / (3 * width))
-        .filter("doc_id != first_doc OR position != first_position")
-        .select(
-            "doc_id",
-            F.col("first_doc").alias("source_id"),
-            (F.col("first_position") - F.col("position")).alias("shift"),
-            F.greatest("start", F.col("position") - width + 1).alias("start"),
-            (F.least("position", F.col("end") - width) + 1).alias("end"),
-        )
+    matched = shared_occurrences(texts, extract, keys_per_byte=n_hashes / (3 * width)).select(
+        "doc_id",
+        F.col("first_doc").alias("source_id"),
+        (F.col("first_position") - F.col("position")).alias("shift"),
+        F.greatest("start", F.col("position") - width + 1).alias("start"),
+        (F.least("position", F.col("end") - width) + 1).alias("end"),
     )
     suspects = store(_covered(matched.withColumn("weight", F.lit(1)), min_votes), "suspects")
     alignments = merge_intervals(
@@ -97,11 +91,12 @@ def near_duplicate_passages(
     involved = suspects.select("doc_id").union(candidates.select("source_id")).distinct()
     shingled = store(_shingled(texts.join(involved, "doc_id", "left_semi")), "shingled-texts")
     verified = store(_verify(candidates, shingled, width, percent), "verified-passages")
-    failed, novel = _without(suspects, verified), _without(suspects, verified.filter("equal"))
-    further = store(_align(failed, novel, shingled, width), "further-passages")
-    found = verified.unionByName(store(_verify(further, shingled, width, percent), "late-passages"))
+    novel = _with_hashes(_without(suspects, verified.filter("equal")), shingled, width)
+    further = earliest_sources(store(novel, "novel-passages"), width, percent)
+    found = verified.drop("equal").unionByName(further)
     in_words = found.withColumn("end", F.col("end") + min_words - 1)
-    return merge_intervals(in_words, ["doc_id"], F.min("source_id").alias("source_id"))
+    merged = merge_intervals(in_words, ["doc_id"], F.min("source_id").alias("source_id"))
+    return store(merged, "repeated-passages")
 
 
 def remove_near_duplicate_passages(
@@ -231,8 +226,8 @@ def _verify(candidates: DataFrame, shingled: DataFrame, width: int, percent: int
     def similar_runs(batch: pa.RecordBatch) -> Iterator[pa.RecordBatch]:
         (ours, bounds), (theirs, _) = flat_bytes(batch["ours"]), flat_bytes(batch["theirs"])
         ours, theirs, bounds = ours.view(np.uint32), theirs.view(np.uint32), bounds // HASH_BYTES
-        union = _distinct_in_windows(np.stack([ours, theirs], axis=1).ravel(), 2 * width)[::2]
-        common = _distinct_in_windows(ours, width) + _distinct_in_windows(theirs, width) - union
+        union = distinct_in_windows(np.stack([ours, theirs], axis=1).ravel(), 2 * width)[::2]
+        common = distinct_in_windows(ours, width) + distinct_in_windows(theirs, width) - union
         similar = 100 * common >= percent * union
         similar[ranges(bounds[1:] - width + 1, np.full(len(batch), width - 1))] = False
         for equal in (False, True):
@@ -254,40 +249,6 @@ def _verify(candidates: DataFrame, shingled: DataFrame, width: int, percent: int
     )
 
 
-def _distinct_in_windows(values: np.ndarray, width: int) -> np.ndarray:
-    """For each position, the number of distinct 32-bit values among the ``width`` from there on.
-
-    A value counts for the windows that reach it and begin after its previous occurrence.
-    """
-    places = np.arange(len(values))
-    ordered = np.sort(values.astype(np.int64) << 31 | places)
-    again = np.flatnonzero(ordered[1:] >> 31 == ordered[:-1] >> 31)
-    previous = np.full(len(values), -1)
-    previous[ordered[again + 1] & 2**31 - 1] = ordered[again] & 2**31 - 1
-    first_window = np.maximum(previous, places - width) + 1
-    return np.cumsum(np.bincount(first_window, minlength=len(values))) - places
-
-
-def _align(runs: DataFrame, sources: DataFrame, shingled: DataFrame, width: int) -> DataFrame:
-    """Candidates that lay each run over the first of the ``sources`` with one of its anchors."""
-    own = _anchors(store(_with_hashes(runs, shingled, width), "unverified-passages"), width)
-    firsts = (
-        _anchors(_with_hashes(sources, shingled, width), width)
-        .groupBy("key")
-        .agg(F.min(F.struct("doc_id", "position")).alias("first"))
-        .selectExpr("key", "first.doc_id AS source_id", "first.position AS theirs")
-    )
-    position = F.col("position")
-    return (
-        salted_lookup(own, firsts, ["key"], "inner", "doc_id")
-        .filter("source_id < doc_id")
-        .groupBy("doc_id", "start", "end", "source_id", (F.col("theirs") - position).alias("shift"))
-        .agg((F.min(position) - width + 1).alias("first"), (F.max(position) + 1).alias("beyond"))
-        .withColumns({"start": F.greatest("start", "first"), "end": F.least("end", "beyond")})
-        .drop("first", "beyond")
-    )
-
-
 def _with_hashes(runs: DataFrame, shingled: DataFrame, width: int) -> DataFrame:
     """The runs in pieces of bounded length, with the ``hashes`` of all their passages' shingles."""
     start, end = F.col("start"), F.col("end")
@@ -297,15 +258,3 @@ def _with_hashes(runs: DataFrame, shingled: DataFrame, width: int) -> DataFrame:
         .join(shingled, "doc_id")
         .withColumn("hashes", _hashes_from(start, end - start + width - 1))
     )
-
-
-def _anchors(runs: DataFrame, width: int) -> DataFrame:
-    """A ``key`` and ``position`` for each whole passage of the runs, and each few words in them."""
-    offset, length = F.col("offset"), F.col("length")
-    last_offset = F.col("end") - F.col("start") + width - 1 - length
-    return (
-        runs.withColumn("length", F.explode(F.lit([ANCHOR_SHINGLES, width])))
-        .withColumn("offset", F.explode(F.sequence(F.lit(0), last_offset)))
-        .withColumn("key", F.xxhash64(_hashes_from(offset, length)))
-        .select("doc_id", "start", "end", "key", (F.col("start") + offset).alias("position"))
-    )

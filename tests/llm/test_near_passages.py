@@ -1,5 +1,6 @@
 """Compact windows against a recursive Cartesian tree, and passages against brute force."""
 
+import random
 import re
 
 import numpy as np
@@ -94,7 +95,8 @@ def test_exact_copies_are_found_behind_chance_matches_and_in_crowds(spark, many_
     for number in range(1, 60):
         start, end, source_id = found[first + number]
         assert (start <= number, end, source_id) == (True, number + 50, first)
-    assert found[len(texts) - 1] == (5, 39_005, len(texts) - 2)
+    # The passage that begins with the five other words still shares 41 of 51 shingles.
+    assert found[len(texts) - 1] == (0, 39_005, len(texts) - 2)
 
 
 def removed_words(spark, rows):
@@ -128,5 +130,33 @@ def test_a_copy_of_a_changed_copy_is_found_though_it_is_far_from_the_original(sp
     assert removed_words(spark, rows) == expected
 
 
+def test_every_variant_of_a_template_is_compared_with_all_earlier_ones(spark):
+    # A made-up boilerplate of 60 words, with three fields of 30 values each.
+    draw, template = random.Random(0), words(21, 60)
+    texts = [
+        [f"{x}{draw.randrange(30)}" if at in (15, 30, 45) else x for at, x in enumerate(template)]
+        for _ in range(400)
+    ]
+    # As ``repeated_words``, with each set as the bits of a number, which is much faster.
+    bits, earlier, expected = {}, set(), {}
+    for doc_id, text in enumerate(texts):
+        own = [bits.setdefault(tuple(text[at : at + 5]), 1 << len(bits)) for at in range(56)]
+        passages = [sum(own[start : start + 46]) for start in range(11)]
+        expected[doc_id] = {
+            word
+            for start, passage in enumerate(passages)
+            if any((passage & other).bit_count() >= 41 for other in earlier)
+            for word in range(start, start + 50)
+        }
+        earlier.update(passages)
+    assert removed_words(spark, list(enumerate(map(" ".join, texts)))) == expected
+
+
+def test_a_passage_may_reach_beyond_the_start_of_its_source(spark):
+    source = words(12, 100)
+    rows = list(enumerate(map(" ".join, [source, words(13, 5) + source[:90]])))
+    assert removed_words(spark, rows) == repeated_words(rows, 80) == {0: set(), 1: set(range(95))}
+
+
 def test_an_empty_table_gives_no_rows(spark):
     assert remove_near_duplicate_passages(corpus(spark, [])).isEmpty()
