@@ -3,10 +3,14 @@
 A pair of accounts is summed up by how far each field agrees. How often strangers agree is measured
 on random pairs; how often one person's accounts agree is fitted by expectation maximisation. Spark
 compares the pairs and counts the patterns. There can be only 192, and the fit runs on their counts.
+
+The fit learns from pairs in blocks. It then tells which patterns are worth a review, and all pairs
+of profiles with one of those are looked up, however crowded their blocks are.
 """
 
-from collections import Counter
+from collections import Counter, defaultdict
 from collections.abc import Iterable
+from itertools import product
 from math import log2
 
 from pyspark.sql import Column, DataFrame, Window
@@ -14,7 +18,7 @@ from pyspark.sql import functions as F
 
 from commerce_lake.identity.rules import links_to_first_holder
 from commerce_lake.operators.components import connected_components
-from commerce_lake.operators.edit_distance import one_edit_keys
+from commerce_lake.operators.edit_distance import near_pairs, one_edit_keys
 from commerce_lake.operators.keys import lookup, stack
 from commerce_lake.operators.skew import salted_lookup
 from commerce_lake.sources.literals import small_table
@@ -43,6 +47,21 @@ ANCHORS = (("pays",), ("mailbox",), ("date_inscription",), *(("pays", *when) for
 CROWDED_ABOVE = 16
 
 Pattern = tuple[str, ...]
+# What two profiles must meet: to be equal or close in a column, or for one side to lack it.
+Rule = frozenset[tuple[str, str]]
+SIDES = ("id_client", "linked_id")
+CLOSE_NAMES = (CLOSE, "nom")
+CLOSE_ONLY_IF = {
+    "nom": [CLOSE_NAMES],
+    "email": [(EQUAL, "mailbox")],
+    "pays": [],
+    "date_inscription": [(EQUAL, "fortnight"), (EQUAL, "later_fortnight")],
+}
+PATTERNS = tuple(
+    pattern
+    for pattern in product((EQUAL, CLOSE, DIFFERENT, MISSING), repeat=len(FIELDS))
+    if pattern[FIELDS.index("pays")] != CLOSE
+)
 
 
 def _mailbox(email: Column) -> Column:
@@ -81,14 +100,72 @@ def _with_shared_holes(profiles: DataFrame) -> DataFrame:
     return salted_lookup(named, shared, ["name_id"], "inner", spread_by="id_client")
 
 
-def _candidates(accounts: DataFrame) -> DataFrame:
-    """Pairs of ``account`` and a ``partner`` with a lower id.
+def _rules_for(patterns: Iterable[Pattern]) -> list[Rule]:
+    """Rules of which every pair with one of these patterns meets at least one."""
+
+    def ways(field: str, level: str) -> list[set[tuple[str, str]]]:
+        return {
+            EQUAL: [{(EQUAL, field), *CLOSE_ONLY_IF[field]} - {CLOSE_NAMES}],
+            CLOSE: [{condition} for condition in CLOSE_ONLY_IF[field]],
+            DIFFERENT: [set()],
+            MISSING: [{(side, field)} for side in SIDES],
+        }[level]
+
+    rules = {frozenset().union(*way) for x in patterns for way in product(*map(ways, FIELDS, x))}
+    return sorted((rule for rule in rules if not any(wider < rule for wider in rules)), key=sorted)
+
+
+def _sides(profiles: DataFrame, rules: list[Rule]) -> list[DataFrame]:
+    """For either side of a pair, ``id_client, nom, block``: a block is shared if a rule is met."""
+
+    def block(number: int, rule: Rule, side: str) -> str:
+        tests = {side: "IS NULL", EQUAL: "IS NOT NULL", CLOSE: "IS NOT NULL"}
+        needs = ["true", *(f"{x} {tests[kind]}" for kind, x in sorted(rule) if kind in tests)]
+        values = [str(number), *(x for kind, x in sorted(rule) if kind == EQUAL)]
+        return f"if({' AND '.join(needs)}, xxhash64({', '.join(values)}), NULL)"
+
+    def placed(side: str) -> DataFrame:
+        blocks = ", ".join(block(number, rule, side) for number, rule in enumerate(rules))
+        columns = ["id_client", "nom", f"explode(array({blocks})) AS block", f"'{side}' AS side"]
+        return profiles.selectExpr(*columns).dropna(subset="block")
+
+    members = materialize(stack(map(placed, SIDES)))
+    has_pairs = F.expr("min(side) != max(side) AND min(id_client) != max(id_client) AS has_pairs")
+    blocks = members.groupBy("block").agg(has_pairs).filter("has_pairs")
+    members = materialize(salted_lookup(members, blocks, ["block"], "left_semi", "id_client"))
+    return [members.filter(F.col("side") == side).drop("side") for side in SIDES]
+
+
+def _links_by_equal_fields(profiles: DataFrame, rules: list[Rule]) -> DataFrame:
+    ours, theirs = (side.drop("nom") for side in _sides(profiles, rules))
+    theirs = theirs.withColumnRenamed(*SIDES)
+    return salted_lookup(ours, theirs, ["block"], "inner", "id_client").select(*SIDES)
+
+
+def _links_by_close_names(profiles: DataFrame, rules: list[Rule]) -> DataFrame:
+    sides = [x.withColumn("name_id", F.xxhash64("block", "nom")) for x in _sides(profiles, rules)]
+    names = (side.drop("id_client").distinct() for side in sides)
+    close = materialize(near_pairs(*names, "name_id", "nom", MAX_NAME_EDITS, equal_in=["block"]))
+    ours, theirs = (side.select("id_client", "name_id") for side in sides)
+    probes = salted_lookup(ours.toDF("id_client", "probe"), close, ["probe"], "inner", "id_client")
+    return lookup(probes, theirs.toDF("linked_id", "target"), ["target"], "inner").select(*SIDES)
+
+
+def _all_links(profiles: DataFrame, patterns: list[Pattern]) -> DataFrame:
+    """Links among which is every pair of profiles that has one of these patterns."""
+    by_join = defaultdict(list)
+    for rule in _rules_for(patterns):
+        by_join[_links_by_close_names if CLOSE_NAMES in rule else _links_by_equal_fields] += [rule]
+    return stack(join(profiles, rules) for join, rules in by_join.items())
+
+
+def _links_to_learn_from(accounts: DataFrame, profiles: DataFrame) -> DataFrame:
+    """The pairs that the model is fitted on, in which no crowd outweighs the true matches.
 
     Equal accounts are paired with the lowest id among them, which stands for their profile. In a
     block, a profile is paired with every other. A crowded block is split by further fields instead,
-    and besides, its profiles are paired with its lowest id.
+    and besides, its profiles are paired with its lowest id. Close names of one day are all paired.
     """
-    profiles = materialize(_profiles(accounts))
     by_close_name = _in_blocks(_with_shared_holes(profiles), (("hole", *x) for x in ANCHORS))
     members = materialize(stack([_in_blocks(profiles, EQUAL_IN), by_close_name]))
     blocks = members.groupBy("block").agg(
@@ -107,7 +184,12 @@ def _candidates(accounts: DataFrame) -> DataFrame:
         .withColumn("linked_id", F.explode("ids"))
     )
     twins = links_to_first_holder(accounts.select("account.*"), list(FIELDS))
-    links = stack(x.select("id_client", "linked_id") for x in (placed, in_small_blocks, twins))
+    of_one_day = _all_links(profiles, [(CLOSE, DIFFERENT, DIFFERENT, EQUAL)])
+    return stack(x.select(*SIDES) for x in (placed, in_small_blocks, twins, of_one_day))
+
+
+def _candidates(accounts: DataFrame, links: DataFrame) -> DataFrame:
+    """The linked pairs of ``account`` and a ``partner`` with a lower id."""
     pairs = materialize(links.filter(F.col("linked_id") < F.col("id_client")).distinct())
     by_id = accounts.select("account.id_client", "account")
     partners = by_id.toDF("linked_id", "partner")
@@ -201,9 +283,10 @@ def propose_merges(clients: DataFrame) -> DataFrame:
         .select(F.struct("id_client", *FIELDS).alias("account"))
     )
     nb_accounts = accounts.count()
-    pairs = materialize(_compare(_candidates(accounts)))
+    profiles = materialize(_profiles(accounts))
+    pairs = materialize(_compare(_candidates(accounts, _links_to_learn_from(accounts, profiles))))
     strangers = _pattern_counts(_compare(_strangers(accounts, nb_accounts)))
-    fitted = fit(_pattern_counts(pairs), strangers, nb_accounts)
+    fitted = fit(dict.fromkeys(PATTERNS, 0) | _pattern_counts(pairs), strangers, nb_accounts)
     model = small_table(
         clients.sparkSession,
         ((*pattern, *scores) for pattern, scores in fitted.items()),
@@ -212,6 +295,10 @@ def propose_merges(clients: DataFrame) -> DataFrame:
     probability = F.col("probability")
     is_merge, is_doubtful = probability >= MERGE_FROM, probability >= REVIEW_FROM
     proposal = F.when(is_merge, "merge").when(is_doubtful, "review").otherwise("keep_apart")
+    if doubtful := [pattern for pattern, (_, chance) in fitted.items() if chance >= REVIEW_FROM]:
+        further = _compare(_candidates(accounts, _all_links(profiles, doubtful)))
+        further = further.join(F.broadcast(model.filter(is_doubtful)), list(AGREEMENTS), "semi")
+        pairs = materialize(pairs.unionByName(further).distinct())
     scored = pairs.join(F.broadcast(model), list(AGREEMENTS))
     survivors = connected_components(scored.filter(is_merge), "id_client", "match_id")
     return lookup(scored, survivors.toDF("id_client", "survivor"), ["id_client"]).select(
