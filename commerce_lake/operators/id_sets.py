@@ -1,15 +1,19 @@
 """Sets of integer ids, stored 64 to a row.
 
 Every load has to be checked against all the ids there have ever been. Ids are mostly consecutive,
-so as a ``word`` number and its ``bits`` they take up to 64 times fewer rows to scan.
+so as a ``word`` number and its ``bits`` they take up to 64 times fewer rows to scan. A set of
+few enough words is broadcast, so that a large table is checked against it without being shuffled.
 """
 
+from collections.abc import Sequence
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from commerce_lake.operators.keys import lookup, narrowed_to
 
 ID_SET_FIELDS = {"word": "bigint", "bits": "bigint"}
+MAX_BROADCAST_WORDS = 2**20
 
 
 def _word(key: str) -> Column:
@@ -33,3 +37,17 @@ def not_in_id_set(rows: DataFrame, ids: DataFrame, key: str) -> DataFrame:
     words = narrowed_to(ids, placed, ["word"]).groupBy("word").agg(F.bit_or("bits").alias("bits"))
     is_absent = F.isnull("bits") | (F.col("bits").bitwiseAND(_bit(key)) == 0)
     return lookup(placed, words, ["word"]).filter(is_absent).drop(*ID_SET_FIELDS)
+
+
+def _join_words(rows: DataFrame, words: DataFrame, word: Column, key: str, how: str) -> DataFrame:
+    """Join with a set of at most ``MAX_BROADCAST_WORDS`` rows, one for each word."""
+    held = F.broadcast(words.withColumnsRenamed({"word": "_word", "bits": "_bits"}))
+    is_held = (word == F.col("_word")) & (F.col("_bits").bitwiseAND(_bit(key)) != 0)
+    return rows.join(held, is_held, how).drop("_word", "_bits")
+
+
+def possibly_in(rows: DataFrame, table: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """Without a shuffle: all rows whose equally typed key occurs in ``table``, and a few others."""
+    slot = F.pmod(F.xxhash64(*keys), F.lit(64 * MAX_BROADCAST_WORDS)).alias("_slot")
+    words, placed = id_set(table.select(slot), "_slot"), rows.select("*", slot)
+    return _join_words(placed, words, _word("_slot"), "_slot", "left_semi").drop("_slot")

@@ -5,13 +5,13 @@ holds, and only the slices with a wanted place need sorting. The choice of cuts
 alone: every row lies in exactly one slice.
 """
 
-import json
 from collections.abc import Sequence
-from itertools import accumulate, pairwise
 
+import numpy as np
+import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
-from pyspark.sql.types import DataType
 
 from commerce_lake.operators.keys import Order, with_key_in
 
@@ -29,43 +29,37 @@ def slices_of(rows: DataFrame, values: dict[str, Column], tie: str) -> dict[str,
     if not values:
         return {}
     nb_cuts = min(rows.count() // ROWS_PER_SLICE + 1, MAX_CUTS)
-    keys = {
-        name: F.struct(F.array(value).alias("value"), F.col(tie).alias("tie"))
-        for name, value in values.items()
-    }
-    cuts = (
-        rows.orderBy(F.xxhash64(tie))
-        .limit(nb_cuts)
-        .agg(*(F.sort_array(F.collect_list(key)).alias(name) for name, key in keys.items()))
-    )
-    as_json = cuts.select(*map(F.to_json, keys)).first()
+    drawn = rows.orderBy(F.xxhash64(tie)).limit(nb_cuts)
+    named = (value.alias(f"value_{place}") for place, value in enumerate(values.values()))
+    cut_ties, *cut_values = drawn.select(tie, *named).toArrow().columns
     return {
-        name: _slice(key, listed, cuts.schema[name].dataType)
-        for (name, key), listed in zip(keys.items(), as_json, strict=True)
+        name: _slice(value, F.col(tie), cuts.combine_chunks(), cut_ties.combine_chunks())
+        for (name, value), cuts in zip(values.items(), cut_values, strict=True)
     }
 
 
-def _slice(key: Column, cuts_as_json: str, kind: DataType) -> Column:
-    """The values of the cuts have the odd levels, and the gaps around them the even ones."""
-    values = [cut["value"] for cut in json.loads(cuts_as_json)]
-    rises = (2 * (low != high) for low, high in pairwise([None, *values]))
-    # As JSON, thousands of constants reach Spark in one call. It parses them once, while planning.
-    cuts = F.from_json(F.lit(cuts_as_json), kind)
-    levels = F.from_json(F.lit(json.dumps([*accumulate(rises, initial=-1)])), "array<int>")
+def _slice(value: Column, tie: Column, cut_values: pa.Array, cut_ties: pa.Array) -> Column:
+    """The values of the cuts have the odd levels, and the gaps around them the even ones.
+
+    The cuts travel with the function. As constants they would be copied into each form of the plan.
+    """
+    nb_cuts = len(cut_ties)
 
-    def advance(passed: Column, step: Column) -> Column:
-        return F.when(F.get(cuts, passed + step - 1) < key, passed + step).otherwise(passed)
+    def ranks(cuts: pa.Array, batch: pa.Array) -> np.ndarray:
+        both = pa.concat_arrays([cuts.cast(batch.type), batch])
+        dense = pc.rank(both, tiebreaker="dense").cast(pa.int64())
+        return pc.if_else(both.is_null(), 0, dense).to_numpy()
 
-    def describe(passed: Column) -> Column:
-        level = (
-            F.when(F.get(cuts, passed)["value"] == key["value"], levels[passed + 1])
-            .when(F.get(cuts, passed - 1)["value"] == key["value"], levels[passed])
-            .otherwise(levels[passed] + 1)
-        )
-        return F.struct(level.alias("level"), passed.alias("part"))
+    @F.arrow_udf("level int, part int")
+    def locate(values: pa.Array, ties: pa.Array) -> pa.Array:
+        by_value = ranks(cut_values, values)
+        by_both = by_value * (len(by_value) + 1) + ranks(cut_ties, ties)
+        steps, own = np.unique(by_value[:nb_cuts]), by_value[nb_cuts:]
+        level = steps.searchsorted(own, "left") + steps.searchsorted(own, "right")
+        part = np.sort(by_both[:nb_cuts]).searchsorted(by_both[nb_cuts:])
+        return pa.StructArray.from_arrays([pa.array(x, pa.int32()) for x in (level, part)], SLICE)
 
-    halving = [2**power for power in range(len(values).bit_length(), -1, -1)]
-    return F.aggregate(F.lit(halving), F.lit(0), advance, describe)
+    return locate(value, tie)
 
 
 def slices_holding(
@@ -92,4 +86,6 @@ def slices_holding(
     )
     held = placed.select("*", blocks(ahead + 1, ahead + nb_rows))
     asked = wanted.select(*keys, blocks(F.col("first_place"), F.col("last_place"))).distinct()
-    return with_key_in(held, asked, [*keys, "block"]).select(*sizes.columns, "ahead").distinct()
+    # The planner does not count what the explode adds, and would broadcast more than it thinks.
+    holding = with_key_in(held, asked.hint("merge"), [*keys, "block"])
+    return holding.select(*sizes.columns, "ahead").distinct()

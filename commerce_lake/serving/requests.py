@@ -5,6 +5,7 @@ from pyspark.sql import functions as F
 
 from commerce_lake.functions.dates import epoch_seconds
 from commerce_lake.functions.money import or_zero
+from commerce_lake.operators.id_sets import possibly_in
 from commerce_lake.operators.keys import lookup
 from commerce_lake.operators.skew import salted_lookup
 from commerce_lake.operators.slices import SLICE, slices_holding, slices_of
@@ -156,6 +157,9 @@ def answer_pages(requests: DataFrame, client_summary: DataFrame) -> DataFrame:
 
     The clients are counted per slice of each sort field, and only the slices that hold a requested
     page are shuffled and sorted. A page deep in a list thus costs no more than the first.
+
+    Pages and slices take far more room in memory than in their files, by which Spark would judge
+    them small. So they are joined by merging, and never broadcast.
     """
     clients = materialize(client_summary)
     asked = _with_defaults(requests.filter(F.col("route") == CLIENT_LIST))
@@ -172,16 +176,29 @@ def answer_pages(requests: DataFrame, client_summary: DataFrame) -> DataFrame:
         .groupBy("scope", *cell)
         .agg(F.sum("count").alias("nb_rows"))
     )
-    lists = lookup(sizes, pages.select(*_ORDERING).distinct(), ["scope", "sort_by"], "inner")
+    orderings = pages.select(*_ORDERING).distinct()
+    lists = lookup(sizes, orderings.hint("merge"), ["scope", "sort_by"], "inner")
     needed = slices_holding(lists, pages, _ORDERING, [*_in_direction(F.col("level")), "part"])
+    needed = materialize_as_table(needed)
+    candidates = possibly_in(_in_each_scope(entries), needed, ["scope", *cell])
 
     value = F.struct(*(F.when(F.col("sort_by") == field, _sort_value(field)) for field in fields))
     in_slice = Window.partitionBy(*_ORDERING, *SLICE).orderBy(*_in_direction(value), "id_client")
     ranked = (
-        lookup(_in_each_scope(entries), materialize_as_table(needed), ["scope", *cell], "inner")
+        lookup(candidates, needed.hint("merge"), ["scope", *cell], "inner")
         .withColumn("position", F.col("ahead") + F.row_number().over(in_slice))
         .select(*_ORDERING, "position", *PAGE_FIELDS)
     )
-    places = pages.withColumn("position", F.explode(F.sequence("first_place", "last_place")))
-    answered = salted_lookup(places, ranked, [*_ORDERING, "position"], "inner", "request_id")
-    return answered.select("request_id", "position", *PAGE_FIELDS)
+    return _on_pages(pages, ranked).select("request_id", "position", *PAGE_FIELDS)
+
+
+def _on_pages(pages: DataFrame, ranked: DataFrame) -> DataFrame:
+    """Each page with its rows. They meet in runs of places, of which a page touches one or two."""
+
+    def run_of(place: str) -> Column:
+        return F.floor((F.col(place) - 1) / listings.MAX_PAGE_SIZE)
+
+    runs = F.explode(F.sequence(run_of("first_place"), run_of("last_place")))
+    asked, rows = pages.withColumn("run", runs), ranked.withColumn("run", run_of("position"))
+    met = salted_lookup(asked, rows.hint("merge"), [*_ORDERING, "run"], "inner", "request_id")
+    return met.filter(F.col("position").between(F.col("first_place"), F.col("last_place")))
