@@ -13,7 +13,8 @@ from commerce_lake.functions.dates import month_label, month_number
 from commerce_lake.incremental import tallies
 from commerce_lake.incremental.mart_refresh import STORED_CLIENT_SUMMARY
 from commerce_lake.incremental.silver_loads import STORED_CLIENTS, SilverChanges, latest_unapplied
-from commerce_lake.operators.keys import narrowed_to, stack
+from commerce_lake.operators.id_sets import with_id_in
+from commerce_lake.operators.keys import stack
 from commerce_lake.operators.skew import salted_lookup
 from commerce_lake.plans import gold, silver
 from commerce_lake.schemas import (
@@ -26,7 +27,7 @@ from commerce_lake.schemas import (
     Table,
 )
 from commerce_lake.sources.loads import Load, LoadStore
-from commerce_lake.sources.scratch import materialize
+from commerce_lake.sources.scratch import materialize, materialize_as_table
 
 _VALUES = ("id_client", "date_achat", "montant", "produit")
 
@@ -49,9 +50,9 @@ def apply(load: Load, feed_rows: DataFrame, clients: DataFrame, run_time: dateti
     """
     identified = feed_rows.dropna(subset="id_achat")
     latest = latest_unapplied(identified, load.before(LAST_APPLIED), PURCHASES.key)
-    buyers = narrowed_to(clients, identified, CLIENTS.key)
+    buyers = with_id_in(clients, identified, "id_client")
     checked = silver.with_reject_reason(latest, buyers, identified)
-    stored = narrowed_to(load.before(PURCHASES), identified, PURCHASES.key).select(
+    stored = with_id_in(load.before(PURCHASES), identified, "id_achat").select(
         "id_achat", F.struct(*_VALUES).alias("old")
     )
     is_usable, old = F.col("reason").isNull(), F.col("old")
@@ -60,7 +61,7 @@ def apply(load: Load, feed_rows: DataFrame, clients: DataFrame, run_time: dateti
         .when(~is_usable, "deleted")
         .when(F.struct(*_VALUES) != old, "updated")
     )
-    compared = materialize(
+    compared = materialize_as_table(
         silver.normalize_purchases(checked, run_time)
         .join(stored, "id_achat", "left")
         .withColumns({"action": action, "old_montant": old["montant"]})
@@ -87,23 +88,29 @@ def refresh_marts(store: LoadStore, run_time: datetime) -> None:
     """
     since, purchases = store.last_written(COUNTRY_ANALYTICS), store.read(PURCHASES)
     touched = purchases if since is None else store.changes_after(TOUCHED, since)
-    client_ids = stack(
-        rows.select(*CLIENTS.key) for rows in (store.changes_after(STORED_CLIENTS, since), touched)
-    ).distinct()
-    if since is not None and client_ids.isEmpty():
-        return
+    client_ids = None
+    if since is not None:
+        changes = (store.changes_after(STORED_CLIENTS, since), touched)
+        client_ids = materialize(stack(rows.select(*CLIENTS.key) for rows in changes).distinct())
+        if client_ids.isEmpty():
+            return
     with store.load() as load:
         run_together(
             store.spark,
-            lambda: _redo_clients(load, purchases, materialize(client_ids), run_time),
+            lambda: _redo_clients(load, purchases, client_ids, run_time),
             lambda: _redo_products(load, purchases, touched, run_time),
             lambda: _redo_months(load, purchases, touched, run_time),
         )
 
 
-def _redo_clients(load: Load, purchases: DataFrame, ids: DataFrame, run_time: datetime) -> None:
-    clients = narrowed_to(load.near(STORED_CLIENTS, ids), ids, CLIENTS.key)
-    theirs = silver.join_clients(purchases, ids, "left_semi")
+def _redo_clients(
+    load: Load, purchases: DataFrame, ids: DataFrame | None, run_time: datetime
+) -> None:
+    if ids is None:
+        clients, theirs = load.before(STORED_CLIENTS), purchases
+    else:
+        clients = with_id_in(load.near(STORED_CLIENTS, ids), ids, "id_client")
+        theirs = silver.join_clients(purchases, ids, "left_semi")
     load.upsert(STORED_CLIENT_SUMMARY, gold.client_summary(clients, theirs, run_time))
     countries = tallies.add_to_clients(load, SilverChanges(clients, theirs), afresh=True)
     load.replace(COUNTRY_ANALYTICS, gold.country_mart(countries, run_time))
@@ -112,7 +119,7 @@ def _redo_clients(load: Load, purchases: DataFrame, ids: DataFrame, run_time: da
 def _redo_products(
     load: Load, purchases: DataFrame, touched: DataFrame, run_time: datetime
 ) -> None:
-    names = materialize(touched.select("produit").dropna().distinct())
+    names = materialize_as_table(touched.select("produit").dropna().distinct())
     theirs = salted_lookup(purchases, names, ["produit"], "left_semi", spread_by="id_achat")
     load.restate(tallies.PRODUCT_TALLIES, gold.per_product(theirs), instead_of=names)
     load.replace(PRODUCT_ANALYTICS, gold.product_mart(load.read(tallies.PRODUCT_TALLIES), run_time))

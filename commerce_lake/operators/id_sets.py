@@ -10,10 +10,14 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from commerce_lake.operators.keys import lookup, narrowed_to
+from commerce_lake.operators.keys import Order, keep_first, lookup, narrowed_to, with_key_not_in
+from commerce_lake.operators.skew import fits_broadcast
+from commerce_lake.sources.scratch import materialize
 
 ID_SET_FIELDS = {"word": "bigint", "bits": "bigint"}
 MAX_BROADCAST_WORDS = 2**20
+# Above the word of any id. A join on one plain number takes the least memory.
+_NULL_WORD = 2**57
 
 
 def _word(key: str) -> Column:
@@ -51,3 +55,72 @@ def possibly_in(rows: DataFrame, table: DataFrame, keys: Sequence[str]) -> DataF
     slot = F.pmod(F.xxhash64(*keys), F.lit(64 * MAX_BROADCAST_WORDS)).alias("_slot")
     words, placed = id_set(table.select(slot), "_slot"), rows.select("*", slot)
     return _join_words(placed, words, _word("_slot"), "_slot", "left_semi").drop("_slot")
+
+
+def _has_many_ids(rows: DataFrame, key: str) -> bool:
+    return dict(rows.dtypes)[key] == "bigint" and not fits_broadcast(rows)
+
+
+def packed_ids(table: DataFrame, key: str, to_check: DataFrame) -> DataFrame | None:
+    """The table's ids, computed now, for a ``join_packed`` with the rows ``to_check``.
+
+    None if either side is small, or if the ids are too many or too scattered to be broadcast.
+    """
+    if not (_has_many_ids(table.select(key), key) and _has_many_ids(to_check, key)):
+        return None
+    words = materialize(id_set(table, key).withColumn("word", F.nvl("word", F.lit(_NULL_WORD))))
+    return words if words.count() <= MAX_BROADCAST_WORDS else None
+
+
+def join_packed(rows: DataFrame, ids: DataFrame, key: str, how: str) -> DataFrame:
+    """Join with ``packed_ids`` where the rows lie, null matching null."""
+    return _join_words(rows, ids, F.nvl(_word(key), F.lit(_NULL_WORD)), key, how)
+
+
+def with_id_in(rows: DataFrame, table: DataFrame, key: str) -> DataFrame:
+    """``narrowed_to``, without shuffling the rows if the table's ids can be packed."""
+    if (ids := packed_ids(table, key, rows)) is None:
+        return narrowed_to(rows, table, [key])
+    return join_packed(rows, ids, key, "left_semi")
+
+
+def with_id_not_in(rows: DataFrame, table: DataFrame, key: str) -> DataFrame:
+    """``with_key_not_in``, without shuffling the rows if the table's ids can be packed."""
+    if (ids := packed_ids(table, key, rows)) is None:
+        return with_key_not_in(rows, table, [key])
+    return join_packed(rows, ids, key, "left_anti")
+
+
+def split_off_repeats(rows: DataFrame, key: str) -> tuple[DataFrame, DataFrame]:
+    """The rows whose id may come more than once, and the others, whose id surely does not.
+
+    An id that comes twice is in its word's ``bit_or`` but not in its ``bit_xor``. If those explain
+    the word's number of rows, no other id of it repeats; otherwise all of them may. Words share the
+    rows of a set of bounded size, so a larger table only makes more ids doubtful.
+    """
+    if not _has_many_ids(rows, key):
+        return rows, rows.limit(0)
+
+    def folded(word: Column) -> Column:
+        return F.pmod(F.xxhash64(word), F.lit(MAX_BROADCAST_WORDS))
+
+    seen = F.bit_or(_bit(key))
+    twice = seen.bitwiseXOR(F.bit_xor(_bit(key)))
+    is_explained = F.count("*") == F.bit_count(seen) + F.bit_count(twice)
+    doubtful = materialize(
+        rows.groupBy(_word(key).alias("word"))
+        .agg(F.when(is_explained, twice).otherwise(seen).alias("bits"))
+        .filter(F.col("bits") != 0)
+        .groupBy(folded(F.col("word")).alias("word"))
+        .agg(F.bit_or("bits").alias("bits"))
+    )
+    return (
+        _join_words(rows, doubtful, folded(_word(key)), key, "left_semi"),
+        _join_words(rows, doubtful, folded(_word(key)), key, "left_anti"),
+    )
+
+
+def keep_first_by_id(rows: DataFrame, key: str, order: Order) -> DataFrame:
+    """``keep_first`` for stored rows of which few repeat an id; the others are not shuffled."""
+    doubtful, single = split_off_repeats(rows, key)
+    return single.unionByName(keep_first(doubtful, [key], order))

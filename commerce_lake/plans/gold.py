@@ -15,7 +15,8 @@ from commerce_lake.concurrency import run_together
 from commerce_lake.functions.aggregates import best_label
 from commerce_lake.functions.dates import month_label, month_number, timestamp_literal
 from commerce_lake.functions.money import exact_sum, or_zero, percent, ratio, round_cents
-from commerce_lake.operators.keys import lookup
+from commerce_lake.operators.keys import lookup, stack
+from commerce_lake.operators.skew import fits_broadcast, parts_of_hot_keys
 from commerce_lake.schemas import CLIENTS
 from commerce_lake.sources.scratch import materialize, materialize_as_table
 
@@ -46,7 +47,23 @@ def per_client(purchases: DataFrame) -> DataFrame:
 
 
 def per_client_and_product(purchases: DataFrame) -> DataFrame:
-    """The ``SUMS`` and the extreme amounts and dates of each buyer and product."""
+    """The ``SUMS`` and the extreme amounts and dates of each buyer and product.
+
+    Few clients buy a product often, so summing before the shuffle would only widen their rows. They
+    are gathered by client as they are, which also keeps each one's tallies together for later
+    sums. Only hot accounts are summed first.
+    """
+    if fits_broadcast(purchases):
+        return _tallied(purchases)
+    # The id is only counted, and a constant takes no room in a shuffle.
+    lines = purchases.withColumn("id_achat", F.when(F.isnotnull("id_achat"), True))
+    if (nb_parts := parts_of_hot_keys(purchases.select("id_client"))) is None:
+        return _tallied(lines.repartition("id_client"))
+    ordinary, hot = lines.filter(nb_parts == 1), lines.filter(nb_parts != 1)
+    return stack(map(_tallied, (ordinary.repartition("id_client"), hot)))
+
+
+def _tallied(purchases: DataFrame) -> DataFrame:
     return purchases.groupBy("id_client", "produit").agg(
         *_tallies(),
         F.min("montant").alias("lowest"),

@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 from commerce_lake.functions.dates import timestamp_literal, weekday_name
 from commerce_lake.functions.parsing import parse_amount, parse_day, parse_timestamp
 from commerce_lake.functions.text import clean_email, clean_label, is_valid_email
+from commerce_lake.operators.id_sets import join_packed, keep_first_by_id, packed_ids
 from commerce_lake.operators.keys import keep_first
 from commerce_lake.operators.skew import salted_lookup
 from commerce_lake.schemas import CLIENT_FIELDS, CLIENTS, PURCHASE_FIELDS, PURCHASES
@@ -56,7 +57,7 @@ def clean_clients(raw_clients: DataFrame, run_time: datetime) -> DataFrame:
 
 def first_copies(raw_purchases: DataFrame) -> DataFrame:
     """The earliest raw row of each purchase id."""
-    return keep_first(raw_purchases, PURCHASES.key, ["line_no"])
+    return keep_first_by_id(raw_purchases, "id_achat", ["line_no"])
 
 
 def normalize_purchases(rows: DataFrame, run_time: datetime) -> DataFrame:
@@ -83,7 +84,14 @@ def priced_purchases(rows: DataFrame, run_time: datetime) -> DataFrame:
 def join_clients(
     purchases: DataFrame, clients: DataFrame, how: str, drawn_from: DataFrame | None = None
 ) -> DataFrame:
-    """Join purchases with one row per client, spreading the marketplace and reseller accounts."""
+    """Join purchases with one row per client, spreading the marketplace and reseller accounts.
+
+    A semi or anti join needs only the clients' ids. If they can be packed, no purchase is shuffled.
+    """
+    if how in ("left_semi", "left_anti"):
+        ids = packed_ids(clients, "id_client", purchases if drawn_from is None else drawn_from)
+        if ids is not None:
+            return join_packed(purchases, ids, "id_client", how)
     return salted_lookup(purchases, clients, CLIENTS.key, how, "id_achat", drawn_from)
 
 
@@ -103,8 +111,12 @@ def clean_sales(raw_purchases: DataFrame, clients: DataFrame, run_time: datetime
 
 def with_reject_reason(firsts: DataFrame, clients: DataFrame, drawn_from: DataFrame) -> DataFrame:
     """Raw first copies with the ``reason`` that keeps each out of silver, null if none does."""
-    accounts = clients.select(*CLIENTS.key).distinct().withColumn("has_client", F.lit(True))
     is_unpriced, is_orphan = parse_amount(F.col("montant")).isNull(), F.isnull("has_client")
     reason = F.when(is_unpriced, BAD_AMOUNT).when(is_orphan, ORPHAN)
-    checked = join_clients(firsts, accounts, "left", drawn_from)
+    known = {"has_client": F.lit(True)}
+    if (ids := packed_ids(clients, "id_client", drawn_from)) is not None:
+        checked = join_packed(firsts, ids.withColumns(known), "id_client", "left")
+    else:
+        accounts = clients.select(*CLIENTS.key).distinct().withColumns(known)
+        checked = join_clients(firsts, accounts, "left", drawn_from)
     return checked.withColumn("reason", reason).drop("has_client")

@@ -20,6 +20,7 @@ from typing import NamedTuple
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from commerce_lake.operators.id_sets import with_id_not_in
 from commerce_lake.operators.keys import keep_last, stack, with_key_not_in
 from commerce_lake.schemas import Table
 from commerce_lake.sources.files import Files
@@ -101,6 +102,8 @@ def _current_rows(spark: SparkSession, table: Table, writes: list[_Write]) -> Da
     is_one_load = changed[0].load_no == changed[-1].load_no
     latest = changes if is_one_load else keep_last(changes, table.key, ["_load_no"])
     live = latest.filter(~F.col("_deleted")).select(table.columns)
+    if len(table.key) == 1:
+        return with_id_not_in(rows, changes, *table.key).unionByName(live)
     return with_key_not_in(rows, changes, table.key).unionByName(live)
 
 

@@ -1,7 +1,9 @@
 """Small helpers for the tests."""
 
-from collections.abc import Iterator
+import json
+from collections.abc import Callable, Iterator
 from contextlib import contextmanager
+from pathlib import Path
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -39,3 +41,26 @@ def final_plan(table: DataFrame) -> str:
     """The physical plan as it was finally run."""
     table.collect()
     return table._jdf.queryExecution().executedPlan().toString()
+
+
+def shuffle_reads(spark: SparkSession, folder: Path, action: Callable[[], object]) -> list[int]:
+    """How many shuffled rows each task of the action reads, by an event log kept in the folder."""
+    jvm, context = spark._jvm, spark.sparkContext._jsc.sc()
+    settings = context.getConf()
+    for option in ("compress", "rolling.enabled"):
+        settings.set(f"spark.eventLog.{option}", "false")
+    log = jvm.org.apache.spark.scheduler.EventLoggingListener(
+        "events", jvm.scala.Option.empty(), jvm.java.net.URI(folder.as_uri()), settings
+    )
+    log.start()
+    context.listenerBus().waitUntilEmpty()
+    context.addSparkListener(log)
+    try:
+        action()
+        context.listenerBus().waitUntilEmpty()
+    finally:
+        context.removeSparkListener(log)
+        log.stop()
+    events = map(json.loads, (folder / "events").read_bytes().splitlines())
+    tasks = (event["Task Metrics"] for event in events if "Task Metrics" in event)
+    return [task["Shuffle Read Metrics"]["Total Records Read"] for task in tasks]

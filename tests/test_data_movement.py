@@ -5,13 +5,15 @@ from datetime import datetime
 import pytest
 from pyspark.sql import functions as F
 
-from commerce_lake.operators import slices
+from commerce_lake.operators import id_sets, slices
+from commerce_lake.plans import gold
 from commerce_lake.plans.shop import Shop
 from commerce_lake.schemas import API_REQUESTS
 from commerce_lake.serving import requests
 from commerce_lake.sources.literals import small_table
+from tests.comparison import assert_same_rows
 from tests.shops import numbered, write_shop
-from tests.support import final_plan
+from tests.support import final_plan, session_settings, shuffle_reads
 
 NB_CLIENTS, NB_PURCHASES = 200, 20_000
 
@@ -45,3 +47,51 @@ def test_pages_and_slices_are_not_gathered_for_a_broadcast(spark, shop):
 def test_the_cuts_between_slices_stay_out_of_the_plan(spark):
     (cut,) = slices.slices_of(spark.range(100_000), {"id": F.col("id")}, "id").values()
     assert len(str(cut)) < 500
+
+
+@pytest.fixture
+def passes(spark, tmp_path_factory):
+    """How many times the purchases' number of rows an action shuffles, if no table is small."""
+
+    def measure(action):
+        return sum(shuffle_reads(spark, tmp_path_factory.mktemp("events"), action)) / NB_PURCHASES
+
+    with session_settings(spark, {"spark.sql.autoBroadcastJoinThreshold": "-1"}):
+        yield measure
+
+
+def expect_rows(table, number):
+    assert table.count() == number
+
+
+def test_cleaning_shuffles_only_the_repeated_purchases(shop, passes):
+    assert passes(lambda: expect_rows(shop.purchases(), NB_PURCHASES)) < 0.2
+
+
+@pytest.mark.parametrize("max_words", [1, 2**20])
+def test_packed_ids_are_exact_however_little_room_they_get(spark, passes, monkeypatch, max_words):
+    monkeypatch.setattr(id_sets, "MAX_BROADCAST_WORDS", max_words)
+    edges = [None, -(2**63), -1, 0, 63, 2**63 - 1]
+    ids = [*range(1, 400), *edges, *edges, 130, 130, 131, 200, 200, 200]
+    lines = list(enumerate(ids))
+    rows = small_table(spark, lines, "line int, id bigint")
+    firsts = [(ids.index(value), value) for value in set(ids)]
+    assert_same_rows(id_sets.keep_first_by_id(rows, "id", ["line"]), firsts)
+    table = small_table(spark, zip(edges), "id bigint")
+    listed = [line for line in lines if line[1] in edges]
+    assert_same_rows(id_sets.with_id_in(rows, table, "id"), listed)
+    assert_same_rows(id_sets.with_id_not_in(rows, table, "id"), set(lines) - set(listed))
+
+
+def test_a_hot_account_is_summed_before_the_shuffle(spark, passes):
+    purchases = spark.range(NB_PURCHASES).selectExpr(
+        "nullif(id, 0) AS id_achat",
+        "if(id < 50, id, NULL) AS id_client",
+        "timestamp_ntz '2024-01-01' AS date_achat",
+        "2D AS montant",
+        "'Tea' AS produit",
+    )
+    tallies = gold.per_client_and_product(purchases).select("id_client", *gold.SUMS)
+    rest = NB_PURCHASES - 50
+    expected = [(None, rest, rest, 2 * rest), *((n, 1, min(n, 1), 2) for n in range(50))]
+    assert passes(lambda: assert_same_rows(tallies, expected)) < 0.1
