@@ -19,10 +19,11 @@ from pyspark.sql import functions as F
 from commerce_lake.identity.rules import links_to_first_holder
 from commerce_lake.operators.components import connected_components
 from commerce_lake.operators.edit_distance import near_pairs, one_edit_keys
+from commerce_lake.operators.id_sets import possibly_in
 from commerce_lake.operators.keys import lookup, stack
 from commerce_lake.operators.skew import salted_lookup
 from commerce_lake.sources.literals import small_table
-from commerce_lake.sources.scratch import materialize
+from commerce_lake.sources.scratch import materialize, materialize_as_table
 
 FIELDS = ("nom", "email", "pays", "date_inscription")
 AGREEMENTS = tuple(f"{field}_agreement" for field in FIELDS)
@@ -115,6 +116,12 @@ def _rules_for(patterns: Iterable[Pattern]) -> list[Rule]:
     return sorted((rule for rule in rules if not any(wider < rule for wider in rules)), key=sorted)
 
 
+def _join_blocks(members: DataFrame, blocks: DataFrame, how: str) -> DataFrame:
+    """The members of these blocks. Most are alone in theirs, and are dropped before the shuffle."""
+    likely = possibly_in(members, blocks, ["block"])
+    return salted_lookup(likely, blocks.hint("merge"), ["block"], how, "id_client", members)
+
+
 def _sides(profiles: DataFrame, rules: list[Rule]) -> list[DataFrame]:
     """For either side of a pair, ``id_client, nom, block``: a block is shared if a rule is met."""
 
@@ -131,8 +138,8 @@ def _sides(profiles: DataFrame, rules: list[Rule]) -> list[DataFrame]:
 
     members = materialize(stack(map(placed, SIDES)))
     has_pairs = F.expr("min(side) != max(side) AND min(id_client) != max(id_client) AS has_pairs")
-    blocks = members.groupBy("block").agg(has_pairs).filter("has_pairs")
-    members = materialize(salted_lookup(members, blocks, ["block"], "left_semi", "id_client"))
+    blocks = materialize(members.groupBy("block").agg(has_pairs).filter("has_pairs"))
+    members = materialize(_join_blocks(members, blocks, "left_semi"))
     return [members.filter(F.col("side") == side).drop("side") for side in SIDES]
 
 
@@ -143,12 +150,20 @@ def _links_by_equal_fields(profiles: DataFrame, rules: list[Rule]) -> DataFrame:
 
 
 def _links_by_close_names(profiles: DataFrame, rules: list[Rule]) -> DataFrame:
-    sides = [x.withColumn("name_id", F.xxhash64("block", "nom")) for x in _sides(profiles, rules)]
-    names = (side.drop("id_client").distinct() for side in sides)
-    close = materialize(near_pairs(*names, "name_id", "nom", MAX_NAME_EDITS, equal_in=["block"]))
-    ours, theirs = (side.select("id_client", "name_id") for side in sides)
-    probes = salted_lookup(ours.toDF("id_client", "probe"), close, ["probe"], "inner", "id_client")
-    return lookup(probes, theirs.toDF("linked_id", "target"), ["target"], "inner").select(*SIDES)
+    """Each rule comes with its mirror image, so a pair is only looked for from its longer name."""
+    sides, name_id = _sides(profiles, rules), F.xxhash64("block", "nom").alias("name_id")
+    names = (materialize_as_table(x.select("block", "nom").distinct()) for x in sides)
+    names = (x.select("*", name_id) for x in names)
+    close = materialize(
+        near_pairs(*names, "name_id", "nom", MAX_NAME_EDITS, ["block"], longer_targets=False)
+    )
+    ours, theirs = (
+        possibly_in(side.select("id_client", name_id).toDF(own_id, name), close, [name])
+        for side, own_id, name in zip(sides, SIDES, ("probe", "target"))
+    )
+    probes = salted_lookup(ours, close, ["probe"], "inner", "id_client")
+    links = lookup(probes, theirs, ["target"], "inner")
+    return links.select(F.greatest(*SIDES), F.least(*SIDES)).toDF(*SIDES)
 
 
 def _all_links(profiles: DataFrame, patterns: list[Pattern]) -> DataFrame:
@@ -171,9 +186,7 @@ def _links_to_learn_from(accounts: DataFrame, profiles: DataFrame) -> DataFrame:
     blocks = members.groupBy("block").agg(
         F.min("id_client").alias("linked_id"), F.count("*").alias("size")
     )
-    placed = materialize(
-        salted_lookup(members, blocks.filter("size > 1"), ["block"], "inner", "id_client")
-    )
+    placed = materialize(_join_blocks(members, materialize(blocks.filter("size > 1")), "inner"))
     in_small_blocks = (
         placed.filter(F.col("size").between(3, CROWDED_ABOVE))
         .groupBy("block")

@@ -15,7 +15,9 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from commerce_lake.functions.parsing import computed_once
+from commerce_lake.operators.id_sets import possibly_in
 from commerce_lake.operators.keys import lookup, stack, with_key_in
+from commerce_lake.operators.skew import fits_broadcast, shuffle_partitions
 from commerce_lake.sources.scratch import materialize, materialize_as_table
 
 # A bucket is split again if comparing within it would cost more than this per text.
@@ -31,42 +33,54 @@ def near_pairs(
     text: str,
     max_distance: int,
     equal_in: Sequence[str] = (),
+    longer_targets: bool = True,
 ) -> DataFrame:
     """Every probe and target that agree in ``equal_in`` and are 1 to ``max_distance`` edits apart.
 
     Each side must hold a text once per ``equal_in`` group. The result has the two rows' ``key`` as
-    ``probe`` and ``target``, and their ``distance`` in code points.
+    ``probe`` and ``target``, and their ``distance`` in code points. Without ``longer_targets`` a
+    probe meets only those up to its own length, which is enough if every pair comes both ways.
+
+    A text lies in many buckets, so there a hash stands for it. It is fetched for the likely pairs.
     """
     row = F.struct(F.col(key).alias("key"), F.col(text).alias("text"), *equal_in)
+    text_hash = F.xxhash64(text, *equal_in)
 
-    def entries(rows: DataFrame, side: str, reach: int) -> DataFrame:
+    def entries(rows: DataFrame, side: str, longer_by: range) -> DataFrame:
         return rows.select(
-            row.alias(side),
+            text_hash.alias(side),
             F.xxhash64(F.lit(0), *equal_in).alias("bucket"),
             F.col(text).alias("rest"),
-            F.explode(F.lit(list(range(-reach, reach + 1)))).alias("longer_by"),
+            F.explode(F.lit(list(longer_by))).alias("longer_by"),
         )
 
-    both = stack([entries(probes, "probe", max_distance), entries(targets, "target", 0)])
+    reach = range(-max_distance if longer_targets else 0, max_distance + 1)
+    both = stack([entries(probes, "probe", reach), entries(targets, "target", range(1))])
     bucketed = _uncrowded(both, max_distance)
     left, right = (
-        bucketed.select("bucket", "nb_tiles", side, F.col("rest").alias(f"{side}_rest")).dropna()
+        bucketed.dropna(subset=side).selectExpr("bucket", "nb_tiles", side, f"rest AS {side}_rest")
         for side in ("probe", "target")
     )
-    left = left.withColumn("tile", F.pmod(F.xxhash64("probe"), "nb_tiles") + 1).drop("nb_tiles")
+    left = possibly_in(left, right, ["bucket"])
+    left = left.withColumn("tile", F.pmod("probe", "nb_tiles") + 1).drop("nb_tiles")
     right = right.withColumn("tile", F.explode(F.sequence(F.lit(1), "nb_tiles")))
 
     probe, target = F.col("probe"), F.col("target")
+    # What is left of the texts is shorter, and rules out most pairs.
+    is_likely = (probe != target) & (F.levenshtein("probe_rest", "target_rest", max_distance) >= 0)
+    # The planner does not count what the explodes add, and would broadcast more than it thinks.
+    met = left.join(right.hint("merge"), ["bucket", "tile"])
+    pairs = met.filter(is_likely).select(probe, target).toDF("probe_hash", "target_hash").distinct()
+    for side, rows in (("probe", probes), ("target", targets)):
+        texts = rows.select(text_hash.alias(f"{side}_hash"), row.alias(side))
+        pairs = pairs.join(texts.hint("merge"), f"{side}_hash")
+
     comparable = probe["text"] != target["text"]
     for column in equal_in:
         comparable &= probe[column].eqNullSafe(target[column])
-    # What is left of the texts is shorter, and rules out most pairs.
-    comparable &= F.levenshtein("probe_rest", "target_rest", max_distance) >= 0
     distance = F.when(comparable, F.levenshtein(probe["text"], target["text"], max_distance))
-    # The planner does not count what the explodes add, and would broadcast more than it thinks.
     return (
-        lookup(left, right.hint("merge"), ["bucket", "tile"], "inner")
-        .select(probe["key"], target["key"], computed_once(distance))
+        pairs.select(probe["key"], target["key"], computed_once(distance))
         .toDF("probe", "target", "distance")
         .filter(F.col("distance") > 0)
         .distinct()
@@ -88,6 +102,9 @@ def one_edit_keys(rows: DataFrame, key: str, text: str) -> DataFrame:
     from_start, from_end = F.xxhash64(place, point), F.xxhash64(place - length, point)
     others = [column for column in rows.columns if column != text]
     points = F.posexplode(F.split(text, "")).alias("place", "point")
+    if not fits_broadcast(rows):
+        # Otherwise the windows would shuffle every code point as a row of its own.
+        rows = rows.repartition(shuffle_partitions(rows), key)
     return (
         rows.withColumn("length", F.length(text))
         .select(*others, "length", points)
@@ -118,8 +135,11 @@ def _uncrowded(entries: DataFrame, max_distance: int) -> DataFrame:
         entries = materialize(_split_buckets(entries, max_distance))
         cost = F.count("probe") * F.count("target").cast("double")
         can_split = F.max(F.length("rest") - F.col("longer_by")) > max_distance
+        # Targets are the fewer entries, and no bucket is crowded without this many of them.
+        sizes = entries.dropna(subset="target").groupBy("bucket").count()
         crowded = materialize_as_table(
-            entries.groupBy("bucket")
+            possibly_in(entries, sizes.filter(F.col("count") > CROWDED_ABOVE), ["bucket"])
+            .groupBy("bucket")
             .agg(
                 (cost > CROWDED_ABOVE * F.count("*")).alias("is_crowded"),
                 (can_split & F.lit(splits_left > 0)).alias("again"),

@@ -5,7 +5,7 @@ from datetime import datetime
 import pytest
 from pyspark.sql import functions as F
 
-from commerce_lake.operators import id_sets, slices
+from commerce_lake.operators import edit_distance, id_sets, slices
 from commerce_lake.plans import gold
 from commerce_lake.plans.shop import Shop
 from commerce_lake.schemas import API_REQUESTS
@@ -13,7 +13,7 @@ from commerce_lake.serving import requests
 from commerce_lake.sources.literals import small_table
 from tests.comparison import assert_same_rows
 from tests.shops import numbered, write_shop
-from tests.support import final_plan, session_settings, shuffle_reads
+from tests.support import final_plan, rows_of, session_settings, shuffle_reads
 
 NB_CLIENTS, NB_PURCHASES = 200, 20_000
 
@@ -95,3 +95,13 @@ def test_a_hot_account_is_summed_before_the_shuffle(spark, passes):
     rest = NB_PURCHASES - 50
     expected = [(None, rest, rest, 2 * rest), *((n, 1, min(n, 1), 2) for n in range(50))]
     assert passes(lambda: assert_same_rows(tallies, expected)) < 0.1
+
+
+def test_a_name_is_not_shuffled_to_buckets_without_a_partner(spark, passes):
+    names = spark.range(NB_PURCHASES // 10).selectExpr("id", "md5(string(id)) AS name")
+    typo = names.filter("id = 7").selectExpr("-id AS id", "substr(name, 2) AS name")
+
+    def search():
+        assert rows_of(edit_distance.near_pairs(names, typo, "id", "name", 2)) == [(7, -7, 1)]
+
+    assert passes(search) < 0.3
