@@ -7,7 +7,7 @@ delivered.
 
 from datetime import datetime
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from commerce_lake.concurrency import run_together
@@ -55,36 +55,45 @@ def _tables(lake: Lake, database: ServingDatabase) -> list[tuple[str, Table, Dat
     ]
 
 
-def row_digests(lake: Lake, database: ServingDatabase) -> DataFrame:
-    """Hashes of every stored row's key and values: a state to compare with, not a copy."""
-    return materialize_as_table(
-        stack(
-            rows.select(
-                F.lit(layer).alias("layer"),
-                F.lit(table.name).alias("table_name"),
-                F.unhex(F.md5(F.to_json(F.struct(*table.key)))).alias("key"),
-                F.xxhash64(F.to_json(F.struct(*table.columns))).alias("values"),
-            )
-            for layer, table, rows in _tables(lake, database)
+def _digest(columns: list[str]) -> Column:
+    """The hash skips nulls, so their places are hashed too."""
+    return F.xxhash64(*columns, *map(F.isnull, columns))
+
+
+def _digests(lake: Lake, database: ServingDatabase) -> DataFrame:
+    return stack(
+        rows.select(
+            F.lit(table_no).alias("table_no"),
+            # No two 64-bit ids have the same hash.
+            F.xxhash64(*table.key).alias("key"),
+            F.isnull(*table.key).alias("lacks_key"),
+            _digest(table.columns).alias("values"),
         )
+        for table_no, (_, table, rows) in enumerate(_tables(lake, database))
     )
 
 
+def row_digests(lake: Lake, database: ServingDatabase) -> DataFrame:
+    """Hashes of every stored row's key and values: a state to compare with, not a copy."""
+    return materialize_as_table(_digests(lake, database))
+
+
 def report(lake: Lake, database: ServingDatabase, digests_before: DataFrame) -> DataFrame:
     """Per table: its rows before and now, how many changed, and the revenue and buyers left."""
-    after = row_digests(lake, database).withColumnRenamed("values", "values_after")
+    after = _digests(lake, database).withColumnRenamed("values", "values_after")
     changes = (
-        digests_before.join(after, [*_PLACE, "key"], "left")
-        .groupBy(*_PLACE)
+        digests_before.join(after.hint("merge"), ["key", "table_no", "lacks_key"], "left")
+        .groupBy("table_no")
         .agg(
             F.count("*").alias("rows_before"),
             F.count_if(F.col("values") != F.col("values_after")).alias("rows_changed"),
         )
     )
 
-    def describe(layer: str, table: Table, rows: DataFrame) -> DataFrame:
+    def describe(table_no: int, layer: str, table: Table, rows: DataFrame) -> DataFrame:
         buyers = table.one_of("nb_clients_uniques", "nb_clients_actifs")
         return rows.agg(
+            F.lit(table_no).alias("table_no"),
             F.lit(layer).alias("layer"),
             F.lit(table.name).alias("table_name"),
             F.count("*").alias("rows_after"),
@@ -92,9 +101,9 @@ def report(lake: Lake, database: ServingDatabase, digests_before: DataFrame) ->
             (or_zero(F.sum(buyers)) if buyers else F.lit(None)).cast("bigint").alias("nb_buyers"),
         )
 
-    stored = stack(describe(*table) for table in _tables(lake, database))
+    stored = stack(describe(n, *table) for n, table in enumerate(_tables(lake, database)))
     return (
-        stored.join(changes, _PLACE, "left")
+        stored.join(changes, "table_no", "left")
         .fillna(0, ["rows_before", "rows_changed"])
         .select(*_PLACE, "rows_before", "rows_after", "rows_changed", "revenue", "nb_buyers")
     )

@@ -5,7 +5,8 @@ from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
 
-from commerce_lake.operators.keys import with_key_in, with_key_not_in
+from commerce_lake.operators.id_sets import with_id_not_in
+from commerce_lake.operators.keys import with_key_in
 from commerce_lake.schemas import Table
 from commerce_lake.sources.files import Files
 from commerce_lake.sources.scratch import new_folder
@@ -77,7 +78,7 @@ class Lake:
     def without_erased(self, rows: DataFrame) -> DataFrame:
         """The rows whose ``id_client`` has not been erased."""
         erased = self._erased()
-        return rows if erased is None else with_key_not_in(rows, erased, ERASED_CLIENTS.columns)
+        return rows if erased is None else with_id_not_in(rows, erased, "id_client")
 
     def only_erased(self, rows: DataFrame) -> DataFrame:
         """The rows that ``without_erased`` leaves out."""

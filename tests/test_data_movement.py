@@ -5,11 +5,13 @@ from datetime import datetime
 import pytest
 from pyspark.sql import functions as F
 
+from commerce_lake.jobs import erasure
 from commerce_lake.operators import edit_distance, id_sets, slices
 from commerce_lake.plans import gold
 from commerce_lake.plans.shop import Shop
 from commerce_lake.schemas import API_REQUESTS
 from commerce_lake.serving import requests
+from commerce_lake.sources.lake import Lake
 from commerce_lake.sources.literals import small_table
 from tests.comparison import assert_same_rows
 from tests.shops import numbered, write_shop
@@ -105,3 +107,15 @@ def test_a_name_is_not_shuffled_to_buckets_without_a_partner(spark, passes):
         assert rows_of(edit_distance.near_pairs(names, typo, "id", "name", 2)) == [(7, -7, 1)]
 
     assert passes(search) < 0.3
+
+
+def test_erased_clients_are_left_out_without_a_shuffle(spark, shop, passes):
+    lake, purchases = Lake.scratch(spark), shop.raw_purchases()
+    lake.note_erased(small_table(spark, [(1,)], "id_client bigint"))
+    left = purchases.filter("id_client != 1").count()
+    assert passes(lambda: expect_rows(lake.without_erased(purchases), left)) < 0.1
+
+
+def test_a_digest_tells_which_column_is_null(spark):
+    rows = small_table(spark, [(1, None), (None, 1), (None, None), (1, 1)], "a int, b int")
+    assert len(set(rows_of(rows.select(erasure._digest(rows.columns))))) == 4
