@@ -5,7 +5,8 @@ from pyspark.sql import functions as F
 
 from commerce_lake.incremental.mart_refresh import STORED_CLIENT_SUMMARY
 from commerce_lake.jobs.publish import SERVED_CLIENTS, SERVING_TABLES
-from commerce_lake.operators.keys import compare_with, narrowed_to
+from commerce_lake.operators.id_sets import with_id_in
+from commerce_lake.operators.keys import compare_with
 from commerce_lake.schemas import CLIENT_SUMMARY, MARTS
 from commerce_lake.serving.listings import CLIENT_ANSWER
 from commerce_lake.sources.catalog import Build, ServingDatabase
@@ -18,7 +19,7 @@ def sync_clients(
 ) -> DataFrame:
     """Upsert those of these clients that are new or differ in a served field, and list them."""
     published = database.store(SERVED_CLIENTS).read(SERVED_CLIENTS)
-    served = narrowed_to(published, client_summary, SERVED_CLIENTS.key)
+    served = with_id_in(published, client_summary, "id_client")
     fields = [field for field in CLIENT_ANSWER if field not in SERVED_CLIENTS.key]
     is_new = F.col("old").isNull()
     changes = materialize(
@@ -42,7 +43,7 @@ def refreshed_clients(store: LoadStore, since: int | None) -> DataFrame:
     if since is None:
         return touched
     near = store.read(STORED_CLIENT_SUMMARY, parts_of(STORED_CLIENT_SUMMARY, touched))
-    return narrowed_to(near, touched, CLIENT_SUMMARY.key)
+    return with_id_in(near, touched, "id_client")
 
 
 def sync_marts(database: ServingDatabase, store: LoadStore) -> DataFrame:

@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from commerce_lake.concurrency import run_together
-from commerce_lake.operators.id_sets import ID_SET_FIELDS, id_set, not_in_id_set
+from commerce_lake.operators.id_sets import ID_SET_FIELDS, id_set, not_in_id_set, with_id_in
 from commerce_lake.operators.keys import (
     keep_first,
     keep_last,
@@ -35,7 +35,7 @@ from commerce_lake.schemas import (
     by_week,
 )
 from commerce_lake.sources.loads import Load, parts_of
-from commerce_lake.sources.scratch import materialize
+from commerce_lake.sources.scratch import materialize_as_table
 
 # A purchase's origin: with the export, from the export once its client had come, or by the feed.
 STORED, RECOVERED, FEED = "stored", "recovered", "feed"
@@ -85,9 +85,9 @@ def new_first_copies(load: Load, feed_rows: DataFrame) -> DataFrame:
 
     Their stamps are recorded, and ``OutOfOrder`` is raised if a row precedes a recorded copy.
     """
-    firsts = materialize(keep_first(feed_rows, PURCHASES.key, FEED_ORDER))
+    firsts = materialize_as_table(keep_first(feed_rows, PURCHASES.key, FEED_ORDER))
     taken = load.near(TAKEN_IDS, id_set(firsts, "id_achat"))
-    unseen = materialize(not_in_id_set(firsts, taken, "id_achat"))
+    unseen = materialize_as_table(not_in_id_set(firsts, taken, "id_achat"))
     run_together(
         load.spark,
         lambda: _require_feed_order(load, firsts),
@@ -152,7 +152,7 @@ def apply(
     released = with_key_in(orphans, newcomers, CLIENTS.key).replace(STORED, RECOVERED, "origin")
 
     firsts = new_first_copies(load, purchase_rows).withColumn("origin", F.lit(FEED))
-    buyers = stack([narrowed_to(stored_ids, purchase_rows, CLIENTS.key), arriving_ids])
+    buyers = stack([with_id_in(stored_ids, purchase_rows, "id_client"), arriving_ids])
     checked = silver.with_reject_reason(firsts, buyers, purchase_rows)
     clients, purchases = run_together(
         load.spark,
@@ -165,7 +165,7 @@ def apply(
 def _store_purchases(
     load: Load, run_time: datetime, checked: DataFrame, *released: DataFrame
 ) -> DataFrame:
-    checked, is_kept = materialize(checked), F.isnull("reason")
+    checked, is_kept = materialize_as_table(checked), F.isnull("reason")
     kept = silver.normalize_purchases(stack([checked.filter(is_kept), *released]), run_time)
     added, *_ = run_together(
         load.spark,

@@ -5,6 +5,7 @@ from datetime import datetime
 import pytest
 from pyspark.sql import functions as F
 
+from commerce_lake.incremental import silver_loads
 from commerce_lake.jobs import erasure
 from commerce_lake.operators import edit_distance, id_sets, slices
 from commerce_lake.plans import gold
@@ -13,6 +14,7 @@ from commerce_lake.schemas import API_REQUESTS
 from commerce_lake.serving import requests
 from commerce_lake.sources.lake import Lake
 from commerce_lake.sources.literals import small_table
+from commerce_lake.sources.loads import LoadStore
 from tests.comparison import assert_same_rows
 from tests.shops import numbered, write_shop
 from tests.support import final_plan, rows_of, session_settings, shuffle_reads
@@ -119,3 +121,15 @@ def test_erased_clients_are_left_out_without_a_shuffle(spark, shop, passes):
 def test_a_digest_tells_which_column_is_null(spark):
     rows = small_table(spark, [(1, None), (None, 1), (None, None), (1, 1)], "a int, b int")
     assert len(set(rows_of(rows.select(erasure._digest(rows.columns))))) == 4
+
+
+def start(shop, store):
+    with store.load() as load:
+        silver_loads.start(load, shop.raw_clients(), shop.raw_purchases(), shop.run_time)
+    return store
+
+
+def test_the_first_load_shuffles_purchases_only_into_their_months(spark, shop, passes):
+    store = LoadStore.scratch(spark)
+    assert passes(lambda: start(shop, store)) < 1.3
+    expect_rows(store.read(silver_loads.STORED_PURCHASES), NB_PURCHASES)
