@@ -10,7 +10,8 @@ from datetime import datetime
 
 from commerce_lake.incremental import tallies
 from commerce_lake.incremental.silver_loads import STORED_CLIENTS, STORED_PURCHASES, SilverChanges
-from commerce_lake.operators.keys import narrowed_to, stack
+from commerce_lake.operators.id_sets import with_id_in
+from commerce_lake.operators.keys import stack
 from commerce_lake.plans import gold
 from commerce_lake.schemas import (
     CLIENT_SUMMARY,
@@ -49,7 +50,7 @@ def _changes(store: LoadStore, since: int | None) -> SilverChanges | None:
     touched = stack(rows.select(*CLIENTS.key) for rows in (clients, purchases))
     if not (parts := parts_of(STORED_CLIENTS, touched)):
         return None
-    current = narrowed_to(store.read(STORED_CLIENTS, parts), touched, CLIENTS.key)
+    current = with_id_in(store.read(STORED_CLIENTS, parts), touched, "id_client")
     return SilverChanges(current, purchases)
 
 

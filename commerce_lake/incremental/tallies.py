@@ -5,10 +5,11 @@ from pyspark.sql import functions as F
 
 from commerce_lake.functions.money import EXACT_SUM_TYPE, exact, or_zero, round_cents
 from commerce_lake.incremental.silver_loads import SilverChanges
+from commerce_lake.operators.id_sets import with_id_in
 from commerce_lake.operators.keys import narrowed_to, not_yet_stored, stack
 from commerce_lake.plans import gold
 from commerce_lake.schemas import CLIENTS, PRODUCT_ANALYTICS, Table, by_range
-from commerce_lake.sources.loads import Load
+from commerce_lake.sources.loads import Load, part_name
 from commerce_lake.sources.scratch import materialize
 
 _SUMS = {"nb_rows": "bigint", "nb_sales": "bigint", "revenue": EXACT_SUM_TYPE}
@@ -80,10 +81,12 @@ def _shares(client_tallies: DataFrame, sign: int) -> DataFrame:
 
 def add_to_client_products(load: Load, purchases: DataFrame, clients: DataFrame) -> DataFrame:
     """Add new purchases to the tallies per client and product; return all those of ``clients``."""
-    table = CLIENT_PRODUCT_TALLIES
-    stored = narrowed_to(load.near(table, clients), clients, CLIENTS.key)
-    parts = stack([stored, gold.per_client_and_product(purchases)])
-    return load.upsert(table, parts.groupBy(*table.key).agg(*gold.merged_tallies()))
+    table, folder = CLIENT_PRODUCT_TALLIES, part_name(CLIENT_PRODUCT_TALLIES)
+    sums = gold.per_client_and_product(purchases, folder)
+    if not load.is_first_for(table):
+        stored = with_id_in(load.near(table, clients), clients, "id_client")
+        sums = gold.gathered_by_client(stack([stored, sums]), folder).agg(*gold.merged_tallies())
+    return load.upsert(table, sums, gather=False)
 
 
 def add_to_products(load: Load, purchases: DataFrame) -> None:

@@ -8,7 +8,7 @@ per client before they meet anything else, which reduces a hot account to a few
 from datetime import datetime
 from typing import NamedTuple
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, GroupedData
 from pyspark.sql import functions as F
 
 from commerce_lake.concurrency import run_together
@@ -46,7 +46,18 @@ def per_client(purchases: DataFrame) -> DataFrame:
     return purchases.groupBy("id_client").agg(*_tallies())
 
 
-def per_client_and_product(purchases: DataFrame) -> DataFrame:
+def gathered_by_client(rows: DataFrame, folder: Column | None = None) -> GroupedData:
+    """The rows grouped by client and product, with all of a client's groups in one task.
+
+    Given the ``folder`` that a client is stored in, each task gets few folders, ready for writing.
+    """
+    if folder is None:
+        return rows.repartition("id_client").groupBy("id_client", "produit")
+    placed = rows.withColumn("_folder", folder).repartitionByRange("_folder", "id_client")
+    return placed.groupBy("_folder", "id_client", "produit")
+
+
+def per_client_and_product(purchases: DataFrame, folder: Column | None = None) -> DataFrame:
     """The ``SUMS`` and the extreme amounts and dates of each buyer and product.
 
     Few clients buy a product often, so summing before the shuffle would only widen their rows. They
@@ -54,23 +65,24 @@ def per_client_and_product(purchases: DataFrame) -> DataFrame:
     sums. Only hot accounts are summed first.
     """
     if fits_broadcast(purchases):
-        return _tallied(purchases)
+        return _tallied(purchases.groupBy("id_client", "produit"))
     # The id is only counted, and a constant takes no room in a shuffle.
     lines = purchases.withColumn("id_achat", F.when(F.isnotnull("id_achat"), True))
     if (nb_parts := parts_of_hot_keys(purchases.select("id_client"))) is None:
-        return _tallied(lines.repartition("id_client"))
+        return _tallied(gathered_by_client(lines, folder))
     ordinary, hot = lines.filter(nb_parts == 1), lines.filter(nb_parts != 1)
-    return stack(map(_tallied, (ordinary.repartition("id_client"), hot)))
+    groups = gathered_by_client(ordinary, folder), hot.groupBy("id_client", "produit")
+    return stack(map(_tallied, groups))
 
 
-def _tallied(purchases: DataFrame) -> DataFrame:
-    return purchases.groupBy("id_client", "produit").agg(
+def _tallied(groups: GroupedData) -> DataFrame:
+    return groups.agg(
         *_tallies(),
         F.min("montant").alias("lowest"),
         F.max("montant").alias("highest"),
         F.min("date_achat").alias("earliest"),
         F.max("date_achat").alias("latest"),
-    )
+    ).drop("_folder")
 
 
 def merged_tallies() -> list[Column]:

@@ -266,6 +266,10 @@ class Load:
         """``before``, but only the parts that ``rows`` fall in."""
         return self.before(table, parts_of(table, rows) if len(self.parts(table)) > 1 else None)
 
+    def is_first_for(self, table: Table) -> bool:
+        """Whether no earlier load has written to the table."""
+        return self._store.last_written(table) is None
+
     def parts(self, table: Table) -> set[str]:
         """The parts that the table had when this load began."""
         return {write.part for write in _in_force(self._store._writes(table))} - {None}
@@ -284,13 +288,18 @@ class Load:
         """Make these the table's only rows."""
         return self._write(table, REPLACE, table.conform(rows))
 
-    def upsert(self, table: Table, rows: DataFrame, delete_if: Column | None = None) -> DataFrame:
-        """Insert, replace or delete by key; ``rows`` must not repeat a key."""
+    def upsert(
+        self, table: Table, rows: DataFrame, delete_if: Column | None = None, gather: bool = True
+    ) -> DataFrame:
+        """Insert, replace or delete by key; ``rows`` must not repeat a key.
+
+        There is no need to ``gather`` each part's rows if they already lie together.
+        """
         marks = {
             "_load_no": F.lit(self.load_no).cast("bigint"),
             "_deleted": F.lit(False) if delete_if is None else delete_if,
         }
-        stored = self._write(table, UPSERT, table.conform(rows.withColumns(marks), *marks))
+        stored = self._write(table, UPSERT, table.conform(rows.withColumns(marks), *marks), gather)
         self._consolidate(table)
         return stored
 
@@ -303,7 +312,7 @@ class Load:
         """Make ``rows`` the only rows of these parts, with one file per task and part."""
         for part in parts:
             self._files.make_folder(f"{self._folder}/{table.name}.{REWRITE}/{PART}={part}")
-        self._write(table, REWRITE, table.conform(rows))
+        self._write(table, REWRITE, table.conform(rows), gather=False)
 
     def note(self, name: str, text: str) -> None:
         """Keep a short text, which takes effect together with the load."""
@@ -321,14 +330,14 @@ class Load:
     def _writes(self, table: Table) -> list[_Write]:
         return self._store._writes(table) + self._written[table.name]
 
-    def _write(self, table: Table, mode: str, rows: DataFrame) -> DataFrame:
+    def _write(self, table: Table, mode: str, rows: DataFrame, gather: bool = True) -> DataFrame:
         name, split = f"{table.name}.{mode}", table.partitioning
         # A change can move a row to another part unless the part follows from the key.
         folders = [PART] if split and (mode != UPSERT or split.column in table.key) else []
         laid_out = rows.withColumns({folder: part_name(table) for folder in folders})
         if order := table.sorted_by and [*folders, *table.sorted_by]:
             laid_out = laid_out.repartitionByRange(*order, *table.key).sortWithinPartitions(*order)
-        elif folders and mode != REWRITE:
+        elif folders and gather:
             laid_out = laid_out.hint("rebalance", PART)
         laid_out.write.parquet(f"{self._folder}/{name}", "append", folders)
 

@@ -5,7 +5,7 @@ from datetime import datetime
 import pytest
 from pyspark.sql import functions as F
 
-from commerce_lake.incremental import silver_loads
+from commerce_lake.incremental import mart_refresh, silver_loads
 from commerce_lake.jobs import erasure
 from commerce_lake.operators import edit_distance, id_sets, slices
 from commerce_lake.plans import gold
@@ -133,3 +133,10 @@ def test_the_first_load_shuffles_purchases_only_into_their_months(spark, shop, p
     store = LoadStore.scratch(spark)
     assert passes(lambda: start(shop, store)) < 1.3
     expect_rows(store.read(silver_loads.STORED_PURCHASES), NB_PURCHASES)
+
+
+def test_client_tallies_are_stored_from_where_they_are_summed(spark, shop, passes):
+    store = start(shop, LoadStore.scratch(spark))
+    assert passes(lambda: mart_refresh.refresh_clients(store, shop.run_time)) < 1.3
+    counts = rows_of(store.read(mart_refresh.STORED_CLIENT_SUMMARY), "nb_achats")
+    assert counts == [(NB_PURCHASES // NB_CLIENTS,)] * NB_CLIENTS
