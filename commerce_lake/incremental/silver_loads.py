@@ -12,7 +12,13 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from commerce_lake.concurrency import run_together
-from commerce_lake.operators.id_sets import ID_SET_FIELDS, id_set, not_in_id_set, with_id_in
+from commerce_lake.operators.id_sets import (
+    ID_SET_FIELDS,
+    id_set,
+    keep_first_by_id,
+    not_in_id_set,
+    with_id_in,
+)
 from commerce_lake.operators.keys import (
     keep_first,
     keep_last,
@@ -188,5 +194,5 @@ def rebuilt_purchases(
 ) -> DataFrame:
     """The purchases that all loads together would give, in one pass, orphans still included."""
     arrival = [F.asc_nulls_last("line_no"), *FEED_ORDER]
-    firsts = keep_first(stack([raw_purchases, feed_rows]), PURCHASES.key, arrival)
+    firsts = keep_first_by_id(stack([raw_purchases, feed_rows]), "id_achat", arrival)
     return silver.priced_purchases(firsts, run_time)

@@ -10,7 +10,7 @@ from commerce_lake.jobs import erasure
 from commerce_lake.operators import edit_distance, id_sets, slices
 from commerce_lake.plans import gold
 from commerce_lake.plans.shop import Shop
-from commerce_lake.schemas import API_REQUESTS
+from commerce_lake.schemas import API_REQUESTS, PURCHASE_FEED
 from commerce_lake.serving import requests
 from commerce_lake.sources.lake import Lake
 from commerce_lake.sources.literals import small_table
@@ -140,3 +140,11 @@ def test_client_tallies_are_stored_from_where_they_are_summed(spark, shop, passe
     assert passes(lambda: mart_refresh.refresh_clients(store, shop.run_time)) < 1.3
     counts = rows_of(store.read(mart_refresh.STORED_CLIENT_SUMMARY), "nb_achats")
     assert counts == [(NB_PURCHASES // NB_CLIENTS,)] * NB_CLIENTS
+
+
+def test_a_rebuild_with_the_feed_shuffles_only_the_repeated_purchases(shop, passes):
+    def rebuild():
+        sources = shop.raw_purchases(), shop.read(PURCHASE_FEED)
+        expect_rows(silver_loads.rebuilt_purchases(*sources, shop.run_time), NB_PURCHASES + 1)
+
+    assert passes(rebuild) < 0.2
