@@ -1,5 +1,9 @@
 """What the columns of the sources really hold."""
 
+import math
+from collections.abc import Iterator
+
+import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -12,17 +16,41 @@ from commerce_lake.operators.keys import stack
 from commerce_lake.schemas import DATASETS
 from commerce_lake.sources.literals import small_table
 
+VALUES_PER_TASK = 10**6
+
+
+def _value_counts(texts: DataFrame) -> DataFrame:
+    """The ``count`` of each ``value`` per ``column_name``, in tasks of bounded size.
+
+    Each Arrow batch is counted alone, which thins out the frequent values without holding the rare
+    ones. The batches' counts are added up in as many tasks as the number of values calls for.
+    """
+
+    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for name, column in zip(batch.schema.names, batch.columns):
+                values, counts = column.value_counts().flatten()
+                names = pa.repeat(pa.scalar(name, values.type), len(values))
+                yield pa.record_batch({"column_name": names, "value": values, "count": counts})
+
+    needed = math.ceil(texts.count() * len(texts.columns) / VALUES_PER_TASK)
+    nb_tasks = max(needed, texts.sparkSession.sparkContext.defaultParallelism)
+    return (
+        texts.mapInArrow(count, "column_name string, value string, count bigint")
+        .repartition(nb_tasks, "column_name", "value")
+        .groupBy("column_name", "value")
+        .agg(F.sum("count").alias("count"))
+    )
+
 
 def column_profiles(raw: DataFrame, dataset: str) -> DataFrame:
     """Per column of a bronze table: its missing, distinct, longest and commonest values."""
     columns = list(DATASETS[dataset])
     texts = raw.select(*(null_if_missing(F.col(c).cast("string")).alias(c) for c in columns))
-    values = texts.unpivot([], columns, "column_name", "value")
-    counts = values.groupBy("column_name", "value").count()
     every_column = small_table(raw.sparkSession, zip(columns), "column_name string")
     is_missing, count = F.col("value").isNull(), F.col("count")
     profiles = (
-        stack([counts, every_column])
+        stack([_value_counts(texts), every_column])
         .groupBy("column_name")
         .agg(
             or_zero(F.sum(count)).alias("nb_rows"),

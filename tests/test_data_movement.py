@@ -10,6 +10,7 @@ from commerce_lake.jobs import erasure
 from commerce_lake.operators import edit_distance, id_sets, slices
 from commerce_lake.plans import gold
 from commerce_lake.plans.shop import Shop
+from commerce_lake.quality import profiles
 from commerce_lake.schemas import API_REQUESTS, PURCHASE_FEED
 from commerce_lake.serving import requests
 from commerce_lake.sources.lake import Lake
@@ -148,3 +149,14 @@ def test_a_rebuild_with_the_feed_shuffles_only_the_repeated_purchases(shop, pass
         expect_rows(silver_loads.rebuilt_purchases(*sources, shop.run_time), NB_PURCHASES + 1)
 
     assert passes(rebuild) < 0.2
+
+
+def test_profiling_gives_a_task_a_bounded_number_of_values(spark, shop, tmp_path, monkeypatch):
+    monkeypatch.setattr(profiles, "VALUES_PER_TASK", 4_000)
+
+    def profile():
+        found = profiles.column_profiles(shop.raw_purchases(), "achats")
+        figures = rows_of(found, "column_name", "nb_distinct", "top_value", "top_count")
+        assert ("id_achat", NB_PURCHASES, "0", 2) in figures
+
+    assert max(shuffle_reads(spark, tmp_path, profile)) < 4_000
