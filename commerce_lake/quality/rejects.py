@@ -5,6 +5,7 @@ from pyspark.sql import functions as F
 
 from commerce_lake.functions.money import as_double, exact_sum, or_zero, total
 from commerce_lake.functions.parsing import parse_amount, parse_timestamp
+from commerce_lake.operators.id_sets import split_off_repeats
 from commerce_lake.operators.keys import flag_key_in, stack
 from commerce_lake.operators.skew import salted_lookup
 from commerce_lake.plans import silver
@@ -39,15 +40,16 @@ def outcome_counts(raw_clients: DataFrame, raw_purchases: DataFrame) -> DataFram
 
 def rejected_purchases(raw_purchases: DataFrame, clients: DataFrame) -> DataFrame:
     """The raw rows that cleaning drops, with the reason and, for a copy, the line that won."""
+    doubtful, single = split_off_repeats(raw_purchases.select(RAW_PURCHASES.columns), "id_achat")
     repeated = (
-        raw_purchases.groupBy(*PURCHASES.key)
+        doubtful.groupBy(*PURCHASES.key)
         .agg(F.min("line_no").alias("first_line_no"), F.count("*").alias("copies"))
         .filter(F.col("copies") > 1)
     )
-    rows = salted_lookup(raw_purchases, repeated, PURCHASES.key, "left", spread_by="line_no")
+    rows = salted_lookup(doubtful, repeated, PURCHASES.key, "left", spread_by="line_no")
     is_copy = F.col("line_no") > F.col("first_line_no")
     copies = rows.filter(is_copy).withColumn("reason", F.lit(silver.DUPLICATE))
-    firsts = rows.filter(~is_copy.eqNullSafe(True)).select(RAW_PURCHASES.columns)
+    firsts = stack([single, rows.filter(~is_copy.eqNullSafe(True)).select(RAW_PURCHASES.columns)])
     unusable = silver.with_reject_reason(firsts, clients, raw_purchases).dropna(subset="reason")
     return stack([copies, unusable]).select(REJECTED_PURCHASES.columns)
 

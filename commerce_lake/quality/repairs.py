@@ -6,7 +6,8 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from commerce_lake.functions.parsing import parse_amount, parse_timestamp
-from commerce_lake.operators.keys import keep_first, narrowed_to, stack, with_key_not_in
+from commerce_lake.operators.id_sets import with_id_in, with_id_not_in
+from commerce_lake.operators.keys import keep_first, stack
 from commerce_lake.plans import silver
 from commerce_lake.quality.rejects import REJECTED_PURCHASES
 from commerce_lake.schemas import CLIENTS, PURCHASES
@@ -50,7 +51,7 @@ def repaired_purchases(
     action = F.when(parse_amount(amount).isNull(), F.when(gains_amount, RECOVERED)).when(
         gains_date, REDATED
     )
-    copies = narrowed_to(raw_purchases, raw_purchases.filter(action.isNotNull()), PURCHASES.key)
+    copies = with_id_in(raw_purchases, raw_purchases.filter(action.isNotNull()), "id_achat")
     firsts = keep_first(copies, PURCHASES.key, ["line_no"]).withColumn("action", action)
     mended = firsts.dropna(subset="action").withColumns(standard)
     known = silver.join_clients(mended, clients.select(*CLIENTS.key), "left_semi", raw_purchases)
@@ -66,10 +67,10 @@ def repair(lake: Lake, raw_purchases: DataFrame, run_time: datetime) -> DataFram
         repaired_purchases(raw_purchases, lake.silver.read(CLIENTS), run_time)
     )
     lake.silver.rewrite(
-        PURCHASES, lambda rows: stack([with_key_not_in(rows, repaired, PURCHASES.key), repaired])
+        PURCHASES, lambda rows: stack([with_id_not_in(rows, repaired, "id_achat"), repaired])
     )
     if lake.quarantine.exists(REJECTED_PURCHASES):
         lake.quarantine.rewrite(
-            REJECTED_PURCHASES, lambda rows: with_key_not_in(rows, repaired, ["line_no"])
+            REJECTED_PURCHASES, lambda rows: with_id_not_in(rows, repaired, "line_no")
         )
     return repaired

@@ -6,12 +6,12 @@ import pytest
 from pyspark.sql import functions as F
 
 from commerce_lake.incremental import mart_refresh, silver_loads
-from commerce_lake.jobs import erasure
+from commerce_lake.jobs import erasure, layers
 from commerce_lake.operators import edit_distance, id_sets, slices
 from commerce_lake.plans import gold
 from commerce_lake.plans.shop import Shop
-from commerce_lake.quality import profiles
-from commerce_lake.schemas import API_REQUESTS, PURCHASE_FEED
+from commerce_lake.quality import profiles, rejects, repairs
+from commerce_lake.schemas import API_REQUESTS, PURCHASE_FEED, PURCHASES
 from commerce_lake.serving import requests
 from commerce_lake.sources.lake import Lake
 from commerce_lake.sources.literals import small_table
@@ -160,3 +160,12 @@ def test_profiling_gives_a_task_a_bounded_number_of_values(spark, shop, tmp_path
         assert ("id_achat", NB_PURCHASES, "0", 2) in figures
 
     assert max(shuffle_reads(spark, tmp_path, profile)) < 4_000
+
+
+def test_quarantine_and_repair_leave_sound_purchases_unshuffled(spark, shop, passes):
+    lake, raw = Lake.scratch(spark), shop.raw_purchases()
+    raw = raw.withColumn("montant", F.expr("if(id_achat = 7, '5,5', montant)"))
+    layers.store_silver(lake, shop.raw_clients(), raw, shop.run_time)
+    assert passes(lambda: expect_rows(rejects.rejected_purchases(raw, shop.raw_clients()), 2)) < 0.2
+    assert passes(lambda: expect_rows(repairs.repair(lake, raw, shop.run_time), 1)) < 0.2
+    expect_rows(lake.silver.read(PURCHASES), NB_PURCHASES)
