@@ -3,7 +3,7 @@
 import math
 from fractions import Fraction
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from commerce_lake.functions.money import ratio, total
@@ -34,6 +34,24 @@ def baskets(purchases: DataFrame) -> DataFrame:
     )
 
 
+def _contents(purchases: DataFrame) -> DataFrame:
+    """Each basket's distinct products side by side, under a number that is cheap to group by.
+
+    A basket's ``group`` is the lowest ``line`` among its ``nb_items`` rows.
+    """
+    basket = Window.partitionBy("id_client", "session_start")
+    return materialize(
+        _basket_lines(purchases, "produit")
+        .dropna(subset="produit")
+        .select("id_client", "session_start", F.col("produit").alias("item"))
+        .distinct()
+        .repartition("id_client", "session_start")
+        .withColumn("line", F.monotonically_increasing_id())
+        .select(F.min("line").over(basket), "item", "line", F.count("*").over(basket))
+        .toDF("group", "item", "line", "nb_items")
+    )
+
+
 def bundles(
     purchases: DataFrame,
     max_size: int = 4,
@@ -41,16 +59,11 @@ def bundles(
     min_baskets: int = 3,
 ) -> DataFrame:
     """The sets of products that lie together in enough baskets, by number and by share."""
-    contents = materialize(
-        _basket_lines(purchases, "produit")
-        .dropna(subset="produit")
-        .select(F.struct("id_client", "session_start"), "produit")
-        .toDF("group", "item")
-        .distinct()
-    )
-    nb_baskets = contents.select("group").distinct().count()
+    contents = _contents(purchases)
+    nb_baskets = contents.filter(F.col("line") == F.col("group")).count()
+    members = contents.filter(F.col("nb_items") > 1).select("group", "item")
     needed = max(min_baskets, math.ceil(nb_baskets * min_support))
-    return frequent_sets(contents, needed, max_size).select(
+    return frequent_sets(members, needed, max_size).select(
         *(F.get("items.item", place).alias(f"produit_{place + 1}") for place in range(max_size)),
         F.size("items").alias("set_size"),
         F.col("nb_groups").alias("nb_baskets"),

@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 from commerce_lake.functions.money import or_zero
 from commerce_lake.operators.keys import lookup, stack, with_key_in, with_key_not_in
 from commerce_lake.operators.ordered import MAX_TOP_K, first_rows
-from commerce_lake.sources.scratch import materialize
+from commerce_lake.sources.scratch import materialize_as_table
 
 SHORT_GROUP = 32
 BLOCK_ITEMS = 1_024
@@ -32,7 +32,7 @@ def pair_counts(members: DataFrame, nb_items: int, min_groups: int = 1) -> DataF
     nb_bands = max(math.ceil(nb_items / BLOCK_ITEMS), 1)
     # A long group's rows are copied once per band, so a group is long when that is the cheaper way.
     is_long = F.col("count") > max(SHORT_GROUP, 2 * nb_bands)
-    long_groups = materialize(members.groupBy("group").count().filter(is_long))
+    long_groups = materialize_as_table(members.groupBy("group").count().filter(is_long))
     nb_long = long_groups.count()
     nb_longest = min(min_groups - 1, nb_long, MAX_TOP_K)
     longest = first_rows(long_groups, [F.desc("count"), "group"], nb_longest)

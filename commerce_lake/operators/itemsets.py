@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from commerce_lake.operators.cooccurrence import pair_counts
 from commerce_lake.operators.keys import lookup, stack
 from commerce_lake.operators.skew import salted_lookup
-from commerce_lake.sources.scratch import materialize
+from commerce_lake.sources.scratch import materialize, materialize_as_table
 
 
 def frequent_sets(members: DataFrame, min_groups: int, max_size: int) -> DataFrame:
@@ -19,7 +19,7 @@ def frequent_sets(members: DataFrame, min_groups: int, max_size: int) -> DataFra
     ``members`` is a materialised table of distinct rows of ``group`` and ``item``. A result row has
     the set's ``nb_groups``, and its ``items`` in order, each a struct with its own ``nb_groups``.
     """
-    dictionary = materialize(
+    dictionary = materialize_as_table(
         members.groupBy("item")
         .agg(F.count("*").alias("nb_groups"))
         .filter(F.col("nb_groups") >= min_groups)
@@ -53,6 +53,7 @@ def _grow(coded: DataFrame, pairs: DataFrame, min_groups: int, max_size: int) ->
     levels = [pairs]
     while len(levels) + 1 < max_size and not levels[-1].isEmpty():
         endings = levels[-1].groupBy("stem").agg(F.collect_list("item").alias("endings"))
+        endings = materialize_as_table(endings)
         viable = lookup(occurrences.filter(F.size("tail") > 1), endings, ["stem"], "inner")
         occurrences = materialize(
             _lengthen(viable.select("stem", F.array_intersect("tail", "endings").alias("tail")))

@@ -5,6 +5,7 @@ from datetime import datetime
 import pytest
 from pyspark.sql import functions as F
 
+from commerce_lake.analytics import baskets
 from commerce_lake.incremental import mart_refresh, silver_loads
 from commerce_lake.jobs import erasure, layers
 from commerce_lake.operators import edit_distance, id_sets, slices
@@ -169,3 +170,15 @@ def test_quarantine_and_repair_leave_sound_purchases_unshuffled(spark, shop, pas
     assert passes(lambda: expect_rows(rejects.rejected_purchases(raw, shop.raw_clients()), 2)) < 0.2
     assert passes(lambda: expect_rows(repairs.repair(lake, raw, shop.run_time), 1)) < 0.2
     expect_rows(lake.silver.read(PURCHASES), NB_PURCHASES)
+
+
+def test_baskets_of_one_product_are_counted_but_not_searched(spark, monkeypatch):
+    searched, search = [], baskets.frequent_sets
+    monkeypatch.setattr(
+        baskets, "frequent_sets", lambda rows, *rest: searched.append(rows) or search(rows, *rest)
+    )
+    lines = [(n, datetime(2024, 1, 1), "Tea") for n in (*range(12), 11)]
+    lines += [(n, datetime(2024, 1, 1), "Pot") for n in range(3)]
+    bought = small_table(spark, lines, "id_client bigint, date_achat timestamp_ntz, produit string")
+    assert rows_of(baskets.bundles(bought, max_size=2)) == [("Pot", "Tea", 2, 3, 0.25)]
+    assert [rows.count() for rows in searched] == [6]
