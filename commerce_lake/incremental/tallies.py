@@ -10,7 +10,7 @@ from commerce_lake.operators.keys import narrowed_to, not_yet_stored, stack
 from commerce_lake.plans import gold
 from commerce_lake.schemas import CLIENTS, PRODUCT_ANALYTICS, Table, by_range
 from commerce_lake.sources.loads import Load, part_name
-from commerce_lake.sources.scratch import materialize
+from commerce_lake.sources.scratch import materialize, materialize_as_table
 
 _SUMS = {"nb_rows": "bigint", "nb_sales": "bigint", "revenue": EXACT_SUM_TYPE}
 
@@ -53,8 +53,8 @@ def add_to_clients(load: Load, changes: SilverChanges, afresh: bool = False) ->
     difference, and their new ``COUNTRY_TALLIES`` are returned.
     """
     moves = changes.clients.select("id_client", "pays", F.lit(2).alias("recency"))
-    news = materialize(stack([moves, gold.per_client(changes.purchases)]))
-    stored = narrowed_to(load.near(CLIENT_TALLIES, news), news, CLIENT_TALLIES.key)
+    news = materialize_as_table(stack([moves, gold.per_client(changes.purchases)]))
+    stored = with_id_in(load.near(CLIENT_TALLIES, news), news, "id_client")
     parts = news if afresh else stack([stored.withColumn("recency", F.lit(1)), news])
     sums = (or_zero(F.sum(name)).alias(name) for name in gold.SUMS)
     merged = parts.groupBy("id_client").agg(F.max_by("pays", "recency").alias("pays"), *sums)

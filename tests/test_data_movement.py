@@ -17,6 +17,7 @@ from commerce_lake.serving import requests
 from commerce_lake.sources.lake import Lake
 from commerce_lake.sources.literals import small_table
 from commerce_lake.sources.loads import LoadStore
+from commerce_lake.streaming import kpis
 from tests.comparison import assert_same_rows
 from tests.shops import numbered, write_shop
 from tests.support import final_plan, rows_of, session_settings, shuffle_reads
@@ -182,3 +183,9 @@ def test_baskets_of_one_product_are_counted_but_not_searched(spark, monkeypatch)
     bought = small_table(spark, lines, "id_client bigint, date_achat timestamp_ntz, produit string")
     assert rows_of(baskets.bundles(bought, max_size=2)) == [("Pot", "Tea", 2, 3, 0.25)]
     assert [rows.count() for rows in searched] == [6]
+
+
+def test_seeding_the_live_figures_shuffles_purchases_once(spark, shop, passes):
+    store, exports = LoadStore.scratch(spark), (shop.raw_clients(), shop.raw_purchases())
+    assert passes(lambda: kpis.seed(store, *exports, shop.run_time)) < 1.3
+    assert store.read(kpis.KPIS).first()[:3] == (NB_CLIENTS, NB_PURCHASES, 5 * NB_PURCHASES)
