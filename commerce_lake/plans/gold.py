@@ -182,10 +182,13 @@ def monthly_sales(purchases: DataFrame, run_time: datetime) -> DataFrame:
     # One pass yields a row per product, which holds the sums, and a row per buyer, to be counted.
     cells = (
         dated.withColumn("month", month_number("date_achat"))
-        .groupingSets(
-            [["month", "produit"], ["month", "id_client"]], "month", "produit", "id_client"
+        .selectExpr(
+            "month",
+            """stack(2, true, produit, NULL, id_achat, montant, false, NULL, id_client, NULL, NULL)
+                AS (is_product, produit, id_client, id_achat, montant)""",
         )
-        .agg((F.grouping("produit") == 0).alias("is_product"), *_tallies())
+        .groupBy("month", "is_product", "produit", "id_client")
+        .agg(*_tallies())
     )
     months = cells.groupBy("month").agg(
         *(F.sum(F.when(F.col("is_product"), F.col(name))).alias(name) for name in SUMS),

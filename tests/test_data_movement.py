@@ -189,3 +189,15 @@ def test_seeding_the_live_figures_shuffles_purchases_once(spark, shop, passes):
     store, exports = LoadStore.scratch(spark), (shop.raw_clients(), shop.raw_purchases())
     assert passes(lambda: kpis.seed(store, *exports, shop.run_time)) < 1.3
     assert store.read(kpis.KPIS).first()[:3] == (NB_CLIENTS, NB_PURCHASES, 5 * NB_PURCHASES)
+
+
+def test_a_whole_build_shuffles_purchases_once(spark, shop, passes):
+    lake = Lake.scratch(spark)
+
+    def build():
+        layers.store_silver(lake, shop.raw_clients(), shop.raw_purchases(), shop.run_time)
+        layers.store_gold(lake, shop.run_time)
+
+    assert passes(build) < 1.5
+    month = layers.stored_marts(lake).monthly_sales.first()
+    assert month[:6] == ("2024-02", NB_PURCHASES, 5 * NB_PURCHASES, 5, NB_CLIENTS, "Item 0")
