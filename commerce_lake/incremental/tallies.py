@@ -5,12 +5,12 @@ from pyspark.sql import functions as F
 
 from commerce_lake.functions.money import EXACT_SUM_TYPE, exact, or_zero, round_cents
 from commerce_lake.incremental.silver_loads import SilverChanges
-from commerce_lake.operators.id_sets import with_id_in
-from commerce_lake.operators.keys import narrowed_to, not_yet_stored, stack
+from commerce_lake.operators.id_sets import possibly_in, with_id_in
+from commerce_lake.operators.keys import narrowed_to, stack, with_key_not_in
 from commerce_lake.plans import gold
 from commerce_lake.schemas import CLIENTS, PRODUCT_ANALYTICS, Table, by_range
 from commerce_lake.sources.loads import Load, part_name
-from commerce_lake.sources.scratch import materialize, materialize_as_table
+from commerce_lake.sources.scratch import materialize_as_table
 
 _SUMS = {"nb_rows": "bigint", "nb_sales": "bigint", "revenue": EXACT_SUM_TYPE}
 
@@ -91,10 +91,13 @@ def add_to_client_products(load: Load, purchases: DataFrame, clients: DataFrame)
 
 def add_to_products(load: Load, purchases: DataFrame) -> None:
     """Add new purchases to their products' tallies. A buyer counts once per product, ever."""
-    news = materialize(gold.per_client_and_product(purchases.dropna(subset="produit")))
-    pairs = news.select(PRODUCT_BUYERS.columns).dropna()
-    known = load.near(PRODUCT_BUYERS, pairs)
-    first_timers = load.append(PRODUCT_BUYERS, not_yet_stored(pairs, known, PRODUCT_BUYERS.columns))
+    news = materialize_as_table(gold.per_client_and_product(purchases.dropna(subset="produit")))
+    pairs = PRODUCT_BUYERS.conform(news).dropna()
+    if not load.is_first_for(PRODUCT_BUYERS):
+        known = possibly_in(load.near(PRODUCT_BUYERS, pairs), pairs, PRODUCT_BUYERS.columns)
+        # Pairs compress so well that their files say little about the size of a broadcast.
+        pairs = with_key_not_in(pairs, known.hint("merge"), PRODUCT_BUYERS.columns)
+    first_timers = load.append(PRODUCT_BUYERS, pairs)
     stored = narrowed_to(load.before(PRODUCT_TALLIES), news, PRODUCT_TALLIES.key)
     parts = stack([stored, news, first_timers.withColumn("nb_buyers", F.lit(1))])
     nb_buyers = or_zero(F.sum("nb_buyers")).alias("nb_buyers")

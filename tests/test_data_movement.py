@@ -201,3 +201,15 @@ def test_a_whole_build_shuffles_purchases_once(spark, shop, passes):
     assert passes(build) < 1.5
     month = layers.stored_marts(lake).monthly_sales.first()
     assert month[:6] == ("2024-02", NB_PURCHASES, 5 * NB_PURCHASES, 5, NB_CLIENTS, "Item 0")
+
+
+def test_a_product_refresh_leaves_other_buyers_unshuffled(spark, shop, passes):
+    store = start(shop, LoadStore.scratch(spark))
+    mart_refresh.refresh_products(store, shop.run_time)
+    table = silver_loads.STORED_PURCHASES
+    with store.load() as load:
+        again = load.before(table).filter("id_achat = 7")
+        load.append(table, again.withColumn("id_achat", F.lit(NB_PURCHASES)))
+    assert passes(lambda: mart_refresh.refresh_products(store, shop.run_time)) < 0.2
+    sold = rows_of(store.read(mart_refresh.PRODUCT_ANALYTICS), "nb_ventes", "nb_clients_uniques")
+    assert max(sold) == (NB_CLIENTS + 1, NB_CLIENTS)
