@@ -15,7 +15,7 @@ from commerce_lake.functions.dates import timestamp_literal
 from commerce_lake.operators.keys import lookup
 from commerce_lake.operators.skew import salted_lookup
 from commerce_lake.schemas import PURCHASE_FIELDS
-from commerce_lake.sources.scratch import materialize
+from commerce_lake.sources.scratch import materialize_as_table
 
 # Amounts are binned in steps of 0.5%, and the bins in bands of about 28%.
 BIN_WIDTH = 0.005
@@ -43,7 +43,7 @@ def _best_sellers(prices: DataFrame, *keys: str) -> DataFrame:
 def _best_by_taste(labelled: DataFrame, unlabelled: DataFrame, prices: DataFrame) -> DataFrame:
     """Per client and bin asked about: the best of its products that have ever sold in that bin."""
     counts = labelled.dropna(subset="id_client").groupBy("id_client", "produit")
-    bands = prices.select("produit", "band").distinct()
+    bands = materialize_as_table(prices.select("produit", "band").distinct())
     tastes = salted_lookup(
         counts.agg(F.count("*").alias("times")), bands, ["produit"], "inner", "id_client", labelled
     )
@@ -51,7 +51,7 @@ def _best_by_taste(labelled: DataFrame, unlabelled: DataFrame, prices: DataFrame
     asked = unlabelled.select("id_client", "band", "bin").distinct()
     options = salted_lookup(
         salted_lookup(tastes, asked, ["id_client", "band"], "inner", "produit", labelled),
-        lookup(prices, products, ["produit"]),
+        materialize_as_table(lookup(prices, products, ["produit"])),
         ["band", "bin", "produit"],
         "inner",
         spread_by="id_client",
@@ -72,7 +72,7 @@ def predict_products(labelled: DataFrame, unlabelled: DataFrame, cutoff: date) -
     examples, asked = _binned(labelled), _binned(unlabelled)
     is_recent = F.col("date_achat") >= timestamp_literal(cutoff - timedelta(RECENT_DAYS))
     sold = F.sum(F.when(is_recent, RECENT_WEIGHT).otherwise(1)).alias("sold")
-    prices = materialize(examples.groupBy("band", "bin", "produit").agg(sold))
+    prices = materialize_as_table(examples.groupBy("band", "bin", "produit").agg(sold))
 
     guesses = asked
     for table, keys in (
@@ -92,7 +92,7 @@ def predict_products(labelled: DataFrame, unlabelled: DataFrame, cutoff: date) -
 
 def impute(purchases: DataFrame, cutoff: date) -> DataFrame:
     """Predict the purchases without a product and, as a test, all those from the cutoff on."""
-    purchases = materialize(purchases.select(*PURCHASE_FIELDS))
+    purchases = materialize_as_table(purchases.select(*PURCHASE_FIELDS))
     is_early, is_named = F.col("date_achat") < timestamp_literal(cutoff), F.isnotnull("produit")
     asked = purchases.filter(~is_named | ~is_early).withColumnRenamed("produit", "held_out")
     predicted = predict_products(purchases.filter(is_named & is_early), asked, cutoff)

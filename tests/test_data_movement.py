@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from commerce_lake.analytics import baskets
 from commerce_lake.incremental import mart_refresh, silver_loads
 from commerce_lake.jobs import erasure, layers
+from commerce_lake.models.queries import impute_missing_products
 from commerce_lake.operators import edit_distance, id_sets, slices
 from commerce_lake.plans import gold
 from commerce_lake.plans.shop import Shop
@@ -213,3 +214,7 @@ def test_a_product_refresh_leaves_other_buyers_unshuffled(spark, shop, passes):
     assert passes(lambda: mart_refresh.refresh_products(store, shop.run_time)) < 0.2
     sold = rows_of(store.read(mart_refresh.PRODUCT_ANALYTICS), "nb_ventes", "nb_clients_uniques")
     assert max(sold) == (NB_CLIENTS + 1, NB_CLIENTS)
+
+
+def test_imputing_does_not_shuffle_purchases_to_clean_them(spark, shop, passes):
+    assert passes(lambda: impute_missing_products(spark, shop.data_dir)) < 0.5
