@@ -31,7 +31,9 @@ def compact(store: LoadStore, table: Table, target_bytes: int = TARGET_BYTES) ->
     crowded = {part: n for part, n in needed.items() if n < len(before[part]) and part not in done}
     if crowded:
         plan = small_table(store.spark, crowded.items(), "part string, nb_files int")
-        rows = store.read(table, crowded).withColumn("part", part_name(table)).join(plan, "part")
+        placed = store.read(table, crowded).withColumn("part", part_name(table))
+        # One row per folder. A shuffle by part would send each part whole through one task.
+        rows = placed.join(F.broadcast(plan), "part")
         file_no = F.pmod(F.xxhash64(*table.key), F.col("nb_files"))
         in_files = rows.repartitionByRange(sum(crowded.values()), "part", file_no)
         with store.load() as load:

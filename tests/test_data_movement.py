@@ -6,7 +6,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from commerce_lake.analytics import baskets
-from commerce_lake.incremental import mart_refresh, silver_loads
+from commerce_lake.incremental import compaction, mart_refresh, silver_loads
 from commerce_lake.jobs import erasure, layers
 from commerce_lake.models.queries import impute_missing_products
 from commerce_lake.operators import edit_distance, id_sets, slices
@@ -218,3 +218,15 @@ def test_a_product_refresh_leaves_other_buyers_unshuffled(spark, shop, passes):
 
 def test_imputing_does_not_shuffle_purchases_to_clean_them(spark, shop, passes):
     assert passes(lambda: impute_missing_products(spark, shop.data_dir)) < 0.5
+
+
+def test_loading_and_compacting_shuffle_purchases_once_each(spark, shop, passes):
+    store, table = LoadStore.scratch(spark), silver_loads.STORED_PURCHASES
+
+    def load_and_compact():
+        with start(shop, store).load() as load:
+            load.append(table, load.before(table).limit(1).withColumn("id_achat", F.lit(-1)))
+        assert compaction.compact(store, table).file_counts == [("2024-02", 2, 1)]
+
+    assert passes(load_and_compact) < 2.3
+    expect_rows(store.read(table), NB_PURCHASES + 1)
