@@ -67,6 +67,9 @@ def client_snapshots(clients: DataFrame, purchases: DataFrame, months: list[int]
     states = (
         stack([_monthly_tallies(purchases), sign_ups])
         .filter(F.col("month") <= months[-1])
+        # All the steps below stay within a client, so this one shuffle serves them all.
+        .repartition("id_client")
+        .withColumn("favourite", _claim())
         .groupBy("id_client", "month")
         .agg(*(function(name).alias(name) for name, function in combine.items()))
         .withColumns({name: function(name).over(so_far) for name, function in combine.items()})
@@ -83,13 +86,18 @@ def client_snapshots(clients: DataFrame, purchases: DataFrame, months: list[int]
     )
 
 
-def _monthly_tallies(purchases: DataFrame) -> DataFrame:
-    """Per client, product and month: the tallies, and the product's claim to be the favourite.
+def _claim() -> Column:
+    """A product's claim to be its client's favourite at the end of a month.
 
     A product's count only grows, so the favourite at any time is the best of all claims until then.
     """
     so_far = Window.partitionBy("id_client", "produit").orderBy("month")
     claim = F.struct((-F.sum("nb_rows").over(so_far)).alias("deficit"), "produit")
+    return F.when(F.col("produit").isNotNull(), claim)
+
+
+def _monthly_tallies(purchases: DataFrame) -> DataFrame:
+    """The tallies per client, product and month."""
     return (
         purchases.dropna(subset=["id_client", "date_achat"])
         .groupBy("id_client", "produit", month_number("date_achat").alias("month"))
@@ -99,5 +107,4 @@ def _monthly_tallies(purchases: DataFrame) -> DataFrame:
             exact_sum("montant").alias("revenue"),
             F.max("date_achat").alias("latest"),
         )
-        .withColumn("favourite", F.when(F.col("produit").isNotNull(), claim))
     )

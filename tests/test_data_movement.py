@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from commerce_lake.analytics import baskets
 from commerce_lake.incremental import compaction, mart_refresh, silver_loads
-from commerce_lake.jobs import erasure, layers
+from commerce_lake.jobs import erasure, layers, snapshots
 from commerce_lake.models.queries import impute_missing_products
 from commerce_lake.operators import edit_distance, id_sets, slices
 from commerce_lake.plans import gold
@@ -230,3 +230,8 @@ def test_loading_and_compacting_shuffle_purchases_once_each(spark, shop, passes)
 
     assert passes(load_and_compact) < 2.3
     expect_rows(store.read(table), NB_PURCHASES + 1)
+
+
+def test_snapshots_gather_each_client_once(shop):
+    rows = snapshots.client_snapshots(*shop.silver_once(), [2024 * 12 + 1])
+    assert final_plan(rows).split("Initial Plan")[0].count("Exchange hashpartitioning") == 2
