@@ -61,7 +61,6 @@ def near_pairs(
         bucketed.dropna(subset=side).selectExpr("bucket", "nb_tiles", side, f"rest AS {side}_rest")
         for side in ("probe", "target")
     )
-    left = possibly_in(left, right, ["bucket"])
     left = left.withColumn("tile", F.pmod("probe", "nb_tiles") + 1).drop("nb_tiles")
     right = right.withColumn("tile", F.explode(F.sequence(F.lit(1), "nb_tiles")))
 
@@ -135,8 +134,9 @@ def _uncrowded(entries: DataFrame, max_distance: int) -> DataFrame:
         entries = materialize(_split_buckets(entries, max_distance))
         cost = F.count("probe") * F.count("target").cast("double")
         can_split = F.max(F.length("rest") - F.col("longer_by")) > max_distance
+        targets = entries.dropna(subset="target")
         # Targets are the fewer entries, and no bucket is crowded without this many of them.
-        sizes = entries.dropna(subset="target").groupBy("bucket").count()
+        sizes = targets.groupBy("bucket").count()
         crowded = materialize_as_table(
             possibly_in(entries, sizes.filter(F.col("count") > CROWDED_ABOVE), ["bucket"])
             .groupBy("bucket")
@@ -147,7 +147,8 @@ def _uncrowded(entries: DataFrame, max_distance: int) -> DataFrame:
             )
             .filter("is_crowded")
         )
-        settled.append(lookup(entries, crowded, ["bucket"]).filter("again IS NOT TRUE"))
+        with_target = possibly_in(entries, targets, ["bucket"])
+        settled.append(lookup(with_target, crowded, ["bucket"]).filter("again IS NOT TRUE"))
         if crowded.filter("again").isEmpty():
             break
         entries = _without_common_ends(with_key_in(entries, crowded.filter("again"), ["bucket"]))
